@@ -4,15 +4,9 @@ Spark SQL has no special functions, so these call the Apache Commons Math classe
 Spark. A call takes microseconds: apply them to aggregated rows, not to raw ones.
 """
 
-import math
-from collections.abc import Callable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from rentscope.functions.numeric import as_column
+from rentscope.functions.formula import formula
 
 # Smaller tails are reported as 0: they are too near the end of the double range to be accurate.
 SMALLEST_P_VALUE = 1e-300
@@ -22,67 +16,56 @@ _LARGE_DF = 100_000
 _BISECTIONS = 60
 
 
-def _special(method: str, *arguments: Column) -> Column:
+def _special(method: str, *arguments: str) -> str:
     owner, name = f"org.apache.commons.math3.special.{method}".rsplit(".", 1)
-    doubles = [argument.cast("double") for argument in arguments]
-    known = reduce(and_, (argument.isNotNull() for argument in doubles))
-    return F.when(known, F.reflect(F.lit(owner), F.lit(name), *doubles).cast("double"))
-
-
-def _given(value: Column, formula: Callable[[Column], Column]) -> Column:
-    """``formula(value)``, evaluating ``value`` once however often the formula mentions it."""
-    return F.transform(F.array(value), formula)[0]
-
+    return f"double(reflect('{owner}', '{name}', {', '.join(arguments)}))"
 
-def _as_p_value(tail: Column) -> Column:
-    return _given(tail, lambda p: F.when(p < SMALLEST_P_VALUE, 0.0).otherwise(p))
 
+def _normal_tails(z: str) -> str:
+    return _special("Erf.erfc", f"({z}) / sqrt(2)")
 
-def _normal_tails(z: Column) -> Column:
-    return _special("Erf.erfc", z / math.sqrt(2))
 
-
-def _student_tails(t: Column, df: Column) -> Column:
+def _student_tails(t: str, df: str) -> str:
     # Hill's (1970) normalising transformation of t.
-    shifted = df - 0.5
-    square = shifted * F.log1p(t * t / df)
-    z = F.sqrt(square) * (1 + (square + 3) / (48 * shifted * shifted))
-    by_beta = _special("Beta.regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
-    return F.when(df > _LARGE_DF, _normal_tails(z)).when(df > 0, by_beta)
+    square = f"({df} - 0.5D) * log1p({t} * {t} / {df})"
+    z = f"sqrt({square}) * (1 + ({square} + 3) / (48 * pow({df} - 0.5D, 2)))"
+    by_beta = _special("Beta.regularizedBeta", f"{df} / ({df} + {t} * {t})", f"{df} / 2", "0.5D")
+    return f"IF({df} > {_LARGE_DF}, {_normal_tails(z)}, {by_beta})"
 
 
-def _largest_where(holds: Callable[[Column], Column], low: float, high: float) -> Column:
-    """By bisection, the point of ``low..high`` where ``holds`` turns from true to false."""
+def _largest_where(holds: str, low: int, high: int) -> str:
+    """By bisection, the ``x`` of ``low..high`` at which ``holds`` turns from true to false."""
+    return f"""aggregate(sequence(1, {_BISECTIONS}), {low}D, (reached, halvings) ->
+        transform(array(reached + {high - low} * pow(0.5D, halvings)), x -> IF({holds}, x, reached))[0])"""
 
-    def advance(point: Column, halvings: Column) -> Column:
-        trial = point + (high - low) * F.pow(0.5, halvings)
-        return F.when(holds(trial), trial).otherwise(point)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(float(low)), advance)
+def _p_value(tail: str, defined: str, **inputs: Column | str) -> Column:
+    flushed = f"transform(array({tail}), p -> IF(p < {SMALLEST_P_VALUE}, 0D, p))[0]"
+    return formula(f"IF({defined}, {flushed}, NULL)", **inputs)
 
 
 def chi_square_p_value(statistic: Column | str, df: int = 1) -> Column:
     """Upper tail of the chi-square distribution."""
-    return _as_p_value(_special("Gamma.regularizedGammaQ", F.lit(df / 2), as_column(statistic) / 2))
+    tail = _special("Gamma.regularizedGammaQ", f"{df / 2}D", "v.statistic / 2")
+    return _p_value(tail, "v.statistic >= 0", statistic=statistic)
 
 
 def student_p_value(t: Column | str, df: Column | str) -> Column:
     """Two-sided tail of Student's t; null without degrees of freedom."""
-    return _as_p_value(_given(as_column(t), lambda value: _student_tails(value, as_column(df))))
+    return _p_value(_student_tails("v.t", "v.df"), "v.t IS NOT NULL AND v.df > 0", t=t, df=df)
 
 
 def f_p_value(f: Column | str, df_model: Column | str, df_resid: Column | str) -> Column:
     """Upper tail of the F distribution."""
-    df_model, df_resid = as_column(df_model), as_column(df_resid)
-    x = F.try_divide(df_resid, df_resid + df_model * as_column(f))
-    return _as_p_value(_special("Beta.regularizedBeta", x, df_resid / 2, df_model / 2))
+    x = "v.resid / (v.resid + v.model * v.f)"
+    tail = _special("Beta.regularizedBeta", x, "v.resid / 2", "v.model / 2")
+    return _p_value(tail, "v.f >= 0 AND v.resid > 0", f=f, model=df_model, resid=df_resid)
 
 
 def student_critical_value(alpha: float, df: Column | str) -> Column:
     """The t whose two-sided tail is ``alpha``; null without degrees of freedom."""
-    df = as_column(df)
-    log_t = _largest_where(lambda x: _student_tails(F.exp(x), df) > alpha, -40, 40)
-    return F.when(df > 0, F.exp(log_t))
+    log_t = _largest_where(f"{_student_tails('exp(x)', 'v.df')} > {alpha}D", -40, 40)
+    return formula(f"IF(v.df > 0, exp({log_t}), NULL)", df=df)
 
 
 def detectable_shift(alpha: Column | str, power: Column | str) -> Column:
@@ -90,11 +73,6 @@ def detectable_shift(alpha: Column | str, power: Column | str) -> Column:
 
     Rejections in both tails count. Requires ``0 < alpha < power < 1``.
     """
-    alpha, power = as_column(alpha), as_column(power)
-
-    def shift_beyond(z: Column) -> Column:
-        return _largest_where(
-            lambda shift: _normal_tails(z - shift) + _normal_tails(z + shift) < 2 * power, 0, 50
-        )
-
-    return _given(_largest_where(lambda z: _normal_tails(z) > alpha, 0, 40), shift_beyond)
+    z = formula(_largest_where(f"{_normal_tails('x')} > v.alpha", 0, 40), alpha=alpha)
+    too_weak = f"{_normal_tails('v.z - x')} + {_normal_tails('v.z + x')} < 2 * v.power"
+    return formula(_largest_where(too_weak, 0, 50), z=z, power=power)

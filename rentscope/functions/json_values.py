@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.functions.formula import formula
 from rentscope.functions.numeric import is_finite
 
 _PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
 _NUMBER_TYPES = r"\A(BIGINT|DECIMAL|DOUBLE)"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mismatch",
-}
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'mismatch')"""
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
@@ -25,21 +25,15 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     is the quicker parser, but one odd element costs it a whole array; the documents it objects
     to are read again as variants.
     """
-    framed = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    frame_schema = f"struct<content: array<{schema}>, closed: boolean, mismatch: string>"
-    by_parts = F.try_variant_get(F.try_parse_json(framed), "$", frame_schema)
-    frames = F.transform(
-        F.array(F.from_json(framed, frame_schema, _STANDARD_JSON)),
-        lambda frame: F.when(frame["mismatch"].isNull(), frame).otherwise(by_parts),
-    )
-    documents = F.transform(
-        frames,
-        lambda frame: F.when(
-            frame["closed"] & (F.size(frame["content"]) == 1), F.get(frame["content"], 0)
-        ),
-    )
+    framed = """concat('{"content":[', v.text, '],"closed":true}')"""
+    frame = f"'struct<content: array<{schema}>, closed: boolean, mismatch: string>'"
+    frames = f"""transform(
+        array(from_json({framed}, {frame}, {_STANDARD_JSON})),
+        quick -> IF(quick.mismatch IS NULL, quick,
+                    try_variant_get(try_parse_json({framed}), '$', {frame})))"""
+    contents = f"filter({frames}, frame -> frame.closed AND size(frame.content) = 1).content"
     # A generator runs once per row; a projection would be copied into every later filter.
-    return rows.withColumn(name, F.explode_outer(documents))
+    return rows.withColumn(name, F.explode_outer(formula(f"get({contents}, 0)", text=text)))
 
 
 def json_text(value: Column) -> Column:

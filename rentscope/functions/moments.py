@@ -7,6 +7,16 @@ else, so the rows behind them are aggregated once and never looked at again.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rentscope.functions.formula import formula
+
+_POOLED = """
+    aggregate(v.summaries, struct(0L AS n, double(NULL) AS mean, double(NULL) AS squares), (a, b) ->
+        IF(a.n = 0, b, named_struct(
+            'n', a.n + b.n,
+            'mean', a.mean + (b.mean - a.mean) * b.n / (a.n + b.n),
+            'squares', a.squares + b.squares + pow(b.mean - a.mean, 2) * a.n * b.n / (a.n + b.n))))
+"""
+
 
 def summarize(value: Column | str) -> Column:
     """Aggregate: the summary of the non-null values. Without any, only ``n`` is not null.
@@ -24,20 +34,7 @@ def summarize(value: Column | str) -> Column:
 
 def pool(summaries: Column) -> Column:
     """The summary of several non-empty samples taken together (Chan, Golub and LeVeque, 1979)."""
-
-    def merge(left: Column, right: Column) -> Column:
-        n = left["n"] + right["n"]
-        gap, share = right["mean"] - left["mean"], right["n"] / n
-        between = gap * gap * left["n"] * share
-        merged = F.struct(
-            n.alias("n"),
-            (left["mean"] + gap * share).alias("mean"),
-            (left["squares"] + right["squares"] + between).alias("squares"),
-        )
-        return F.when(left["n"] == 0, right).otherwise(merged)
-
-    empty = F.expr("struct(0L AS n, double(NULL) AS mean, double(NULL) AS squares)")
-    return F.aggregate(summaries, empty, merge)
+    return formula(_POOLED, summaries=summaries)
 
 
 def sample_variance(summary: Column) -> Column:

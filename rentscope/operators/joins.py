@@ -42,13 +42,16 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, known, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def for_each_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Repeat every row for each entry of a short code list, such as the flat sizes.
+def code_list(codes: DataFrame) -> DataFrame:
+    """A short list, such as the flat sizes, as the sorted array ``codes`` of a single row.
 
-    The list travels to the tasks as one array, and ``rows`` is not shuffled. A list longer than
-    ``MAX_CODE_LIST`` is an error.
+    More than ``MAX_CODE_LIST`` entries are an error.
     """
-    entries = F.when(F.count("*") <= MAX_CODE_LIST, F.collect_list(F.struct(*codes.columns)))
-    too_long = F.raise_error(f"a code list may have at most {MAX_CODE_LIST} entries")
-    listed = codes.limit(MAX_CODE_LIST + 1).agg(entries.otherwise(too_long))
-    return rows.select("*", F.inline(listed.scalar()))
+    entries = f"""IF(count(*) <= {MAX_CODE_LIST}, sort_array(collect_list(struct(*))),
+                     raise_error('a code list may have at most {MAX_CODE_LIST} entries'))"""
+    return codes.limit(MAX_CODE_LIST + 1).selectExpr(f"{entries} AS codes")
+
+
+def for_each_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Repeat every row for each entry of a code list, without shuffling ``rows``."""
+    return rows.select("*", F.inline(code_list(codes).scalar()))

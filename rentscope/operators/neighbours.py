@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentscope.operators.joins import for_each_code
 from rentscope.operators.ordering import number_rows
 from rentscope.operators.versions import top_per_key
+from rentscope.runtime import shuffle_partitions
 
 FAN_OUT = 16
 
@@ -73,7 +74,9 @@ class NeighbourSearch:
         ``queries`` has the same coordinate columns as the points.
         """
         (top, _), *lower = reversed(self._levels())
-        reached = for_each_code(queries.select(query_id, *self._coordinates), top)
+        # Queries are few bytes but much work, so their partitions must not be merged by size.
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), query_id)
+        reached = for_each_code(spread.select(query_id, *self._coordinates), top)
         for boxes, count in lower:
             children = boxes.withColumn("_parent", F.expr(f"_box div {FAN_OUT}"))
             if count * len(self._axes) <= BROADCAST_COORDINATES:

@@ -34,9 +34,13 @@ def into_slices(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFram
     return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
 
 
+def _is_one_slice(sliced: DataFrame) -> bool:
+    return sliced.rdd.getNumPartitions() == 1
+
+
 def _summaries(sliced: DataFrame, *aggregates: Column) -> list[Row]:
-    """One row per slice, in order. There are no more of them than partitions."""
-    return sorted(sliced.groupBy(SLICE).agg(*aggregates).collect())
+    """One row per slice, in order: no more than there are partitions. A lone slice needs none."""
+    return [] if _is_one_slice(sliced) else sorted(sliced.groupBy(SLICE).agg(*aggregates).collect())
 
 
 def _carried(summaries: list[Row], field: str, combine: Callable, kind: str) -> Column:
@@ -79,37 +83,44 @@ def with_previous(sliced: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def with_running_total(sliced: DataFrame, keys: Sequence[str], weight: Column | str) -> DataFrame:
+def with_running_total(
+    sliced: DataFrame, keys: Sequence[str], weight: Column | str, **other_totals: Column
+) -> DataFrame:
     """Add the sum of ``weight`` within each key: ``running_total`` so far, and ``total``.
 
-    The slices must be sorted by ``keys`` first. A key of any size is spread over as many slices
-    as it needs.
+    ``other_totals`` are summed over the whole key as well. The slices must be sorted by ``keys``
+    first; a key of any size is then spread over as many slices as it needs.
     """
-    key_slices = Window.partitionBy(*keys)
-    before = key_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {"total": weight, **other_totals}
+    part = Window.partitionBy(SLICE, *keys).orderBy(PLACE)
+    whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_slices = sliced.withColumns(
+        {
+            "running_total": F.sum(weight).over(part.rowsBetween(Window.unboundedPreceding, 0)),
+            **{name: F.sum(value).over(whole_part) for name, value in totals.items()},
+        }
+    )
+    if _is_one_slice(sliced):
+        return within_slices
+
+    all_parts = Window.partitionBy(*keys)
+    earlier_parts = all_parts.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     straddling = (
         sliced.groupBy(SLICE, *keys)
-        .agg(F.sum(weight).alias("weight"))
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .select(
             F.struct(SLICE, *keys).alias("_part"),
-            F.sum("weight").over(before).alias("_earlier"),
-            F.sum("weight").over(key_slices).alias("_overall"),
-            F.count("*").over(key_slices).alias("_parts"),
+            F.count("*").over(all_parts).alias("_parts"),
+            F.sum("total").over(earlier_parts).alias("_earlier"),
+            *(F.sum(name).over(all_parts).alias(f"_{name}") for name in totals),
         )
         .where("_parts > 1")
     )
-    part = Window.partitionBy(SLICE, *keys).orderBy(PLACE)
-    so_far = F.sum(weight).over(part.rowsBetween(Window.unboundedPreceding, 0))
-    whole = F.sum(weight).over(part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    corrected = {
+        "running_total": F.expr("running_total + coalesce(_earlier, 0)"),
+        **{name: F.coalesce(f"_{name}", name) for name in totals},
+    }
     # Only the first and last key of a slice can reach into another: two rows per slice at most.
-    return (
-        sliced.withColumns({"running_total": so_far, "total": whole})
-        .join(F.broadcast(straddling), F.struct(SLICE, *keys) == F.col("_part"), "left")
-        .withColumns(
-            {
-                "running_total": F.expr("running_total + coalesce(_earlier, 0)"),
-                "total": F.coalesce("_overall", "total"),
-            }
-        )
-        .drop(*straddling.columns)
-    )
+    same_part = F.struct(SLICE, *keys) == F.col("_part")
+    joined = within_slices.join(F.broadcast(straddling), same_part, "left")
+    return joined.withColumns(corrected).drop(*straddling.columns)

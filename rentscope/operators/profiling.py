@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.numeric import finite
 from rentscope.operators.ordering import into_slices, with_running_total
-from rentscope.operators.quantiles import QUARTILES, exact_quantiles
+from rentscope.operators.quantiles import describe
 from rentscope.operators.screening import without_nan
 
-_SUMMARIES = {"mean": F.avg, "std": F.stddev_samp, "minimum": F.min, "maximum": F.max}
-
 
 def duplicate_count(rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
     """One row with ``duplicate_rows``: the rows beyond the first of each set of equal rows.
@@ -22,25 +20,13 @@ def duplicate_count(rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
     return copies.agg(F.expr("coalesce(sum(_copies - 1), 0) AS duplicate_rows"))
 
 
-def _column_summaries(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The counts and moments of all columns from a single pass."""
-    entries = []
-    for name, kind in rows.dtypes:
-        values = finite(F.col(name).cast("double")) if name in measures else None
-        summaries = (
-            (F.lit(None).cast("double") if values is None else summary(values)).alias(label)
-            for label, summary in _SUMMARIES.items()
-        )
-        entries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(kind).alias("data_type"),
-                F.count(name).alias("present"),
-                *summaries,
-            )
-        )
-    totals = without_nan(rows).agg(F.count("*").alias("row_count"), F.array(*entries).alias("entries"))
-    return totals.select("row_count", F.inline("entries"))
+def _value_presence(rows: DataFrame) -> DataFrame:
+    """One row per column with the number of its values that are ``present``, from a single pass."""
+    entries = (
+        F.struct(F.lit(name), F.lit(kind), F.count("*"), F.count(name)) for name, kind in rows.dtypes
+    )
+    counted = without_nan(rows).agg(F.array(*entries).alias("entries"))
+    return counted.select(F.inline("entries")).toDF("column_name", "data_type", "row_count", "present")
 
 
 def describe_columns(
@@ -56,22 +42,17 @@ def describe_columns(
         .unpivot([], list(measures), "column_name", "number")
         .dropna()
     )
-    quartiles = exact_quantiles(numbers, ["column_name"], "number", QUARTILES)
-    # There is one row of quartiles per column of the table.
-    summaries = _column_summaries(rows, measures).join(F.broadcast(quartiles), "column_name", "left")
-    return summaries.select(
+    summaries = describe(numbers, ["column_name"], "number").drop("n")
+    counts = _value_presence(rows).select(
         "column_name",
         "data_type",
         "row_count",
         duplicate_count(rows, identity).scalar().alias("duplicate_rows"),
         "present",
         F.expr("row_count - present AS missing"),
-        "mean",
-        "std",
-        "minimum",
-        *QUARTILES,
-        "maximum",
     )
+    # There is at most one summary per column of the table.
+    return counts.join(F.broadcast(summaries), "column_name", "left")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

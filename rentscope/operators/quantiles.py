@@ -6,7 +6,7 @@ any size. All of them expect finite values.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,18 +36,34 @@ def _interpolated(level: float) -> Column:
     return F.expr(f"{below} + max({position} - floor({position})) * ({above} - {below})")
 
 
-def _quantiles(frequencies: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    ranked = with_running_total(frequencies, keys, "frequency")
+def _described(frequencies: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    ranked = with_running_total(frequencies, keys, "frequency", value_sum=F.expr("frequency * value"))
+    constant = "min(value) = max(value)"
+    squares = f"IF({constant}, 0D, sum(frequency * pow(value - value_sum / total, 2)))"
     return ranked.groupBy(*keys).agg(
-        *(_interpolated(level).alias(name) for name, level in levels.items())
+        F.expr("sum(frequency) AS n"),
+        F.expr(f"IF({constant}, min(value), max(value_sum / total)) AS mean"),
+        F.expr(f"sqrt(try_divide({squares}, sum(frequency) - 1)) AS std"),
+        F.expr("min(value) AS minimum"),
+        *(_interpolated(level).alias(name) for name, level in QUARTILES.items()),
+        F.expr("max(value) AS maximum"),
+        *more,
     )
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
+def describe(
+    rows: DataFrame, keys: Sequence[str], value: str, **other_means: Callable[[Column], Column]
 ) -> DataFrame:
-    """Linearly interpolated quantiles per key, in one column for each entry of ``levels``."""
-    return _quantiles(_sorted_frequencies(rows, keys, value), keys, levels)
+    """Per key: ``n``, ``mean``, sample ``std``, the extremes and linearly interpolated quartiles.
+
+    Each of ``other_means`` adds the mean of that function of the value.
+    """
+    frequency = F.col("frequency")
+    means = (
+        (F.sum(frequency * function(F.col("value"))) / F.sum(frequency)).alias(name)
+        for name, function in other_means.items()
+    )
+    return _described(_sorted_frequencies(rows, keys, value), keys, *means)
 
 
 def approximate_quantiles(
@@ -71,7 +87,7 @@ def approximate_quantiles(
 def box_statistics(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key: ``n``, the quartiles, the furthest values within the fences, and ``outliers``."""
     frequencies = _sorted_frequencies(rows, keys, value)
-    quartiles = _quantiles(frequencies, keys, QUARTILES)
+    quartiles = _described(frequencies, keys).select(*keys, *QUARTILES)
     reach = f"{FENCE_WIDTH}D * (q3 - q1)"
     inside = f"value BETWEEN q1 - {reach} AND q3 + {reach}"
     return (

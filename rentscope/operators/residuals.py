@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentscope.functions.distributions import chi_square_p_value
+from rentscope.functions.formula import formula
 from rentscope.operators.ordering import with_previous
 from rentscope.operators.regression import INTERCEPT, with_t_inference
 
@@ -20,6 +21,24 @@ OMNIBUS_MIN_ROWS = 8
 # A clustered variance this far below the classical one is zero but for rounding.
 _VANISHING_VARIANCE = 1e-18
 
+# The omnibus test turns skewness (D'Agostino, 1970) and kurtosis (Anscombe and Glynn, 1983) into
+# standard normal scores. These are the papers' constants for a sample of m values.
+_OMNIBUS_CONSTANTS = {
+    "w": """sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3)
+                 / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1""",
+    "c": """6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9))
+            * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3)))""",
+    "skew_error": "sqrt(6 * (m - 2) / ((m + 1) * (m + 3)))",
+    "kurtosis_mean": "3 * (m - 1) / (m + 1)",
+    "kurtosis_error": "sqrt(24 * m * (m - 2) * (m - 3) / (pow(m + 1, 2) * (m + 3) * (m + 5)))",
+}
+_OMNIBUS = """
+    pow(asinh(skew / skew_error * sqrt((w - 1) / 2)), 2) / (ln(w) / 2)
+    + pow(1 - 2 / (9 * v.a) - cbrt(try_divide(
+          1 - 2 / v.a, 1 + (kurtosis - kurtosis_mean) / kurtosis_error * sqrt(2 / (v.a - 4)))), 2)
+      / (2 / (9 * v.a))
+"""
+
 
 def term_sql(term: str) -> str:
     """The value of a model term in a row."""
@@ -39,25 +58,6 @@ def residual(outcome: str, fit: Row) -> Column:
     return F.col(outcome) - linear_combination(fit.terms, fit.estimates)
 
 
-def _skewness_score(skew: Column, n: Column) -> Column:
-    """D'Agostino's (1970) transformation of sample skewness to a standard normal score."""
-    y = skew * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
-    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    excess = F.sqrt(2 * (beta - 1)) - 2
-    return F.asinh(y * F.sqrt(excess / 2)) / F.sqrt(F.log1p(excess) / 2)
-
-
-def _kurtosis_score(kurtosis: Column, n: Column) -> Column:
-    """Anscombe and Glynn's (1983) transformation of sample kurtosis to a standard normal score."""
-    variance = 24 * n * (n - 2) * (n - 3) / (F.pow(n + 1, 2) * (n + 3) * (n + 5))
-    standardized = (kurtosis - 3 * (n - 1) / (n + 1)) / F.sqrt(variance)
-    spread = F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    skew = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * spread
-    a = 6 + 8 / skew * (2 / skew + F.sqrt(1 + 4 / F.pow(skew, 2)))
-    root = F.cbrt(F.try_divide(1 - 2 / a, 1 + standardized * F.sqrt(2 / (a - 4))))
-    return (1 - 2 / (9 * a) - root) / F.sqrt(2 / (9 * a))
-
-
 def normality_tests(rows: DataFrame, outcome: str, fits: Sequence[Row]) -> DataFrame:
     """Per model: skew and kurtosis of the residuals, and the Jarque-Bera and omnibus tests."""
     shapes = [
@@ -69,21 +69,29 @@ def normality_tests(rows: DataFrame, outcome: str, fits: Sequence[Row]) -> DataF
         )
         for fit in fits
     ]
-    size = F.col("size")
-    omnibus = F.pow(_skewness_score(F.col("skew"), size), 2) + F.pow(
-        _kurtosis_score(F.col("kurtosis"), size), 2
-    )
+    omnibus = formula(_OMNIBUS, a=F.expr("6 + 8 / c * (2 / c + sqrt(1 + 4 / (c * c)))"))
     return (
         rows.agg(
             F.array(*shapes).alias("shapes"),
-            F.expr(f"IF(count(*) >= {OMNIBUS_MIN_ROWS}, double(count(*)), NULL) AS size"),
+            F.expr(f"IF(count(*) >= {OMNIBUS_MIN_ROWS}, double(count(*)), NULL) AS m"),
+        )
+        .selectExpr("inline(shapes)", *(f"{sql} AS {n}" for n, sql in _OMNIBUS_CONSTANTS.items()))
+        .withColumns(
+            {
+                "jarque_bera": F.expr("n / 6 * (pow(skew, 2) + pow(kurtosis - 3, 2) / 4)"),
+                "omnibus": omnibus,
+            }
+        )
+        .select(
+            "model",
+            "n",
+            "skew",
+            "kurtosis",
+            "jarque_bera",
+            chi_square_p_value("jarque_bera", 2).alias("jarque_bera_p"),
+            "omnibus",
+            chi_square_p_value("omnibus", 2).alias("omnibus_p"),
         )
-        .select("size", F.inline("shapes"))
-        .withColumn("jarque_bera", F.expr("n / 6 * (pow(skew, 2) + pow(kurtosis - 3, 2) / 4)"))
-        .withColumn("jarque_bera_p", chi_square_p_value("jarque_bera", 2))
-        .withColumn("omnibus", omnibus)
-        .withColumn("omnibus_p", chi_square_p_value("omnibus", 2))
-        .drop("size")
     )
 
 

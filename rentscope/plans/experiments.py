@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions import two_sample
-from rentscope.functions.moments import sample_variance, summarize
+from rentscope.functions.moments import sample_variance
 from rentscope.functions.numeric import clamp
 from rentscope.operators import ab_testing
 from rentscope.operators.ab_testing import ARMS, VARIANT, compare, conversion_tallies
 from rentscope.operators.joins import lookup
 from rentscope.operators.m_estimation import fit_logistic, frequencies
-from rentscope.operators.quantiles import approximate_quantiles, exact_quantiles, histogram
+from rentscope.operators.quantiles import approximate_quantiles, describe, histogram
 from rentscope.operators.regression import INTERCEPT
 from rentscope.plans.participants import (
     EXPERIMENT,
@@ -188,18 +188,8 @@ def experiment_false_discovery(spark: SparkSession, data_dir: str, alpha: float
 def time_on_page_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each arm's time on page, with a mean that clamps implausible visits beside it."""
     users = participants(spark, data_dir, TIME)
-    summaries = users.groupBy(*EXPERIMENT_ARM).agg(
-        summarize(TIME).alias("times"), F.avg(clamp(TIME, *VISIT_SECONDS)).alias("clamped_mean")
-    )
-    medians = exact_quantiles(users, EXPERIMENT_ARM, TIME, {"median": 0.5})
-    return summaries.join(medians, list(EXPERIMENT_ARM)).select(
-        *EXPERIMENT_ARM,
-        F.col("times.n").alias("users"),
-        "times.mean",
-        F.sqrt(sample_variance(F.col("times"))).alias("std"),
-        "median",
-        "clamped_mean",
-    )
+    times = describe(users, EXPERIMENT_ARM, TIME, clamped_mean=lambda t: clamp(t, *VISIT_SECONDS))
+    return times.selectExpr(*EXPERIMENT_ARM, "n AS users", "mean", "std", "median", "clamped_mean")
 
 
 def _time_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,33 +207,38 @@ def constraint_violation_report(
 
 
 def merged_facts(store: TableStore) -> KeyedTable:
-    """The table that ``merge_reports`` maintains."""
+    """The table that ``merge_versions`` maintains."""
     folder = store.path("monthly_facts")
     return KeyedTable(store.spark, folder, MERGED_FACTS_SCHEMA, monthly.FACT_IDS, monthly.MONTH_NUMBER)
 
 
-def merge_reports(facts: KeyedTable, reports: DataFrame) -> None:
-    """Merge keyed reports into ``facts``. A fact keeps its ``rent_id`` through all corrections."""
-    (highest_id,) = facts.read().agg(F.max("rent_id")).first()
+def fact_versions(keyed_reports: DataFrame) -> DataFrame:
+    """Keyed reports in the columns of ``merged_facts``, as yet without a ``rent_id``."""
+    return keyed_reports.select(
+        F.lit(None).cast("bigint").alias("rent_id"),
+        *monthly.FACT_IDS,
+        *REPORT_ORDER,
+        *(finite(name).alias(name) for name in ("avg_rent_cad", "vacancy_rate")),
+        F.col("reported_at").alias("first_reported_at"),
+    )
+
+
+def merge_versions(facts: KeyedTable, versions: DataFrame) -> None:
+    """Merge ``fact_versions`` into ``facts``. A fact keeps its ``rent_id`` through all corrections."""
+    highest_id = facts.read().agg(F.max("rent_id")).first()[0] if facts.exists else 0
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         merged = latest(
-            stored.unionByName(changes.select(stored.columns)),
+            stored.unionByName(changes),
             monthly.FACT_IDS,
             REPORT_ORDER,
             rent_id=F.max("rent_id"),
             first_reported_at=F.min("first_reported_at"),
         )
-        unused_id = F.col("position") + (highest_id or 0)
-        return number_rows(merged, "position").withColumn("rent_id", F.coalesce("rent_id", unused_id))
-
-    as_facts = {
-        "rent_id": F.lit(None).cast("bigint"),
-        "first_reported_at": F.col("reported_at"),
-        "avg_rent_cad": finite("avg_rent_cad"),
-        "vacancy_rate": finite("vacancy_rate"),
-    }
-    facts.merge(reports.withColumns(as_facts), combine)
+        rent_id = F.coalesce("rent_id", F.col("position") + highest_id)
+        return number_rows(merged, "position").withColumn("rent_id", rent_id)
+
+    facts.merge(versions, combine)
 
 
 def monthly_fact_upsert(
@@ -253,9 +258,11 @@ def monthly_fact_upsert(
     cutoff = F.lit(since).cast("timestamp_ntz")
 
     def load() -> None:
+        wanted = usable.where(F.col("reported_at") >= cutoff) if facts.exists else usable
+        versions = materialize(fact_versions(wanted))
         if not facts.exists:
-            merge_reports(facts, usable.where(F.col("reported_at") < cutoff))
-        merge_reports(facts, usable.where(F.col("reported_at") >= cutoff))
+            merge_versions(facts, versions.where(F.col("reported_at") < cutoff))
+        merge_versions(facts, versions.where(F.col("reported_at") >= cutoff))
 
     run_together(spark, load, lambda: store.write("quarantine/monthly_rents", unusable))
     action = (

@@ -21,6 +21,17 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs dozens of short stages, many of them alike: keep and share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# With the whole heap in one JVM, Spark would hand even the smallest task pages of 64 MB.
+ONE_MACHINE_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
 }
 
 
@@ -28,7 +39,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("rentscope")
+    builder = SparkSession.builder.appName("rentscope").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=ONE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentscope.operators.versions import latest
-from rentscope.runtime import cached, small_frame
+from rentscope.runtime import cached, shuffle_partitions, small_frame
 from rentscope.sources import files
 
 
@@ -100,8 +100,7 @@ class KeyedTable:
         names = [n for n in files.list_names(self._spark, self._commits) if n.endswith(".json")]
         if names:
             return json.loads(files.read_text(self._spark, files.join(self._commits, max(names))))
-        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return {"number": 0, "buckets": buckets, "sides": {}}
+        return {"number": 0, "buckets": shuffle_partitions(self._spark), "sides": {}}
 
     def _publish(self, sides: dict[str, int]) -> None:
         commit = {**self._commit, "number": self._commit["number"] + 1, "sides": sides}

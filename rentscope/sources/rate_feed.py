@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.json_values import json_numeral, json_text
+from rentscope.functions.json_values import json_numeral
 from rentscope.functions.numeric import mean_half_even
 from rentscope.functions.periods import iso_date, within_years
 from rentscope.operators.screening import Screened, screen
@@ -11,11 +11,14 @@ from rentscope.sources.responses import Feed
 
 RATE_PLACES = 2
 
+# Nearly every entry reads like {"v":"1.75"}. Only the others are worth parsing as JSON.
+_USUAL_ENTRY = r'\A\{"v": ?"(-?\d+(?:\.\d+)?)"\}\z'
+
 RATE_FEED = Feed(
     request_key=("series_id",),
     envelope_schema="struct<observations: array<struct<>>>",
     # An observation keeps its value under the series id, so its keys are not known in advance.
-    body_schema="struct<observations: array<map<string, variant>>>",
+    body_schema="struct<observations: array<map<string, string>>>",
     failure=lambda document: F.when(document["observations"].isNull(), "no_observations"),
 )
 
@@ -23,44 +26,40 @@ RATE_FEED = Feed(
 def observations(parsed: DataFrame) -> DataFrame:
     """One row per observation of parsed responses.
 
-    ``rate_date`` and ``quoted_rate`` are null where they cannot be read. The rate stays text, so
-    that means can be taken in decimal arithmetic.
+    ``rate_date`` and ``quoted_rate`` are null where ``date_text`` and ``entry_text`` cannot be
+    read. The rate stays text, so that means can be taken in decimal arithmetic.
     """
-    item = F.col("item")
-    entry = F.try_element_at(item, F.col("series_id"))
+    date, entry = F.col("item.d"), F.try_element_at("item", "series_id")
+    rate = F.coalesce(
+        F.nullif(F.regexp_extract(entry, _USUAL_ENTRY, 1), F.lit("")),
+        json_numeral(F.try_variant_get(F.try_parse_json(entry), "$.v", "variant")),
+    )
     fields = F.struct(
-        json_text(item["d"]).alias("date_text"),
-        entry.isNotNull().alias("has_series"),
-        F.try_variant_get(entry, "$.v", "variant").alias("value"),
+        F.expr("index + 1 AS item_position"),
+        date.alias("date_text"),
+        entry.alias("entry_text"),
+        iso_date(date).alias("rate_date"),
+        rate.alias("quoted_rate"),
     )
+    # Decoding in a generator keeps later filters from decoding everything a second time.
     return (
-        parsed.select("*", F.posexplode("document.observations").alias("item_position", "item"))
+        parsed.select("*", F.posexplode("document.observations").alias("index", "item"))
         .select("*", F.inline(F.array(fields)))
-        .withColumns(
-            {
-                "item_position": F.col("item_position") + 1,
-                "value_text": json_text(F.col("value")),
-                "rate_date": iso_date("date_text"),
-                "quoted_rate": json_numeral(F.col("value")),
-            }
-        )
-        .drop("document", "item", "value")
+        .drop("document", "index", "item")
     )
 
 
 def screen_observations(listed: DataFrame, years: tuple[int, int]) -> Screened:
     """Accept the readable observations of ``years``, and reject the unreadable of any year."""
-    screened = screen(
-        listed,
-        {
-            "bad_date": F.isnull("rate_date"),
-            "missing_key": ~F.col("has_series"),
-            "bad_number": F.col("has_series") & F.isnull("quoted_rate"),
-        },
-    )
+    faults = {
+        "bad_date": F.isnull("rate_date"),
+        "missing_key": F.isnull("entry_text"),
+        "bad_number": F.isnotnull("entry_text") & F.isnull("quoted_rate"),
+    }
+    readable, unreadable = screen(listed, faults)
     return Screened(
-        screened.accepted.where(within_years("rate_date", *years)),
-        screened.rejected.drop("has_series", "rate_date", "quoted_rate"),
+        readable.where(within_years("rate_date", *years)),
+        unreadable.drop("rate_date", "quoted_rate"),
     )
 
 

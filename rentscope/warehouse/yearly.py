@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.numeric import is_finite, overflows, to_decimal
 from rentscope.functions.periods import YEAR_RANGE
-from rentscope.operators.joins import flag_matches, lookup
+from rentscope.operators.joins import flag_matches
 from rentscope.operators.screening import Screened, is_faulty, screen
 from rentscope.operators.versions import latest
 from rentscope.sources import rent_feed

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from rentscope.session import build_session
-from tests.support import settings
+from rentscope.sources.tables import SCHEMAS
+from tests.odd_tables import OddTables
+from tests.support import land, settings
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,21 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_rows():
+    return OddTables(seed=1).all()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows):
+    return land(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     """Plan a few rows as if they were many: no automatic broadcasts and no merged partitions."""

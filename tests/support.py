@@ -2,9 +2,10 @@
 
 import datetime
 import decimal
+import io
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -67,6 +68,13 @@ def day(text):
     return datetime.date.fromisoformat(text)
 
 
+def plan_of(result):
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def duckdb_query(data_dir, sql):
     """The column names and rows of a statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
