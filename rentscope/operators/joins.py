@@ -42,6 +42,15 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, known, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def broadcast_if_short(codes: DataFrame) -> DataFrame:
+    """Mark a list for broadcast if it has at most ``MAX_CODE_LIST`` rows, as found by counting.
+
+    A shuffle on a handful of codes would leave all but a handful of tasks idle. A longer list is
+    returned as it is, and joins like any other table.
+    """
+    return F.broadcast(codes) if codes.offset(MAX_CODE_LIST).isEmpty() else codes
+
+
 def code_list(codes: DataFrame) -> DataFrame:
     """A short list, such as the flat sizes, as the sorted array ``codes`` of a single row.
 

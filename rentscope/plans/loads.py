@@ -11,20 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import study
-from rentscope.functions.numeric import finite
 from rentscope.operators.constraints import ConstraintError
-from rentscope.operators.ordering import number_rows
-from rentscope.operators.versions import latest
-from rentscope.runtime import materialize, run_together, small_frame
-from rentscope.sources import rate_feed
-from rentscope.sources.keyed_table import KeyedTable
-from rentscope.sources.rate_feed import RATE_FEED
-from rentscope.sources.rent_feed import RENT_FEED
+from rentscope.runtime import run_together, small_frame
 from rentscope.sources.store import TableStore
-from rentscope.sources.tables import REPORT_ORDER, read_table
-from rentscope.warehouse import monthly, yearly
+from rentscope.sources.tables import read_table
+from rentscope.warehouse import monthly
+from rentscope.warehouse.loading import load_extract, load_feeds, load_monthly_reports
+from rentscope.warehouse.merging import merge_reports, merged_facts
 from rentscope.warehouse.schema import DIM_CITY, DIM_PROPERTY_TYPE, FACT_RENT, MART, TABLES
-from rentscope.warehouse.star import build_star, with_mart
 from rentscope.warehouse.storage import Warehouse
 
 __all__ = [
@@ -37,75 +31,6 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
-MERGED_FACTS_SCHEMA = """
-    rent_id bigint, geo_id bigint, unit_id bigint, obs_year int, obs_month int, obs_id bigint,
-    avg_rent_cad double, vacancy_rate double, reported_at timestamp_ntz,
-    first_reported_at timestamp_ntz"""
-
-
-def load_feeds(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    """Replace the star and mart by the newest good response of every wanted series."""
-    spark = warehouse.spark
-    cities = yearly.screen_cities(read_table(spark, data_dir, "cities"))
-    unit_types = read_table(spark, data_dir, "unit_types")
-    rent_responses = read_table(spark, data_dir, "series_responses").where(
-        F.col("structure_code") == study.STRUCTURE_CODE
-    )
-    rate_responses = read_table(spark, data_dir, "rate_responses").where(
-        F.col("series_id") == study.POLICY_RATE_SERIES
-    )
-    series, observations = run_together(
-        spark,
-        lambda: materialize(RENT_FEED.newest(rent_responses)),
-        lambda: materialize(rate_feed.observations(RATE_FEED.newest(rate_responses))),
-    )
-    rates = rate_feed.screen_observations(observations, study.RATE_YEARS)
-    rents = yearly.feed_rents(series, cities.accepted, unit_types, study.KEPT_PERIODS)
-    star, _ = run_together(
-        spark,
-        lambda: build_star(rents, cities.accepted, unit_types),
-        lambda: warehouse.quarantine(
-            rent_responses=RENT_FEED.failures(rent_responses),
-            rent_points=yearly.bad_points(series),
-            rate_responses=RATE_FEED.failures(rate_responses),
-            rate_observations=rates.rejected,
-            cities=cities.rejected,
-        ),
-    )
-    warehouse.load(with_mart(star, yearly.annual_rates(rates.accepted, "quoted_rate")))
-    return warehouse
-
-
-def load_monthly_reports(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    """Replace the star by the latest valid version of every monthly report."""
-    spark = warehouse.spark
-    unit_types = read_table(spark, data_dir, "unit_types")
-    valid, invalid = monthly.screen_reports(read_table(spark, data_dir, "monthly_rents"), unit_types)
-    star, _ = run_together(
-        spark,
-        lambda: monthly.monthly_star(valid, unit_types),
-        lambda: warehouse.quarantine(monthly_rents=invalid),
-    )
-    warehouse.load(star)
-    return warehouse
-
-
-def load_extract(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    """Replace the star and mart by the flat yearly extract."""
-    spark = warehouse.spark
-    cities = yearly.screen_cities(read_table(spark, data_dir, "cities"))
-    unit_types = read_table(spark, data_dir, "unit_types")
-    extract = read_table(spark, data_dir, "annual_rents")
-    accepted, rejected = yearly.screen_extract(extract, cities.accepted, unit_types)
-    star, _ = run_together(
-        spark,
-        lambda: build_star(yearly.extract_rents(accepted), cities.accepted, unit_types),
-        lambda: warehouse.quarantine(annual_rents=rejected, cities=cities.rejected),
-    )
-    rates = yearly.annual_rates(read_table(spark, data_dir, "daily_rates"), "policy_rate")
-    warehouse.load(with_mart(star, rates))
-    return warehouse
-
 
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
@@ -176,7 +101,10 @@ def annual_warehouse_reload(
 
 
 def constraint_violation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, raise_on_refusal: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    raise_on_refusal: bool = False,
 ) -> DataFrame:
     """Gate a strict load: count the monthly reports' violations of each rule of the star schema.
 
@@ -206,41 +134,6 @@ def constraint_violation_report(
     return small_frame(spark, verdicts, "rule string, violations bigint, passed boolean")
 
 
-def merged_facts(store: TableStore) -> KeyedTable:
-    """The table that ``merge_versions`` maintains."""
-    folder = store.path("monthly_facts")
-    return KeyedTable(store.spark, folder, MERGED_FACTS_SCHEMA, monthly.FACT_IDS, monthly.MONTH_NUMBER)
-
-
-def fact_versions(keyed_reports: DataFrame) -> DataFrame:
-    """Keyed reports in the columns of ``merged_facts``, as yet without a ``rent_id``."""
-    return keyed_reports.select(
-        F.lit(None).cast("bigint").alias("rent_id"),
-        *monthly.FACT_IDS,
-        *REPORT_ORDER,
-        *(finite(name).alias(name) for name in ("avg_rent_cad", "vacancy_rate")),
-        F.col("reported_at").alias("first_reported_at"),
-    )
-
-
-def merge_versions(facts: KeyedTable, versions: DataFrame) -> None:
-    """Merge ``fact_versions`` into ``facts``. A fact keeps its ``rent_id`` through all corrections."""
-    highest_id = facts.read().agg(F.max("rent_id")).first()[0] if facts.exists else 0
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = latest(
-            stored.unionByName(changes),
-            monthly.FACT_IDS,
-            REPORT_ORDER,
-            rent_id=F.max("rent_id"),
-            first_reported_at=F.min("first_reported_at"),
-        )
-        rent_id = F.coalesce("rent_id", F.col("position") + highest_id)
-        return number_rows(merged, "position").withColumn("rent_id", rent_id)
-
-    facts.merge(versions, combine)
-
-
 def monthly_fact_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2023-01-01"
 ) -> DataFrame:
@@ -258,11 +151,9 @@ def monthly_fact_upsert(
     cutoff = F.lit(since).cast("timestamp_ntz")
 
     def load() -> None:
-        wanted = usable.where(F.col("reported_at") >= cutoff) if facts.exists else usable
-        versions = materialize(fact_versions(wanted))
         if not facts.exists:
-            merge_versions(facts, versions.where(F.col("reported_at") < cutoff))
-        merge_versions(facts, versions.where(F.col("reported_at") >= cutoff))
+            merge_reports(facts, usable.where(F.col("reported_at") < cutoff))
+        merge_reports(facts, usable.where(F.col("reported_at") >= cutoff))
 
     run_together(spark, load, lambda: store.write("quarantine/monthly_rents", unusable))
     action = (

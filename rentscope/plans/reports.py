@@ -193,6 +193,6 @@ def warehouse_sql_query(
     """
     register_tables(spark, data_dir)
     if warehouse_dir:
-        Warehouse(spark, warehouse_dir).register_tables()
+        Warehouse(spark, warehouse_dir).register_views()
     # Only a query parses inside parentheses, so the text cannot drop or overwrite anything.
     return spark.sql(f"(\n{statement.strip().removesuffix(';')}\n)")

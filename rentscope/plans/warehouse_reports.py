@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from rentscope import study
 from rentscope.operators.regression import coefficient_table, fit_ols
-from rentscope.plans.loads import load_feeds, load_monthly_reports
 from rentscope.plans.panel import EFFECT_TERM, MODELS, with_design
 from rentscope.plans.policy import EFFECT_COLUMNS
 from rentscope.plans.reports import city_means
+from rentscope.warehouse.loading import load_feeds, load_monthly_reports
 from rentscope.warehouse.schema import DIM_CITY, DIM_PROPERTY_TYPE, DIM_TIME, FACT_RENT, MART
 from rentscope.warehouse.storage import Warehouse
 

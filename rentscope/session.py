@@ -28,10 +28,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# With the whole heap in one JVM, Spark would hand even the smallest task pages of 64 MB.
 ONE_MACHINE_SETTINGS = {
+    # With the whole heap in one JVM, Spark would hand even the smallest task pages of 64 MB.
     "spark.buffer.pageSize": "2m",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    # That JVM does batch work, and holds the generated classes of planning and tasks alike.
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
 }
 
 

@@ -1,23 +1,24 @@
-"""A Parquet table that takes in changed rows without being reloaded."""
+"""A partitioned Parquet table that takes in changed rows without being reloaded."""
 
-import json
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentscope.operators.versions import latest
 from rentscope.runtime import cached, shuffle_partitions, small_frame
 from rentscope.sources import files
+from rentscope.sources.manifest import Manifest
 
 
 class KeyedTable:
     """One row per ``key``, in buckets, so that a merge rewrites only the buckets it touches.
 
-    Each bucket has two folders. A merge writes to the one not in use and then publishes a small
-    commit file naming the current folders, so a merge that stops midway leaves the table as it
-    was. There may be one writer at a time, and a reader may lag by one merge.
+    Overwriting a partition in place would lose its rows if the job stopped between deleting the
+    old files and moving in the new ones. Each bucket therefore has two folders, its sides: a merge
+    writes to the spare one and then makes it current. There may be one writer at a time, and a
+    reader may lag by one merge.
 
     ``bucket_by`` is an integer SQL expression of the key; rows that change together should share
     its value. The number of buckets is that of the session's shuffle partitions at the first
@@ -27,83 +28,102 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], bucket_by: str
     ) -> None:
+        self.key = list(key)
+        self.columns = StructType.fromDDL(schema).names
         self._spark = spark
         self._schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        self._key = list(key)
         self._bucket_by = bucket_by
         self._data = files.join(folder, "data")
-        self._commits = files.join(folder, "commits")
-        self._commit = self._newest_commit()
+        self._manifest = Manifest(spark, folder)
+        self._buckets = self._manifest.content.get("buckets") or shuffle_partitions(spark)
 
     @property
     def exists(self) -> bool:
         """Whether any rows have been stored."""
-        return bool(self._commit["sides"])
+        return bool(self._sides())
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The stored rows, of all buckets or of some."""
-        sides = self._commit["sides"]
-        wanted = sides if buckets is None else sides.keys() & map(str, buckets)
-        folders = [
-            files.join(self._data, f"bucket={bucket}", f"side={sides[bucket]}") for bucket in wanted
-        ]
+        sides = self._sides()
+        wanted = sides.keys() if buckets is None else sides.keys() & buckets
+        folders = [files.join(self._data, f"bucket={b}", f"side={sides[b]}") for b in wanted]
         if not folders:
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def upsert(self, changes: DataFrame, version: Sequence[str]) -> list[int]:
-        """Keep the row of the highest ``version`` per key, whichever side it is on.
+        """Keep the row of the highest ``version`` per key, be it stored or among the changes.
 
         The outcome does not depend on the order of upserts, and repeating one changes nothing.
         """
-        return self.merge(
-            changes.select(self.columns),
-            lambda stored, new: latest(stored.unionByName(new), self._key, version),
-        )
+        return self.merge(changes, lambda stored, new: latest(stored.union(new), self.key, version))
 
     def put(self, changes: DataFrame) -> list[int]:
         """Store ``changes``, one row per key, in place of the stored rows of the same keys."""
-        with cached(changes.select(self.columns)) as rows:
-            return self.merge(
-                rows, lambda stored, new: stored.join(new, self._key, "left_anti").unionByName(new)
-            )
+        return self.merge(
+            changes, lambda stored, new: stored.join(new, self.key, "left_anti").unionByName(new)
+        )
+
+    def add(self, changes: DataFrame, totals: Sequence[Column], batch: int) -> list[int]:
+        """Aggregate each key's stored row and its changes into ``totals``, once per ``batch``."""
+        return self.merge(
+            changes, lambda stored, new: stored.union(new).groupBy(self.key).agg(*totals), batch
+        )
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: int | None = None,
     ) -> list[int]:
         """Replace the buckets that ``changes`` touches by ``combine(stored, changes)``.
 
-        ``combine`` must return a row for every key it is given. ``changes`` is evaluated more
-        than once, so cache it if it is costly. Returns the touched buckets.
+        ``combine`` must return a row for every key it is given. A merge that carries the same
+        ``batch`` number as the one before it is a repeat, and writes nothing. Returns the touched
+        buckets.
         """
-        bucket = F.expr(f"pmod({self._bucket_by}, {self._commit['buckets']})")
-        touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-        if not touched:
-            return touched
-        in_use = self._commit["sides"]
-        spare = {str(number): 1 - in_use.get(str(number), 1) for number in touched}
-        on_side_one = [number for number in touched if spare[str(number)]]
+        changes = changes.select(self.columns)
+        if not self.exists:
+            return self._create(combine(self.read(), changes), batch)
+        with cached(changes):
+            touched = [row.bucket for row in changes.select(self._bucket()).distinct().collect()]
+            repeated = batch is not None and batch == self._manifest.content["batch"]
+            if touched and not repeated:
+                self._replace(touched, combine(self.read(touched), changes), batch)
+        return touched
+
+    def _create(self, rows: DataFrame, batch: int | None) -> list[int]:
+        """The first and usually largest write, which passes over its rows only once."""
+        self._write(rows, F.lit(0), "static")
+        names = files.list_names(self._spark, self._data)
+        written = [int(name.split("=")[1]) for name in names if name.startswith("bucket=")]
+        self._publish(dict.fromkeys(written, 0), batch)
+        return written
+
+    def _replace(self, buckets: Sequence[int], rows: DataFrame, batch: int | None) -> None:
+        current = self._sides()
+        spare = {bucket: 1 - current.get(bucket, 1) for bucket in buckets}
+        on_side_one = F.col("bucket").isin([bucket for bucket in buckets if spare[bucket]])
+        self._write(rows, on_side_one.cast("int"), "dynamic")
+        self._publish(current | spare, batch)
+
+    def _write(self, rows: DataFrame, side: Column, overwrite_mode: str) -> None:
         (
-            combine(self.read(touched), changes)
-            .select(*self.columns, bucket.alias("bucket"))
+            rows.select(*self.columns, self._bucket())
             .hint("rebalance", "bucket")
-            .withColumn("side", F.col("bucket").isin(on_side_one).cast("int"))
+            .withColumn("side", side)
             .write.partitionBy("bucket", "side")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", overwrite_mode)
             .parquet(self._data, mode="overwrite")
         )
-        self._publish({**in_use, **spare})
-        return touched
 
-    def _newest_commit(self) -> dict:
-        names = [n for n in files.list_names(self._spark, self._commits) if n.endswith(".json")]
-        if names:
-            return json.loads(files.read_text(self._spark, files.join(self._commits, max(names))))
-        return {"number": 0, "buckets": shuffle_partitions(self._spark), "sides": {}}
-
-    def _publish(self, sides: dict[str, int]) -> None:
-        commit = {**self._commit, "number": self._commit["number"] + 1, "sides": sides}
-        location = files.join(self._commits, f"{commit['number']:012d}.json")
-        files.publish_text(self._spark, location, json.dumps(commit))
-        self._commit = commit
+    def _bucket(self) -> Column:
+        return F.pmod(F.expr(self._bucket_by), self._buckets).alias("bucket")
+
+    def _sides(self) -> dict[int, int]:
+        return dict(self._manifest.content.get("sides", []))
+
+    def _publish(self, sides: dict[int, int], batch: int | None) -> None:
+        self._manifest.publish(
+            {"buckets": self._buckets, "sides": sorted(sides.items()), "batch": batch}
+        )

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.numeric import overflows, to_decimal
 from rentscope.functions.periods import MONTH_RANGE, YEAR_RANGE
-from rentscope.operators.joins import flag_matches, lookup
+from rentscope.operators.joins import broadcast_if_short, flag_matches, lookup
 from rentscope.operators.screening import Screened, screen, without_nan
 from rentscope.operators.versions import latest
 from rentscope.sources.tables import REPORT_ORDER
 from rentscope.study import CITY_KEY
 from rentscope.warehouse.directories import city_directory, unit_directory
 from rentscope.warehouse.schema import DEGREES, DIM_CITY, FACT_RENT, MONEY, PERCENT
-from rentscope.warehouse.star import build_star
 
 MONTH_KEY = ("obs_year", "obs_month")
 FACT_KEY = (*CITY_KEY, *MONTH_KEY, "property_type")
@@ -47,7 +46,7 @@ def row_rules() -> dict[str, Column]:
 
 def screen_reports(reports: DataFrame, unit_types: DataFrame) -> Screened:
     """Split reports by whether they meet every one of ``row_rules``."""
-    types = unit_types.select(F.col("type_name").alias("property_type"))
+    types = broadcast_if_short(unit_types.selectExpr("type_name AS property_type"))
     flagged = flag_matches(reports, types, ["property_type"], "known_type")
     return Screened(*(side.drop("known_type") for side in screen(flagged, row_rules())))
 
@@ -75,18 +74,19 @@ def rounded_measures() -> dict[str, Column]:
     }
 
 
-def monthly_star(valid: DataFrame, unit_types: DataFrame) -> dict[str, DataFrame]:
-    """The star of valid reports. The latest report decides a fact, and a city's details."""
+def reported_rents(valid: DataFrame) -> DataFrame:
+    """The latest of the valid reports on each fact, in the columns that ``write_star`` takes."""
     measures = rounded_measures()
     versions = valid.select(*FACT_KEY, *measures, "data_source", *REPORT_ORDER)
-    rents = (
-        latest(versions, FACT_KEY, REPORT_ORDER)
-        .drop(*REPORT_ORDER)
-        .withColumns(measures)
-        .withColumnsRenamed({"obs_year": "year", "obs_month": "month", "property_type": "type_name"})
-    )
+    names = {"obs_year": "year", "obs_month": "month", "property_type": "type_name"}
+    winners = latest(versions, FACT_KEY, REPORT_ORDER).drop(*REPORT_ORDER)
+    return winners.withColumns(measures).withColumnsRenamed(names)
+
+
+def reported_cities(valid: DataFrame) -> DataFrame:
+    """Each city as its latest valid report describes it. Reports carry no treatment flag."""
     cities = latest(valid.select(*CITY_KEY, *CITY_DETAILS, *REPORT_ORDER), CITY_KEY, REPORT_ORDER)
-    return build_star(rents, cities.withColumn("treatment_group", F.expr("int(NULL)")), unit_types)
+    return cities.drop(*REPORT_ORDER).withColumn("treatment_group", F.lit(None).cast("int"))
 
 
 def keyed_reports(
@@ -95,13 +95,14 @@ def keyed_reports(
     """Add ``geo_id`` and ``unit_id`` by name, and reject reports that identify no fact."""
     units = unit_directory(unit_types).selectExpr("type_name AS property_type", "unit_id")
     keyed = lookup(reports, city_directory(cities), CITY_KEY, "left")
+    keyed = lookup(keyed, broadcast_if_short(units), ["property_type"], "left")
     faults = {
         "unknown_city": F.isnull("geo_id"),
         "unknown_type": F.isnull("unit_id"),
         "missing_year": F.isnull("obs_year"),
         "bad_month": F.isnull("obs_month") | ~F.col("obs_month").between(*MONTH_RANGE),
     }
-    return screen(lookup(keyed, units, ["property_type"], "left"), {**faults, **more_faults})
+    return screen(keyed, faults | more_faults)
 
 
 def dated(reports: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.numeric import is_finite, overflows, to_decimal
 from rentscope.functions.periods import YEAR_RANGE
-from rentscope.operators.joins import flag_matches
+from rentscope.operators.joins import broadcast_if_short, flag_matches
 from rentscope.operators.screening import Screened, is_faulty, screen
 from rentscope.operators.versions import latest
 from rentscope.sources import rent_feed
@@ -17,7 +17,7 @@ from rentscope.warehouse.schema import DIM_CITY, MONEY, PERCENT
 FEED_SOURCE = "rent_feed"
 EXTRACT_SOURCE = "annual_extract"
 
-# A yearly figure is filed under this month, whatever the day of the survey.
+# A yearly figure is filed under this month, whatever day it is dated.
 YEARLY_MONTH = 1
 
 
@@ -41,7 +41,8 @@ def screen_cities(cities: DataFrame) -> Screened:
     details = [name for name in cities.columns if name not in (*CITY_KEY, "geo_id")]
     accepted = city_directory(fitting, *details)
     others = cities.join(accepted, "geo_id", "left_anti")
-    return Screened(accepted, screen(others, {**faults, "name_repeated": ~is_faulty(faults)}).rejected)
+    _, rejected = screen(others, {**faults, "name_repeated": ~is_faulty(faults)})
+    return Screened(accepted, rejected)
 
 
 def _as_facts(rents: DataFrame, source: str) -> DataFrame:
@@ -56,11 +57,12 @@ def _as_facts(rents: DataFrame, source: str) -> DataFrame:
     )
 
 
-def feed_rents(series: DataFrame, cities: DataFrame, unit_types: DataFrame, years: int) -> DataFrame:
+def feed_rents(
+    series: DataFrame, cities: DataFrame, unit_types: DataFrame, years: int
+) -> DataFrame:
     """The facts in parsed responses, one response per series, of known cities and flat sizes."""
-    named = series.join(cities.select("geo_id", *CITY_KEY), "geo_id").join(
-        unit_directory(unit_types).select("unit_id", "type_name"), "unit_id"
-    )
+    sizes = broadcast_if_short(unit_directory(unit_types).select("unit_id", "type_name"))
+    named = series.join(sizes, "unit_id").join(cities.select("geo_id", *CITY_KEY), "geo_id")
     return _as_facts(rent_feed.yearly_points(named, years), FEED_SOURCE)
 
 
@@ -76,7 +78,7 @@ def bad_points(series: DataFrame) -> DataFrame:
 
 def screen_extract(extract: DataFrame, cities: DataFrame, unit_types: DataFrame) -> Screened:
     """Split the flat extract by whether a row has a usable year, flat size and city."""
-    types = unit_types.select(F.col("type_name").alias("unit_type"))
+    types = broadcast_if_short(unit_types.selectExpr("type_name AS unit_type"))
     flagged = flag_matches(extract, cities, CITY_KEY, "known_city")
     flagged = flag_matches(flagged, types, ["unit_type"], "known_type")
     faults = {
@@ -97,5 +99,6 @@ def extract_rents(accepted: DataFrame) -> DataFrame:
         "reference_period",
         to_decimal("avg_rent_cad", MONEY).alias("avg_rent_cad"),
     )
-    winners = latest(candidates, [*CITY_KEY, "type_name", "year"], ["reference_period", "avg_rent_cad"])
+    fact = [*CITY_KEY, "type_name", "year"]
+    winners = latest(candidates, fact, ["reference_period", "avg_rent_cad"])
     return _as_facts(winners, EXTRACT_SOURCE)
