@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.formula import formula
 
-_POOLED = """
-    aggregate(v.summaries, struct(0L AS n, double(NULL) AS mean, double(NULL) AS squares), (a, b) ->
-        IF(a.n = 0, b, named_struct(
-            'n', a.n + b.n,
-            'mean', a.mean + (b.mean - a.mean) * b.n / (a.n + b.n),
-            'squares', a.squares + b.squares + pow(b.mean - a.mean, 2) * a.n * b.n / (a.n + b.n))))
-"""
+_POOLED = """aggregate(
+    filter(v.summaries, summary -> summary.n > 0),
+    struct(0L AS n, double(NULL) AS mean, double(NULL) AS squares),
+    (a, b) -> IF(a.n = 0, b, struct(
+        a.n + b.n AS n,
+        a.mean + (b.mean - a.mean) * b.n / (a.n + b.n) AS mean,
+        a.squares + b.squares + pow(b.mean - a.mean, 2) * a.n * b.n / (a.n + b.n) AS squares)))"""
 
 
 def summarize(value: Column | str) -> Column:
@@ -33,7 +33,7 @@ def summarize(value: Column | str) -> Column:
 
 
 def pool(summaries: Column) -> Column:
-    """The summary of several non-empty samples taken together (Chan, Golub and LeVeque, 1979)."""
+    """The summary of an array of samples taken together (Chan, Golub and LeVeque, 1979)."""
     return formula(_POOLED, summaries=summaries)
 
 

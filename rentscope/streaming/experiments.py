@@ -1,13 +1,13 @@
 """Streams of A/B test outcomes.
 
-Spark's state store remembers each participant, so that a copy is dropped however late it comes,
-and keeps the running aggregates. A batch writes only the figures that it has changed.
+Spark's state store remembers each participant, so that a copy is dropped however late it comes.
+The participants that are new in a batch are aggregated and added to the stored figures.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions.moments import sample_variance, summarize
+from rentscope.functions.moments import pool, sample_variance, summarize
 from rentscope.plans.participants import EXPERIMENT_ARM, unusable_as_null, usable
 from rentscope.sources.tables import PARTICIPANT_KEY, stream_table
 from rentscope.streaming.runner import FILES_PER_BATCH, StreamJob
@@ -18,12 +18,31 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 _ARM_FIGURES = """
     experiment_id bigint, arm string, users bigint, outcomes bigint, conversions bigint,
-    rate double, mean_time double, std_time double"""
+    times struct<n: bigint, mean: double, squares: double>"""
 _DAILY_COUNTS = """
     experiment_id bigint, arm string, exposure_date date, users bigint, conversions bigint,
     late_users bigint"""
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a row to the same task. An aggregate merges copies
+    before the shuffle, and a row is new as long as all its copies have come in a single batch.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def stream_experiment_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -33,24 +52,28 @@ def stream_experiment_monitor(
     """Keep every arm's conversion rate and time on page current while outcomes stream in."""
     job = StreamJob(spark, output_dir, "experiment_monitor")
     figures = job.table("arm_figures", _ARM_FIGURES, EXPERIMENT_ARM, "xxhash64(experiment_id)")
-    arriving = stream_table(spark, data_dir, "experiment_users", files_per_batch)
-    times = summarize("time_on_page")
-    running = (
-        unusable_as_null(arriving.where(usable()["arm"]))
-        .select(*PARTICIPANT_KEY, *usable())
-        .dropDuplicates(list(PARTICIPANT_KEY))
-        .groupBy(*EXPERIMENT_ARM)
-        .agg(
+    counts = ("users", "outcomes", "conversions")
+
+    def take_in(newcomers: DataFrame, batch_id: int) -> None:
+        added = newcomers.groupBy(*EXPERIMENT_ARM).agg(
             F.count("*").alias("users"),
             F.count("converted").alias("outcomes"),
             F.expr("count_if(converted = 1) AS conversions"),
-            F.avg("converted").alias("rate"),
-            times["mean"].alias("mean_time"),
-            F.sqrt(sample_variance(times)).alias("std_time"),
+            summarize("time_on_page").alias("times"),
         )
+        times = pool(F.collect_list("times")).alias("times")
+        figures.add(added, [*_sums(*counts), times], batch_id)
+
+    arriving = stream_table(spark, data_dir, "experiment_users", files_per_batch)
+    users = unusable_as_null(arriving.where(usable()["arm"])).select(*PARTICIPANT_KEY, *usable())
+    job.catch_up(first_sightings(users), take_in)
+    return figures.read().select(
+        *EXPERIMENT_ARM,
+        *counts,
+        F.try_divide("conversions", "outcomes").alias("rate"),
+        F.col("times.mean").alias("mean_time"),
+        F.sqrt(sample_variance(F.col("times"))).alias("std_time"),
     )
-    job.catch_up(running, lambda changed, _batch_id: figures.put(changed))
-    return figures.read()
 
 
 def stream_daily_conversions(
@@ -66,7 +89,16 @@ def stream_daily_conversions(
     job = StreamJob(spark, output_dir, "daily_conversions")
     key = [*EXPERIMENT_ARM, "exposure_date"]
     counts = job.table("daily_counts", _DAILY_COUNTS, key, "unix_date(exposure_date)")
-    running = (
+
+    def take_in(newcomers: DataFrame, batch_id: int) -> None:
+        added = newcomers.groupBy(key).agg(
+            F.count("*").alias("users"),
+            F.sum("converted").alias("conversions"),
+            F.count_if("late").alias("late_users"),
+        )
+        counts.add(added, _sums("users", "conversions", "late_users"), batch_id)
+
+    users = (
         stream_table(spark, data_dir, "experiment_users", files_per_batch)
         .where(usable()["arm"] & usable()["converted"])
         .selectExpr(
@@ -76,13 +108,6 @@ def stream_daily_conversions(
             "date(exposed_at) AS exposure_date",
             f"received_at > exposed_at + {LATE_AFTER} AS late",
         )
-        .dropDuplicates(list(PARTICIPANT_KEY))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("users"),
-            F.sum("converted").alias("conversions"),
-            F.count_if("late").alias("late_users"),
-        )
     )
-    job.catch_up(running, lambda changed, _batch_id: counts.put(changed))
+    job.catch_up(first_sightings(users), take_in)
     return counts.read()

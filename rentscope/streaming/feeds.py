@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import study
-from rentscope.runtime import cached, run_together
+from rentscope.runtime import run_together
 from rentscope.sources import rate_feed, rent_feed
 from rentscope.sources.rate_feed import RATE_FEED
 from rentscope.sources.rent_feed import RENT_FEED
@@ -37,12 +37,12 @@ def stream_rent_feed_upsert(
     A period stays even if newer responses no longer list it. Failed responses are quarantined.
     """
     job = StreamJob(spark, output_dir, "rent_feed")
-    rents = job.table("rents", _RENTS, ["geo_id", "unit_id", "reference_period"], "xxhash64(geo_id)")
+    key = ["geo_id", "unit_id", "reference_period"]
+    rents = job.table("rents", _RENTS, key, "xxhash64(geo_id)")
 
     def store_points(responses: DataFrame) -> None:
         points = rent_feed.points(RENT_FEED.all_parsed(responses))
-        with cached(points.where("reference_period IS NOT NULL").select(rents.columns)) as dated:
-            rents.upsert(dated, [*FETCH_ORDER, "point_position"])
+        rents.upsert(points.where("reference_period IS NOT NULL"), [*FETCH_ORDER, "point_position"])
 
     def take_in(responses: DataFrame, batch_id: int) -> None:
         run_together(
@@ -74,8 +74,7 @@ def stream_annual_rates(
     def take_in(responses: DataFrame, _batch_id: int) -> None:
         listed = rate_feed.observations(RATE_FEED.all_parsed(responses))
         accepted, _ = rate_feed.screen_observations(listed, study.RATE_YEARS)
-        with cached(accepted.select(days.columns)) as rates:
-            touched = days.upsert(rates, [*FETCH_ORDER, "item_position"])
+        touched = days.upsert(accepted, [*FETCH_ORDER, "item_position"])
         means = (
             days.read(touched)
             .groupBy("series_id", F.year("rate_date").alias("year"))
