@@ -20,7 +20,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif default is None or "\n" in str(default):
             parser.add_argument(option, default=default)
         else:
-            parser.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+            shown = f"default: {default}"
+            parser.add_argument(option, type=type(default), default=default, help=shown)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -28,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data-dir", required=True, help="folder of the input tables")
     common.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    common.add_argument("--save-to", help="folder in which to store the result under the job's name")
+    common.add_argument("--save-to", help="folder to store the result in, under the job's name")
     common.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     common.add_argument("--show", type=int, default=20, help="rows to print if nothing is stored")
 

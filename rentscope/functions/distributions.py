@@ -35,8 +35,9 @@ def _student_tails(t: str, df: str) -> str:
 
 def _largest_where(holds: str, low: int, high: int) -> str:
     """By bisection, the ``x`` of ``low..high`` at which ``holds`` turns from true to false."""
+    midpoint = f"reached + {high - low} * pow(0.5D, halvings)"
     return f"""aggregate(sequence(1, {_BISECTIONS}), {low}D, (reached, halvings) ->
-        transform(array(reached + {high - low} * pow(0.5D, halvings)), x -> IF({holds}, x, reached))[0])"""
+        transform(array({midpoint}), x -> IF({holds}, x, reached))[0])"""
 
 
 def _p_value(tail: str, defined: str, **inputs: Column | str) -> Column:

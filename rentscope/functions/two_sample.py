@@ -20,7 +20,7 @@ EFFECT_LABELS = (("Small", 0.2), ("Medium", 0.5), ("Large", float("inf")))
 
 
 def _record(**fields: Column) -> Column:
-    return F.named_struct(*(part for name, field in fields.items() for part in (F.lit(name), field)))
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def tally(outcome: Column | str) -> Column:
@@ -52,7 +52,9 @@ def wilson_interval(arm: Column, alpha: float) -> Column:
     reach = z * F.sqrt(successes * (1 - rate) + z * z / 4) / (n + z * z)
     low = F.when(successes == 0, 0.0).otherwise(centre - reach)
     high = F.when(successes == n, 1.0).otherwise(centre + reach)
-    return _record(rate=rate, ci_low=low, ci_high=high, error_low=rate - low, error_high=high - rate)
+    return _record(
+        rate=rate, ci_low=low, ci_high=high, error_low=rate - low, error_high=high - rate
+    )
 
 
 def chi_square_test(a: Column, b: Column) -> Column:

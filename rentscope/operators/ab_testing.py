@@ -8,7 +8,7 @@ arm before any shuffle by key, so one experiment may hold any share of them.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import two_sample
@@ -32,6 +32,36 @@ def conversion_tallies(users: DataFrame, keys: Sequence[str]) -> DataFrame:
     return users.groupBy(*keys).agg(*_by_arm(two_sample.tally, "converted"))
 
 
+def running_tallies(users: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """The ``conversion_tallies`` of each key as they stood at the end of each of its days.
+
+    The window runs over one row per day, so the calendar bounds it.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(arm: str) -> Column:
+        return F.struct(*(F.sum(f"{arm}.{n}").over(so_far).alias(n) for n in ("n", "successes")))
+
+    daily = conversion_tallies(users, [*keys, day])
+    return daily.withColumns({"a": running("a"), "b": running("b")})
+
+
+def contingency_cells(tallies: DataFrame) -> DataFrame:
+    """The four cells of each table of ``arm`` by ``converted``.
+
+    Beside the ``observed`` count stands the one ``expected`` if the arm made no difference.
+    """
+    cells = tallies.selectExpr(
+        "*",
+        f"""stack(4, '{CONTROL}', 1, a.successes, a.n, '{CONTROL}', 0, a.n - a.successes, a.n,
+                     '{VARIANT}', 1, b.successes, b.n, '{VARIANT}', 0, b.n - b.successes, b.n)
+            AS (arm, converted, observed, _arm_size)""",
+    )
+    rate = F.expr("try_divide(a.successes + b.successes, a.n + b.n)")
+    expected = F.col("_arm_size") * F.when(F.col("converted") == 1, rate).otherwise(1 - rate)
+    return cells.withColumn("expected", expected).drop("a", "b", "_arm_size")
+
+
 def metric_summaries(users: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
     """Per key, the summary of ``metric`` in each arm, as structs ``a`` and ``b``."""
     return users.groupBy(*keys).agg(*_by_arm(summarize, metric))
@@ -90,9 +120,10 @@ def with_sample_size(plans: DataFrame) -> DataFrame:
         f"""{attainable} AND baseline_rate != target_rate
             AND 0 < baseline_rate AND baseline_rate < 1 AND 0 < target_rate AND target_rate < 1"""
     )
+    effect_size = two_sample.cohens_h("baseline_rate", "target_rate")
     return (
         lookup(plans, shifts, settings, "left")
-        .withColumn("effect_size", F.when(sensible, two_sample.cohens_h("baseline_rate", "target_rate")))
+        .withColumn("effect_size", F.when(sensible, effect_size))
         .withColumn("users_needed", two_sample.users_needed(F.col("effect_size"), F.col("_shift")))
         .drop("_shift")
     )

@@ -46,8 +46,9 @@ def _resample_block(clusters: pa.Table, replicates: int, seed: int, size: int) -
     sums = np.column_stack([ordered[name].to_numpy() for name in _CLUSTER_SUMS])
     random = np.random.default_rng([seed, treated, block, block + 1])
     weights = np.ones((replicates + 1, len(sums)))
-    for line, draws in zip(weights[1:], block_draws([seed, treated], total, size, block, replicates)):
-        line[:] = np.bincount(random.integers(len(sums), size=draws), minlength=len(sums))
+    for replicate, draws in enumerate(block_draws([seed, treated], total, size, block, replicates)):
+        drawn = random.integers(len(sums), size=draws)
+        weights[replicate + 1] = np.bincount(drawn, minlength=len(sums))
     return pa.table(
         {
             "treated": np.full(len(weights), treated),
@@ -91,7 +92,8 @@ def bootstrap_replicates(
         return "(try_divide({sum_post}, {n_post}) - try_divide({sum_pre}, {n_pre}))".format(**total)
 
     return resampled.groupBy("replicate").agg(
-        F.expr("bigint(sum(clusters)) AS clusters"), F.expr(f"{change(1)} - {change(0)} AS estimate")
+        F.expr("bigint(sum(clusters)) AS clusters"),
+        F.expr(f"{change(1)} - {change(0)} AS estimate"),
     )
 
 

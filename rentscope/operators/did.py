@@ -37,17 +37,27 @@ def _cells(panel: DataFrame, outcome: str, keys: Sequence[str], names: Sequence[
 
 def _with_effect(cells: DataFrame) -> DataFrame:
     """The estimate is null if a cell is empty; its error also if no cell varies."""
-    n, squares = (" + ".join(f"{cell}.{field}" for cell in CELLS) for field in ("n", "squares"))
+    n = " + ".join(f"{cell}.n" for cell in CELLS)
+    squares = " + ".join(f"{cell}.squares" for cell in CELLS)
     inverse_sizes = " + ".join(f"try_divide(1, {cell}.n)" for cell in CELLS)
+    estimate = "(treated_post.mean - treated_pre.mean) - (control_post.mean - control_pre.mean)"
+    df = f"{n} - {len(CELLS)}"
     estimates = cells.selectExpr(
         "*",
         f"{n} AS n",
-        f"{n} - {len(CELLS)} AS df",
-        "(treated_post.mean - treated_pre.mean) - (control_post.mean - control_pre.mean) AS estimate",
-    ).withColumn("std_error", F.expr(f"sqrt(try_divide(nullif({squares}, 0), df) * ({inverse_sizes}))"))
+        f"{df} AS df",
+        f"{estimate} AS estimate",
+        f"sqrt(try_divide(nullif({squares}, 0), {df}) * ({inverse_sizes})) AS std_error",
+    )
     return with_t_inference(estimates, "df")
 
 
+def _against(own: DataFrame, shared: DataFrame) -> DataFrame:
+    """The effect of each row of two cells, completed by the single row of the other two."""
+    paired = own.withColumn("shared", shared.select(F.struct("*")).scalar())
+    return _with_effect(paired.select(*own.columns, "shared.*"))
+
+
 def double_difference(panel: DataFrame, outcome: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per key: the four cells, the treated change minus the control change, and its inference."""
     return _with_effect(_cells(panel, outcome, keys, list(CELLS)))
@@ -58,11 +68,19 @@ def effect_per_treated(panel: DataFrame, outcome: str, entity: str) -> DataFrame
 
     The controls are summarized once, and that one row is attached to every treated entity.
     """
-    control_cells, treated_cells = list(CELLS)[:2], list(CELLS)[2:]
-    controls = _cells(panel.where("treated = 0"), outcome, [], control_cells)
-    treated = _cells(panel.where("treated = 1"), outcome, [entity], treated_cells)
-    paired = treated.withColumn("controls", controls.select(F.struct(*control_cells)).scalar())
-    return _with_effect(paired.select(*treated.columns, "controls.*"))
+    treated = _cells(panel.where("treated = 1"), outcome, [entity], ["treated_pre", "treated_post"])
+    controls = _cells(panel.where("treated = 0"), outcome, [], ["control_pre", "control_post"])
+    return _against(treated, controls)
+
+
+def yearly_effects(panel: DataFrame, outcome: str, base_year: int) -> DataFrame:
+    """The double difference between each other ``year`` and ``base_year``: an event study."""
+    others = panel.where(F.col("year") != base_year).withColumn("post", F.lit(1))
+    base = panel.where(F.col("year") == base_year).withColumn("post", F.lit(0))
+    return _against(
+        _cells(others, outcome, ["year"], ["control_post", "treated_post"]),
+        _cells(base, outcome, [], ["control_pre", "treated_pre"]),
+    )
 
 
 def placebo_effects(panel: DataFrame, outcome: str) -> DataFrame:

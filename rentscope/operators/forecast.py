@@ -13,6 +13,7 @@ from rentscope.runtime import materialize
 
 # Past growth is measured back to the value this many observations earlier.
 LOOKBACKS = (1, 2, 4, 8)
+_FEATURES = [f"growth_{steps}" for steps in LOOKBACKS]
 
 # Yearly log growth is cut off here, so that a mistyped value cannot dominate the fit.
 GROWTH_LIMIT = 0.15
@@ -24,33 +25,37 @@ MIN_EXAMPLES = 50
 _COEFFICIENT_PLACES = 8
 
 
+def _limited(growth: Column | str) -> Column:
+    return clamp(growth, -GROWTH_LIMIT, GROWTH_LIMIT)
+
+
 def _with_growth(yearly: DataFrame, series: Sequence[str], value: str) -> DataFrame:
     """Add past growth over each lookback, or the next shorter one, and the following year."""
     history = Window.partitionBy(*series).orderBy("year")
 
     def growth_since(steps: int) -> Column:
         change = F.ln(value) - F.ln(F.lag(value, steps).over(history))
-        yearly_change = change / (F.col("year") - F.lag("year", steps).over(history))
-        return clamp(yearly_change, -GROWTH_LIMIT, GROWTH_LIMIT)
+        return change / (F.col("year") - F.lag("year", steps).over(history))
 
-    past = [growth_since(steps) for steps in LOOKBACKS]
-    features = {f"growth_{s}": F.coalesce(*past[i::-1]) for i, s in enumerate(LOOKBACKS)}
     has_next_year = F.lead("year").over(history) == F.col("year") + 1
-    return yearly.withColumns(
-        {**features, "actual": F.when(has_next_year, F.lead(value).over(history))}
+    measured = yearly.select(
+        "*",
+        *(growth_since(steps).alias(name) for name, steps in zip(_FEATURES, LOOKBACKS)),
+        F.when(has_next_year, F.lead(value).over(history)).alias("actual"),
     )
+    longest_known = {name: F.coalesce(*_FEATURES[i::-1]) for i, name in enumerate(_FEATURES)}
+    return measured.withColumns(longest_known).withColumns({n: _limited(n) for n in _FEATURES})
 
 
 def _expected_growth(examples: DataFrame) -> Column:
     """The learned growth of a row; the mean growth for a series without a past."""
-    features = [f"growth_{steps}" for steps in LOOKBACKS]
-    fit = fit_ols(examples, "next_growth", {"growth": features})
-    (fit,) = fit.withColumn("usual", examples.agg(F.avg("next_growth")).scalar()).collect()
+    fits = fit_ols(examples, "next_growth", {"growth": _FEATURES})
+    (fit,) = fits.withColumn("usual", examples.agg(F.avg("next_growth")).scalar()).collect()
     usual = F.lit(round(fit.usual or 0.0, _COEFFICIENT_PLACES))
     if fit.estimates is None or fit.n < MIN_EXAMPLES:
         return usual
     weights = (round(estimate, _COEFFICIENT_PLACES) for estimate in fit.estimates)
-    return F.coalesce(clamp(linear_combination(fit.terms, weights), -GROWTH_LIMIT, GROWTH_LIMIT), usual)
+    return F.coalesce(_limited(linear_combination(fit.terms, weights)), usual)
 
 
 def forecast_next_year(
@@ -60,12 +65,12 @@ def forecast_next_year(
 
     ``yearly`` has one row per series and ``year``. Next year's log growth is regressed on growth
     over several past spans, across all series. The long spans pick up a series' own trend, and
-    the short ones the survey noise that reverses a year later. Values after ``last_year`` serve
-    only as ``actual``.
+    the short ones the sampling noise that reverses a year later. Values after ``last_year``
+    serve only as ``actual``.
     """
     known = materialize(_with_growth(yearly, series, value).where(F.col("year") <= last_year))
     examples = known.where(F.col("year") < last_year).withColumn(
-        "next_growth", clamp(F.ln("actual") - F.ln(value), -GROWTH_LIMIT, GROWTH_LIMIT)
+        "next_growth", _limited(F.ln("actual") - F.ln(value))
     )
     predicted = F.least(F.col(value) * F.exp(_expected_growth(examples)), F.lit(sys.float_info.max))
     latest_rows = known.where(F.col("year") == last_year)

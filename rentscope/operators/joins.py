@@ -10,7 +10,7 @@ MAX_CODE_LIST = 10_000
 
 def _detached(name: str) -> Column:
     """The same value, in a form that Spark does not trace back to a partitioning."""
-    return F.expr(f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END")
+    return F.greatest(name, name)
 
 
 def lookup(

@@ -1,5 +1,6 @@
 """Exact nearest neighbours without comparing every query with every point."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from rentscope.operators.joins import for_each_code
 from rentscope.operators.ordering import number_rows
 from rentscope.operators.versions import top_per_key
-from rentscope.runtime import shuffle_partitions
+from rentscope.runtime import materialize, shuffle_partitions
 
 FAN_OUT = 16
 
@@ -49,31 +50,31 @@ class NeighbourSearch:
     The points are sorted along a space-filling curve and grouped into nested bounding boxes. A
     search descends one level per join. Each box carries one of its own points, and a query
     follows only boxes that come as close as the ``k``-th nearest of those, which cannot exclude
-    a true neighbour. The work per query grows with the logarithm of the number of points.
+    a true neighbour. Where the points vary along few directions, as rent histories do, a query
+    opens only a few boxes on each level.
     """
 
-    def __init__(self, points: DataFrame, point_id: str, coordinates: Sequence[str], k: int) -> None:
-        self._point_id, self._coordinates, self._k = point_id, list(coordinates), k
+    def __init__(
+        self, points: DataFrame, point_id: str, coordinates: Sequence[str], k: int
+    ) -> None:
+        self._point_id, self._coordinates, self.k = point_id, list(coordinates), k
         self._axes = range(len(coordinates))
         # Of many points in one place, only the k lowest ids can ever be chosen.
         eligible = top_per_key(points, coordinates, [point_id], k, "_copy")
-        self._points = number_rows(
-            eligible.select(point_id, *coordinates, _curve_key(coordinates).alias("_curve")),
-            "_position",
-            ["_curve", point_id],
-        ).select(
+        on_curve = eligible.select(point_id, *coordinates, _curve_key(coordinates).alias("_curve"))
+        leaves = number_rows(on_curve, "_position", ["_curve", point_id]).select(
             point_id,
             F.expr("_position - 1 AS _box"),
             *(F.col(name).alias(f"_at{i}") for i, name in enumerate(coordinates)),
         )
-        self._count = self._points.count()
+        self._levels = self._boxed(leaves)
 
     def nearest(self, queries: DataFrame, query_id: str) -> DataFrame:
         """Per query: its neighbours' ids with ``match_rank``, ``distance`` and ``location``.
 
         ``queries`` has the same coordinate columns as the points.
         """
-        (top, _), *lower = reversed(self._levels())
+        (top, _), *lower = reversed(self._levels)
         # Queries are few bytes but much work, so their partitions must not be merged by size.
         spread = queries.repartition(shuffle_partitions(queries.sparkSession), query_id)
         reached = for_each_code(spread.select(query_id, *self._coordinates), top)
@@ -88,20 +89,22 @@ class NeighbourSearch:
             self._distance_to_point().alias("distance"),
             F.array(*(f"_at{i}" for i in self._axes)).alias("location"),
         )
-        return top_per_key(measured, [query_id], ["distance", self._point_id], self._k, "match_rank")
+        nearest_first = ["distance", self._point_id]
+        return top_per_key(measured, [query_id], nearest_first, self.k, "match_rank")
 
-    def _levels(self) -> list[tuple[DataFrame, int]]:
+    def _boxed(self, leaves: DataFrame) -> list[tuple[DataFrame, int]]:
         """The points and ever coarser boxes around them, each level with its number of rows."""
-        levels, span = [(self._points, self._count)], 1
-        while levels[-1][1] > TOP_BOXES:
-            span *= FAN_OUT
+        count, span = leaves.count(), 1
+        levels = [(leaves, count)]
+        while count > TOP_BOXES:
+            count, span = math.ceil(count / FAN_OUT), span * FAN_OUT
             off_centre = f"abs(_box % {span} - {span / 2 - 0.25}D)"
-            boxes = self._points.groupBy(F.expr(f"_box div {span} AS _outer")).agg(
+            boxes = leaves.groupBy(F.expr(f"_box div {span} AS _outer")).agg(
                 *(F.expr(f"min(_at{i}) AS _low{i}") for i in self._axes),
                 *(F.expr(f"max(_at{i}) AS _high{i}") for i in self._axes),
                 *(F.expr(f"min_by(_at{i}, {off_centre}) AS _at{i}") for i in self._axes),
             )
-            levels.append((boxes.withColumnRenamed("_outer", "_box"), -(-self._count // span)))
+            levels.append((materialize(boxes.withColumnRenamed("_outer", "_box")), count))
         return levels
 
     def _distance_to_point(self) -> Column:
@@ -119,7 +122,7 @@ class NeighbourSearch:
         )
         return (
             reached.withColumns({"_to_point": self._distance_to_point(), "_to_box": _length(gaps)})
-            .withColumn("_radius", F.nth_value("_to_point", self._k).over(all_boxes))
+            .withColumn("_radius", F.nth_value("_to_point", self.k).over(all_boxes))
             .where("_radius IS NULL OR _to_box <= _radius")
             .select(query_id, *self._coordinates, F.col("_box").alias("_parent"))
         )

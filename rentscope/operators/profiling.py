@@ -9,6 +9,7 @@ from rentscope.functions.numeric import finite
 from rentscope.operators.ordering import into_slices, with_running_total
 from rentscope.operators.quantiles import describe
 from rentscope.operators.screening import without_nan
+from rentscope.runtime import run_together, small_frame
 
 
 def duplicate_count(rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
@@ -21,12 +22,13 @@ def duplicate_count(rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
 
 
 def _value_presence(rows: DataFrame) -> DataFrame:
-    """One row per column with the number of its values that are ``present``, from a single pass."""
-    entries = (
-        F.struct(F.lit(name), F.lit(kind), F.count("*"), F.count(name)) for name, kind in rows.dtypes
+    """One row per column with its type and its present and missing values, from a single pass."""
+    row_count, *counts = without_nan(rows).agg(F.count("*"), *map(F.count, rows.columns)).first()
+    return small_frame(
+        rows.sparkSession,
+        [(*column, row_count, n, row_count - n) for column, n in zip(rows.dtypes, counts)],
+        "column_name string, data_type string, row_count bigint, present bigint, missing bigint",
     )
-    counted = without_nan(rows).agg(F.array(*entries).alias("entries"))
-    return counted.select(F.inline("entries")).toDF("column_name", "data_type", "row_count", "present")
 
 
 def describe_columns(
@@ -42,14 +44,19 @@ def describe_columns(
         .unpivot([], list(measures), "column_name", "number")
         .dropna()
     )
-    summaries = describe(numbers, ["column_name"], "number").drop("n")
-    counts = _value_presence(rows).select(
+    summaries, presence, (duplicates,) = run_together(
+        rows.sparkSession,
+        lambda: describe(numbers, ["column_name"], "number").drop("n"),
+        lambda: _value_presence(rows),
+        duplicate_count(rows, identity).first,
+    )
+    counts = presence.select(
         "column_name",
         "data_type",
         "row_count",
-        duplicate_count(rows, identity).scalar().alias("duplicate_rows"),
+        F.lit(duplicates).cast("bigint").alias("duplicate_rows"),
         "present",
-        F.expr("row_count - present AS missing"),
+        "missing",
     )
     # There is at most one summary per column of the table.
     return counts.join(F.broadcast(summaries), "column_name", "left")

@@ -37,7 +37,8 @@ def _interpolated(level: float) -> Column:
 
 
 def _described(frequencies: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    ranked = with_running_total(frequencies, keys, "frequency", value_sum=F.expr("frequency * value"))
+    weighted = F.col("frequency") * F.col("value")
+    ranked = with_running_total(frequencies, keys, "frequency", value_sum=weighted)
     constant = "min(value) = max(value)"
     squares = f"IF({constant}, 0D, sum(frequency * pow(value - value_sum / total, 2)))"
     return ranked.groupBy(*keys).agg(

@@ -93,12 +93,13 @@ def fit_ols(
     five are null if the model lacks full rank or leaves no residual variance.
     """
     regressors = list(dict.fromkeys(name for names in models.values() for name in names))
+    place = {name: index for index, name in enumerate(regressors, 1)}
     y = len(regressors) + 1
     specifications = [
         F.struct(
             F.lit(model).alias("model"),
             F.lit(list(names) if absorb else [INTERCEPT, *names]).alias("terms"),
-            F.lit([regressors.index(name) + 1 for name in names]).cast("array<int>").alias("pivots"),
+            F.lit([place[name] for name in names]).cast("array<int>").alias("pivots"),
         )
         for model, names in models.items()
     ]
@@ -122,13 +123,13 @@ def fit_ols(
             "n",
             "intercepts",
             "terms",
-            *(F.expr(f"IF({identified}, {value}, NULL) AS {name}") for name, value in results.items()),
+            *(F.expr(f"IF({identified}, {sql}, NULL) AS {name}") for name, sql in results.items()),
         )
     )
 
 
 def with_t_inference(estimates: DataFrame, df: str, alpha: float = 0.05) -> DataFrame:
-    """Add ``t_value``, ``p_value``, ``ci_low`` and ``ci_high`` to ``estimate`` and ``std_error``."""
+    """Add ``t_value``, ``p_value``, ``ci_low`` and ``ci_high`` to an estimate and its error."""
     return (
         estimates.withColumn("t_value", F.try_divide("estimate", "std_error"))
         .withColumns(

@@ -58,20 +58,27 @@ def residual(outcome: str, fit: Row) -> Column:
     return F.col(outcome) - linear_combination(fit.terms, fit.estimates)
 
 
+def _residuals(outcome: str, fits: Sequence[Row]) -> dict[str, Column]:
+    return {f"residual_{index}": residual(outcome, fit) for index, fit in enumerate(fits)}
+
+
 def normality_tests(rows: DataFrame, outcome: str, fits: Sequence[Row]) -> DataFrame:
     """Per model: skew and kurtosis of the residuals, and the Jarque-Bera and omnibus tests."""
+    residuals = _residuals(outcome, fits)
+    # Residuals average zero, so the means of their powers are their central moments.
     shapes = [
         F.struct(
             F.lit(fit.model).alias("model"),
             F.count("*").alias("n"),
-            F.skewness(residual(outcome, fit)).alias("skew"),
-            (F.kurtosis(residual(outcome, fit)) + 3).alias("kurtosis"),
+            F.expr(f"avg({e} * {e} * {e}) / pow(avg({e} * {e}), 1.5) AS skew"),
+            F.expr(f"avg({e} * {e} * {e} * {e}) / pow(avg({e} * {e}), 2) AS kurtosis"),
         )
-        for fit in fits
+        for e, fit in zip(residuals, fits)
     ]
     omnibus = formula(_OMNIBUS, a=F.expr("6 + 8 / c * (2 / c + sqrt(1 + 4 / (c * c)))"))
     return (
-        rows.agg(
+        rows.withColumns(residuals)
+        .agg(
             F.array(*shapes).alias("shapes"),
             F.expr(f"IF(count(*) >= {OMNIBUS_MIN_ROWS}, double(count(*)), NULL) AS m"),
         )
@@ -102,7 +109,7 @@ def condition_number(fit: Row) -> float | None:
 
 def serial_correlation(sliced: DataFrame, outcome: str, fits: Sequence[Row]) -> DataFrame:
     """Per model: the Durbin-Watson statistic in the order of ``sliced``, and the conditioning."""
-    residuals = {f"residual_{index}": residual(outcome, fit) for index, fit in enumerate(fits)}
+    residuals = _residuals(outcome, fits)
     statistics = [
         F.struct(
             F.lit(fit.model).alias("model"),
@@ -145,8 +152,7 @@ def clustered_coefficients(rows: DataFrame, outcome: str, fit: Row, cluster: str
     estimates = (
         pulls.agg(F.count("*").alias("clusters"), F.array(*terms).alias("terms"))
         .select(F.lit(fit.n).cast("bigint").alias("n"), "clusters", F.inline("terms"))
-        .selectExpr(
-            "term", "n", "clusters", "clusters - 1 AS df", "estimate", f"sqrt({variance}) AS std_error"
-        )
+        .selectExpr("*", "clusters - 1 AS df", f"sqrt({variance}) AS std_error")
+        .drop("classical", "sandwich")
     )
     return with_t_inference(estimates, "df")

@@ -11,6 +11,7 @@ neighbour join with a small solve per entity therefore reaches the optimum over
 without pairing every entity with every donor.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -100,6 +101,24 @@ def _improve_all(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[
         yield pa.RecordBatch.from_pylist(improved, _BLEND)
 
 
+def _searched(blends: DataFrame, search: NeighbourSearch, path: Sequence[str]) -> DataFrame:
+    """Add the donors nearest to each blend's probe to its own, and the radius ``searched``."""
+    coordinates = (F.get("probe", index).alias(name) for index, name in enumerate(path))
+    found = (
+        search.nearest(blends.select("entity", *coordinates), "entity")
+        .groupBy("entity")
+        .agg(
+            F.expr("collect_list(struct(donor, location)) AS found"),
+            F.expr(f"IF(count(*) < {search.k}, double('inf'), max(distance)) AS searched"),
+        )
+    )
+    pools = {
+        "donors": F.concat("donors", "found.donor"),
+        "locations": F.concat("locations", F.flatten("found.location")),
+    }
+    return blends.join(found, "entity").withColumns(pools).drop("found")
+
+
 def donor_weights(
     treated: DataFrame,
     donors: DataFrame,
@@ -117,34 +136,24 @@ def donor_weights(
     search = NeighbourSearch(
         donors.withColumnRenamed(entity, "donor"), "donor", path, donors_per_search
     )
-    unsettled = treated.select(F.col(entity).cast("long").alias("entity"), F.array(*path).alias("path"))
-    unsettled = unsettled.selectExpr(
-        "*",
-        "path AS probe",
-        "CAST(array() AS array<long>) AS donors",
-        "CAST(array() AS array<double>) AS locations",
-        "double('inf') AS loss",
+    unsettled = treated.select(
+        F.col(entity).cast("long").alias("entity"),
+        F.array(*path).alias("path"),
+        F.array(*path).alias("probe"),
+        F.array().cast("array<long>").alias("donors"),
+        F.array().cast("array<double>").alias("locations"),
+        F.lit(math.inf).alias("loss"),
     )
-    results = []
+    settled = []
     for _ in range(MAX_SEARCHES):
-        probes = unsettled.select("entity", *(F.get("probe", i).alias(c) for i, c in enumerate(path)))
-        found = search.nearest(probes, "entity").groupBy("entity").agg(
-            F.expr("collect_list(struct(donor, location)) AS found"),
-            F.expr(f"IF(count(*) < {donors_per_search}, double('inf'), max(distance)) AS searched"),
-        )
-        pools = unsettled.join(found, "entity").withColumns(
-            {
-                "donors": F.concat("donors", "found.donor"),
-                "locations": F.concat("locations", F.flatten("found.location")),
-            }
-        )
-        improved = pools.drop("found").mapInArrow(
+        improved = _searched(unsettled, search, path).mapInArrow(
             partial(_improve_all, penalty=penalty), from_arrow_schema(_BLEND)
         )
-        results.append(materialize(improved))
-        unsettled = results[-1].where("NOT settled").drop("weights", "settled")
+        blends = materialize(improved)
+        settled.append(blends.where("settled"))
+        unsettled = blends.where("NOT settled").drop("weights", "settled")
         if unsettled.isEmpty():
-            blends = reduce(DataFrame.union, results).where("settled")
-            shares = blends.select("entity", F.inline(F.arrays_zip("donors", "weights")))
-            return shares.toDF(entity, "donor", "weight")
+            shares = F.inline(F.arrays_zip("donors", "weights"))
+            weights = reduce(DataFrame.union, settled).select("entity", shares)
+            return weights.toDF(entity, "donor", "weight")
     raise ArithmeticError(f"some blends still improve after {MAX_SEARCHES} searches")

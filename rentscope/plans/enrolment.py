@@ -46,7 +46,7 @@ def segment_sample_size(
     alpha: float = ALPHA,
     power: float = POWER,
 ) -> DataFrame:
-    """Tell whether each device's share of an experiment could detect ``gain`` over its control rate."""
+    """Tell whether an experiment's users on each device suffice to detect ``gain`` over arm A."""
     if not 0 < alpha < power < 1:
         raise ValueError("alpha and power must satisfy 0 < alpha < power < 1")
     (shift,) = spark.sql("SELECT 1").select(detectable_shift(F.lit(alpha), F.lit(power))).first()

@@ -2,8 +2,9 @@
 
 import logging
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions import two_sample
@@ -31,9 +32,11 @@ __all__ = [
     "experiment_readout",
     "experiment_scorecard",
     "conversion_by_arm",
+    "conversion_contingency_table",
     "conversion_chi_square",
     "conversion_lift",
     "segment_conversion_lift",
+    "conversion_lift_by_day",
     "experiment_false_discovery",
     "time_on_page_by_arm",
     "time_on_page_t_test",
@@ -88,7 +91,8 @@ def experiment_readout(
     and ``faulty_rows``, whose totals of repeated and unusable rows are also logged. All of it comes
     from one pass over the users.
     """
-    store, figures = TableStore(spark, output_dir), materialize(_experiment_figures(spark, data_dir))
+    store = TableStore(spark, output_dir)
+    figures = materialize(_experiment_figures(spark, data_dir))
     tested, faults = figures.where("users > 0"), figures.select(*EXPERIMENT, "faults.*")
     decisions = ab_testing.judge(tested, alpha).selectExpr(
         *EXPERIMENT,
@@ -126,9 +130,10 @@ def experiment_scorecard(spark: SparkSession, data_dir: str, alpha: float = ALPH
             {result}_p AS p_value, {result}_p < {alpha} AS significant,
             {result}.{effect_size} AS effect_size, {result}.effect_label)"""
 
-    lines = line("conversion", "conversion", "rate", "cohens_h"), line(TIME, "metric", "mean", "cohens_d")
+    conversion = line("conversion", "conversion", "rate", "cohens_h")
+    time = line(TIME, "metric", "mean", "cohens_d")
     judged = ab_testing.judge(_experiment_figures(spark, data_dir).where("users > 0"), alpha)
-    return judged.selectExpr(*EXPERIMENT, f"inline(array({', '.join(lines)}))", "decision")
+    return judged.selectExpr(*EXPERIMENT, f"inline(array({conversion}, {time}))", "decision")
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,18 +141,25 @@ def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_by_arm(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    """Give each arm's conversion rate with its Wilson interval and the lengths of its error bars."""
+    """Give each arm's conversion rate with its Wilson interval and error-bar lengths."""
     return (
         participants(spark, data_dir, "converted")
         .groupBy(*EXPERIMENT_ARM)
         .agg(two_sample.tally("converted").alias("tally"))
         .withColumn("wilson", two_sample.wilson_interval(F.col("tally"), alpha))
-        .selectExpr(*EXPERIMENT_ARM, "tally.n AS users", "tally.successes AS conversions", "wilson.*")
+        .selectExpr(
+            *EXPERIMENT_ARM, "tally.n AS users", "tally.successes AS conversions", "wilson.*"
+        )
     )
 
 
+def conversion_contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each experiment's users by arm and outcome, beside the counts expected by chance."""
+    return ab_testing.contingency_cells(_tallies(spark, data_dir))
+
+
 def conversion_chi_square(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    """Test each experiment's difference in conversion on its two-by-two table of arm and outcome."""
+    """Test each experiment's difference in conversion on its table of arm and outcome."""
     return compare(_tallies(spark, data_dir), two_sample.chi_square_test).selectExpr(
         *EXPERIMENT,
         "a.successes AS a_yes",
@@ -161,25 +173,45 @@ def conversion_chi_square(spark: SparkSession, data_dir: str, alpha: float = ALP
     )
 
 
+def _lifts(tallies: DataFrame) -> DataFrame:
+    return compare(tallies.where("a.n > 0 AND b.n > 0"), two_sample.rate_lift)
+
+
+def _lift_intervals(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _lifts(tallies).selectExpr(
+        *keys, "a.n AS users_a", "b.n AS users_b", "lift", "ci_low", "ci_high"
+    )
+
+
 def conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each two-armed experiment's gain in conversion, with its interval and effect size."""
-    both_arms = _tallies(spark, data_dir).where("a.n > 0 AND b.n > 0")
-    return compare(both_arms, two_sample.rate_lift).drop("a", "b")
+    return _lifts(_tallies(spark, data_dir)).drop("a", "b")
 
 
 def segment_conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each experiment's gain in conversion down by the province of the user's city."""
     provinces = read_table(spark, data_dir, "cities").select("geo_id", "province_code")
     users = lookup(participants(spark, data_dir, "converted", "geo_id"), provinces, ["geo_id"])
-    segment = (*EXPERIMENT, "province_code")
-    both_arms = conversion_tallies(users, segment).where("a.n > 0 AND b.n > 0")
-    return compare(both_arms, two_sample.rate_lift).selectExpr(
-        *segment, "a.n AS users_a", "b.n AS users_b", "lift", "ci_low", "ci_high"
-    )
+    segment = [*EXPERIMENT, "province_code"]
+    return _lift_intervals(conversion_tallies(users, segment), segment)
+
 
+def conversion_lift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each experiment's cumulative gain in conversion over its days of exposure.
 
-def experiment_false_discovery(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
-    """Find the conversion results that hold when the false discovery rate of all tests is limited."""
+    A gain that fades as users accumulate points to novelty rather than to a better page. Each
+    interval holds for its own day: stopping a test when one first clears zero inflates its errors.
+    """
+    users = participants(spark, data_dir, "converted", "exposed_at")
+    dated = users.withColumn("exposure_date", F.to_date("exposed_at"))
+    so_far = ab_testing.running_tallies(dated, EXPERIMENT, "exposure_date")
+    return _lift_intervals(so_far, [*EXPERIMENT, "exposure_date"])
+
+
+def experiment_false_discovery(
+    spark: SparkSession, data_dir: str, alpha: float = ALPHA
+) -> DataFrame:
+    """Find the conversion results that hold at a false discovery rate of ``alpha`` overall."""
     tests = compare(_tallies(spark, data_dir), two_sample.chi_square_test)
     adjusted = ab_testing.with_q_values(tests.select(*EXPERIMENT, "p_value").dropna(), EXPERIMENT)
     return adjusted.withColumn("discovery", F.col("q_value") < alpha)
@@ -232,6 +264,15 @@ def approx_time_percentiles(
     )
 
 
+def _times_overlap(cells: Sequence[Row]) -> bool:
+    """Whether, in both arms, no threshold on time separates converting users from the others."""
+    spans = {(cell.arm_b, cell.converted): cell for cell in cells}
+    return len(spans) == 4 and all(
+        cell.shortest < spans[arm, 1 - converted].longest
+        for (arm, converted), cell in spans.items()
+    )
+
+
 def conversion_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate conversion to minutes on page in each version, by logistic regression over all tests.
 
@@ -244,21 +285,22 @@ def conversion_engagement_model(spark: SparkSession, data_dir: str) -> DataFrame
         (F.col("arm") == VARIANT).cast("int").alias("arm_b"),
         (clamp(TIME, *VISIT_SECONDS) / 60).alias("minutes"),
     )
-    counted = frequencies(visits, visits.columns).withColumn("arm_b_minutes", F.expr("arm_b * minutes"))
+    counted = frequencies(visits, visits.columns)
     cells = (
         counted.groupBy("arm_b", "converted")
-        .agg(F.sum("frequency").alias("n"), F.min("minutes").alias("low"), F.max("minutes").alias("high"))
+        .agg(
+            F.sum("frequency").alias("n"),
+            F.min("minutes").alias("shortest"),
+            F.max("minutes").alias("longest"),
+        )
         .collect()
     )
     n = sum(cell.n for cell in cells)
-    span = {(cell.arm_b, cell.converted): cell for cell in cells}
-    overlapping = len(span) == 4 and all(
-        cell.low < span[arm, 1 - converted].high for (arm, converted), cell in span.items()
-    )
     regressors = ["arm_b", "minutes", "arm_b_minutes"]
-    if overlapping:
+    if _times_overlap(cells):
+        design = counted.withColumn("arm_b_minutes", F.col("arm_b") * F.col("minutes"))
         base_rate = sum(cell.n for cell in cells if cell.converted) / n
-        estimates = fit_logistic(counted, "converted", regressors, base_rate)
+        estimates = fit_logistic(design, "converted", regressors, base_rate)
     else:
         estimates = dict.fromkeys([INTERCEPT, *regressors], math.nan)
     rows = [(term, n, estimate) for term, estimate in estimates.items()]

@@ -144,7 +144,8 @@ def rate_observations(
             "quarantine/rate_observations": rejected,
         }
     )
-    return accepted.selectExpr("series_id", "item_position", "rate_date", "double(quoted_rate) AS rate")
+    rate = F.col("quoted_rate").cast("double")
+    return accepted.select("series_id", "item_position", "rate_date", rate.alias("rate"))
 
 
 def annual_rate_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,11 +178,9 @@ def cube_member_search(spark: SparkSession, data_dir: str, matches: int = 5) ->
     Places are the members of a dataset's first dimension. A name matches anywhere in a place's
     name, ignoring case but not accents, and the first few matches in listed order are shown.
     """
-    places = (
-        cube_members(spark, data_dir)
-        .where("dimension_position = 1")
-        .withColumn("text", F.lower("member_name"))
-    )
+    members = cube_members(spark, data_dir).where("dimension_position = 1")
+    places = materialize(members.drop("dimension_position", "dimension_name"))
+    places = places.withColumn("text", F.lower("member_name"))
     terms = (
         read_table(spark, data_dir, "cities")
         .selectExpr("city_name AS term", "lower(city_name) AS needle")

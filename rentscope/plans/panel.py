@@ -30,8 +30,8 @@ class RentPanel:
     """Views of the yearly extract as a panel of cities, flat sizes and years.
 
     A row has the extract's ``geo_id``, ``unit_id``, ``unit_type`` and ``reference_period``, its
-    ``year`` and finite ``rent``, the listed city's name, code and ``treatment_group``, and the flags
-    ``treated``, ``post`` and ``treated_post``. Rows delivered twice count once.
+    ``year`` and finite ``rent``, the listed city's name, code and ``treatment_group``, and the
+    flags ``treated``, ``post`` and ``treated_post``. Rows delivered twice count once.
     """
 
     spark: SparkSession

@@ -30,9 +30,10 @@ def participants(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
     Copies are dropped by user, which spreads even the largest experiment over all tasks.
     """
-    users = read_table(spark, data_dir, "experiment_users").select(*PARTICIPANT_KEY, "arm", *columns)
+    wanted = [*PARTICIPANT_KEY, "arm", *columns]
+    users = read_table(spark, data_dir, "experiment_users").select(wanted)
     for name, condition in usable().items():
-        if name in users.columns:
+        if name in wanted:
             users = users.where(condition)
     return users.distinct()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.periods import within_years
 from rentscope.operators import did, residuals
-from rentscope.operators.joins import lookup
+from rentscope.operators.joins import broadcast_if_short, lookup
 from rentscope.operators.ordering import into_slices
 from rentscope.operators.regression import coefficient_table, fit_ols, fit_statistics
 from rentscope.plans.panel import CONTROLLED, EFFECT_TERM, MODELS, RentPanel
@@ -42,8 +42,8 @@ def _cell_sizes(rows_with_rate: DataFrame) -> DataFrame:
 
 
 def _city_changes(rents: DataFrame, policy_year: int) -> DataFrame:
-    years = policy_year - 1, policy_year + 1
-    profiles = did.yearly_profiles(rents, "rent", ["geo_id", "city_name", "treated"], years, "rent_")
+    city, years = ["geo_id", "city_name", "treated"], [policy_year - 1, policy_year + 1]
+    profiles = did.yearly_profiles(rents, "rent", city, years, "rent_")
     return did.with_change(profiles, *(f"rent_{year}" for year in years))
 
 
@@ -82,7 +82,10 @@ def _goodness_of_fit(fits: DataFrame) -> DataFrame:
 
 
 def policy_effect_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy_year: int = POLICY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy_year: int = POLICY_YEAR,
 ) -> DataFrame:
     """Run the whole study and return the policy effect with and without the rate control.
 
@@ -120,7 +123,8 @@ def policy_panel(spark: SparkSession, data_dir: str, policy_year: int = POLICY_Y
     """Build the panel of cities, flat sizes and years with its flags and the annual policy rate."""
     panel = RentPanel(spark, data_dir, policy_year)
     types = read_table(spark, data_dir, "unit_types").select("unit_id", "type_name")
-    return panel.with_rate(lookup(panel.rows(), types, ["unit_id"])).selectExpr(
+    typed = lookup(panel.rows(), broadcast_if_short(types), ["unit_id"])
+    return panel.with_rate(typed).selectExpr(
         *CITY_KEY,
         "treatment_group",
         "type_name AS unit_type",
@@ -131,7 +135,9 @@ def policy_panel(spark: SparkSession, data_dir: str, policy_year: int = POLICY_Y
     )
 
 
-def design_crosstab(spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR) -> DataFrame:
+def design_crosstab(
+    spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR
+) -> DataFrame:
     """Show the panel's size by group and period, and how many rows the regressions can use."""
     panel = RentPanel(spark, data_dir, policy_year)
     return _cell_sizes(panel.with_rate(panel.rows()))
@@ -142,7 +148,9 @@ def _changes_around_policy(spark: SparkSession, data_dir: str, policy_year: int)
     return _city_changes(RentPanel(spark, data_dir).of_size(FOCUS_UNIT, nearby), policy_year)
 
 
-def pre_post_change(spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR) -> DataFrame:
+def pre_post_change(
+    spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR
+) -> DataFrame:
     """Set each city's two-bedroom rent a year before the policy beside that a year after."""
     changes = _changes_around_policy(spark, data_dir, policy_year)
     return changes.withColumnRenamed("treated", "treatment_group")
@@ -161,8 +169,9 @@ def parallel_trends(spark: SparkSession, data_dir: str, unit_type: str = FOCUS_U
 def did_counterfactual_path(
     spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR, unit_type: str = FOCUS_UNIT
 ) -> DataFrame:
-    """Compare treated rents, year by year, with where they would be had they followed the controls."""
-    return did.counterfactual_path(RentPanel(spark, data_dir, policy_year).of_size(unit_type), "rent")
+    """Compare each year's treated rents with where they would be had they followed the controls."""
+    rents = RentPanel(spark, data_dir, policy_year).of_size(unit_type)
+    return did.counterfactual_path(rents, "rent")
 
 
 def _one_model(spark: SparkSession, data_dir: str, policy_year: int, model: str) -> DataFrame:
@@ -171,7 +180,7 @@ def _one_model(spark: SparkSession, data_dir: str, policy_year: int, model: str)
 
 
 def did_baseline(spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR) -> DataFrame:
-    """Give the coefficient table of rent on group, period and their product, which is the effect."""
+    """Give the coefficient table of rent on group, period and their product, the policy effect."""
     return _one_model(spark, data_dir, policy_year, "baseline")
 
 
@@ -186,14 +195,16 @@ def did_fit_statistics(
     spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR
 ) -> DataFrame:
     """Compare the fit of both policy regressions by R squared, F test, likelihood, AIC and BIC."""
-    return _goodness_of_fit(fit_ols(RentPanel(spark, data_dir, policy_year).sample(), "rent", MODELS))
+    sample = RentPanel(spark, data_dir, policy_year).sample()
+    return _goodness_of_fit(fit_ols(sample, "rent", MODELS))
 
 
 def did_residual_normality(
     spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR
 ) -> DataFrame:
     """Test whether the residuals of both policy regressions look normal."""
-    sample = materialize(RentPanel(spark, data_dir, policy_year).sample().select("rent", *CONTROLLED))
+    sample = RentPanel(spark, data_dir, policy_year).sample()
+    sample = materialize(sample.select("rent", *CONTROLLED))
     return residuals.normality_tests(sample, "rent", fit_ols(sample, "rent", MODELS).collect())
 
 

@@ -79,6 +79,31 @@ def _blended_rents(weights: DataFrame, donors: DataFrame, years: Sequence[int])
     )
 
 
+def _blend_summaries(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("geo_id").agg(
+        F.count("*").alias("donors"),
+        F.max_by("donor", F.struct("weight", "donor")).alias("main_donor_geo_id"),
+        F.max("weight").alias("main_donor_weight"),
+    )
+
+
+def _gap_summaries(paths: DataFrame, policy_year: int) -> DataFrame:
+    pre = f"FILTER (WHERE year < {policy_year})"
+    post = f"FILTER (WHERE year >= {policy_year} AND gap IS NOT NULL)"
+    return (
+        paths.withColumn("gap", F.col("rent") - F.col("synthetic_rent"))
+        .groupBy("geo_id")
+        .agg(
+            F.expr(f"count(gap) {pre} AS pre_years"),
+            F.expr(f"sqrt(avg(gap * gap) {pre}) AS pre_rmse"),
+            F.expr(f"count(gap) {post} AS post_years"),
+            F.expr(f"avg(rent) {post} AS actual_rent"),
+            F.expr(f"avg(synthetic_rent) {post} AS synthetic_rent"),
+            F.expr(f"avg(gap) {post} AS gap"),
+        )
+    )
+
+
 def synthetic_control(
     spark: SparkSession,
     data_dir: str,
@@ -87,14 +112,15 @@ def synthetic_control(
     last_year: int = study.RATE_YEARS[1],
     penalty: float = 0.1,
 ) -> DataFrame:
-    """Blend control cities into a double of each treated city, and measure the gap after the policy.
+    """Blend control cities into a double of each treated city, and measure the later gap.
 
     A blend is fitted to the city's two-bedroom rents before the policy, over all controls that
     have a rent in each of those years. Writes the blends as ``donor_weights`` and both yearly rents
     as ``rent_paths``. Returns per treated city its main donor, the fit before the policy
     (``pre_rmse``) and the mean ``gap`` afterwards; a gap within a few ``pre_rmse`` means little.
     """
-    years, before = (range(policy_year - PRE_POLICY_YEARS, end) for end in (last_year + 1, policy_year))
+    before = range(policy_year - PRE_POLICY_YEARS, policy_year)
+    years = range(before.start, last_year + 1)
     path = [f"rent_{year}" for year in before]
     profiles = _city_profiles(spark, data_dir, years)
     treated = profiles.where("treated = 1")
@@ -105,31 +131,13 @@ def synthetic_control(
     )
     store = TableStore(spark, output_dir)
     store.replace_all({"donor_weights": weights, "rent_paths": paths})
-
-    blends = store.read("donor_weights").groupBy("geo_id").agg(
-        F.count("*").alias("donors"),
-        F.max_by("donor", "weight").alias("main_donor_geo_id"),
-        F.max("weight").alias("main_donor_weight"),
-    )
-    pre = f"FILTER (WHERE year < {policy_year})"
-    post = f"FILTER (WHERE year >= {policy_year} AND gap IS NOT NULL)"
-    gaps = (
-        store.read("rent_paths")
-        .withColumn("gap", F.expr("rent - synthetic_rent"))
-        .groupBy("geo_id")
-        .agg(
-            F.expr(f"count(gap) {pre} AS pre_years"),
-            F.expr(f"sqrt(avg(gap * gap) {pre}) AS pre_rmse"),
-            F.expr(f"count(gap) {post} AS post_years"),
-            F.expr(f"avg(rent) {post} AS actual_rent"),
-            F.expr(f"avg(synthetic_rent) {post} AS synthetic_rent"),
-            F.expr(f"avg(gap) {post} AS gap"),
-        )
-    )
-    return blends.join(gaps, "geo_id")
+    blends = _blend_summaries(store.read("donor_weights"))
+    return blends.join(_gap_summaries(store.read("rent_paths"), policy_year), "geo_id")
 
 
-def rent_forecast(spark: SparkSession, data_dir: str, last_year: int = study.REPORT_YEAR) -> DataFrame:
+def rent_forecast(
+    spark: SparkSession, data_dir: str, last_year: int = study.REPORT_YEAR
+) -> DataFrame:
     """Forecast every series' rent for the year after ``last_year``, beside the actual one if known.
 
     The model sees nothing later than ``last_year``, so the comparison is a fair test of it.

@@ -75,22 +75,19 @@ def annual_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_extract_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Show the first rows of the yearly extract by city, flat size (smallest first) and period."""
     shown = ["city_name", "unit_type", "reference_period", "geo_id", "avg_rent_cad"]
-    size_order = F.nullif(F.array_position(F.lit(list(study.UNIT_ORDER)), F.col("unit_type")), F.lit(0))
     extract = without_nan(read_table(spark, data_dir, "annual_rents").select(shown))
-    order = [F.col(shown[0]), size_order, *map(F.col, shown[1:])]
+    size_order = F.nullifzero(F.array_position(F.lit(list(study.UNIT_ORDER)), F.col("unit_type")))
+    order = ["city_name", size_order, "unit_type", "reference_period", "geo_id", "avg_rent_cad"]
     first = extract.orderBy(*map(F.asc_nulls_last, order)).limit(rows)
-    sort_key = F.struct(*(part for column in order for part in (column.isNull(), column)))
-    listed = first.agg(F.sort_array(F.collect_list(F.struct(sort_key, *shown))).alias("listed"))
-    return listed.select(F.posexplode("listed")).selectExpr(
-        "pos + 1 AS position", *(f"col.{name}" for name in shown)
-    )
+    # A sorted limit leaves its rows in one partition, in order.
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), *shown)
 
 
 def series_completeness(
     spark: SparkSession,
     data_dir: str,
-    first_year: int = study.SURVEY_YEARS[0],
-    last_year: int = study.SURVEY_YEARS[1],
+    first_year: int = study.EXTRACT_YEARS[0],
+    last_year: int = study.EXTRACT_YEARS[1],
 ) -> DataFrame:
     """Check the yearly extract against all cities, flat sizes and planned years; name the gaps."""
     if not 0 <= last_year - first_year < 64:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from rentscope import study
 from rentscope.functions.numeric import finite, is_finite, mean_half_up, to_decimal
 from rentscope.functions.periods import is_calendar_month, month_start
-from rentscope.operators.joins import lookup
+from rentscope.operators.joins import broadcast_if_short, lookup
 from rentscope.operators.ordering import number_rows
 from rentscope.operators.quantiles import QUARTILES, approximate_quantiles, box_statistics
 from rentscope.operators.versions import latest
+from rentscope.runtime import materialize
 from rentscope.sources.tables import REPORT_ORDER, read_table, register_tables
 from rentscope.study import CITY_KEY
 from rentscope.warehouse import monthly
@@ -34,7 +35,7 @@ PROVINCE_SUMMARY = """
            count(*) AS row_count, count(DISTINCT geo_id) AS city_count,
            avg(rent) AS mean_rent, min(rent) AS min_rent, max(rent) AS max_rent
     FROM (SELECT geo_id, unit_id, year(reference_period) AS year,
-                 CASE WHEN abs(avg_rent_cad) < CAST('Infinity' AS double) THEN avg_rent_cad END AS rent
+                 IF(abs(avg_rent_cad) < double('Infinity'), avg_rent_cad, NULL) AS rent
           FROM annual_rents
           WHERE reference_period IS NOT NULL)
     JOIN cities USING (geo_id)
@@ -55,7 +56,8 @@ def city_means(facts: DataFrame) -> DataFrame:
 def province_means(facts: DataFrame, year: str) -> DataFrame:
     """The number of ``rents`` and their exact mean for each province and year."""
     return facts.groupBy("province_code", F.col(year).alias("year")).agg(
-        F.count("avg_rent_cad").alias("rents"), mean_half_up("avg_rent_cad", MONEY).alias("avg_rent")
+        F.count("avg_rent_cad").alias("rents"),
+        mean_half_up("avg_rent_cad", MONEY).alias("avg_rent"),
     )
 
 
@@ -84,7 +86,7 @@ def province_rent_report(
     policy_year: int = study.POLICY_YEAR,
     unit_type: str = study.FOCUS_UNIT,
 ) -> DataFrame:
-    """Compare the treated and the control province's mean rent a year before and after the policy."""
+    """Compare the treated and control provinces' mean rents a year before and after the policy."""
     reports = read_table(spark, data_dir, "monthly_rents").where(
         F.col("province_code").isin(study.TREATED_PROVINCE, study.CONTROL_PROVINCE)
         & F.col("obs_year").isin(policy_year - 1, policy_year + 1)
@@ -101,7 +103,7 @@ def records_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     types = read_table(spark, data_dir, "unit_types").selectExpr("type_name AS property_type")
     reports = monthly.dated(read_table(spark, data_dir, "monthly_rents"))
     counts = (
-        lookup(reports, types, ["property_type"], "left_semi")
+        lookup(reports, broadcast_if_short(types), ["property_type"], "left_semi")
         .groupBy(*CITY_KEY)
         .agg(
             F.count_distinct(*MONTH_KEY, "property_type").alias("record_count"),
@@ -121,6 +123,8 @@ def city_rent_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("city_name")
         .agg(F.count(rent).alias("rents"), F.avg(rent).alias("mean_rent"))
     )
+    # A mean that is computed again can differ in its last digit, and so move within the sort.
+    means = materialize(means)
     return number_rows(means, "position", [F.desc_nulls_last("mean_rent"), "city_name"])
 
 
@@ -131,7 +135,7 @@ def _charted(unit_type: str) -> Column:
 def city_rent_series(
     spark: SparkSession, data_dir: str, unit_type: str = study.FOCUS_UNIT
 ) -> DataFrame:
-    """Give each city's dated monthly rents for one flat size, as last reported, for trend charts."""
+    """Give each city's monthly rents for one flat size, as last reported, for trend charts."""
     keys = (*CITY_KEY, *MONTH_KEY)
     reports = (
         read_table(spark, data_dir, "monthly_rents")
@@ -170,7 +174,9 @@ def rent_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.select(F.element_at(sizes, F.col("type_order")).alias("property_type"), "*")
 
 
-def approx_rent_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
+def approx_rent_quartiles(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.01
+) -> DataFrame:
     """Estimate rent quartiles per province and flat size in one pass, without sorting the rents."""
     rents = (
         read_table(spark, data_dir, "monthly_rents")

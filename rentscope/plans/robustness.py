@@ -21,6 +21,7 @@ __all__ = [
     "did_by_unit_type",
     "did_per_treated_city",
     "did_placebo_years",
+    "did_event_study",
     "pre_trend_test",
     "did_city_fixed_effects",
     "did_two_way_fixed_effects",
@@ -33,27 +34,45 @@ __all__ = [
 _TEST_COLUMNS = ("estimate", "std_error", "p_value")
 
 
-def did_by_unit_type(spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR) -> DataFrame:
+def did_by_unit_type(
+    spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR
+) -> DataFrame:
     """Estimate the policy effect separately for each flat size."""
     sample = RentPanel(spark, data_dir, policy_year).sample()
-    return did.double_difference(sample, "rent", ["unit_type"]).select("unit_type", "n", *EFFECT_COLUMNS)
+    effects = did.double_difference(sample, "rent", ["unit_type"])
+    return effects.select("unit_type", "n", *EFFECT_COLUMNS)
 
 
 def did_per_treated_city(
     spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR
 ) -> DataFrame:
-    """Estimate the effect in each treated city by itself, against the pool of all control cities."""
+    """Estimate the effect in each treated city by itself, against all control cities together."""
     sample = RentPanel(spark, data_dir, policy_year).sample()
     return did.effect_per_treated(sample, "rent", "geo_id").select("geo_id", "n", *_TEST_COLUMNS)
 
 
-def did_placebo_years(spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR) -> DataFrame:
+def did_placebo_years(
+    spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR
+) -> DataFrame:
     """Repeat the estimate with false policy years before the real one, where none should show."""
     panel = RentPanel(spark, data_dir, policy_year)
     placebos = did.placebo_effects(panel.sample(panel.before_policy), "rent")
     return placebos.select("placebo_year", "n", *_TEST_COLUMNS)
 
 
+def did_event_study(
+    spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR, unit_type: str = FOCUS_UNIT
+) -> DataFrame:
+    """Estimate each year's gap between the groups, relative to the last year before the policy.
+
+    Estimates should stay near zero up to the policy, and afterwards show how its effect builds.
+    """
+    rents = RentPanel(spark, data_dir, policy_year).of_size(unit_type)
+    effects = did.yearly_effects(rents, "rent", base_year=policy_year - 1)
+    since_policy = (F.col("year") - policy_year).alias("years_since_policy")
+    return effects.select("year", since_policy, "n", *EFFECT_COLUMNS)
+
+
 def pre_trend_test(
     spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR, unit_type: str = FOCUS_UNIT
 ) -> DataFrame:
@@ -84,7 +103,8 @@ def did_city_fixed_effects(
     """Estimate the effect with a rent level for every city, so a changing mix cannot mimic one."""
     sample = RentPanel(spark, data_dir, policy_year).sample()
     fit = fit_ols(sample, "rent", {"within": ["post", EFFECT_TERM, "rate"]}, absorb=["geo_id"])
-    return coefficient_table(fit).selectExpr("term", "n", "intercepts AS city_count", *_TEST_COLUMNS)
+    table = coefficient_table(fit).withColumnRenamed("intercepts", "city_count")
+    return table.select("term", "n", "city_count", *_TEST_COLUMNS)
 
 
 def did_two_way_fixed_effects(
@@ -93,7 +113,8 @@ def did_two_way_fixed_effects(
     """Estimate the effect with a rent level for every series and every year, gaps and all."""
     rents = RentPanel(spark, data_dir, policy_year).observed()
     fit = fit_two_way(rents, ["geo_id", "unit_id"], "year", EFFECT_TERM, "rent")
-    return small_frame(spark, [fit], "n bigint, series_count bigint, year_count bigint, estimate double")
+    schema = "n bigint, series_count bigint, year_count bigint, estimate double"
+    return small_frame(spark, [fit], schema)
 
 
 def did_clustered_errors(
@@ -121,7 +142,7 @@ def did_city_bootstrap(
 
 
 def did_robust_fit(spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR) -> DataFrame:
-    """Refit the rate-controlled regression under Huber's loss, which limits the pull of outliers."""
+    """Refit the rate-controlled regression under Huber's loss, to limit the pull of outliers."""
     fit = fit_huber(RentPanel(spark, data_dir, policy_year).sample(), "rent", CONTROLLED)
     rows = [(term, fit.n, fit.threshold, estimate) for term, estimate in fit.estimates.items()]
     return small_frame(spark, rows, "term string, n bigint, threshold double, estimate double")
@@ -130,7 +151,7 @@ def did_robust_fit(spark: SparkSession, data_dir: str, policy_year: int = POLICY
 def vacancy_did(
     spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR, unit_type: str = FOCUS_UNIT
 ) -> DataFrame:
-    """Estimate the policy's effect on vacancy, the treated province against the control province."""
+    """Estimate the policy's effect on vacancy, the treated against the control province."""
     province = F.col("province_code")
     reports = read_table(spark, data_dir, "monthly_rents").where(
         province.isin(study.TREATED_PROVINCE, study.CONTROL_PROVINCE)
@@ -145,4 +166,5 @@ def vacancy_did(
         .withColumns(flags)
     )
     means = (f"{cell}.mean AS {cell}" for cell in did.CELLS)
-    return did.double_difference(panel, "vacancy_rate").selectExpr("n", *means, "estimate", "std_error")
+    effect = did.double_difference(panel, "vacancy_rate")
+    return effect.selectExpr("n", *means, "estimate", "std_error")

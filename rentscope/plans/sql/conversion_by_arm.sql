@@ -1,9 +1,11 @@
 WITH {{participants}},
 arms AS (
-    SELECT experiment_id, arm, count(*) AS users, count(*) FILTER (WHERE converted = 1) AS conversions,
+    SELECT experiment_id, arm, count(*) AS users,
+           count(*) FILTER (WHERE converted = 1) AS conversions,
            conversions / users AS rate, CAST(1.959963984540054 AS DOUBLE) AS z,
            (rate + z * z / (2 * users)) / (1 + z * z / users) AS centre,
-           z * sqrt(rate * (1 - rate) / users + (z / (2 * users)) ** 2) / (1 + z * z / users) AS margin
+           z * sqrt(rate * (1 - rate) / users + (z / (2 * users)) ** 2) / (1 + z * z / users)
+               AS margin
     FROM outcomes GROUP BY 1, 2
 )
 SELECT experiment_id, arm, users, conversions, rate,

@@ -4,7 +4,8 @@ lines AS (
            lift, margin, p_value, effect_size
     FROM decisions LEFT JOIN conversion_tests USING (experiment_id)
     UNION ALL
-    SELECT experiment_id, decision, 'time_on_page', mean_a, mean_b, lift, margin, p_value, effect_size
+    SELECT experiment_id, decision, 'time_on_page', mean_a, mean_b,
+           lift, margin, p_value, effect_size
     FROM decisions LEFT JOIN time_tests USING (experiment_id)
 )
 SELECT experiment_id, outcome, value_a, value_b, lift, lift - margin AS ci_low,

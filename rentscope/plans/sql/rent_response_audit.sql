@@ -4,7 +4,8 @@ judged AS (
            CASE WHEN http_status IS NULL THEN 'no_reply'
                 WHEN http_status != 200 THEN 'http_error'
                 WHEN coalesce(json_array_length(doc), 0) = 0 THEN 'malformed'
-                WHEN json_extract_string(doc, '$[0].status') IS DISTINCT FROM 'SUCCESS' THEN 'refused'
+                WHEN json_extract_string(doc, '$[0].status') IS DISTINCT FROM 'SUCCESS'
+                    THEN 'refused'
                 WHEN listed = 0 THEN 'empty'
                 ELSE 'ok' END AS outcome
     FROM rent_bodies

@@ -2,7 +2,8 @@ WITH {{rent_responses}},
 dated AS (
     SELECT geo_id, structure_code, unit_id, day AS reference_period, recency, rent
     FROM rent_points
-    SEMI JOIN (SELECT * FROM rent_successes WHERE recency = 2) USING (geo_id, structure_code, unit_id)
+    SEMI JOIN (SELECT * FROM rent_successes WHERE recency = 2)
+        USING (geo_id, structure_code, unit_id)
     WHERE day IS NOT NULL
     QUALIFY point_position = max(point_position) OVER (PARTITION BY response_id, day)
 )

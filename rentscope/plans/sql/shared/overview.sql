@@ -7,7 +7,8 @@ column_types AS (
     FROM (DESCRIBE SELECT * FROM profiled)
 ),
 cell_values AS (
-    SELECT *, CASE WHEN column_name IN (SELECT * FROM measures) AND isfinite(TRY_CAST(text AS DOUBLE))
+    SELECT *, CASE WHEN column_name IN (SELECT * FROM measures)
+                    AND isfinite(TRY_CAST(text AS DOUBLE))
                    THEN TRY_CAST(text AS DOUBLE) END AS number
     FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM profiled)
           ON COLUMNS(*) INTO NAME column_name VALUE text)

@@ -55,22 +55,16 @@ def enrich_city_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row stays. Its ``match_status`` is ``both`` or, if it found no city, ``left_only``; the
     number of each is logged.
     """
+    extract = read_table(spark, data_dir, "annual_rents")
     cities = city_directory(read_table(spark, data_dir, "cities"), *CITY_ATTRIBUTES)
     attributes = cities.drop("geo_id").withColumn("match_status", F.lit("both"))
-    enriched = lookup(read_table(spark, data_dir, "annual_rents"), attributes, CITY_KEY, "left").select(
-        "geo_id",
-        "city_name",
-        "province",
-        "province_code",
-        "unit_type",
-        "reference_period",
-        "avg_rent_cad",
-        *CITY_ATTRIBUTES,
-        F.coalesce("match_status", F.lit("left_only")).alias("match_status"),
-    )
-    counts = dict(enriched.groupBy("match_status").count().collect())
-    log.info("rows by match status: %s", {"both": 0, "left_only": 0, **counts})
-    return without_nan(enriched)
+
+    def enriched(rows: DataFrame) -> DataFrame:
+        return lookup(rows, attributes, CITY_KEY, "left").fillna({"match_status": "left_only"})
+
+    counts = enriched(extract.groupBy(*CITY_KEY).count()).groupBy("match_status").sum("count")
+    log.info("rows by match status: %s", {"both": 0, "left_only": 0, **dict(counts.collect())})
+    return without_nan(enriched(extract.drop("unit_id", "symbol_code")))
 
 
 def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the JVM that also plans them."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of parts that the session has been sized to split its work into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

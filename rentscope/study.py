@@ -17,8 +17,8 @@ KEPT_PERIODS = 20
 POLICY_RATE_SERIES = "POLICY"
 RATE_YEARS = (2005, 2025)
 
-# First and last year that the yearly survey and the monthly reports are expected to cover.
-SURVEY_YEARS = (2010, 2024)
+# First and last year that the yearly extract and the monthly reports are expected to cover.
+EXTRACT_YEARS = (2010, 2024)
 MONTHLY_YEARS = (2015, 2024)
 REPORT_YEAR = 2024
 
