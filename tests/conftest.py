@@ -1,23 +1,52 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from rentscope.jobs import JOBS
+from rentscope.runtime import materialize
 from rentscope.session import build_session
 from rentscope.sources.tables import SCHEMAS
 from tests.odd_tables import OddTables
 from tests.support import land, settings
 
+# Plan a few rows as if they were many: no automatic broadcasts and no merged partitions.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+# Only query plans are read back from the event log, and these events would be most of it.
+UNLOGGED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_log_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_log_dir):
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_log_dir),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -25,10 +54,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def like_a_cluster(spark):
+    with settings(spark, LIKE_A_CLUSTER):
+        yield
+
+
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    """The sample tables at the middle scale."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,12 +81,35 @@ def empty_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
-@pytest.fixture
-def like_a_cluster(spark):
-    """Plan a few rows as if they were many: no automatic broadcasts and no merged partitions."""
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, overrides):
-        yield
+def run_jobs(request, spark, data_dir):
+    """Finished runs, as futures, of every ``job`` that a selected test asks this fixture for.
+
+    One job on a few rows leaves most cores idle, so several run at a time.
+    """
+
+    def run(job):
+        spark.sparkContext.clearJobTags()
+        spark.sparkContext.addJobTag(f"{request.fixturename}:{job}")
+        return materialize(JOBS[job](spark, data_dir))
+
+    askers = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in askers)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+@pytest.fixture(scope="session")
+def sample_runs(request, spark, sample_dir):
+    return run_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_runs(request, spark, odd_dir):
+    """Runs on odd rows, planned as on a cluster, and in a time zone with daylight saving."""
+    with settings(spark, {**LIKE_A_CLUSTER, "spark.sql.session.timeZone": "America/Vancouver"}):
+        return run_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_runs(request, spark, empty_dir):
+    return run_jobs(request, spark, empty_dir)

@@ -57,7 +57,7 @@ def report(obs_id, **changes):
         "obs_month": 1,
         "property_type": "2-Bedroom",
         "avg_rent_cad": 1000.0,
-        "data_source": "survey",
+        "data_source": "landlords",
         "reported_at": at("2024-02-01"),
         **changes,
     }
@@ -100,7 +100,8 @@ class OddTables:
     def envelope(self, content):
         status = self.mostly("SUCCESS", "success", "FAILED", None)
         first = {"object": self.mostly(content, "nothing", {}, share=0.06), "status": status}
-        return self.fetch([first, *self.mostly([], [7], [{"status": "SUCCESS", "object": content}])])
+        others = self.mostly([], [7], [{"status": "SUCCESS", "object": content}])
+        return self.fetch([first, *others])
 
     def date_text(self, year, usual):
         odd = f"{year}-02-30", f"{year}-1-1", f"{year}/{year + 1}", "", None, year
@@ -129,7 +130,8 @@ class OddTables:
         series_id = self.draw.choice(["POLICY", "POLICY", "policy", "V.1", "LONG RATE", "SHORT"])
 
         def observation():
-            value = self.mostly(self.draw.choice(["1.00", "1.25", "-0.10"]), "", "closed", 2.5, None)
+            rate = self.draw.choice(["1.00", "1.25", "-0.10"])
+            value = self.mostly(rate, "", "closed", 2.5, None)
             date = self.date_text(self.draw.randint(2003, 2026), f"03-0{self.draw.randint(1, 3)}")
             entry = self.mostly({"v": value}, {"note": "", "v": "3"}, {}, "1.5", share=0.06)
             return self.mostly({self.mostly(series_id, "OTHER"): entry, "d": date}, 4, share=0.005)
@@ -145,7 +147,8 @@ class OddTables:
             name = ", ".join(self.draw.choice(CITIES)[1:3])
             odd_names = name.upper(), "Cedar", "Ile-Hetre", "", None
             member_id = self.draw.randrange(LARGE_ID)
-            return some({"memberId": member_id, "memberNameEn": self.mostly(name, *odd_names, share=0.4)})
+            name = self.mostly(name, *odd_names, share=0.4)
+            return some({"memberId": member_id, "memberNameEn": name})
 
         def dimension():
             members = [member() for _ in range(self.mostly(40, 0))]
@@ -182,13 +185,14 @@ class OddTables:
             rarely(self.mostly("2-Bedroom", "Bachelor", "3-Bedroom", share=0.4), "2-bedroom", None),
             self.mostly(self.draw.uniform(900, 2000), None, NAN, INF, 0.0, -1.005, 1000.005, 1e8),
             self.mostly(self.draw.uniform(0, 9), None, NAN, -INF, -1.0, 100.0, 999.995, 2.675),
-            self.mostly("survey", None, "", "s" * 101, ' a "b", c\\', "two\r\nlines"),
+            self.mostly("landlords", None, "", "s" * 101, ' a "b", c\\', "two\r\nlines"),
             at(f"{self.draw.randint(2021, 2024)}-01-01 00:00:00.00000{self.draw.randint(0, 1)}"),
         )
 
     def annual_rent(self, _):
         geo_id, name, province, code, *_, group = self.draw.choice(CITIES)
-        unit_id, unit_type, _ = self.mostly(UNIT_TYPES[2], *UNIT_TYPES, (9, "Loft", None), share=0.5)
+        unlisted = 9, "Loft", None
+        unit_id, unit_type, _ = self.mostly(UNIT_TYPES[2], *UNIT_TYPES, unlisted, share=0.5)
         year = self.draw.randint(2004, 2025)
         growth = 1.03 ** (year - 2004) * (1.1 if group == 1 and year >= 2018 else 1)
         rent = (800 + geo_id % 7 * 40) * growth + self.draw.gauss(0, 15)
@@ -208,7 +212,8 @@ class OddTables:
     def daily_rates(self):
         days = [datetime.date(year, 6, day) for year in range(2008, 2026) for day in (1, 2)]
         return [
-            (day, self.mostly(self.draw.randint(1, 20) / 4, None, NAN, INF, share=0.25)) for day in days
+            (day, self.mostly(self.draw.randint(1, 20) / 4, None, NAN, INF, share=0.25))
+            for day in days
         ]
 
     def plan(self, experiment_id):

@@ -102,10 +102,11 @@ def _agree(actual, expected, relative, absolute):
 
 def assert_rows(result, expected, relative=1e-6):
     """The DataFrame holds these rows in any order. P-values must agree however small they are."""
-    floors = [1e-299 if name.endswith(("p_value", "q_value", "_p")) else 1e-9 for name in result.columns]
+    tails = ("p_value", "q_value", "_p")
+    floors = [1e-299 if name.endswith(tails) else 1e-9 for name in result.columns]
     actual = sorted(map(tuple, result.collect()), key=_sort_key)
     expected = sorted(map(tuple, expected), key=_sort_key)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {actual[:9]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}: {actual[:9]}"
     for got, wanted in zip(actual, expected):
         same = all(_agree(a, e, relative, f) for a, e, f in zip(got, wanted, floors, strict=True))
         assert same, f"{result.columns}\n     got {got}\nexpected {wanted}"

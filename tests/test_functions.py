@@ -74,7 +74,8 @@ def test_mean_of_rates_breaks_exact_ties_to_even(spark, numerals, mean):
 
 
 def test_only_real_days_in_iso_form_are_dates(spark):
-    bad = ["2019-02-29", "2019-1-1", "2019", "2019-01-01T00:00", " 2019-01-01", "2019-01-01\n", None]
+    padded = ["2019-01-01T00:00", " 2019-01-01", "2019-01-01\n"]
+    bad = ["2019-02-29", "2019-1-1", "2019", *padded, None]
     dates = evaluate(spark, periods.iso_date("x"), ["2020-02-29", *bad], "string")
     assert dates == [day("2020-02-29")] + [None] * len(bad)
 
@@ -138,7 +139,8 @@ def test_student_tail_is_continuous_where_its_method_changes(spark, t):
 
 
 def test_tails_are_null_without_degrees_of_freedom(spark):
-    assert evaluate(spark, distributions.student_p_value(F.lit(1.0), "x"), [0.0, None]) == [None] * 2
+    tail = distributions.student_p_value(F.lit(1.0), "x")
+    assert evaluate(spark, tail, [0.0, None]) == [None] * 2
     assert evaluate(spark, distributions.student_critical_value(0.05, "x"), [-2.0]) == [None]
 
 
@@ -190,7 +192,8 @@ def test_a_trillion_users_do_not_overflow(spark):
 
 def compare_times(spark, comparison, times_a, times_b):
     rows = [(t, None) for t in times_a] + [(None, t) for t in times_b]
-    arms = frame(spark, rows, "a double, b double").agg(*(moments.summarize(n).alias(n) for n in "ab"))
+    summaries = (moments.summarize(name).alias(name) for name in "ab")
+    arms = frame(spark, rows, "a double, b double").agg(*summaries)
     return arms.select(comparison(F.col("a"), F.col("b"))).first()[0]
 
 
@@ -201,7 +204,8 @@ def test_worked_time_example_tells_pooled_from_unpooled_errors(spark):
     swapped = compare_times(spark, two_sample.pooled_t_test, *reversed(times))
     assert swapped == (-test.t_value, 7, test.p_value)
     lift = compare_times(spark, two_sample.mean_lift, *times)
-    assert lift == pytest.approx((60, 75, 15, 0.574791, 29.425209, 0.25, 1.449138, "Large"), abs=1e-6)
+    expected = (60, 75, 15, 0.574791, 29.425209, 0.25, 1.449138, "Large")
+    assert lift == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize("times", [([0.1] * 9, [0.7] * 3), ([1.0], [2.0, 3.0]), ([], [2.0, 3.0])])

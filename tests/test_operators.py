@@ -20,7 +20,11 @@ from tests.support import assert_rows, frame
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 few_examples = settings(
-    max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 
 
@@ -134,8 +138,8 @@ def test_approximate_quantiles_keep_their_rank_error(spark, groups):
 
 
 def test_rows_with_null_and_nan_are_repeats_of_each_other(spark):
-    rows = frame(spark, [(None, math.nan)] * 3 + [("", math.nan), (None, None)], "a string, b double")
-    assert profiling.duplicate_count(rows).first()[0] == 2
+    rows = [(None, math.nan)] * 3 + [("", math.nan), (None, None)]
+    assert profiling.duplicate_count(frame(spark, rows, "a string, b double")).first()[0] == 2
 
 
 def test_value_counts_rank_within_each_column(spark):
