@@ -1,7 +1,7 @@
 """Exact nearest neighbours without comparing every query with every point."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def _curve_key(coordinates: Sequence[str]) -> Column:
     )
 
 
-def _length(components: Sequence[str]) -> Column:
+def _length(components: Iterable[str]) -> Column:
     return F.expr("sqrt(" + " + ".join(f"({part}) * ({part})" for part in components) + ")")
 
 
@@ -50,14 +50,15 @@ class NeighbourSearch:
     The points are sorted along a space-filling curve and grouped into nested bounding boxes. A
     search descends one level per join. Each box carries one of its own points, and a query
     follows only boxes that come as close as the ``k``-th nearest of those, which cannot exclude
-    a true neighbour. Where the points vary along few directions, as rent histories do, a query
-    opens only a few boxes on each level.
+    a true neighbour. The fewer the coordinates, the fewer boxes a query has to open.
     """
 
     def __init__(
         self, points: DataFrame, point_id: str, coordinates: Sequence[str], k: int
     ) -> None:
-        self._point_id, self._coordinates, self.k = point_id, list(coordinates), k
+        self.k = k
+        self._point_id = point_id
+        self._coordinates = list(coordinates)
         self._axes = range(len(coordinates))
         # Of many points in one place, only the k lowest ids can ever be chosen.
         eligible = top_per_key(points, coordinates, [point_id], k, "_copy")
@@ -69,28 +70,31 @@ class NeighbourSearch:
         )
         self._levels = self._boxed(leaves)
 
-    def nearest(self, queries: DataFrame, query_id: str) -> DataFrame:
+    def nearest(self, queries: DataFrame, query_id: str, within: str | None = None) -> DataFrame:
         """Per query: its neighbours' ids with ``match_rank``, ``distance`` and ``location``.
 
-        ``queries`` has the same coordinate columns as the points.
+        ``queries`` has the same coordinate columns as the points. If it has a column ``within``,
+        points further away than that are not looked for, which shortens the search.
         """
         (top, _), *lower = reversed(self._levels)
+        radius = F.col(within) if within else F.lit(math.inf)
+        searches = queries.select(query_id, *self._coordinates, radius.alias("_radius"))
         # Queries are few bytes but much work, so their partitions must not be merged by size.
-        spread = queries.repartition(shuffle_partitions(queries.sparkSession), query_id)
-        reached = for_each_code(spread.select(query_id, *self._coordinates), top)
+        spread = searches.repartition(shuffle_partitions(queries.sparkSession), query_id)
+        reached = for_each_code(spread, top)
         for boxes, count in lower:
             children = boxes.withColumn("_parent", F.expr(f"_box div {FAN_OUT}"))
             if count * len(self._axes) <= BROADCAST_COORDINATES:
                 children = F.broadcast(children)
             reached = self._worth_opening(reached, query_id).join(children, "_parent")
-        measured = reached.select(
+        distance = self._distance_to_point()
+        measured = reached.where(distance <= F.col("_radius")).select(
             query_id,
             self._point_id,
-            self._distance_to_point().alias("distance"),
+            distance.alias("distance"),
             F.array(*(f"_at{i}" for i in self._axes)).alias("location"),
         )
-        nearest_first = ["distance", self._point_id]
-        return top_per_key(measured, [query_id], nearest_first, self.k, "match_rank")
+        return top_per_key(measured, [query_id], ["distance", self._point_id], self.k, "match_rank")
 
     def _boxed(self, leaves: DataFrame) -> list[tuple[DataFrame, int]]:
         """The points and ever coarser boxes around them, each level with its number of rows."""
@@ -107,22 +111,28 @@ class NeighbourSearch:
             levels.append((materialize(boxes.withColumnRenamed("_outer", "_box")), count))
         return levels
 
-    def _distance_to_point(self) -> Column:
-        return _length([f"`{name}` - _at{i}" for i, name in enumerate(self._coordinates)])
-
     def _worth_opening(self, reached: DataFrame, query_id: str) -> DataFrame:
-        gaps = [
-            f"greatest(_low{i} - `{name}`, `{name}` - _high{i}, 0D)"
-            for i, name in enumerate(self._coordinates)
-        ]
-        all_boxes = (
+        """Narrow each query's radius by the boxes it has reached, and keep those within it."""
+        nearest_first = (
             Window.partitionBy(query_id)
             .orderBy("_to_point")
             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
+        narrowed = F.least("_radius", F.nth_value("_to_point", self.k).over(nearest_first))
         return (
-            reached.withColumns({"_to_point": self._distance_to_point(), "_to_box": _length(gaps)})
-            .withColumn("_radius", F.nth_value("_to_point", self.k).over(all_boxes))
-            .where("_radius IS NULL OR _to_box <= _radius")
-            .select(query_id, *self._coordinates, F.col("_box").alias("_parent"))
+            reached.withColumn("_to_box", self._distance_to_box())
+            .where("_to_box <= _radius")
+            .withColumn("_to_point", self._distance_to_point())
+            .withColumn("_radius", narrowed)
+            .where("_to_box <= _radius")
+            .select(query_id, *self._coordinates, "_radius", F.col("_box").alias("_parent"))
+        )
+
+    def _distance_to_point(self) -> Column:
+        return _length(f"`{name}` - _at{i}" for i, name in enumerate(self._coordinates))
+
+    def _distance_to_box(self) -> Column:
+        return _length(
+            f"greatest(_low{i} - `{name}`, `{name}` - _high{i}, 0D)"
+            for i, name in enumerate(self._coordinates)
         )

@@ -26,8 +26,11 @@ from rentscope.runtime import materialize, send_with_tasks
 
 send_with_tasks(__name__)
 
-# Donors examined per entity and search. It sets the number of searches, not the result.
+# A search brings this many donors per entity, and looks this much further than it has to. Both
+# set the number of searches, not the result.
 DONORS_PER_SEARCH = 48
+SEARCH_MARGIN = 1.1
+
 MAX_SEARCHES = 100
 
 _TOLERANCE = 1e-9
@@ -41,6 +44,7 @@ _BLEND = pa.schema(
         "locations": pa.list_(pa.float64()),
         "weights": pa.list_(pa.float64()),
         "loss": pa.float64(),
+        "radius": pa.float64(),
         "settled": pa.bool_(),
     }
 )
@@ -89,10 +93,18 @@ def _improve(blend: dict, penalty: float) -> dict:
     probe = path + miss / penalty
     # Only a donor nearer to the probe than those in use could help; none is left if the last
     # search has covered that whole ball.
-    reach = np.linalg.norm(probe - blend["probe"]) + np.linalg.norm(locations - probe, axis=1).max()
-    settled = reach <= blend["searched"] or loss >= blend["loss"] * (1 - _TOLERANCE)
-    values = blend["entity"], path, probe, donors, locations.ravel(), weights, loss, bool(settled)
-    return dict(zip(_BLEND.names, values))
+    reach = np.linalg.norm(locations - probe, axis=1).max()
+    covered = np.linalg.norm(probe - blend["probe"]) + reach <= blend["radius"]
+    return {
+        **blend,
+        "probe": probe,
+        "donors": donors,
+        "locations": locations.ravel(),
+        "weights": weights,
+        "loss": loss,
+        "radius": SEARCH_MARGIN * reach,
+        "settled": bool(covered or loss >= blend["loss"] * (1 - _TOLERANCE)),
+    }
 
 
 def _improve_all(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
@@ -102,21 +114,22 @@ def _improve_all(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[
 
 
 def _searched(blends: DataFrame, search: NeighbourSearch, path: Sequence[str]) -> DataFrame:
-    """Add the donors nearest to each blend's probe to its own, and the radius ``searched``."""
+    """Add the donors nearest to each blend's probe, and cut ``radius`` to what they cover."""
     coordinates = (F.get("probe", index).alias(name) for index, name in enumerate(path))
     found = (
-        search.nearest(blends.select("entity", *coordinates), "entity")
+        search.nearest(blends.select("entity", "radius", *coordinates), "entity", within="radius")
         .groupBy("entity")
         .agg(
             F.expr("collect_list(struct(donor, location)) AS found"),
-            F.expr(f"IF(count(*) < {search.k}, double('inf'), max(distance)) AS searched"),
+            F.expr(f"IF(count(*) = {search.k}, max(distance), NULL) AS cut_off"),
         )
     )
     pools = {
         "donors": F.concat("donors", "found.donor"),
         "locations": F.concat("locations", F.flatten("found.location")),
+        "radius": F.least("radius", "cut_off"),
     }
-    return blends.join(found, "entity").withColumns(pools).drop("found")
+    return blends.join(found, "entity").withColumns(pools).drop("found", "cut_off")
 
 
 def donor_weights(
@@ -136,15 +149,16 @@ def donor_weights(
     search = NeighbourSearch(
         donors.withColumnRenamed(entity, "donor"), "donor", path, donors_per_search
     )
-    unsettled = treated.select(
+    empty_blends = treated.select(
         F.col(entity).cast("long").alias("entity"),
         F.array(*path).alias("path"),
         F.array(*path).alias("probe"),
         F.array().cast("array<long>").alias("donors"),
         F.array().cast("array<double>").alias("locations"),
         F.lit(math.inf).alias("loss"),
+        F.lit(math.inf).alias("radius"),
     )
-    settled = []
+    unsettled, settled = materialize(empty_blends), []
     for _ in range(MAX_SEARCHES):
         improved = _searched(unsettled, search, path).mapInArrow(
             partial(_improve_all, penalty=penalty), from_arrow_schema(_BLEND)

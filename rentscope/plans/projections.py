@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import study
@@ -64,6 +64,15 @@ def _gaps_filled(profiles: DataFrame, years: Sequence[int]) -> DataFrame:
     return _by_year(profiles, years, "geo_id").dropna().groupBy("geo_id").agg(*filled)
 
 
+def _period_means(years: Sequence[int], years_per_period: int) -> dict[str, Column]:
+    """The mean rent of each run of consecutive years, as ``from_<its first year>``."""
+    periods = (years[i : i + years_per_period] for i in range(0, len(years), years_per_period))
+    return {
+        f"from_{period[0]}": sum(F.col(f"rent_{year}") for year in period) / len(period)
+        for period in periods
+    }
+
+
 def _blended_rents(weights: DataFrame, donors: DataFrame, years: Sequence[int]) -> DataFrame:
     """Each blend's ``synthetic_rent`` by year.
 
@@ -111,21 +120,30 @@ def synthetic_control(
     policy_year: int = study.POLICY_YEAR,
     last_year: int = study.RATE_YEARS[1],
     penalty: float = 0.1,
+    years_per_period: int = 3,
 ) -> DataFrame:
     """Blend control cities into a double of each treated city, and measure the later gap.
 
     A blend is fitted to the city's two-bedroom rents before the policy, over all controls that
-    have a rent in each of those years. Writes the blends as ``donor_weights`` and both yearly rents
-    as ``rent_paths``. Returns per treated city its main donor, the fit before the policy
-    (``pre_rmse``) and the mean ``gap`` afterwards; a gap within a few ``pre_rmse`` means little.
+    have a rent in each of those years. It matches the means of periods of a few years: with many
+    donors, matching single years would fit their sampling noise and take far longer.
+
+    Writes the blends as ``donor_weights`` and both yearly rents as ``rent_paths``. Returns per
+    treated city its main donor, the yearly fit before the policy (``pre_rmse``) and the mean
+    ``gap`` afterwards; a gap no larger than ``pre_rmse`` means little.
     """
     before = range(policy_year - PRE_POLICY_YEARS, policy_year)
     years = range(before.start, last_year + 1)
-    path = [f"rent_{year}" for year in before]
     profiles = _city_profiles(spark, data_dir, years)
     treated = profiles.where("treated = 1")
-    donors = profiles.where("treated = 0").dropna(subset=path).withColumn("base", F.col(path[-1]))
-    weights = donor_weights(_gaps_filled(treated, before), donors, "geo_id", path, penalty)
+    donors = (
+        profiles.where("treated = 0")
+        .dropna(subset=[f"rent_{year}" for year in before])
+        .withColumn("base", F.col(f"rent_{before[-1]}"))
+    )
+    path = _period_means(before, years_per_period)
+    targets = _gaps_filled(treated, before).withColumns(path)
+    weights = donor_weights(targets, donors.withColumns(path), "geo_id", list(path), penalty)
     paths = _blended_rents(weights, donors, years).join(
         _by_year(treated, years, "geo_id"), ["geo_id", "year"]
     )

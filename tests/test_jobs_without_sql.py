@@ -244,7 +244,8 @@ def test_forecast_covers_odd_series_and_never_sees_the_future(spark, odd_dir, od
     assert_rows(again.drop("actual_rent"), forecasts, relative=1e-12)
 
 
-def test_synthetic_control_recovers_a_planted_gap(spark, tmp_path):
+@pytest.mark.parametrize("years_per_period", [1, 3])
+def test_synthetic_control_recovers_a_planted_gap(spark, tmp_path, years_per_period):
     years = np.arange(2009, 2022)
     age = years - 2009
     controls = {5: 800 + 10.0 * age, 8: 900 + 50.0 * age, 9: 3000 - 9.0 * age}
@@ -256,9 +257,12 @@ def test_synthetic_control_recovers_a_planted_gap(spark, tmp_path):
     data_dir = land(tmp_path, cities=CITIES, annual_rents=extract * 2)
     store = TableStore(spark, tmp_path / "out")
 
-    result = projections.synthetic_control(spark, data_dir, store.root, penalty=1e-4)
+    result = projections.synthetic_control(
+        spark, data_dir, store.root, penalty=1e-4, years_per_period=years_per_period
+    )
     figures = result.select("geo_id", "main_donor_geo_id", "pre_years", "post_years", "gap")
     assert_rows(figures, [(1, 8, 9, 4, 100.0), (2, 8, 8, 4, 100.0)], relative=1e-3)
     offsets = (np.array(list(controls.values())) - treated)[:, years < 2018]
+    offsets = offsets.reshape(len(controls), -1, years_per_period).mean(axis=2)
     weights = [pair for pair in zip(controls, blend_weights(offsets, 1e-4)) if pair[1] > 0]
     assert_rows(store.read("donor_weights").where("geo_id = 1").drop("geo_id"), weights)
