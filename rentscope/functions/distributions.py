@@ -21,6 +21,11 @@ def _special(method: str, *arguments: str) -> str:
     return f"double(reflect('{owner}', '{name}', {', '.join(arguments)}))"
 
 
+def _with(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _normal_tails(z: str) -> str:
     return _special("Erf.erfc", f"({z}) / sqrt(2)")
 
@@ -36,12 +41,12 @@ def _student_tails(t: str, df: str) -> str:
 def _largest_where(holds: str, low: int, high: int) -> str:
     """By bisection, the ``x`` of ``low..high`` at which ``holds`` turns from true to false."""
     midpoint = f"reached + {high - low} * pow(0.5D, halvings)"
-    return f"""aggregate(sequence(1, {_BISECTIONS}), {low}D, (reached, halvings) ->
-        transform(array({midpoint}), x -> IF({holds}, x, reached))[0])"""
+    step = _with("x", midpoint, f"IF({holds}, x, reached)")
+    return f"aggregate(sequence(1, {_BISECTIONS}), {low}D, (reached, halvings) -> {step})"
 
 
 def _p_value(tail: str, defined: str, **inputs: Column | str) -> Column:
-    flushed = f"transform(array({tail}), p -> IF(p < {SMALLEST_P_VALUE}, 0D, p))[0]"
+    flushed = _with("p", tail, f"IF(p < {SMALLEST_P_VALUE}, 0D, p)")
     return formula(f"IF({defined}, {flushed}, NULL)", **inputs)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rentscope.functions.moments import pool, summarize
 from rentscope.functions.numeric import round_half_even
 from rentscope.operators.regression import with_t_inference
+from rentscope.runtime import materialize
 
 # Each cell's name, with its treated and post flags.
 CELLS = {
@@ -28,11 +29,28 @@ def post_flag(year: str, policy_year: int) -> Column:
     return (F.col(year) >= policy_year).cast("int")
 
 
-def _cells(panel: DataFrame, outcome: str, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _cells(panel: DataFrame, outcome: str, keys: Sequence[Column | str]) -> DataFrame:
     def in_cell(treated: int, post: int) -> Column:
         return F.expr(f"IF(treated = {treated} AND post = {post}, `{outcome}`, NULL)")
 
-    return panel.groupBy(*keys).agg(*(summarize(in_cell(*CELLS[n])).alias(n) for n in names))
+    summaries = (summarize(in_cell(*flags)).alias(name) for name, flags in CELLS.items())
+    return panel.groupBy(*keys).agg(*summaries)
+
+
+def _yearly_summaries(panel: DataFrame, outcome: str) -> DataFrame:
+    """One row with the array ``yearly``: each group's summary of each year of the calendar."""
+    yearly = panel.groupBy("year", "treated").agg(summarize(outcome).alias("summary"))
+    return yearly.agg(F.expr("sort_array(collect_list(struct(*))) AS yearly"))
+
+
+def _pooled_cells(pre: str, post: str) -> list[Column]:
+    """The four cells, from the entries ``y`` of ``yearly`` that meet either condition."""
+
+    def pooled(treated: int, is_post: int) -> Column:
+        belongs = f"y.treated = {treated} AND {post if is_post else pre}"
+        return pool(F.expr(f"filter(yearly, y -> {belongs}).summary"))
+
+    return [pooled(*flags).alias(name) for name, flags in CELLS.items()]
 
 
 def _with_effect(cells: DataFrame) -> DataFrame:
@@ -52,54 +70,42 @@ def _with_effect(cells: DataFrame) -> DataFrame:
     return with_t_inference(estimates, "df")
 
 
-def _against(own: DataFrame, shared: DataFrame) -> DataFrame:
-    """The effect of each row of two cells, completed by the single row of the other two."""
-    paired = own.withColumn("shared", shared.select(F.struct("*")).scalar())
-    return _with_effect(paired.select(*own.columns, "shared.*"))
-
-
 def double_difference(panel: DataFrame, outcome: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per key: the four cells, the treated change minus the control change, and its inference."""
-    return _with_effect(_cells(panel, outcome, keys, list(CELLS)))
+    return _with_effect(_cells(panel, outcome, keys))
 
 
 def effect_per_treated(panel: DataFrame, outcome: str, entity: str) -> DataFrame:
     """The double difference of each treated entity by itself against all controls together.
 
-    The controls are summarized once, and that one row is attached to every treated entity.
+    The controls are summarized as one group, and that row is attached to every treated entity.
     """
-    treated = _cells(panel.where("treated = 1"), outcome, [entity], ["treated_pre", "treated_post"])
-    controls = _cells(panel.where("treated = 0"), outcome, [], ["control_pre", "control_post"])
-    return _against(treated, controls)
+    treated_entity = F.when(F.col("treated") == 1, F.col(entity)).alias(entity)
+    groups = materialize(_cells(panel, outcome, ["treated", treated_entity]))
+    controls = groups.where("treated = 0")
+    control_cells = {
+        name: controls.agg(pool(F.collect_list(name))).scalar()
+        for name in ("control_pre", "control_post")
+    }
+    return _with_effect(groups.where("treated = 1").withColumns(control_cells))
 
 
 def yearly_effects(panel: DataFrame, outcome: str, base_year: int) -> DataFrame:
     """The double difference between each other ``year`` and ``base_year``: an event study."""
-    others = panel.where(F.col("year") != base_year).withColumn("post", F.lit(1))
-    base = panel.where(F.col("year") == base_year).withColumn("post", F.lit(0))
-    return _against(
-        _cells(others, outcome, ["year"], ["control_post", "treated_post"]),
-        _cells(base, outcome, [], ["control_pre", "treated_pre"]),
-    )
+    others = F.array_remove(F.array_distinct("yearly.year"), base_year)
+    years = _yearly_summaries(panel, outcome).withColumn("year", F.explode(others))
+    cells = _pooled_cells(pre=f"y.year = {base_year}", post="y.year = year")
+    return _with_effect(years.select("year", *cells))
 
 
 def placebo_effects(panel: DataFrame, outcome: str) -> DataFrame:
     """The double difference with each year of ``panel`` but the first as ``placebo_year``.
 
-    The panel is read once. Its two summaries per year, bounded by the calendar, are then pooled
-    afresh for every split.
+    The panel is read once, and its yearly summaries are pooled afresh for every split.
     """
-    yearly = panel.groupBy("year", "treated").agg(summarize(outcome).alias("summary"))
-    splits = yearly.agg(F.expr("sort_array(collect_list(struct(*))) AS yearly")).withColumn(
-        "placebo_year",
-        F.expr("explode(array_remove(array_distinct(yearly.year), array_min(yearly.year)))"),
-    )
-
-    def pooled(treated: int, post: int) -> Column:
-        belongs = f"y.treated = {treated} AND int(y.year >= placebo_year) = {post}"
-        return pool(F.expr(f"filter(yearly, y -> {belongs}).summary"))
-
-    cells = (pooled(*flags).alias(name) for name, flags in CELLS.items())
+    later = F.expr("array_remove(array_distinct(yearly.year), array_min(yearly.year))")
+    splits = _yearly_summaries(panel, outcome).withColumn("placebo_year", F.explode(later))
+    cells = _pooled_cells(pre="y.year < placebo_year", post="y.year >= placebo_year")
     return _with_effect(splits.select("placebo_year", *cells))
 
 

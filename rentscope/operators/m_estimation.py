@@ -26,6 +26,9 @@ MAX_PASSES = 200
 # A step that promises to lower the loss by less than this share is the last one.
 _TOLERANCE = 1e-12
 
+# A step that fails to lower the loss is tried again, this many times shorter.
+_BACKTRACK = 4
+
 # Huber's loss is straight beyond its threshold. A trace of curvature there keeps the Hessian
 # regular when all rows of some term lie beyond; it changes the steps but not the minimum.
 _TAIL_CURVATURE = 1e-3
@@ -83,15 +86,17 @@ def minimize(
     counted: DataFrame, terms: Sequence[str], loss: Loss, start: Sequence[float]
 ) -> dict[str, float]:
     """The coefficients of ``terms`` with the least total loss over rows with a ``frequency``."""
-    point, step, lowest = np.array(start, dtype=float), np.zeros(len(terms)), math.inf
+    point, step = np.array(start, dtype=float), np.zeros(len(terms))
+    lowest = promised_gain = math.inf
     for _ in range(MAX_PASSES):
         value, gradient, hessian = _evaluate(counted, terms, loss, point + step)
-        if value > lowest * (1 + _TOLERANCE):
-            step /= 4
-            continue
-        point, lowest = point + step, value
-        step = -np.linalg.solve(hessian, gradient)
-        if -gradient @ step <= _TOLERANCE * value:
+        if value < lowest:
+            point, lowest = point + step, value
+            step = -np.linalg.solve(hessian, gradient)
+            promised_gain = -gradient @ step
+        else:
+            step, promised_gain = step / _BACKTRACK, promised_gain / _BACKTRACK
+        if promised_gain <= _TOLERANCE * lowest:
             return dict(zip(terms, (point + step).tolist()))
     raise ArithmeticError(f"no convergence within {MAX_PASSES} passes")
 

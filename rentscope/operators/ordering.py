@@ -48,6 +48,7 @@ def _carried(summaries: list[Row], field: str, combine: Callable, kind: str) ->
     so_far = accumulate((summary[field] for summary in summaries), combine)
     carried = {summary[SLICE]: value for summary, value in zip(summaries[1:], so_far)}
     by_slice = [carried.get(index) for index in range(max(carried, default=0) + 1)]
+    # One literal, where ``lit`` of a list would make an expression of each of many slices.
     return F.get(F.from_json(F.lit(json.dumps(by_slice)), f"array<{kind}>"), SLICE)
 
 

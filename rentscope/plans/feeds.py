@@ -14,7 +14,7 @@ from rentscope.sources import cube_feed, rate_feed, rent_feed
 from rentscope.sources.cube_feed import CUBE_FEED
 from rentscope.sources.rate_feed import RATE_FEED
 from rentscope.sources.rent_feed import RENT_FEED, SERIES_KEY
-from rentscope.sources.responses import SUCCESS, Feed, distinct_responses
+from rentscope.sources.responses import distinct_responses, succeeded
 from rentscope.sources.store import TableStore
 from rentscope.sources.tables import FETCH_ORDER, read_table
 
@@ -33,8 +33,8 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 
-def _log_failures(feed: Feed, responses: DataFrame, what: str) -> None:
-    counts = feed.failure_counts(responses)
+def _log_failures(failures: DataFrame, what: str) -> None:
+    counts = dict(sorted(failures.groupBy("reasons").count().collect()))
     log.info("skipped %d failed %s responses: %s", sum(counts.values()), what, counts)
 
 
@@ -45,7 +45,7 @@ def rent_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     cannot be read is null. The number of skipped responses is logged.
     """
     responses = read_table(spark, data_dir, "series_responses")
-    _log_failures(RENT_FEED, responses, "rent")
+    _log_failures(RENT_FEED.failures(responses), "rent")
     return rent_feed.points(RENT_FEED.all_parsed(responses)).select(
         "response_id",
         "point_position",
@@ -59,15 +59,24 @@ def rent_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's rent requests by outcome, to show when and why the feed gave no data."""
-    parsed = RENT_FEED.parse(distinct_responses(read_table(spark, data_dir, "series_responses")))
-    succeeded = F.col("outcome") == SUCCESS
-    points = F.coalesce(F.when(succeeded, F.array_size(rent_feed.listed_points())), F.lit(0))
-    outcome = F.when(succeeded & (points == 0), "empty").otherwise(F.col("outcome"))
-    month = F.date_format(F.to_date("fetched_at"), "yyyy-MM")
-    return parsed.groupBy(month.alias("fetch_month"), outcome.alias("outcome")).agg(
-        F.count("*").alias("responses"),
-        F.count_distinct(*SERIES_KEY).alias("series"),
-        F.sum(points).alias("points"),
+    responses = read_table(spark, data_dir, "series_responses")
+    points = F.coalesce(F.when(succeeded(), F.array_size(rent_feed.listed_points())), F.lit(0))
+    # Copies are dropped after parsing, so that the bodies are never shuffled.
+    judged = RENT_FEED.parse(responses, rent_feed.OUTLINE_SCHEMA).select(
+        "response_id",
+        *SERIES_KEY,
+        F.date_format(F.to_date("fetched_at"), "yyyy-MM").alias("fetch_month"),
+        F.when(succeeded() & (points == 0), "empty").otherwise(F.col("outcome")).alias("outcome"),
+        points.alias("points"),
+    )
+    return (
+        judged.distinct()
+        .groupBy("fetch_month", "outcome")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_distinct(*SERIES_KEY).alias("series"),
+            F.sum("points").alias("points"),
+        )
     )
 
 
@@ -79,7 +88,7 @@ def series_request_plan(
     judged = RENT_FEED.with_outcome(responses.where(F.col("structure_code") == structure_code))
     history = judged.groupBy("geo_id", "unit_id").agg(
         F.count_distinct("response_id").alias("attempts"),
-        F.max(F.when(F.col("outcome") == SUCCESS, F.col("fetched_at"))).alias("last_success"),
+        F.max(F.when(succeeded(), F.col("fetched_at"))).alias("last_success"),
     )
     wanted = for_each_code(
         read_table(spark, data_dir, "cities").select("geo_id", "city_name"),
@@ -135,15 +144,9 @@ def rate_observations(
 
     Failed responses and unreadable observations go to ``quarantine/`` with their reasons.
     """
-    responses = read_table(spark, data_dir, "rate_responses")
-    listed = materialize(rate_feed.observations(RATE_FEED.newest(responses)))
-    accepted, rejected = rate_feed.screen_observations(listed, study.RATE_YEARS)
-    TableStore(spark, output_dir).replace_all(
-        {
-            "quarantine/rate_responses": RATE_FEED.failures(responses),
-            "quarantine/rate_observations": rejected,
-        }
-    )
+    newest, failures = RATE_FEED.screen(read_table(spark, data_dir, "rate_responses"))
+    accepted, rejected = rate_feed.screen_observations(newest, study.RATE_YEARS)
+    TableStore(spark, output_dir).quarantine(rate_responses=failures, rate_observations=rejected)
     rate = F.col("quoted_rate").cast("double")
     return accepted.select("series_id", "item_position", "rate_date", rate.alias("rate"))
 
@@ -151,7 +154,7 @@ def rate_observations(
 def annual_rate_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every daily rate series to yearly means, the grain at which rents are controlled."""
     newest = RATE_FEED.newest(read_table(spark, data_dir, "rate_responses"))
-    rates, _ = rate_feed.screen_observations(rate_feed.observations(newest), study.RATE_YEARS)
+    rates, _ = rate_feed.screen_observations(newest, study.RATE_YEARS)
     return rates.groupBy("series_id", F.year("rate_date").alias("year")).agg(
         F.count("*").alias("observations"), rate_feed.mean_rate("quoted_rate").alias("avg_rate")
     )
@@ -162,9 +165,9 @@ def cube_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each dataset is taken from its newest good description; the number of failed ones is logged.
     """
-    responses = read_table(spark, data_dir, "cube_responses")
-    _log_failures(CUBE_FEED, responses, "cube")
-    return cube_feed.dimensions(CUBE_FEED.newest(responses))
+    newest, failures = CUBE_FEED.screen(read_table(spark, data_dir, "cube_responses"))
+    _log_failures(failures, "cube")
+    return cube_feed.dimensions(newest)
 
 
 def cube_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def monthly_fact_upsert(
             merge_reports(facts, usable.where(F.col("reported_at") < cutoff))
         merge_reports(facts, usable.where(F.col("reported_at") >= cutoff))
 
-    run_together(spark, load, lambda: store.write("quarantine/monthly_rents", unusable))
+    run_together(spark, load, lambda: store.quarantine(monthly_rents=unusable))
     action = (
         F.when(F.col("reported_at") < cutoff, "kept")
         .when(F.col("first_reported_at") >= cutoff, "inserted")

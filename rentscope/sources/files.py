@@ -28,6 +28,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return locate(spark, location)[1].toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    filesystem, path = locate(spark, location)
+    return filesystem.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     filesystem, path = locate(spark, folder)

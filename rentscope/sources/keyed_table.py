@@ -11,6 +11,9 @@ from rentscope.runtime import cached, shuffle_partitions, small_frame
 from rentscope.sources import files
 from rentscope.sources.manifest import Manifest
 
+# Buckets only let a merge skip data. A large one is still written and read by many tasks.
+MAX_BUCKETS = 512
+
 
 class KeyedTable:
     """One row per ``key``, in buckets, so that a merge rewrites only the buckets it touches.
@@ -22,7 +25,7 @@ class KeyedTable:
 
     ``bucket_by`` is an integer SQL expression of the key; rows that change together should share
     its value. The number of buckets is that of the session's shuffle partitions at the first
-    write, and stays fixed.
+    write, up to ``MAX_BUCKETS``, and stays fixed.
     """
 
     def __init__(
@@ -35,7 +38,7 @@ class KeyedTable:
         self._bucket_by = bucket_by
         self._data = files.join(folder, "data")
         self._manifest = Manifest(spark, folder)
-        self._buckets = self._manifest.content.get("buckets") or shuffle_partitions(spark)
+        self._initial_buckets = min(shuffle_partitions(spark), MAX_BUCKETS)
 
     @property
     def exists(self) -> bool:
@@ -82,6 +85,7 @@ class KeyedTable:
         ``batch`` number as the one before it is a repeat, and writes nothing. Returns the touched
         buckets.
         """
+        self._manifest.refresh()
         changes = changes.select(self.columns)
         if not self.exists:
             return self._create(combine(self.read(), changes), batch)
@@ -118,12 +122,15 @@ class KeyedTable:
         )
 
     def _bucket(self) -> Column:
-        return F.pmod(F.expr(self._bucket_by), self._buckets).alias("bucket")
+        return F.pmod(F.expr(self._bucket_by), self._bucket_count()).alias("bucket")
+
+    def _bucket_count(self) -> int:
+        return self._manifest.content.get("buckets", self._initial_buckets)
 
     def _sides(self) -> dict[int, int]:
         return dict(self._manifest.content.get("sides", []))
 
     def _publish(self, sides: dict[int, int], batch: int | None) -> None:
         self._manifest.publish(
-            {"buckets": self._buckets, "sides": sorted(sides.items()), "batch": batch}
+            {"buckets": self._bucket_count(), "sides": sorted(sides.items()), "batch": batch}
         )

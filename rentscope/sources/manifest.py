@@ -17,14 +17,24 @@ class Manifest:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = files.join(folder, "_manifest")
-        names = [name for name in files.list_names(spark, self._folder) if name.endswith(".json")]
-        self.version = int(max(names).removesuffix(".json")) if names else 0
-        self.content = json.loads(files.read_text(spark, self._file(self.version))) if names else {}
+        self._read_newest()
+
+    def refresh(self) -> None:
+        """Catch up with other writers. Do so before choosing the folders to write to."""
+        if files.exists(self._spark, self._file(self.version + 1)):
+            self._read_newest()
 
     def publish(self, content: dict) -> None:
         """Make ``content`` current. Fails if another writer has published in the meantime."""
         files.publish_text(self._spark, self._file(self.version + 1), json.dumps(content))
         self.version, self.content = self.version + 1, content
 
+    def _read_newest(self) -> None:
+        names = files.list_names(self._spark, self._folder)
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self.version, self.content = max(versions, default=0), {}
+        if versions:
+            self.content = json.loads(files.read_text(self._spark, self._file(self.version)))
+
     def _file(self, version: int) -> str:
         return files.join(self._folder, f"{version:012d}.json")

@@ -49,14 +49,14 @@ def observations(parsed: DataFrame) -> DataFrame:
     )
 
 
-def screen_observations(listed: DataFrame, years: tuple[int, int]) -> Screened:
+def screen_observations(parsed: DataFrame, years: tuple[int, int]) -> Screened:
     """Accept the readable observations of ``years``, and reject the unreadable of any year."""
     faults = {
         "bad_date": F.isnull("rate_date"),
         "missing_key": F.isnull("entry_text"),
         "bad_number": F.isnotnull("entry_text") & F.isnull("quoted_rate"),
     }
-    readable, unreadable = screen(listed, faults)
+    readable, unreadable = screen(observations(parsed), faults)
     return Screened(
         readable.where(within_years("rate_date", *years)),
         unreadable.drop("rate_date", "quoted_rate"),

@@ -48,6 +48,15 @@ class TableStore:
         """Replace several tables side by side."""
         run_together(self.spark, *(partial(self.write, *table) for table in tables.items()))
 
+    def quarantine(self, **rejected: DataFrame) -> None:
+        """Replace tables of rejected rows under ``quarantine/``.
+
+        Each task rejects only a few rows, so they are gathered into files of a useful size.
+        """
+        self.replace_all(
+            {f"quarantine/{name}": rows.hint("rebalance") for name, rows in rejected.items()}
+        )
+
     def read(self, name: str) -> DataFrame:
         """Read a table as it is stored now."""
         reader = self.spark.read
@@ -57,7 +66,7 @@ class TableStore:
 
     def _require_same_columns(self, name: str, rows: DataFrame) -> None:
         """Parquet accepts any append, and a mismatch would only show when the table is read."""
-        if name in files.list_names(self.spark, self.root):
+        if files.exists(self.spark, self.path(name)):
             stored = self.read(name).dtypes
             if dict(stored) != dict(rows.dtypes):
                 raise ValueError(f"cannot append {rows.dtypes} to {name}, which has {stored}")

@@ -72,8 +72,8 @@ def stream_annual_rates(
     years = job.table("annual_rates", _ANNUAL_RATES, ["series_id", "year"], by_series)
 
     def take_in(responses: DataFrame, _batch_id: int) -> None:
-        listed = rate_feed.observations(RATE_FEED.all_parsed(responses))
-        accepted, _ = rate_feed.screen_observations(listed, study.RATE_YEARS)
+        parsed = RATE_FEED.all_parsed(responses)
+        accepted, _ = rate_feed.screen_observations(parsed, study.RATE_YEARS)
         touched = days.upsert(accepted, [*FETCH_ORDER, "item_position"])
         means = (
             days.read(touched)

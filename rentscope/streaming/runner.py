@@ -4,12 +4,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.sources import files
+from rentscope.runtime import default_settings
 from rentscope.sources.keyed_table import KeyedTable
 from rentscope.sources.store import TableStore
 
 FILES_PER_BATCH = 1_000
 
+# State that is never evicted outgrows an executor's heap, which is where Spark would keep it.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob:
     """The folder ``<output_dir>/<name>`` with one stream's tables, quarantine and saved progress.
@@ -27,17 +36,19 @@ class StreamJob:
 
     def quarantine(self, rejected: DataFrame, batch_id: int) -> None:
         """Set a batch's rejected rows aside in its own partition of ``quarantine``."""
-        self._store.write(files.join("quarantine", f"batch_id={batch_id}"), rejected)
+        self._store.quarantine(**{f"batch_id={batch_id}": rejected})
 
     def catch_up(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> None:
         """Pass each batch of new or changed rows to ``on_batch``, until no input is waiting."""
-        query = (
+        writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(on_batch)
             .option("checkpointLocation", self._store.path("progress"))
             .trigger(availableNow=True)
-            .start()
         )
+        # A query keeps a copy of the settings that it was started under.
+        with default_settings(stream.sparkSession, STATE_ON_DISK):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

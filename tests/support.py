@@ -82,7 +82,9 @@ def duckdb_query(data_dir, sql):
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                # Parquet statistics leave NaN out, so DuckDB must not conclude that there is none.
+                source = f"read_parquet('{files}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {source}")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -90,7 +92,7 @@ def duckdb_query(data_dir, sql):
 def _sort_key(row):
     """Exact values first, so that rounding differences cannot pair the wrong rows."""
     exact = [str(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
+    return exact, [f"{value:z.6g}" for value in row if isinstance(value, float)]
 
 
 def _agree(actual, expected, relative, absolute):

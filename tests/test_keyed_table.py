@@ -57,6 +57,13 @@ def test_a_batch_is_added_once(spark, open_table):
     assert_rows(open_table().read(), [(1, 2, 20)])
 
 
+def test_a_table_opened_earlier_merges_into_what_others_have_stored_since(spark, open_table):
+    opened_early = open_table()
+    upsert(spark, open_table(), (1, 1, 10))
+    upsert(spark, opened_early, (9, 1, 90))
+    assert_rows(open_table().read(), [(1, 1, 10), (9, 1, 90)])
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     first, second = Manifest(spark, tmp_path), Manifest(spark, tmp_path)
     first.publish({"writer": 1})

@@ -1,5 +1,6 @@
 """Intermediate data, and what happens when tasks have to run again."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,8 +9,10 @@ import pytest
 from pyspark import TaskContext
 
 from rentscope import runtime
+from rentscope.jobs import JOBS
 from rentscope.operators.ordering import number_rows
 from rentscope.sources.database import Database
+from tests.support import assert_matches_reference
 
 
 def cluster_session(**settings):
@@ -60,6 +63,21 @@ def test_numbering_survives_tasks_that_fail_halfway(spark, order):
     assert sorted(numbers) == list(range(1, 501))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("job", ["monthly_warehouse_load", "monthly_fact_upsert"])
+def test_a_load_survives_the_loss_of_its_shuffle_output(spark, odd_dir, job):
+    environment = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS[job], spark, odd_dir)
+        # Spark gives up on a stage at its fourth failure.
+        for _ in range(3):
+            wait([running], timeout=0.7)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    facts = running.result()
+    assert_matches_reference(job, facts, odd_dir)
+    assert facts.select("rent_id").distinct().count() == facts.count()
+
+
 def test_steps_run_together_return_in_order_and_pass_on_errors(spark):
     assert runtime.run_together(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from rentscope.jobs import JOBS
 from rentscope.sources.manifest import Manifest
 from rentscope.sources.store import TableStore
+from rentscope.streaming.runner import STATE_ON_DISK
 from tests.odd_tables import CITIES, UNIT_TYPES, report, series_body
 from tests.support import assert_matches_reference, assert_rows, at, land, settings
 
@@ -53,6 +54,15 @@ def test_batches_copies_and_stops_do_not_show(run, odd_rows, tmp_path, monkeypat
     assert_matches_reference(job, run(job), tmp_path)
 
 
+def test_participants_are_remembered_on_disk_without_changing_the_session(spark, run, tmp_path):
+    seen = at("2025-01-01")
+    land(tmp_path, experiment_users=[(1, 1, "A", 1, 60.0, None, None, seen, seen)])
+    run("stream_experiment_monitor")
+    first_batch = tmp_path / "out" / "experiment_monitor" / "progress" / "offsets" / "0"
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+    assert not STATE_ON_DISK.keys() & spark.conf.getAll.keys()
+
+
 def test_a_correction_takes_the_old_rent_out_of_the_report(run, tmp_path):
     land(tmp_path, monthly_rents=[report(2), report(3, obs_month=2, avg_rent_cad=2000.0)])
     assert_rows(run("stream_province_rents"), [("BC", 2024, 2, 1500)])
