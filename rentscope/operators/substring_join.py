@@ -1,39 +1,66 @@
 """Finding many search terms in many texts, by equi-joins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.operators.joins import for_each_code, lookup
 
+# A longer text is searched in overlapping pieces, so that no position carries all of it along.
+PIECE_LENGTH = 256
 
-def substring_matches(texts: DataFrame, needles: DataFrame) -> DataFrame:
-    """The distinct pairs of ``text`` and ``needle`` in which the text contains the needle.
 
-    Neither side has to fit in memory, and no text is tried against every needle. A needle is
-    filed under an anchor: its opening characters, as many as the largest power of two within its
-    length. Every position of a text is looked up among the anchors, which tells the lengths of
-    the needles that could start there; the stretches of those lengths are then looked up among
-    the needles themselves. Both lookups have one row per key, so needles that begin alike do not
-    multiply the work.
+def _stretches(texts: DataFrame, widths: DataFrame) -> DataFrame:
+    """Every stretch of each ``width`` as an ``anchor``, with its ``start`` in a ``piece`` of text.
+
+    A piece reaches far enough to hold any needle with that anchor.
     """
-    needles = needles.select("needle").dropna().distinct()
-    filed = needles.selectExpr(
-        "needle",
-        "length(needle) AS size",
-        "least(shiftleft(1, length(bin(length(needle))) - 1), length(needle)) AS width",
+    last_start = "length(text) - width + 1"
+    pieces = (
+        for_each_code(texts, widths)
+        .where("width <= length(text)")
+        .withColumn("offset", F.expr(f"explode(sequence(1, {last_start}, {PIECE_LENGTH}))"))
+        .selectExpr(
+            "_digest",
+            "width",
+            f"substring(text, offset, {PIECE_LENGTH} + 2 * width) AS piece",
+            f"least({last_start} - offset + 1, {PIECE_LENGTH}) AS starts",
+        )
     )
-    anchors = filed.groupBy(F.expr("left(needle, width) AS anchor")).agg(
-        F.collect_set("size").alias("sizes")
+    return pieces.withColumn("start", F.expr("explode(sequence(1, starts))")).selectExpr(
+        "_digest", "piece", "start", "substring(piece, start, width) AS anchor"
     )
-    stretches = (
-        for_each_code(texts.select("text").dropna().distinct(), filed.select("width").distinct())
-        .where("width <= length(text)")
-        .withColumn("start", F.expr("explode(sequence(1, length(text) - width + 1))"))
-        .selectExpr("text", "start", "substring(text, start, width) AS anchor")
+
+
+def _matches(texts: DataFrame, needles: DataFrame) -> DataFrame:
+    """The pairs of a text's ``_digest`` and a ``_needle`` that the text contains."""
+    filed = needles.withColumn("size", F.length("_needle")).withColumn(
+        "width", F.expr("least(shiftleft(1, length(bin(size)) - 1), size)")
+    )
+    anchors = filed.groupBy(F.expr("left(_needle, width) AS anchor")).agg(
+        F.collect_set("size").alias("sizes")
     )
     candidates = (
-        lookup(stretches, anchors, ["anchor"])
+        lookup(_stretches(texts, filed.select("width").distinct()), anchors, ["anchor"])
         .withColumn("size", F.explode("sizes"))
-        .selectExpr("text", "substring(text, start, size) AS needle")
+        .selectExpr("_digest", "substring(piece, start, size) AS _needle")
+    )
+    return lookup(candidates, needles, ["_needle"], "left_semi").distinct()
+
+
+def substring_join(rows: DataFrame, text: Column, terms: DataFrame, needle: Column) -> DataFrame:
+    """Join ``rows`` to those ``terms`` whose ``needle`` occurs anywhere in the row's ``text``.
+
+    Neither side has to fit in memory, and no text is tried against every needle. A needle is
+    filed under an anchor: its opening characters, as many as the largest power of two within its
+    length. Every position of a distinct text is looked up among the anchors, which tells the
+    lengths of the needles that could start there; the stretches of those lengths are then looked
+    up among the needles themselves. Both lookups have one row per key, so needles that begin alike
+    do not multiply the work.
+    """
+    rows = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    terms = terms.withColumn("_needle", needle)
+    matches = _matches(
+        rows.select("_digest", text.alias("text")).dropna().distinct(),
+        terms.select("_needle").dropna().distinct(),
     )
-    return lookup(candidates, needles, ["needle"], "left_semi").distinct()
+    return rows.join(matches.join(terms, "_needle"), "_digest").drop("_digest", "_needle")

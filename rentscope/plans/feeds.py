@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentscope import study
 from rentscope.operators.joins import for_each_code
-from rentscope.operators.substring_join import substring_matches
+from rentscope.operators.substring_join import substring_join
 from rentscope.operators.versions import top_per_key
 from rentscope.runtime import materialize
 from rentscope.sources import cube_feed, rate_feed, rent_feed
@@ -183,12 +183,7 @@ def cube_member_search(spark: SparkSession, data_dir: str, matches: int = 5) ->
     """
     members = cube_members(spark, data_dir).where("dimension_position = 1")
     places = materialize(members.drop("dimension_position", "dimension_name"))
-    places = places.withColumn("text", F.lower("member_name"))
-    terms = (
-        read_table(spark, data_dir, "cities")
-        .selectExpr("city_name AS term", "lower(city_name) AS needle")
-        .distinct()
-    )
-    hits = places.join(substring_matches(places, terms).join(terms, "needle"), "text")
+    terms = read_table(spark, data_dir, "cities").selectExpr("city_name AS term").distinct()
+    hits = substring_join(places, F.lower("member_name"), terms, F.lower("term"))
     first = top_per_key(hits, ["term", "product_id"], ["member_position"], matches, "match_rank")
     return first.select("term", "product_id", "match_rank", "member_id", "member_name")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import joins, neighbours, ordering, profiling, quantiles
 from rentscope.operators.screening import screen
-from rentscope.operators.substring_join import substring_matches
+from rentscope.operators.substring_join import PIECE_LENGTH, substring_join
 from rentscope.operators.versions import latest
 from tests.support import assert_rows, frame
 
@@ -153,18 +153,32 @@ def test_value_counts_rank_within_each_column(spark):
     assert_rows(profiling.value_counts(frame(spark, rows, "a int, b string"), "ab"), expected)
 
 
+def assert_substring_join(spark, texts, needles):
+    found = substring_join(
+        frame(spark, [(text,) for text in [*texts, None]], "text string"),
+        F.col("text"),
+        frame(spark, [(needle,) for needle in [*needles, None]], "needle string"),
+        F.col("needle"),
+    )
+    assert_rows(found, [(text, needle) for text in texts for needle in needles if needle in text])
+
+
 @few_examples
 @given(
     texts=st.lists(st.text("aé%. 𝄞", max_size=40), min_size=30, max_size=40),
     needles=st.lists(st.text("aé%. 𝄞", max_size=5), min_size=30, max_size=40),
 )
-def test_substring_matches_equal_brute_force(spark, texts, needles):
+def test_substring_join_equals_brute_force(spark, texts, needles):
     needles = [*needles, "", *(text[3:] for text in texts), *(text + "a" for text in texts)]
-    found = substring_matches(
-        frame(spark, [(text,) for text in [*texts, None]], "text string"),
-        frame(spark, [(needle,) for needle in [*needles, None]], "needle string"),
-    )
-    assert_rows(found, {(text, needle) for text in texts for needle in needles if needle in text})
+    assert_substring_join(spark, texts, needles)
+
+
+def test_substring_join_finds_needles_across_the_pieces_of_a_long_text(spark):
+    text = "".join(random.Random(6).choices("abcdé", k=3 * PIECE_LENGTH + 7))
+    starts = [0, *range(PIECE_LENGTH - 2, PIECE_LENGTH + 2), len(text) - 15]
+    sizes = [15, 16, 31, 2 * PIECE_LENGTH - 1]
+    needles = [text[start : start + size] for start in starts for size in sizes]
+    assert_substring_join(spark, [text, text[:PIECE_LENGTH]], [*needles, text, text + "a"])
 
 
 @pytest.mark.parametrize(
