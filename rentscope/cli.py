@@ -31,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master; leave it out under spark-submit")
     common.add_argument("--save-to", help="folder to store the result in, under the job's name")
     common.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    common.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
     common.add_argument("--show", type=int, default=20, help="rows to print if nothing is stored")
 
     parser = argparse.ArgumentParser(prog="rentscope", description="Run one of the jobs.")
@@ -57,6 +58,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, spark = JOBS[arguments.job], build_session(arguments.master)
     parameters = list(inspect.signature(job).parameters)[1:]
     result = job(spark, **{name: getattr(arguments, name) for name in parameters})
+    if arguments.order_by:
+        result = result.orderBy(*arguments.order_by)
     if arguments.save_to is None:
         result.show(arguments.show, truncate=False)
     elif arguments.format == "csv":

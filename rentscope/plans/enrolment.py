@@ -97,11 +97,12 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch"),
         )
     )
-    each_month = """collect_list(struct(
-        date_format(month, 'yyyy-MM') AS period, row_count,
-        hll_sketch_estimate(sketch) AS approx_users))"""
-    overall = """struct(
-        'all' AS period, coalesce(sum(row_count), 0) AS row_count,
-        hll_sketch_estimate(hll_union_agg(sketch, true)) AS approx_users)"""
-    periods = months.selectExpr(f"concat(sort_array({each_month}), array({overall})) AS periods")
-    return periods.select(F.inline("periods"))
+    overall = months.agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.hll_union_agg("sketch", allowDifferentLgConfigK=True).alias("sketch"),
+    )
+    return months.unionByName(overall, allowMissingColumns=True).select(
+        F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all")).alias("period"),
+        "row_count",
+        F.hll_sketch_estimate("sketch").alias("approx_users"),
+    )

@@ -33,14 +33,22 @@ log = logging.getLogger(__name__)
 
 
 def warehouse_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    structure_code: int = study.STRUCTURE_CODE,
+    rate_series: str = study.POLICY_RATE_SERIES,
+    periods: int = study.KEPT_PERIODS,
 ) -> DataFrame:
     """Rebuild the star schema and the analysis mart from the landed rent and rate feeds.
 
-    Each city and flat size contributes the newest years of its newest good response. Returns the
-    stored mart with its city and flat size spelled out.
+    Each city and flat size contributes the last ``periods`` years of its newest good response for
+    one building form, and the mart adds the yearly mean of ``rate_series``. Returns the stored
+    mart with its city and flat size spelled out.
     """
-    warehouse = load_feeds(Warehouse(spark, output_dir, database), data_dir)
+    warehouse = Warehouse(spark, output_dir, database)
+    load_feeds(warehouse, data_dir, structure_code, rate_series, periods)
     return warehouse.denormalized(MART, [DIM_CITY, DIM_PROPERTY_TYPE]).select(
         "rent_id",
         *study.CITY_KEY,

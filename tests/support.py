@@ -92,7 +92,8 @@ def duckdb_query(data_dir, sql):
 def _sort_key(row):
     """Exact values first, so that rounding differences cannot pair the wrong rows."""
     exact = [str(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:z.6g}" for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [f"{value:z.6g}" for value in floats], floats
 
 
 def _agree(actual, expected, relative, absolute):

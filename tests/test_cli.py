@@ -29,6 +29,8 @@ def test_options_take_the_types_of_the_parameters():
 def test_a_result_is_printed_or_stored(spark, odd_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _master: spark)
     preview = ["annual_extract_preview", "--data-dir", odd_dir, "--rows", "3"]
+    cli.main(["parallel_trends", "--data-dir", odd_dir, "--order-by", "year", "--show", "3"])
+    assert re.findall(r"^\|(\d+)", capsys.readouterr().out, re.MULTILINE) == ["999", "999", "2004"]
     cli.main(preview)
     assert capsys.readouterr().out.count("Alder") == 3
 

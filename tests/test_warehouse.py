@@ -76,6 +76,21 @@ def test_a_refresh_stores_the_newest_good_response_with_its_rates(refreshed):
     assert_rows(refreshed.read(DIM_CITY), [(1, "Alder", "Coast", "BC", 1000, *position, 1)])
 
 
+def test_a_refresh_takes_the_series_and_periods_it_is_asked_for(spark, tmp_path):
+    points = ("2017-01-01", 1500), ("2018-01-01", 1600)
+    data_dir = land(
+        tmp_path,
+        cities=CITIES,
+        unit_types=UNIT_TYPES,
+        series_responses=[(1, 1, 4, 3, FETCHED, 200, series_body(*points))],
+        rate_responses=[(1, "PRIME", FETCHED, 200, rate_body("PRIME", ("2018-05-01", "3.45")))],
+    )
+    mart = loads.warehouse_refresh(
+        spark, data_dir, structure_code=4, rate_series="PRIME", periods=1
+    )
+    assert_rows(mart, [(1, "Alder", "BC", 1, "2-Bedroom", 2018, 1600.0, 3.45)])
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
