@@ -1,6 +1,6 @@
 """A folder of named Parquet tables, where jobs put what they produce."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -30,14 +30,16 @@ class TableStore:
         """The folder of a table."""
         return files.join(self.root, name)
 
-    def write(self, name: str, rows: DataFrame, mode: str = "replace") -> None:
+    def write(
+        self, name: str, rows: DataFrame, mode: str = "replace", partition_by: Sequence[str] = ()
+    ) -> None:
         """Write a table. If it exists, ``replace`` it, ``append`` to it or ``fail``."""
         if mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
         if mode == "append":
             self._require_same_columns(name, rows)
         try:
-            rows.write.mode(WRITE_MODES[mode]).parquet(self.path(name))
+            rows.write.parquet(self.path(name), WRITE_MODES[mode], list(partition_by))
         except AnalysisException as error:
             if error.getCondition() == "PATH_ALREADY_EXISTS":
                 raise TableExistsError(f"table {name} already exists in {self.root}") from error

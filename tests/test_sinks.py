@@ -13,6 +13,7 @@ from rentscope.sources.store import TableExistsError, TableStore
 from rentscope.warehouse.schema import STAR
 from tests.support import assert_rows, at, frame
 
+# Made up for the test: texts that CSV dialects tend to alter.
 AWKWARD_TEXTS = [
     " padded ",
     'a "quote", a comma',

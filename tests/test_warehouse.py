@@ -1,5 +1,6 @@
 """Loading the warehouse: keys, constraints, quarantine, and what a failure leaves behind."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from rentscope.operators.constraints import ConstraintError, enforce
 from rentscope.plans import loads, reports, warehouse_reports
 from rentscope.sources.store import TableStore
+from rentscope.warehouse import star
 from rentscope.warehouse.loading import load_extract, load_feeds, load_monthly_reports
 from rentscope.warehouse.schema import DIM_CITY, DIM_TIME, FACT_RENT, MART, STAR, TABLES
 from rentscope.warehouse.storage import Draft, Warehouse
 from tests.odd_tables import CITIES, UNIT_TYPES, rate_body, report, series_body
-from tests.support import assert_matches_reference, assert_rows, at, day, frame, land
+from tests.support import assert_matches_reference, assert_rows, at, day, frame, land, plan_of
 
 FETCHED = at("2025-01-01")
 
@@ -135,6 +137,22 @@ def test_each_load_replaces_all_of_the_one_before(spark, odd_dir, tmp_path):
     assert_matches_reference("warehouse_city_report", ranking, odd_dir)
 
 
+def test_a_large_warehouse_is_partitioned_and_queries_skip_periods(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(star, "PARTITIONED_FROM_ROWS", 100)
+    location = TableStore(spark).root
+    mart = loads.warehouse_refresh(spark, odd_dir, location, database="large")
+    assert_matches_reference("warehouse_refresh", mart, odd_dir)
+
+    expected = mart.where("year = 2019").select("rent_id").collect()
+    by_year = spark.sql("SELECT rent_id FROM large.analytical_dataset WHERE year = 2019")
+    assert_rows(by_year, expected)
+    assert re.search(r"PartitionFilters: \[[^]]*2019", plan_of(by_year))
+    facts = Warehouse(spark, location).denormalized(FACT_RENT)
+    by_month = facts.where("year_month_label = '2019-01'").select("rent_id")
+    assert_rows(by_month, expected)
+    assert "dynamicpruningexpression(time_id" in plan_of(by_month)
+
+
 def test_a_load_that_stops_between_writes_changes_nothing(spark, feed_dir, tmp_path, monkeypatch):
     extract_row = 5, "Alder", "Lakes", "ON", 1, "Bachelor", day("2011-10-01"), 700.0, 0
     extract_dir = land(
