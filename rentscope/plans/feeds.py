@@ -9,7 +9,7 @@ from rentscope import study
 from rentscope.operators.joins import for_each_code
 from rentscope.operators.substring_join import substring_join
 from rentscope.operators.versions import top_per_key
-from rentscope.runtime import materialize
+from rentscope.runtime import materialize, spread
 from rentscope.sources import cube_feed, rate_feed, rent_feed
 from rentscope.sources.cube_feed import CUBE_FEED
 from rentscope.sources.rate_feed import RATE_FEED
@@ -45,7 +45,7 @@ def rent_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     cannot be read is null. The number of skipped responses is logged.
     """
     responses = read_table(spark, data_dir, "series_responses")
-    _log_failures(RENT_FEED.failures(responses), "rent")
+    _log_failures(RENT_FEED.failures(spread(responses)), "rent")
     return rent_feed.points(RENT_FEED.all_parsed(responses)).select(
         "response_id",
         "point_position",
@@ -62,7 +62,7 @@ def rent_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "series_responses")
     points = F.coalesce(F.when(succeeded(), F.array_size(rent_feed.listed_points())), F.lit(0))
     # Copies are dropped after parsing, so that the bodies are never shuffled.
-    judged = RENT_FEED.parse(responses, rent_feed.OUTLINE_SCHEMA).select(
+    judged = RENT_FEED.parse(spread(responses), rent_feed.OUTLINE_SCHEMA).select(
         "response_id",
         *SERIES_KEY,
         F.date_format(F.to_date("fetched_at"), "yyyy-MM").alias("fetch_month"),
@@ -85,7 +85,8 @@ def series_request_plan(
 ) -> DataFrame:
     """List the series to request, one per city and flat size, and mark those never yet fetched."""
     responses = read_table(spark, data_dir, "series_responses")
-    judged = RENT_FEED.with_outcome(responses.where(F.col("structure_code") == structure_code))
+    attempts = spread(responses.where(F.col("structure_code") == structure_code))
+    judged = RENT_FEED.with_outcome(attempts)
     history = judged.groupBy("geo_id", "unit_id").agg(
         F.count_distinct("response_id").alias("attempts"),
         F.max(F.when(succeeded(), F.col("fetched_at"))).alias("last_success"),
@@ -144,7 +145,7 @@ def rate_observations(
 
     Failed responses and unreadable observations go to ``quarantine/`` with their reasons.
     """
-    newest, failures = RATE_FEED.screen(read_table(spark, data_dir, "rate_responses"))
+    newest, failures = RATE_FEED.screen(spread(read_table(spark, data_dir, "rate_responses")))
     accepted, rejected = rate_feed.screen_observations(newest, study.RATE_YEARS)
     TableStore(spark, output_dir).quarantine(rate_responses=failures, rate_observations=rejected)
     rate = F.col("quoted_rate").cast("double")
@@ -153,7 +154,7 @@ def rate_observations(
 
 def annual_rate_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every daily rate series to yearly means, the grain at which rents are controlled."""
-    newest = RATE_FEED.newest(read_table(spark, data_dir, "rate_responses"))
+    newest = RATE_FEED.newest(spread(read_table(spark, data_dir, "rate_responses")))
     rates, _ = rate_feed.screen_observations(newest, study.RATE_YEARS)
     return rates.groupBy("series_id", F.year("rate_date").alias("year")).agg(
         F.count("*").alias("observations"), rate_feed.mean_rate("quoted_rate").alias("avg_rate")
@@ -165,14 +166,15 @@ def cube_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each dataset is taken from its newest good description; the number of failed ones is logged.
     """
-    newest, failures = CUBE_FEED.screen(read_table(spark, data_dir, "cube_responses"))
+    newest, failures = CUBE_FEED.screen(spread(read_table(spark, data_dir, "cube_responses")))
     _log_failures(failures, "cube")
     return cube_feed.dimensions(newest)
 
 
 def cube_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members of every dimension of every dataset, in the order of their description."""
-    return cube_feed.members(CUBE_FEED.newest(read_table(spark, data_dir, "cube_responses")))
+    responses = spread(read_table(spark, data_dir, "cube_responses"))
+    return cube_feed.members(CUBE_FEED.newest(responses))
 
 
 def cube_member_search(spark: SparkSession, data_dir: str, matches: int = 5) -> DataFrame:

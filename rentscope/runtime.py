@@ -33,6 +33,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out over all cores, unless it has more splits than there are cores.
+
+    For rows that take few bytes but much work: JSON compresses twentyfold, so a small file can
+    keep one task busy for minutes. A large input is left unshuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that has to outlive any executor.
 

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON bodies shrink tenfold in a shuffle, so a small partition can still be a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A body can be hundreds of kilobytes, and a scan holds one batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import study
-from rentscope.runtime import run_together
+from rentscope.runtime import run_together, spread
 from rentscope.sources import rate_feed, rent_feed
 from rentscope.sources.rate_feed import RATE_FEED
 from rentscope.sources.rent_feed import RENT_FEED
@@ -47,7 +47,7 @@ def stream_rent_feed_upsert(
     def take_in(responses: DataFrame, batch_id: int) -> None:
         run_together(
             spark,
-            lambda: job.quarantine(RENT_FEED.failures(responses), batch_id),
+            lambda: job.quarantine(RENT_FEED.failures(spread(responses)), batch_id),
             lambda: store_points(responses),
         )
 

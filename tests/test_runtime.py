@@ -78,6 +78,13 @@ def test_a_load_survives_the_loss_of_its_shuffle_output(spark, odd_dir, job):
     assert facts.select("rent_id").distinct().count() == facts.count()
 
 
+def test_only_an_input_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert runtime.spread(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == cores
+    many_splits = spark.range(99, numPartitions=cores + 1)
+    assert runtime.spread(many_splits) is many_splits
+
+
 def test_steps_run_together_return_in_order_and_pass_on_errors(spark):
     assert runtime.run_together(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
