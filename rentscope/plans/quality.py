@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentscope import study
 from rentscope.functions.numeric import is_finite
 from rentscope.functions.periods import MONTH_RANGE, within_years
-from rentscope.operators.joins import flag_matches, for_each_code
+from rentscope.operators.joins import broadcast_if_short, flag_matches, for_each_code
 from rentscope.operators.profiling import describe_columns, value_counts
 from rentscope.operators.screening import without_nan
 from rentscope.sources.tables import read_table
@@ -134,7 +134,7 @@ def key_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cities, types = (read_table(spark, data_dir, name) for name in ("cities", "unit_types"))
     flagged = flag_matches(combinations, cities, CITY_KEY, "found_city")
-    flagged = flag_matches(flagged, types, ["type_name"], "found_property_type")
+    flagged = flag_matches(flagged, broadcast_if_short(types), ["type_name"], "found_property_type")
 
     def reports_where(condition: str) -> Column:
         return F.expr(f"coalesce(sum(reports) FILTER (WHERE {condition}), 0)")

@@ -1,4 +1,4 @@
-"""Helpers for jobs that take several passes over their data."""
+"""What jobs need from the session: shared storage, settings, and ways to run their steps."""
 
 import sys
 import tempfile
@@ -85,16 +85,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of ``settings`` that the session has left unset."""
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session has left unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``apply_defaults``, but only for the length of a block."""
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

@@ -4,16 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+from rentscope.runtime import apply_defaults
+
+# Spark reads these once, when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON bodies shrink tenfold in a shuffle, so a small partition can still be a lot of work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A body can be hundreds of kilobytes, and a scan holds one batch of them in memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,7 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 ONE_MACHINE_SETTINGS = {
@@ -34,14 +28,27 @@ ONE_MACHINE_SETTINGS = {
     ),
 }
 
+# These give way to whatever the cluster or ``spark-submit`` sets.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON bodies shrink tenfold in a shuffle, so a small partition can still be a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A body can be hundreds of kilobytes, and a scan holds one batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("rentscope").config(map=RECOMMENDED_SETTINGS)
+    builder = SparkSession.builder.appName("rentscope").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     if master and master.startswith("local"):
         builder = builder.config(map=ONE_MACHINE_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark

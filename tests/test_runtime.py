@@ -85,6 +85,14 @@ def test_only_an_input_with_few_splits_is_spread(spark):
     assert runtime.spread(many_splits) is many_splits
 
 
+def test_default_settings_give_way_to_the_session_and_leave_it_unchanged(spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.getAll
+    with runtime.default_settings(spark, {chosen: "99", left_open: "99"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == (before[chosen], "99")
+    assert spark.conf.getAll == before
+
+
 def test_steps_run_together_return_in_order_and_pass_on_errors(spark):
     assert runtime.run_together(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
