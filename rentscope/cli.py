@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import typing
 from collections.abc import Callable, Sequence
 
 from rentscope.jobs import JOBS
@@ -12,16 +13,16 @@ from rentscope.sources.store import TableStore
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer every optional parameter of the job as an option of the same name."""
+    """Offer every optional parameter of the job as an option of the same name and type."""
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         option, default = "--" + name.replace("_", "-"), parameter.default
-        if isinstance(default, bool):
+        kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+        if kind is bool:
             parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
-        elif default is None or "\n" in str(default):
-            parser.add_argument(option, default=default)
         else:
-            shown = f"default: {default}"
-            parser.add_argument(option, type=type(default), default=default, help=shown)
+            worth_showing = default is not None and "\n" not in str(default)
+            shown = f"default: {default}" if worth_showing else None
+            parser.add_argument(option, type=kind, default=default, help=shown)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentscope.runtime import collect_at_most, materialize
@@ -75,6 +75,23 @@ def _period_equations(histories: DataFrame, periods: Sequence[int]) -> DataFrame
     )
 
 
+def _solve(equations: Sequence[Row]) -> float | None:
+    """The slope of y on x once the periods are partialled out of both (Frisch-Waugh-Lovell)."""
+    _, n, _, x, y, xx, xy, overlap = map(np.array, zip(*equations))
+    period_products = np.diag(n) - overlap
+
+    # One period of every connected set is redundant; its eigenvalue is zero and is left out.
+    scale = np.sqrt(n)
+    values, vectors = np.linalg.eigh(period_products / np.outer(scale, scale))
+    kept = values > _EXPLAINED
+    whiten = vectors[:, kept].T / scale / np.sqrt(values[kept])[:, None]
+    x_by_period, y_by_period = whiten @ x, whiten @ y
+
+    variation = xx.sum() - x_by_period @ x_by_period
+    covariation = xy.sum() - x_by_period @ y_by_period
+    return float(covariation / variation) if variation > _EXPLAINED * xx.sum() else None
+
+
 def fit_two_way(
     rows: DataFrame, series: Sequence[str], period: str, exposure: str, outcome: str
 ) -> TwoWayFit:
@@ -89,16 +106,9 @@ def fit_two_way(
     if not periods:
         return TwoWayFit(0, 0, 0, None)
     equations = sorted(_period_equations(histories, periods).collect())
-    _, n, series_counts, x, y, xx, xy, overlap = map(np.array, zip(*equations))
-
-    # One period of every connected set is redundant; its eigenvalue is zero and is left out.
-    scale = np.sqrt(n)
-    values, vectors = np.linalg.eigh((np.diag(n) - overlap) / np.outer(scale, scale))
-    kept = values > _EXPLAINED
-    whiten = vectors[:, kept].T / scale / np.sqrt(values[kept])[:, None]
-    x_by_period, y_by_period = whiten @ x, whiten @ y
-
-    variation = xx.sum() - x_by_period @ x_by_period
-    identified = variation > _EXPLAINED * xx.sum()
-    estimate = float((xy.sum() - x_by_period @ y_by_period) / variation) if identified else None
-    return TwoWayFit(int(n.sum()), int(series_counts.sum()), len(periods), estimate)
+    return TwoWayFit(
+        n=sum(equation.n for equation in equations),
+        series_count=sum(equation.series for equation in equations),
+        period_count=len(periods),
+        estimate=_solve(equations),
+    )

@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.functions import two_sample
@@ -117,23 +117,32 @@ def experiment_readout(
     return store.read("decisions")
 
 
+def _scorecard_line(outcome: str, result: str, level: str, effect_size: str) -> Column:
+    """One of the two results of ``judge``, under field names that both have in common."""
+    lift = F.col(result)
+    return F.struct(
+        F.lit(outcome).alias("outcome"),
+        lift[f"{level}_a"].alias("value_a"),
+        lift[f"{level}_b"].alias("value_b"),
+        *(lift[name].alias(name) for name in ("lift", "ci_low", "ci_high", "relative_lift")),
+        F.col(f"{result}_p").alias("p_value"),
+        lift[effect_size].alias("effect_size"),
+        lift["effect_label"].alias("effect_label"),
+    )
+
+
 def experiment_scorecard(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
     """Lay out each test for a dashboard: one row per outcome, with the test's overall decision.
 
     ``effect_size`` is Cohen's h for conversion and Cohen's d for time on page.
     """
-
-    def line(label: str, result: str, level: str, effect_size: str) -> str:
-        return f"""struct(
-            '{label}' AS outcome, {result}.{level}_a AS value_a, {result}.{level}_b AS value_b,
-            {result}.lift, {result}.ci_low, {result}.ci_high, {result}.relative_lift,
-            {result}_p AS p_value, {result}_p < {alpha} AS significant,
-            {result}.{effect_size} AS effect_size, {result}.effect_label)"""
-
-    conversion = line("conversion", "conversion", "rate", "cohens_h")
-    time = line(TIME, "metric", "mean", "cohens_d")
     judged = ab_testing.judge(_experiment_figures(spark, data_dir).where("users > 0"), alpha)
-    return judged.selectExpr(*EXPERIMENT, f"inline(array({conversion}, {time}))", "decision")
+    lines = F.array(
+        _scorecard_line("conversion", result="conversion", level="rate", effect_size="cohens_h"),
+        _scorecard_line(TIME, result="metric", level="mean", effect_size="cohens_d"),
+    )
+    scorecard = judged.select(*EXPERIMENT, F.inline(lines), "decision")
+    return scorecard.withColumn("significant", F.col("p_value") < alpha)
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,5 +10,5 @@ lines AS (
 )
 SELECT experiment_id, outcome, value_a, value_b, lift, lift - margin AS ci_low,
        lift + margin AS ci_high, lift / nullif(value_a, 0) AS relative_lift, p_value,
-       p_value < 0.05 AS significant, effect_size, {{effect_label}} AS effect_label, decision
+       effect_size, {{effect_label}} AS effect_label, decision, p_value < 0.05 AS significant
 FROM lines

@@ -44,12 +44,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.join(data_dir, f"{name}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches one.
-    pattern = files.join(files.escape_glob(data_dir), f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(files.join(files.escape_glob(data_dir), f"{{{name}.parquet}}"))
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> None:

@@ -3,4 +3,7 @@
 Each job takes in the input files it has not seen yet, updates its tables under ``output_dir``
 and returns the current result. Run it again with the same ``output_dir`` to carry on. None uses
 a watermark: corrections and copies arrive months apart, and all of them have to count.
+
+All waiting files form one batch, so that a backlog rewrites the stored tables only once. With
+``files_per_batch`` it is split into several, which leaves less to redo after a stop.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentscope.functions.moments import pool, sample_variance, summarize
 from rentscope.plans.participants import EXPERIMENT_ARM, unusable_as_null, usable
 from rentscope.sources.tables import PARTICIPANT_KEY, stream_table
-from rentscope.streaming.runner import FILES_PER_BATCH, StreamJob
+from rentscope.streaming.runner import StreamJob
 
 __all__ = ["stream_experiment_monitor", "stream_daily_conversions"]
 
@@ -47,7 +47,7 @@ def stream_experiment_monitor(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every arm's conversion rate and time on page current while outcomes stream in."""
     job = StreamJob(spark, output_dir, "experiment_monitor")
@@ -80,7 +80,7 @@ def stream_daily_conversions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count each arm's users and conversions by day of exposure, late records on their own day.
 

@@ -13,7 +13,7 @@ from rentscope.sources import rate_feed, rent_feed
 from rentscope.sources.rate_feed import RATE_FEED
 from rentscope.sources.rent_feed import RENT_FEED
 from rentscope.sources.tables import FETCH_ORDER, stream_table
-from rentscope.streaming.runner import FILES_PER_BATCH, StreamJob
+from rentscope.streaming.runner import StreamJob
 
 __all__ = ["stream_rent_feed_upsert", "stream_annual_rates"]
 
@@ -30,7 +30,7 @@ def stream_rent_feed_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the current rent of every series and period as responses land, without a full reload.
 
@@ -60,7 +60,7 @@ def stream_annual_rates(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep yearly mean rates current while new responses revise the rates of earlier days.
 

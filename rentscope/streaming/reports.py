@@ -9,7 +9,7 @@ from rentscope.operators.joins import lookup
 from rentscope.plans.reports import province_means
 from rentscope.runtime import run_together
 from rentscope.sources.tables import REPORT_ORDER, read_table, stream_table
-from rentscope.streaming.runner import FILES_PER_BATCH, StreamJob
+from rentscope.streaming.runner import StreamJob
 from rentscope.study import CITY_KEY
 from rentscope.warehouse import monthly
 from rentscope.warehouse.schema import MONEY
@@ -29,7 +29,7 @@ def stream_monthly_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load monthly reports as they arrive: look up their keys, quarantine bad rows, apply the rest.
 
@@ -57,7 +57,7 @@ def stream_province_rents(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the mean two-bedroom rent of each province and year current as corrections come in.
 

@@ -8,8 +8,6 @@ from rentscope.runtime import default_settings
 from rentscope.sources.keyed_table import KeyedTable
 from rentscope.sources.store import TableStore
 
-FILES_PER_BATCH = 1_000
-
 # State that is never evicted outgrows an executor's heap, which is where Spark would keep it.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -21,6 +21,9 @@ def test_options_take_the_types_of_the_parameters():
     parser = cli.build_parser()
     bootstrap = parser.parse_args(["did_city_bootstrap", "--data-dir", "d", "--replicates", "50"])
     assert (bootstrap.replicates, bootstrap.policy_year) == (50, 2018)
+    stream = ["stream_annual_rates", "--data-dir", "d"]
+    assert parser.parse_args(stream).files_per_batch is None
+    assert parser.parse_args([*stream, "--files-per-batch", "7"]).files_per_batch == 7
     gate = ["constraint_violation_report", "--data-dir", "d"]
     assert not parser.parse_args(gate).raise_on_refusal
     assert parser.parse_args([*gate, "--raise-on-refusal"]).raise_on_refusal

@@ -166,10 +166,10 @@ def test_a_load_that_stops_between_writes_changes_nothing(spark, feed_dir, tmp_p
     before = contents(load_feeds(Warehouse(spark, location), feed_dir))
     write = Draft.write
 
-    def write_all_but_the_mart(draft, table, rows):
+    def write_all_but_the_mart(draft, table, *arguments):
         if table is MART:
             raise OSError("storage went away")
-        return write(draft, table, rows)
+        return write(draft, table, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="went away"):
         patched.setattr(Draft, "write", write_all_but_the_mart)
