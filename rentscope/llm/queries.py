@@ -4,11 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.decontamination import find_contamination
+from rentscope.llm.hamming_search import nearest_codes, sign_code
+from rentscope.llm.html_extraction import extract_main_text, fit_extractor
 from rentscope.llm.jaccard_join import jaccard_groups
+from rentscope.llm.license_rules import BASE_RULES
+from rentscope.llm.licenses import distinct_labels, scan_licenses
 from rentscope.llm.packing import pack_documents
+from rentscope.llm.page_layouts import layout_pages
 from rentscope.llm.quality import resample_by_quality
 from rentscope.llm.tables import read_corpus
 from rentscope.llm.tokenization import TokenizerFile
+from rentscope.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
+from rentscope.llm.warc import records_of, scan_archives, write_archives
+from rentscope.runtime import scratch_folder
+from rentscope.sources import files
+
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it has the three plain license phrases.
+
+    ``labels`` always includes those of the plain phrases. ``resolved_labels`` has only what is
+    left once overlapping detections are resolved.
+    """
+    scanned = scan_licenses(read_corpus(spark, data_dir, "documents"))
+    base = F.filter("license.detections", lambda found: found.rule < len(BASE_RULES))
+    base_labels = distinct_labels(F.col("base"))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "license.n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        F.array_join(base_labels, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base_labels, "license.labels")), ",").alias("labels"),
+        "license.score",
+        F.array_join("license.labels", ",").alias("resolved_labels"),
+    )
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +91,39 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 0.75 Jaccard on shingles of five words."""
     groups = jaccard_groups(read_corpus(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by trees fitted to the common page layouts."""
+    model = fit_extractor(layout_pages(spark))
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"), model)
+    return extracted.selectExpr(
+        "page_id", "url", "main_text AS text", "bigint(length(main_text)) AS n_chars"
+    )
+
+
+def hamming_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every twentieth id, the ``k`` of all embeddings whose signs differ from its own least."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.where("id % 20 = 0"), k)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, and describe each record as the salvage reader finds it."""
+    folder = files.join(output_dir or scratch_folder(spark), "archives")
+    write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    return records_of(scan_archives(spark, folder)).selectExpr(
+        "bigint(fields['page-id']) AS page_id",
+        "bigint(regexp_extract(http_header, 'Content-Length: ([0-9]+)')) AS payload_bytes",
+        "substring_index(fields['warc-payload-digest'], ':', -1) AS payload_digest",
+        "fields['warc-type'] AS record_type",
+        "bigint(fields['refers-to-page-id']) AS refers_to",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by ``URL_RULES`` or else by trees fitted to the crawl."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    model = fit_url_model(label_by_host_words(pages))
+    return judge_urls(pages, model, URL_RULES).select("page_id", "judgement.*")
