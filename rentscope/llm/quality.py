@@ -33,14 +33,18 @@ _TOKEN_BYTES = byte_classes(LETTER_OR_DIGIT, NOT_SPACE)
 _START, _DITTO = np.uint64(1), np.uint64(2)
 _HISTOGRAM_BINS = 4096
 
+# The target model flatters the documents it was fitted to. One good document in this many is
+# therefore kept out of it, to show what a clean document without a label weighs.
+_HELD_OUT_ONE_IN = 3
+
 
 @dataclass(frozen=True)
 class Resampling:
     """The settings of a resampling.
 
     ``smoothing`` is the pseudo-count of each of the ``2 ** bucket_bits`` buckets, at the size of
-    the target. A document with more than ``passage_tokens`` tokens is weighed as its average
-    passage of that length, so that its length alone neither lifts nor sinks it.
+    the target. A document is weighed as if it had ``passage_tokens`` tokens like its own, so that
+    its length alone neither lifts nor sinks it.
     """
 
     bucket_bits: int = 16
@@ -123,7 +127,7 @@ def with_sampling_key(
             per_token = log_ratios[_ngram_buckets(tokens, bits)].sum(axis=0)
             text = np.repeat(np.arange(len(n_tokens)), n_tokens)
             sums = np.bincount(text, per_token, len(n_tokens))
-            weights = sums * passage_tokens / np.maximum(n_tokens, passage_tokens)
+            weights = sums * passage_tokens / np.maximum(n_tokens, 1)
             blocks.append(pa.array(weights, mask=n_tokens == 0))
         return pa.concat_arrays(blocks)
 
@@ -153,24 +157,29 @@ def kth_largest(values: DataFrame, k: int) -> float:
     return low
 
 
+def _is_held_out() -> Column:
+    return F.pmod(F.hash("doc_id"), F.lit(_HELD_OUT_ONE_IN)) == 0
+
+
 def _good_count(weights: DataFrame, labels: DataFrame) -> int:
     """How many documents lie above the cut in log weight that agrees best with the labels."""
-    votes = labels.groupBy("doc_id").agg(F.sum(F.expr("decode(quality, 1, 1, 0, -1)")).alias("net"))
+    good, bad = (F.col("quality") == 1) & _is_held_out(), F.col("quality") == 0
+    vote = F.when(good, _HELD_OUT_ONE_IN).when(bad, -1)
+    votes = labels.groupBy("doc_id").agg(F.max(vote).alias("vote"))
     # A log weight is at most ``passage_tokens`` times two log ratios, which bounds the bins.
     bins = (
         lookup(weights.where("log_weight IS NOT NULL"), votes, ["doc_id"], "left")
         .groupBy(F.floor("log_weight"))
-        .agg(F.count("*"), F.coalesce(F.sum(F.signum("net")), F.lit(0.0)))
+        .agg(F.count("*"), F.sum(F.zeroifnull("vote")))
         .collect()
     )
     level, count, net = np.array(sorted(bins), float).reshape(-1, 3).T
-    # Rejecting the first i bins loses their good documents and is rid of their bad ones.
-    losses = np.concatenate([[0], np.cumsum(net)])
-    best = np.flatnonzero(losses == losses.min())
-    if best[0] == 0 or not (net > 0).any():
+    voted = np.flatnonzero(net)
+    # Rejecting the lowest bins loses their good documents and is rid of their bad ones.
+    n_rejected = np.concatenate([[0], np.cumsum(net[voted])]).argmin()
+    if n_rejected in (0, len(voted)):
         return int(count.sum())
-    highest_bad, lowest_good = level[best[0] - 1], level[min(best[-1], len(level) - 1)]
-    return int(count[level > (highest_bad + lowest_good) / 2].sum())
+    return int(count[level > level[voted[n_rejected - 1 : n_rejected + 1]].mean()].sum())
 
 
 @dataclass(frozen=True)
@@ -208,7 +217,7 @@ def resample_by_quality(
     The target model is fitted to at most ``max_target_documents`` such ids, picked by hash, and
     the raw model to all documents. By default ``k`` is the number of documents that weigh like the
     good ones rather than like those labelled 0, so that junk goes and clean text stays. If the
-    labels lack either kind, that is every document.
+    labels support no such cut, that is every document.
 
     A null or blank text is never drawn. Texts of any length are read whole. Rows that agree in id
     and text tie, and are drawn together even if that makes more than ``k``. Labels with a null id
@@ -216,7 +225,7 @@ def resample_by_quality(
     and an empty table gives an empty sample.
     """
     targets = (
-        labels.where("quality = 1 AND doc_id IS NOT NULL")
+        labels.where((F.col("quality") == 1) & ~_is_held_out())
         .select(F.col("doc_id").alias("target_id"))
         .distinct()
         .orderBy(F.xxhash64("target_id"), "target_id")
