@@ -135,7 +135,14 @@ class _TreeBuilder(HTMLParser):
             self._linked += inside.linked and len(data.strip())
             self._flagged += inside.flagged and len(data.strip())
 
+    def parse_marked_section(self, start: int) -> int:
+        """Read ``<![...>`` as a comment, as browsers do."""
+        return self.parse_bogus_comment(start)
+
     def close(self) -> None:
+        # A page that is cut off within a tag or comment ends before it.
+        if re.match("<[A-Za-z/!?]", self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._stack:
             self._pop()
@@ -173,7 +180,7 @@ class Forest:
         for html in pages:
             builder = _TreeBuilder(self.nodes)
             # Python refuses to convert thousands of digits, and no character has such a number.
-            builder.feed(re.sub("&#[0-9]{1000,};?", "�", html))
+            builder.feed(re.sub("&#[0-9]{1000,};?", "\N{REPLACEMENT CHARACTER}", html))
             builder.close()
         self.parent, self.end = self.column("parent"), self.column("end")
         self.index = np.arange(len(self.nodes))
