@@ -7,9 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rentscope.runtime import collect_at_most, materialize
-
-MAX_PERIODS = 2_000
+from rentscope.runtime import materialize, run_together
 
 # The exposure counts as explained by the intercepts once this little of its variation is left.
 _EXPLAINED = 1e-9
@@ -52,15 +50,10 @@ def _histories(
     )
 
 
-def _period_equations(histories: DataFrame, periods: Sequence[int]) -> DataFrame:
-    """One row per period: its normal equation after centring everything within each series."""
-    row_counts = F.map_from_arrays("cells.period", "cells.n")
-    shares = ", ".join(f"coalesce(try_element_at(row_counts, {p}), 0) / size" for p in periods)
-    overlaps = ", ".join(f"sum(n * shares[{index}])" for index in range(len(periods)))
+def _period_equations(histories: DataFrame) -> DataFrame:
+    """One row per period: the sums of its normal equation after centring within each series."""
     return (
-        histories.withColumn("row_counts", row_counts)
-        .withColumn("shares", F.expr(f"array({shares})"))
-        .select("mean_x", "mean_y", "shares", F.posexplode("cells").alias("place", "cell"))
+        histories.select("mean_x", "mean_y", F.posexplode("cells").alias("place", "cell"))
         .select("*", "cell.*")
         .groupBy("period")
         .agg(
@@ -70,14 +63,28 @@ def _period_equations(histories: DataFrame, periods: Sequence[int]) -> DataFrame
             F.expr("sum(sum_y - n * mean_y) AS y"),
             F.expr("sum(sum_xx - sum_x * mean_x) AS xx"),
             F.expr("sum(sum_xy - sum_x * mean_y) AS xy"),
-            F.expr(f"array({overlaps}) AS overlap"),
         )
     )
 
 
-def _solve(equations: Sequence[Row]) -> float | None:
+def _period_overlaps(histories: DataFrame) -> DataFrame:
+    """For two periods that some series has both of: what the series means tie them together by."""
+    return (
+        histories.select("size", "cells", F.explode("cells").alias("one"))
+        .select("size", "one", F.explode("cells").alias("other"))
+        .where("one.period <= other.period")
+        .groupBy("one.period", "other.period")
+        .agg(F.expr("sum(one.n / size * other.n)"))
+    )
+
+
+def _solve(equations: Sequence[Row], overlaps: Sequence[Row]) -> float | None:
     """The slope of y on x once the periods are partialled out of both (Frisch-Waugh-Lovell)."""
-    _, n, _, x, y, xx, xy, overlap = map(np.array, zip(*equations))
+    periods, n, _, x, y, xx, xy = map(np.array, zip(*equations))
+    *pairs, amounts = zip(*overlaps)
+    one, other = np.searchsorted(periods, pairs)
+    overlap = np.zeros((len(periods), len(periods)))
+    overlap[one, other] = overlap[other, one] = amounts
     period_products = np.diag(n) - overlap
 
     # One period of every connected set is redundant; its eigenvalue is zero and is left out.
@@ -98,17 +105,17 @@ def fit_two_way(
     """The effect of ``exposure`` given one intercept per series and one per integer period.
 
     The series, of which there may be any number, are removed by centring. That leaves one linear
-    equation per period, few enough to solve exactly, so no alternating passes are needed.
+    equation per period. The calendar bounds those, so they are solved exactly in one place.
     """
     histories = materialize(_histories(rows, series, period, exposure, outcome).drop(*series))
-    observed = histories.select(F.explode("cells.period")).distinct()
-    periods = sorted(row[0] for row in collect_at_most(observed, MAX_PERIODS, "periods"))
-    if not periods:
+    equations, overlaps = run_together(
+        rows.sparkSession, _period_equations(histories).collect, _period_overlaps(histories).collect
+    )
+    if not equations:
         return TwoWayFit(0, 0, 0, None)
-    equations = sorted(_period_equations(histories, periods).collect())
     return TwoWayFit(
         n=sum(equation.n for equation in equations),
         series_count=sum(equation.series for equation in equations),
-        period_count=len(periods),
-        estimate=_solve(equations),
+        period_count=len(equations),
+        estimate=_solve(sorted(equations), overlaps),
     )

@@ -1,4 +1,4 @@
-"""One-year forecasts of many positive series from a pooled model of their growth."""
+"""One-year forecasts of many positive series: each one's own trend, with learned corrections."""
 
 import sys
 from collections.abc import Sequence
@@ -6,56 +6,78 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope.functions.formula import formula
 from rentscope.functions.numeric import clamp
-from rentscope.operators.regression import fit_ols
+from rentscope.operators.m_estimation import HUBER_TUNING, huber_loss, minimize
+from rentscope.operators.regression import INTERCEPT
 from rentscope.operators.residuals import linear_combination
 from rentscope.runtime import materialize
 
-# Past growth is measured back to the value this many observations earlier.
-LOOKBACKS = (1, 2, 4, 8)
-_FEATURES = [f"growth_{steps}" for steps in LOOKBACKS]
+# A series' trend line is drawn through this many of its latest values.
+TREND_POINTS = 10
 
-# Yearly log growth is cut off here, so that a mistyped value cannot dominate the fit.
-GROWTH_LIMIT = 0.15
+_TERMS = (INTERCEPT, "doubt", "doubtful_trend", "surprise", "mild_surprise")
 
-# Fewer examples than this do not support a regression on all lookbacks.
-MIN_EXAMPLES = 50
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SIGMA_PER_MAD = 1.4826
+
+# Errors are counted in steps of this size to find their median, and no scale is finer.
+_ERROR_STEP = 1e-4
 
 # Coefficients are rounded so that the order of summation does not show in a forecast.
 _COEFFICIENT_PLACES = 8
 
 
-def _limited(growth: Column | str) -> Column:
-    return clamp(growth, -GROWTH_LIMIT, GROWTH_LIMIT)
-
+def _median(values: Column) -> Column:
+    middle = "(get(v.sorted, (size(v.sorted) - 1) div 2) + get(v.sorted, size(v.sorted) div 2)) / 2"
+    return formula(middle, sorted=F.sort_array(values))
 
-def _with_growth(yearly: DataFrame, series: Sequence[str], value: str) -> DataFrame:
-    """Add past growth over each lookback, or the next shorter one, and the following year."""
-    history = Window.partitionBy(*series).orderBy("year")
 
-    def growth_since(steps: int) -> Column:
-        change = F.ln(value) - F.ln(F.lag(value, steps).over(history))
-        return change / (F.col("year") - F.lag("year", steps).over(history))
+def _with_history(yearly: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    """Add a series' trend line up to each year, in logs and by medians, which a typo cannot move.
 
-    has_next_year = F.lead("year").over(history) == F.col("year") + 1
-    measured = yearly.select(
-        "*",
-        *(growth_since(steps).alias(name) for name, steps in zip(_FEATURES, LOOKBACKS)),
-        F.when(has_next_year, F.lead(value).over(history)).alias("actual"),
+    The line has the slope ``trend`` and ends at ``level``. The values scatter around it by
+    ``noise``, and the last one lies ``surprise`` above it. Next year's ``actual`` lies ``error``
+    above its continuation.
+    """
+    history, year = Window.partitionBy(*series).orderBy("year"), F.col("year")
+    recent = F.collect_list(F.struct(year, F.ln(value).alias("log")))
+    actual = F.when(F.lead(year).over(history) == year + 1, F.lead(value).over(history))
+    # Each point is paired with the one half of them later (Theil, 1950).
+    slopes = """transform(slice(points, size(points) div 2 + 1, size(points)), (late, early) ->
+        try_divide(late.log - points[early].log, late.year - points[early].year))"""
+    return (
+        yearly.select(
+            "*",
+            actual.alias("actual"),
+            recent.over(history.rowsBetween(1 - TREND_POINTS, 0)).alias("points"),
+        )
+        .withColumn("trend", F.zeroifnull(_median(F.expr(slopes))))
+        .withColumn("levels", F.expr("transform(points, p -> p.log + trend * (year - p.year))"))
+        .withColumn("level", _median(F.col("levels")))
+        .select(
+            *yearly.columns,
+            "actual",
+            "trend",
+            "level",
+            F.size("points").alias("n_points"),
+            _median(F.expr("transform(levels, other -> abs(other - level))")).alias("noise"),
+            (F.ln(value) - F.col("level")).alias("surprise"),
+            F.expr("ln(actual) - level - trend AS error"),
+        )
     )
-    longest_known = {name: F.coalesce(*_FEATURES[i::-1]) for i, name in enumerate(_FEATURES)}
-    return measured.withColumns(longest_known).withColumns({n: _limited(n) for n in _FEATURES})
 
 
-def _expected_growth(examples: DataFrame) -> Column:
-    """The learned growth of a row; the mean growth for a series without a past."""
-    fits = fit_ols(examples, "next_growth", {"growth": _FEATURES})
-    (fit,) = fits.withColumn("usual", examples.agg(F.avg("next_growth")).scalar()).collect()
-    usual = F.lit(round(fit.usual or 0.0, _COEFFICIENT_PLACES))
-    if fit.estimates is None or fit.n < MIN_EXAMPLES:
-        return usual
-    weights = (round(estimate, _COEFFICIENT_PLACES) for estimate in fit.estimates)
-    return F.coalesce(_limited(linear_combination(fit.terms, weights)), usual)
+def _with_terms(rows: DataFrame, scale: float) -> DataFrame:
+    """Add the regressors. ``doubt`` is 0 for a steady trend, and 1 for a noisy or untested one."""
+    doubt = F.when(F.col("n_points") > 3, F.tanh(8 * F.col("noise") / scale)).otherwise(1.0)
+    return rows.withColumns(
+        {
+            "doubt": doubt,
+            "doubtful_trend": doubt * F.col("trend"),
+            "mild_surprise": 3 * scale * F.tanh(F.col("surprise") / (3 * scale)),
+        }
+    )
 
 
 def forecast_next_year(
@@ -63,15 +85,22 @@ def forecast_next_year(
 ) -> DataFrame:
     """For each series with a value in ``last_year``: the ``predicted`` and ``actual`` next value.
 
-    ``yearly`` has one row per series and ``year``. Next year's log growth is regressed on growth
-    over several past spans, across all series. The long spans pick up a series' own trend, and
-    the short ones the sampling noise that reverses a year later. Values after ``last_year``
-    serve only as ``actual``.
+    ``yearly`` has one row per series and ``year``. A series is expected to follow its own trend,
+    however steep. One Huber regression over all series learns the corrections: how far a noisy
+    trend gives way to the common one, and how much of a mild or a gross surprise lasts. Its
+    scale is measured on the data, and a ridge draws the corrections to zero where examples are few,
+    so the model is the same at every size. Values after ``last_year`` serve only as ``actual``.
     """
-    known = materialize(_with_growth(yearly, series, value).where(F.col("year") <= last_year))
-    examples = known.where(F.col("year") < last_year).withColumn(
-        "next_growth", _limited(F.ln("actual") - F.ln(value))
-    )
-    predicted = F.least(F.col(value) * F.exp(_expected_growth(examples)), F.lit(sys.float_info.max))
-    latest_rows = known.where(F.col("year") == last_year)
-    return latest_rows.select(*series, value, "actual", predicted.alias("predicted"))
+    known = materialize(_with_history(yearly, series, value).where(F.col("year") <= last_year))
+    examples = known.where((F.col("year") < last_year) & F.isnotnull("error"))
+    (median_steps,) = examples.agg(F.median(F.round(F.abs("error") / _ERROR_STEP))).first()
+    scale = _SIGMA_PER_MAD * _ERROR_STEP * max(median_steps or 0, 1)
+
+    counted = _with_terms(examples, scale).withColumn("frequency", F.lit(1))
+    loss = huber_loss("error", HUBER_TUNING * scale)
+    fit = minimize(counted, _TERMS, loss, [0.0] * len(_TERMS), ridge=scale**2)
+    correction = linear_combination(_TERMS, (round(b, _COEFFICIENT_PLACES) for b in fit.values()))
+    predicted = F.exp(F.col("level") + F.col("trend") + correction)
+    representable = clamp(predicted, sys.float_info.min, sys.float_info.max)
+    latest_rows = _with_terms(known.where(F.col("year") == last_year), scale)
+    return latest_rows.select(*series, value, "actual", representable.alias("predicted"))

@@ -21,8 +21,6 @@ from rentscope.runtime import materialize
 # Huber's tuning constant, in residual standard deviations: 95% efficiency under normal errors.
 HUBER_TUNING = 1.345
 
-MAX_PASSES = 200
-
 # A step that promises to lower the loss by less than this share is the last one.
 _TOLERANCE = 1e-12
 
@@ -74,7 +72,7 @@ def _evaluate(
             f"frequency * ({loss.slope}) AS _slope",
             f"frequency * ({loss.curvature}) AS _curvature",
         )
-        .selectExpr(*sums)
+        .selectExpr(*(f"coalesce({total}, 0D)" for total in sums))
         .collect()
     )
     hessian = np.empty((len(terms), len(terms)))
@@ -83,22 +81,45 @@ def _evaluate(
 
 
 def minimize(
-    counted: DataFrame, terms: Sequence[str], loss: Loss, start: Sequence[float]
+    counted: DataFrame,
+    terms: Sequence[str],
+    loss: Loss,
+    start: Sequence[float],
+    ridge: float = 0.0,
+    max_passes: int = 200,
 ) -> dict[str, float]:
-    """The coefficients of ``terms`` with the least total loss over rows with a ``frequency``."""
+    """The coefficients of ``terms`` with the least total loss over rows with a ``frequency``.
+
+    The loss includes ``ridge`` times half the sum of the squared coefficients. Not converging
+    within ``max_passes`` passes over the rows is an error.
+    """
     point, step = np.array(start, dtype=float), np.zeros(len(terms))
     lowest = promised_gain = math.inf
-    for _ in range(MAX_PASSES):
-        value, gradient, hessian = _evaluate(counted, terms, loss, point + step)
+    for _ in range(max_passes):
+        trial = point + step
+        value, gradient, hessian = _evaluate(counted, terms, loss, trial)
+        value, gradient = value + ridge * trial @ trial / 2, gradient + ridge * trial
+        hessian += ridge * np.eye(len(terms))
         if value < lowest:
-            point, lowest = point + step, value
+            point, lowest = trial, value
             step = -np.linalg.solve(hessian, gradient)
             promised_gain = -gradient @ step
         else:
             step, promised_gain = step / _BACKTRACK, promised_gain / _BACKTRACK
         if promised_gain <= _TOLERANCE * lowest:
             return dict(zip(terms, (point + step).tolist()))
-    raise ArithmeticError(f"no convergence within {MAX_PASSES} passes")
+    raise ArithmeticError(f"no convergence within {max_passes} passes")
+
+
+def huber_loss(outcome: str, threshold: float) -> Loss:
+    """The squared error up to ``threshold``, continued as a straight line."""
+    c, miss = f"{threshold!r}D", f"(eta - `{outcome}`)"
+    near = f"abs({miss}) <= {c}"
+    return Loss(
+        value=f"IF({near}, {miss} * {miss} / 2, {c} * (abs({miss}) - {c} / 2))",
+        slope=f"IF({near}, {miss}, {c} * signum({miss}))",
+        curvature=f"IF({near}, 1D, {_TAIL_CURVATURE}D * {c} / abs({miss}))",
+    )
 
 
 def fit_huber(rows: DataFrame, outcome: str, regressors: Sequence[str]) -> HuberFit:
@@ -108,14 +129,7 @@ def fit_huber(rows: DataFrame, outcome: str, regressors: Sequence[str]) -> Huber
     if start.estimates is None:
         return HuberFit(start.n, None, dict.fromkeys(start.terms))
     threshold = HUBER_TUNING * math.sqrt(start.ssr / start.df_resid)
-    c, miss = f"{threshold!r}D", f"(eta - `{outcome}`)"
-    near = f"abs({miss}) <= {c}"
-    loss = Loss(
-        value=f"IF({near}, {miss} * {miss} / 2, {c} * (abs({miss}) - {c} / 2))",
-        slope=f"IF({near}, {miss}, {c} * signum({miss}))",
-        curvature=f"IF({near}, 1D, {_TAIL_CURVATURE}D * {c} / abs({miss}))",
-    )
-    counted = frequencies(rows, rows.columns)
+    counted, loss = frequencies(rows, rows.columns), huber_loss(outcome, threshold)
     return HuberFit(start.n, threshold, minimize(counted, start.terms, loss, start.estimates))
 
 

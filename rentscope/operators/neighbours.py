@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.operators.joins import for_each_code
 from rentscope.operators.ordering import number_rows
 from rentscope.operators.versions import top_per_key
 from rentscope.runtime import materialize, shuffle_partitions
@@ -20,18 +19,23 @@ TOP_BOXES = 64
 BROADCAST_COORDINATES = 500_000
 
 _CURVE_BITS = 24
+_CURVE_AXES = 3
 
 
 def _curve_key(coordinates: Sequence[str]) -> Column:
     """A sort key along a Z-order curve. It affects the speed of a search, never its result.
 
-    The curve runs over a logarithmic grid, so that outliers do not squeeze the other points into
-    a single cell.
+    The curve runs over the means of a few runs of coordinates, as it keeps neighbours together
+    only in few dimensions. Its grid is logarithmic, so that outliers do not squeeze the other
+    points into a single cell.
     """
     middle, cells_per_unit = 1 << (_CURVE_BITS - 1), 1 << (_CURVE_BITS - 6)
+    run_length = math.ceil(len(coordinates) / _CURVE_AXES)
+    runs = [coordinates[at : at + run_length] for at in range(0, len(coordinates), run_length)]
+    means = (f"(`{'` + `'.join(run)}`) / {len(run)}" for run in runs)
     cells = ", ".join(
-        f"floor(greatest(least(asinh(`{name}`), 31), -31) * {cells_per_unit}) + {middle}"
-        for name in coordinates
+        f"floor(greatest(least(asinh({mean}), 31), -31) * {cells_per_unit}) + {middle}"
+        for mean in means
     )
     return F.expr(
         f"""aggregate(array({cells}), array_repeat(0L, {_CURVE_BITS}), (digits, cell) ->
@@ -41,7 +45,8 @@ def _curve_key(coordinates: Sequence[str]) -> Column:
 
 
 def _length(components: Iterable[str]) -> Column:
-    return F.expr("sqrt(" + " + ".join(f"({part}) * ({part})" for part in components) + ")")
+    squares = (f"coalesce(({part}) * ({part}), 0D)" for part in components)
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 class NeighbourSearch:
@@ -73,15 +78,17 @@ class NeighbourSearch:
     def nearest(self, queries: DataFrame, query_id: str, within: str | None = None) -> DataFrame:
         """Per query: its neighbours' ids with ``match_rank``, ``distance`` and ``location``.
 
-        ``queries`` has the same coordinate columns as the points. If it has a column ``within``,
-        points further away than that are not looked for, which shortens the search.
+        ``queries`` has the same coordinate columns as the points; one that is null in a query is
+        left out of its distances. If it has a column ``within``, points further away than that are
+        not looked for, which shortens the search.
         """
-        (top, _), *lower = reversed(self._levels)
+        (top, top_count), *lower = reversed(self._levels)
         radius = F.col(within) if within else F.lit(math.inf)
         searches = queries.select(query_id, *self._coordinates, radius.alias("_radius"))
         # Queries are few bytes but much work, so their partitions must not be merged by size.
         spread = searches.repartition(shuffle_partitions(queries.sparkSession), query_id)
-        reached = for_each_code(spread, top)
+        top_boxes = F.expr(f"explode(sequence(0L, {max(top_count - 1, 0)}L))")
+        reached = spread.withColumn("_box", top_boxes).join(F.broadcast(top), "_box")
         for boxes, count in lower:
             children = boxes.withColumn("_parent", F.expr(f"_box div {FAN_OUT}"))
             if count * len(self._axes) <= BROADCAST_COORDINATES:

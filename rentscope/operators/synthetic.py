@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rentscope.functions.numeric import nan_to_null
 from rentscope.operators.neighbours import NeighbourSearch
 from rentscope.runtime import materialize, send_with_tasks
 
@@ -31,8 +32,6 @@ send_with_tasks(__name__)
 DONORS_PER_SEARCH = 48
 SEARCH_MARGIN = 1.1
 
-MAX_SEARCHES = 100
-
 _TOLERANCE = 1e-9
 
 _BLEND = pa.schema(
@@ -50,8 +49,11 @@ _BLEND = pa.schema(
 )
 
 
-def blend_weights(offsets: np.ndarray, penalty: float) -> np.ndarray:
-    """The optimal weights of donors lying at ``offsets`` from a path, by an active-set method."""
+def blend_weights(offsets: np.ndarray, penalty: float, steps_per_donor: int = 10) -> np.ndarray:
+    """The optimal weights of donors lying at ``offsets`` from a path, by an active-set method.
+
+    Not reaching the optimum within ``steps_per_donor`` steps for each donor is an error.
+    """
     distances = (offsets**2).sum(axis=1)
     weights = np.zeros(len(offsets))
     weights[distances.argmin()] = 1.0
@@ -60,10 +62,10 @@ def blend_weights(offsets: np.ndarray, penalty: float) -> np.ndarray:
     # A trace of ridge keeps the equations regular when donors are affinely dependent.
     gram = (offsets @ offsets.T + _TOLERANCE * np.diag(distances)) / distances.min()
     cost = penalty * distances / distances.min() / 2
-    for _ in range(10 * len(weights)):
+    for _ in range(steps_per_donor * len(weights) + 1):
         gradient = gram @ weights + cost
-        if gradient.min() >= gradient @ weights - _TOLERANCE:
-            break
+        if weights[gradient.argmin()] > 0 or gradient.min() >= gradient @ weights - _TOLERANCE:
+            return weights
         active = np.union1d(np.flatnonzero(weights), [gradient.argmin()])
         while True:
             system = np.pad(gram[np.ix_(active, active)], (0, 1), constant_values=1.0)
@@ -77,24 +79,27 @@ def blend_weights(offsets: np.ndarray, penalty: float) -> np.ndarray:
             weights[active] += room.min() * (target - weights[active])
             weights[active[falling[room.argmin()]]] = 0.0
             active = np.delete(active, falling[room.argmin()])
-    return weights
+    raise ArithmeticError(f"a blend still improves after {steps_per_donor} steps per donor")
 
 
 def _improve(blend: dict, penalty: float) -> dict:
     """Solve again over a blend's donors and those just found, and move its probe."""
-    path = np.array(blend["path"])
+    path = np.array(blend["path"], dtype=float)
+    known = ~np.isnan(path)
     donors, first = np.unique(blend["donors"], return_index=True)
     locations = np.reshape(blend["locations"], (-1, len(path)))[first]
-    weights = blend_weights(locations - path, penalty)
+    weights = blend_weights((locations - path)[:, known], penalty)
     used = weights > 0
     donors, locations, weights = donors[used], locations[used], weights[used]
     miss = path - weights @ locations
-    loss = miss @ miss + penalty * weights @ ((locations - path) ** 2).sum(axis=1)
+    spread = weights @ ((locations - path)[:, known] ** 2).sum(axis=1)
+    loss = miss[known] @ miss[known] + penalty * spread
     probe = path + miss / penalty
     # Only a donor nearer to the probe than those in use could help; none is left if the last
     # search has covered that whole ball.
-    reach = np.linalg.norm(locations - probe, axis=1).max()
-    covered = np.linalg.norm(probe - blend["probe"]) + reach <= blend["radius"]
+    reach = np.linalg.norm((locations - probe)[:, known], axis=1).max()
+    moved = probe - np.array(blend["probe"], dtype=float)
+    covered = np.linalg.norm(moved[known]) + reach <= blend["radius"]
     return {
         **blend,
         "probe": probe,
@@ -115,7 +120,7 @@ def _improve_all(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[
 
 def _searched(blends: DataFrame, search: NeighbourSearch, path: Sequence[str]) -> DataFrame:
     """Add the donors nearest to each blend's probe, and cut ``radius`` to what they cover."""
-    coordinates = (F.get("probe", index).alias(name) for index, name in enumerate(path))
+    coordinates = (nan_to_null(F.get("probe", at)).alias(name) for at, name in enumerate(path))
     found = (
         search.nearest(blends.select("entity", "radius", *coordinates), "entity", within="radius")
         .groupBy("entity")
@@ -139,10 +144,13 @@ def donor_weights(
     path: Sequence[str],
     penalty: float,
     donors_per_search: int = DONORS_PER_SEARCH,
+    max_searches: int = 100,
 ) -> DataFrame:
     """One row per treated ``entity`` and ``donor`` in its blend, with the ``weight``.
 
-    Both inputs have the integer id ``entity`` and the columns of ``path``, without nulls.
+    Both inputs have the integer id ``entity`` and the columns of ``path``. A treated entity is
+    fitted on those that it has, at least one; the donors have all. A blend that still improves
+    after ``max_searches`` searches is an error.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
@@ -159,7 +167,7 @@ def donor_weights(
         F.lit(math.inf).alias("radius"),
     )
     unsettled, settled = materialize(empty_blends), []
-    for _ in range(MAX_SEARCHES):
+    for _ in range(max_searches):
         improved = _searched(unsettled, search, path).mapInArrow(
             partial(_improve_all, penalty=penalty), from_arrow_schema(_BLEND)
         )
@@ -170,4 +178,4 @@ def donor_weights(
             shares = F.inline(F.arrays_zip("donors", "weights"))
             weights = reduce(DataFrame.union, settled).select("entity", shares)
             return weights.toDF(entity, "donor", "weight")
-    raise ArithmeticError(f"some blends still improve after {MAX_SEARCHES} searches")
+    raise ArithmeticError(f"some blends still improve after {max_searches} searches")

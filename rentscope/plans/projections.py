@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import study
@@ -10,17 +10,18 @@ from rentscope.functions.numeric import is_finite
 from rentscope.functions.periods import before_year, within_years
 from rentscope.operators.did import yearly_profiles
 from rentscope.operators.forecast import forecast_next_year
+from rentscope.operators.gaps import common_growth, filled_paths
 from rentscope.operators.joins import lookup
 from rentscope.operators.neighbours import NeighbourSearch
 from rentscope.operators.synthetic import donor_weights
 from rentscope.plans.panel import RentPanel
-from rentscope.runtime import materialize
+from rentscope.runtime import materialize, small_frame
 from rentscope.sources.store import TableStore
 from rentscope.sources.tables import read_table
 
 __all__ = ["matched_control_cities", "synthetic_control", "rent_forecast"]
 
-# The stretch before the policy over which cities are compared.
+# The stretch before the policy over which ``matched_control_cities`` compares cities.
 PRE_POLICY_YEARS = 9
 
 
@@ -49,42 +50,23 @@ def matched_control_cities(
     return nearest.select("treated_geo_id", "match_rank", "control_geo_id", "distance")
 
 
-def _by_year(profiles: DataFrame, years: Sequence[int], *keys: str) -> DataFrame:
-    rents = ", ".join(f"{year}, rent_{year}" for year in years)
-    return profiles.selectExpr(*keys, f"stack({len(years)}, {rents}) AS (year, rent)")
-
-
-def _gaps_filled(profiles: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The cities with any rent in ``years``; a missing year is read off the city's own trend."""
-    trend = "coalesce(regr_intercept(rent, year) + regr_slope(rent, year) * {}, avg(rent))"
-    filled = (
-        F.expr(f"coalesce(max(rent) FILTER (WHERE year = {y}), {trend.format(y)}) AS rent_{y}")
-        for y in years
-    )
-    return _by_year(profiles, years, "geo_id").dropna().groupBy("geo_id").agg(*filled)
-
-
-def _period_means(years: Sequence[int], years_per_period: int) -> dict[str, Column]:
-    """The mean rent of each run of consecutive years, as ``from_<its first year>``."""
-    periods = (years[i : i + years_per_period] for i in range(0, len(years), years_per_period))
-    return {
-        f"from_{period[0]}": sum(F.col(f"rent_{year}") for year in period) / len(period)
-        for period in periods
-    }
-
+def _fitted_weights(
+    treated: DataFrame, donors: DataFrame, before: Sequence[int], penalty: float
+) -> DataFrame:
+    """The blend of each treated city that has a rent in any of the years ``before`` the policy."""
+    if not before:
+        return small_frame(treated.sparkSession, [], "geo_id bigint, donor bigint, weight double")
+    path = {f"rent_{year}": F.col("path")[at]["rent"] for at, year in enumerate(before)}
+    targets = yearly_profiles(treated, "rent", ["geo_id"], before, "rent_")
+    return donor_weights(targets, donors.withColumns(path), "geo_id", list(path), penalty)
 
-def _blended_rents(weights: DataFrame, donors: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Each blend's ``synthetic_rent`` by year.
 
-    Where a donor has no rent for a year, the others stand in for it with their growth since the
-    base year rather than with their level.
-    """
-    shares = lookup(weights, donors.withColumnRenamed("geo_id", "donor"), ["donor"])
-    growth = "try_divide(sum(weight * (rent - base)), sum(weight) FILTER (WHERE rent IS NOT NULL))"
+def _blended_rents(weights: DataFrame, donors: DataFrame) -> DataFrame:
     return (
-        _by_year(shares, years, "geo_id", "weight", "base")
+        lookup(weights, donors.withColumnRenamed("geo_id", "donor"), ["donor"])
+        .select("geo_id", "weight", F.inline("path"))
         .groupBy("geo_id", "year")
-        .agg(F.expr(f"sum(weight * base) + {growth} AS synthetic_rent"))
+        .agg(F.expr("sum(weight * rent) AS synthetic_rent"))
     )
 
 
@@ -118,39 +100,47 @@ def synthetic_control(
     data_dir: str,
     output_dir: str | None = None,
     policy_year: int = study.POLICY_YEAR,
-    last_year: int = study.RATE_YEARS[1],
+    unit_type: str = study.FOCUS_UNIT,
     penalty: float = 0.1,
-    years_per_period: int = 3,
 ) -> DataFrame:
     """Blend control cities into a double of each treated city, and measure the later gap.
 
-    A blend is fitted to the city's two-bedroom rents before the policy, over all controls that
-    have a rent in each of those years. It matches the means of periods of a few years: with many
-    donors, matching single years would fit their sampling noise and take far longer.
+    A blend is fitted to the city's rent for ``unit_type`` in every year before the policy that it
+    and any control have. Every control with a rent before the policy is a donor. A donor's missing
+    years follow the controls' common growth from its own nearest rents.
 
-    Writes the blends as ``donor_weights`` and both yearly rents as ``rent_paths``. Returns per
-    treated city its main donor, the yearly fit before the policy (``pre_rmse``) and the mean
-    ``gap`` afterwards; a gap no larger than ``pre_rmse`` means little.
+    Writes the blends as ``donor_weights`` and both rents of all years as ``rent_paths``. Returns
+    every treated city with its main donor, the yearly fit before the policy (``pre_rmse``) and the
+    mean ``gap`` afterwards; a gap no larger than ``pre_rmse`` means little. Where there is no gap,
+    ``reason`` says why.
     """
-    before = range(policy_year - PRE_POLICY_YEARS, policy_year)
-    years = range(before.start, last_year + 1)
-    profiles = _city_profiles(spark, data_dir, years)
-    treated = profiles.where("treated = 1")
-    donors = (
-        profiles.where("treated = 0")
-        .dropna(subset=[f"rent_{year}" for year in before])
-        .withColumn("base", F.col(f"rent_{before[-1]}"))
-    )
-    path = _period_means(before, years_per_period)
-    targets = _gaps_filled(treated, before).withColumns(path)
-    weights = donor_weights(targets, donors.withColumns(path), "geo_id", list(path), penalty)
-    paths = _blended_rents(weights, donors, years).join(
-        _by_year(treated, years, "geo_id"), ["geo_id", "year"]
+    rents = RentPanel(spark, data_dir).of_size(unit_type)
+    yearly = materialize(
+        rents.groupBy("geo_id", "treated", "year").agg(F.avg("rent").alias("rent"))
     )
+    controls, treated = (yearly.where(f"treated = {group}").drop("treated") for group in (0, 1))
+    growth = common_growth(controls, "geo_id", "rent")
+    before = [year for year in growth if year < policy_year]
+    donors = filled_paths(controls, "geo_id", "rent", growth)
+    donors = materialize(donors.where(F.col("first_year") < policy_year))
+    weights = _fitted_weights(treated, donors, before, penalty)
+    paths = _blended_rents(weights, donors).join(treated, ["geo_id", "year"], "full")
     store = TableStore(spark, output_dir)
     store.replace_all({"donor_weights": weights, "rent_paths": paths})
-    blends = _blend_summaries(store.read("donor_weights"))
-    return blends.join(_gap_summaries(store.read("rent_paths"), policy_year), "geo_id")
+
+    reason = (
+        F.when(F.lit(not before), "no_donors")
+        .when(F.isnull("donors"), "no_comparable_rent_before_policy")
+        .when(F.isnull("gap"), "no_comparable_rent_after_policy")
+    )
+    return (
+        read_table(spark, data_dir, "cities")
+        .where("treatment_group = 1")
+        .select("geo_id")
+        .join(_blend_summaries(store.read("donor_weights")), "geo_id", "left")
+        .join(_gap_summaries(store.read("rent_paths"), policy_year), "geo_id", "left")
+        .withColumn("reason", reason)
+    )
 
 
 def rent_forecast(

@@ -2,7 +2,10 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from rentscope.jobs import JOBS
 from rentscope.runtime import materialize
@@ -63,6 +66,8 @@ def like_a_cluster(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at the middle scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -76,6 +81,53 @@ def odd_dir(tmp_path_factory, odd_rows):
     return land(tmp_path_factory.mktemp("odd"), **odd_rows)
 
 
+@pytest.fixture(scope="session")
+def tables(spark, odd_rows):
+    """The odd rows in pandas, for working out results without Spark."""
+    return {
+        name: pd.DataFrame(rows, columns=StructType.fromDDL(SCHEMAS[name]).names)
+        for name, rows in odd_rows.items()
+    }
+
+
+@pytest.fixture(scope="session")
+def whole_panel(tables, odd_rows):
+    """The distinct dated rents of both groups, with the terms of the regressions."""
+    # As tuples, because pandas takes a null rent and a NaN for the same.
+    is_copy = pd.Series(odd_rows["annual_rents"]).duplicated()
+    rents = tables["annual_rents"][~is_copy].dropna(subset="reference_period")
+    cities = tables["cities"].query("treatment_group in (0, 1)")
+    rows = rents.drop(columns="city_name").merge(cities, on="geo_id")
+    days = tables["daily_rates"][np.isfinite(tables["daily_rates"].policy_rate)]
+    rates = days.policy_rate.groupby([date.year for date in days.rate_date]).mean().round(2)
+    year = rows.reference_period.map(lambda date: date.year)
+    return rows.assign(
+        rent=rows.avg_rent_cad,
+        year=year,
+        intercept=1.0,
+        treated=rows.treatment_group.astype(int),
+        post=1.0 * (year >= 2018),
+        treated_post=rows.treatment_group * (year >= 2018),
+        rate=year.map(rates),
+    )
+
+
+@pytest.fixture(scope="session")
+def panel(whole_panel):
+    return whole_panel[np.isfinite(whole_panel.rent)]
+
+
+@pytest.fixture(scope="session")
+def sample(panel):
+    order = ["city_name", "geo_id", "unit_type", "reference_period", "rent"]
+    return panel.dropna(subset="rate").sort_values(order)
+
+
+@pytest.fixture(scope="session")
+def users(tables):
+    return tables["experiment_users"].drop_duplicates().query("arm in ('A', 'B')")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))

@@ -9,6 +9,7 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,6 +61,11 @@ def land(folder, **tables):
     return str(folder)
 
 
+def stored_rows(folder):
+    """The number of rows in each Parquet file below a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
 def at(text):
     return datetime.datetime.fromisoformat(text)
 
@@ -68,6 +74,22 @@ def day(text):
     return datetime.date.fromisoformat(text)
 
 
+def least_squares(x, y):
+    """The coefficients and the residuals."""
+    estimates = np.linalg.lstsq(x, y)[0]
+    return estimates, np.asarray(y - x @ estimates)
+
+
+def student_tails(t, df):
+    """The two-sided p-value of ``t``, by integrating the density over ``atan(t / √df)``."""
+
+    def beyond(angle):
+        angles = np.linspace(angle, math.pi / 2, 2_000_001)
+        return np.trapezoid(np.cos(angles) ** (df - 1), angles)
+
+    return beyond(math.atan(abs(t) / math.sqrt(df))) / beyond(0)
+
+
 def plan_of(result):
     """The physical plan as text; the final one if the DataFrame has been collected."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -6,62 +6,15 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql.types import StructType
 
-from rentscope.operators.synthetic import blend_weights
 from rentscope.plans import enrolment, experiments, policy, projections, reports, robustness
 from rentscope.sources.store import TableStore
-from rentscope.sources.tables import SCHEMAS
 from tests.odd_tables import CITIES, NAN
-from tests.support import assert_rows, day, land
+from tests.support import assert_rows, day, land, least_squares, student_tails
 
 TERMS = ["intercept", "treated", "post", "treated_post", "rate"]
 
 
-@pytest.fixture(scope="module")
-def tables(odd_rows):
-    return {
-        name: pd.DataFrame(rows, columns=StructType.fromDDL(SCHEMAS[name]).names)
-        for name, rows in odd_rows.items()
-    }
-
-
-@pytest.fixture(scope="module")
-def panel(tables):
-    """The distinct finite rents of both groups, with the terms of the regressions."""
-    rents = tables["annual_rents"].drop_duplicates().dropna(subset="reference_period")
-    rents = rents[np.isfinite(rents.avg_rent_cad)].drop(columns="city_name")
-    rows = rents.merge(tables["cities"].query("treatment_group in (0, 1)"), on="geo_id")
-    days = tables["daily_rates"][np.isfinite(tables["daily_rates"].policy_rate)]
-    rates = days.policy_rate.groupby([date.year for date in days.rate_date]).mean().round(2)
-    year = rows.reference_period.map(lambda date: date.year)
-    return rows.assign(
-        rent=rows.avg_rent_cad,
-        year=year,
-        intercept=1.0,
-        treated=rows.treatment_group,
-        post=1.0 * (year >= 2018),
-        treated_post=rows.treatment_group * (year >= 2018),
-        rate=year.map(rates),
-    )
-
-
-@pytest.fixture(scope="module")
-def sample(panel):
-    order = ["city_name", "geo_id", "unit_type", "reference_period", "rent"]
-    return panel.dropna(subset="rate").sort_values(order)
-
-
-@pytest.fixture(scope="module")
-def users(tables):
-    return tables["experiment_users"].drop_duplicates().query("arm in ('A', 'B')")
-
-
-def least_squares(x, y):
-    estimates = np.linalg.lstsq(x, y)[0]
-    return estimates, np.asarray(y - x @ estimates)
-
-
 def test_serial_correlation_and_conditioning(spark, odd_dir, sample):
     expected = []
     for model, terms in {"baseline": TERMS[:4], "controlled": TERMS}.items():
@@ -77,8 +30,10 @@ def test_clustered_errors(spark, odd_dir, sample):
     scores = x.mul(errors, axis=0).groupby(sample.geo_id).sum().to_numpy()
     n, cities, bread = len(x), len(scores), np.linalg.inv(x.T @ x)
     variance = bread @ scores.T @ scores @ bread * cities / (cities - 1) * (n - 1) / (n - 5)
-    expected = zip(TERMS, [n] * 5, [cities] * 5, estimates, np.diag(variance) ** 0.5)
-    assert_rows(robustness.did_clustered_errors(spark, odd_dir).drop("p_value"), expected)
+    errors = np.diag(variance) ** 0.5
+    p_values = [student_tails(t, cities - 1) for t in estimates / errors]
+    expected = zip(TERMS, [n] * 5, [cities] * 5, estimates, errors, p_values)
+    assert_rows(robustness.did_clustered_errors(spark, odd_dir), expected)
 
 
 def test_two_way_fixed_effects(spark, odd_dir, panel):
@@ -244,25 +199,69 @@ def test_forecast_covers_odd_series_and_never_sees_the_future(spark, odd_dir, od
     assert_rows(again.drop("actual_rent"), forecasts, relative=1e-12)
 
 
-@pytest.mark.parametrize("years_per_period", [1, 3])
-def test_synthetic_control_recovers_a_planted_gap(spark, tmp_path, years_per_period):
-    years = np.arange(2009, 2022)
-    age = years - 2009
-    controls = {5: 800 + 10.0 * age, 8: 900 + 50.0 * age, 9: 3000 - 9.0 * age}
-    treated = 0.4 * controls[5] + 0.6 * controls[8] + 100 * (years >= 2018)
-    paths = {1: treated, 2: np.where(years == 2012, NAN, treated), **controls}
-    # City 3 has no past to match, and city 10 has a hole that rules it out as a donor.
-    paths |= {3: np.where(years < 2018, NAN, treated), 10: np.where(years == 2010, NAN, treated)}
-    extract = [yearly_rent(city, *point) for city in paths for point in zip(years, paths[city])]
-    data_dir = land(tmp_path, cities=CITIES, annual_rents=extract * 2)
-    store = TableStore(spark, tmp_path / "out")
+@pytest.mark.parametrize("n_others", [0, 300], ids=["alone", "among slow and noisy series"])
+def test_forecast_follows_steady_growth_however_steep(spark, tmp_path, n_others):
+    draw, years = np.random.default_rng(1), range(2015, 2026)
+    steep = [yearly_rent(-1, year, 100 * 1.4 ** (year - 2020)) for year in years[5:]]
+    others = [
+        yearly_rent(city, year, 900 * 1.03 ** (year - 2015) * draw.normal(1, 0.01))
+        for city in range(n_others)
+        for year in years
+    ]
+    forecasts = projections.rent_forecast(spark, land(tmp_path, annual_rents=steep + others))
+    assert forecasts.where("geo_id = -1").first().predicted_rent == pytest.approx(537.82, rel=0.02)
 
-    result = projections.synthetic_control(
-        spark, data_dir, store.root, penalty=1e-4, years_per_period=years_per_period
+
+def run_synthetic_control(spark, folder, years, paths, **options):
+    extract = [yearly_rent(city, *point) for city in paths for point in zip(years, paths[city])]
+    data_dir, store = land(folder, cities=CITIES, annual_rents=extract * 2), TableStore(spark)
+    return projections.synthetic_control(spark, data_dir, store.root, **options), store
+
+
+def test_synthetic_control_tracks_every_year_and_answers_for_every_treated_city(spark, tmp_path):
+    years = np.arange(2000, 2030)
+    zigzag, after = 800 + 200.0 * ((years - 2000) % 3), years >= 2018
+    early_and_late = np.where((years < 2009) | after, zigzag + 50 * after, NAN)
+    # Donor 8 has the same mean as the treated cities over any three years, but not their path.
+    paths = {1: zigzag, 2: early_and_late, 5: zigzag + 1, 8: 2000 - zigzag + 300 * after}
+    result, _ = run_synthetic_control(spark, tmp_path, years, paths)
+    figures = result.select(
+        "geo_id", "main_donor_geo_id", "pre_years", "post_years", "gap", "reason"
+    )
+    without_rents = 3, None, None, None, None, "no_comparable_rent_before_policy"
+    assert_rows(figures, [(1, 5, 18, 12, -1.0, None), (2, 5, 9, 12, 49.0, None), without_rents])
+
+
+def test_synthetic_control_weights_equal_those_of_another_solver(spark, tmp_path):
+    years, draw = np.arange(2005, 2022), np.random.default_rng(2)
+    donors = {city: 1000 + draw.normal(0, 60, len(years)).cumsum() for city in (5, 8, 9, 10, 11)}
+    treated = 0.4 * donors[5] + 0.35 * donors[8] + 0.25 * donors[9] + 100 * (years >= 2018)
+    paths = {1: treated, 2: np.where(years % 4 == 0, NAN, treated), **donors}
+    result, store = run_synthetic_control(spark, tmp_path, years, paths, penalty=0.01)
+
+    stored = store.read("donor_weights").collect()
+    for city in (1, 2):
+        offsets = (np.array(list(donors.values())) - treated)[:, (years < 2018) & (paths[city] > 0)]
+        gram = offsets @ offsets.T / (offsets**2).sum()
+        weights = np.full(len(donors), 1 / len(donors))
+        for _ in range(50_000):
+            weights *= np.exp(-2 * gram @ weights - 0.01 * np.diag(gram))
+            weights /= weights.sum()
+        found = {row.donor: row.weight for row in stored if row.geo_id == city}
+        assert [found.get(donor, 0) for donor in donors] == pytest.approx(weights, abs=1e-5)
+    assert_rows(result.where("reason IS NULL").select("gap"), [(100.0,)] * 2, relative=0.05)
+
+
+def test_a_donor_with_gaps_follows_the_growth_of_the_other_controls(spark, tmp_path):
+    years = np.arange(2010, 2022)
+    growth = np.cumprod(1 + years % 3 / 20)
+    gappy = np.where(np.isin(years, [2010, 2011, 2015, 2019, 2021]), NAN, 1000 * growth)
+    paths = {1: 1000 * growth + 80 * (years >= 2018), 5: gappy, 8: 3000 * growth}
+    paths[2] = np.where(years < 2018, paths[1], NAN)
+    result, _ = run_synthetic_control(spark, tmp_path, years, paths)
+    figures = result.where("geo_id < 3").select("main_donor_geo_id", "pre_rmse", "gap", "reason")
+    assert_rows(figures, [(5, 0.0, 80.0, None), (5, 0.0, None, "no_comparable_rent_after_policy")])
+    other_size, _ = run_synthetic_control(
+        spark, tmp_path / "again", years, paths, unit_type="Bachelor"
     )
-    figures = result.select("geo_id", "main_donor_geo_id", "pre_years", "post_years", "gap")
-    assert_rows(figures, [(1, 8, 9, 4, 100.0), (2, 8, 8, 4, 100.0)], relative=1e-3)
-    offsets = (np.array(list(controls.values())) - treated)[:, years < 2018]
-    offsets = offsets.reshape(len(controls), -1, years_per_period).mean(axis=2)
-    weights = [pair for pair in zip(controls, blend_weights(offsets, 1e-4)) if pair[1] > 0]
-    assert_rows(store.read("donor_weights").where("geo_id = 1").drop("geo_id"), weights)
+    assert_rows(other_size.select("reason"), [("no_donors",)] * 3)
