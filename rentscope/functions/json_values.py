@@ -1,10 +1,17 @@
-"""JSON parsing that is strict about syntax and forgiving about content."""
+"""JSON parsing that is strict about syntax and forgiving about content.
+
+Declare every field as a variant and read it with the functions here. They are then the only rules
+for what a field means, whichever of Spark's parsers has handled the document.
+"""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions.formula import formula
 from rentscope.functions.numeric import is_finite
+from rentscope.runtime import apply_defaults
 
 _PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
 _NUMBER_TYPES = r"\A(BIGINT|DECIMAL|DOUBLE)"
@@ -13,27 +20,42 @@ _STANDARD_JSON = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'mismatch')"""
 
+# JSON allows a key to repeat. Spark's variants do so only under this session setting.
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Keys that no text can know, and so cannot forge.
+_OPENING, _CLOSING = uuid.uuid4().hex, uuid.uuid4().hex
+
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add column ``name``: the JSON in ``text`` read as ``schema``.
 
     It is null unless the whole text is one valid JSON value. A part of the wrong type is null by
-    itself and leaves its neighbours alone.
+    itself and leaves its neighbours alone. Of a repeated key the last value counts, for which the
+    session is set to allow such keys in variants.
 
     Spark's parsers stop after the first value and overlook what follows, so the text is framed
-    in an object whose last field is reached only if the text ends where it should. ``from_json``
-    is the quicker parser, but one odd element costs it a whole array; the documents it objects
-    to are read again as variants.
+    in an object that comes out with exactly its two keys only if the text is one value.
+    ``from_json`` is the quicker parser, but one odd element costs it a whole array; the documents
+    it objects to are read again as variants.
     """
-    framed = """concat('{"content":[', v.text, '],"closed":true}')"""
-    frame = f"'struct<content: array<{schema}>, closed: boolean, mismatch: string>'"
+    apply_defaults(rows.sparkSession, _REPEATED_KEYS)
+    framed = f"""concat('{{"frame":{{"{_OPENING}":[', v.text, '],"{_CLOSING}":[]}}}}')"""
+    outer = f"'struct<frame: map<string, array<{schema}>>, mismatch: string>'"
     frames = f"""transform(
-        array(from_json({framed}, {frame}, {_STANDARD_JSON})),
+        array(from_json({framed}, {outer}, {_STANDARD_JSON})),
         quick -> IF(quick.mismatch IS NULL, quick,
-                    try_variant_get(try_parse_json({framed}), '$', {frame})))"""
-    contents = f"filter({frames}, frame -> frame.closed AND size(frame.content) = 1).content"
+                    try_variant_get(try_parse_json({framed}), '$', {outer})).frame)"""
+    intact = f"size(f) = 2 AND size(f['{_OPENING}']) = 1 AND size(f['{_CLOSING}']) = 0"
+    contents = f"transform({frames}, f -> IF({intact}, f['{_OPENING}'][0], NULL))"
     # A generator runs once per row; a projection would be copied into every later filter.
-    return rows.withColumn(name, F.explode_outer(formula(f"get({contents}, 0)", text=text)))
+    return rows.withColumn(name, F.explode_outer(formula(contents, text=text)))
+
+
+def json_member(members: Column, key: Column) -> Column:
+    """The last value of ``key`` in a JSON object that was read as a map."""
+    from_the_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
+    return F.get(F.map_values(members), F.size(members) - from_the_end)
 
 
 def json_text(value: Column) -> Column:
@@ -41,11 +63,17 @@ def json_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def json_integer(value: Column, kind: str) -> Column:
+    """A variant that is a JSON number without fraction or exponent, if it fits type ``kind``."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", kind))
+
+
 def json_numeral(value: Column) -> Column:
     """The digits of a variant that is a JSON number or a string holding a plain decimal.
 
-    Anything else is null, including strings such as ``1e3`` or ``NaN`` that a cast accepts.
+    Anything else is null, including strings such as ``1e3`` or ``NaN`` that a cast accepts, and
+    numbers too large for a double.
     """
     text = json_text(value)
-    is_number = F.schema_of_variant(value).rlike(_NUMBER_TYPES) & is_finite(text.try_cast("double"))
-    return F.when(text.rlike(_PLAIN_DECIMAL) | is_number, text)
+    is_numeral = text.rlike(_PLAIN_DECIMAL) | F.schema_of_variant(value).rlike(_NUMBER_TYPES)
+    return F.when(is_numeral & is_finite(text.try_cast("double")), text)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.functions.json_values import json_integer, json_text
 from rentscope.sources.responses import STATUS_ENVELOPE, Feed, status_envelope_failure
 
 # Shown in place of a label that the description leaves out.
@@ -14,17 +15,17 @@ CUBE_FEED = Feed(
     body_schema="""array<struct<
         status: string,
         object: struct<
-            cubeTitleEn: string, cubeTitleFr: string, cubeStartDate: string, cubeEndDate: string,
-            frequencyCode: string,
+            cubeTitleEn: variant, cubeTitleFr: variant,
+            cubeStartDate: variant, cubeEndDate: variant, frequencyCode: variant,
             dimension: array<struct<
-                dimensionNameEn: string,
-                member: array<struct<memberId: bigint, memberNameEn: string>>>>>>>""",
+                dimensionNameEn: variant,
+                member: array<struct<memberId: variant, memberNameEn: variant>>>>>>>""",
     failure=status_envelope_failure,
 )
 
 
-def _label(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(NOT_AVAILABLE))
+def _label(field: str) -> Column:
+    return F.coalesce(json_text(F.col(field)), F.lit(NOT_AVAILABLE))
 
 
 def _length(items: str) -> Column:
@@ -60,11 +61,11 @@ def members(parsed: DataFrame) -> DataFrame:
         _label("entry.dimensionNameEn").alias("dimension_name"),
         F.posexplode("entry.member").alias("member_index", "member"),
     )
-    return listed.selectExpr(
+    return listed.select(
         "product_id",
         "dimension_position",
-        "member_index + 1 AS member_position",
+        F.expr("member_index + 1 AS member_position"),
         "dimension_name",
-        "member.memberId AS member_id",
-        "member.memberNameEn AS member_name",
+        json_integer(F.col("member.memberId"), "bigint").alias("member_id"),
+        json_text(F.col("member.memberNameEn")).alias("member_name"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.json_values import json_numeral
+from rentscope.functions.json_values import json_member, json_numeral
 from rentscope.functions.numeric import mean_half_even
 from rentscope.functions.periods import iso_date, within_years
 from rentscope.operators.screening import Screened, screen
@@ -12,7 +12,7 @@ from rentscope.sources.responses import Feed
 RATE_PLACES = 2
 
 # Nearly every entry reads like {"v":"1.75"}. Only the others are worth parsing as JSON.
-_USUAL_ENTRY = r'\A\{"v": ?"(-?\d+(?:\.\d+)?)"\}\z'
+_USUAL_ENTRY = r'\A\{"v": ?"(-?\d{1,18}(?:\.\d+)?)"\}\z'
 
 RATE_FEED = Feed(
     request_key=("series_id",),
@@ -29,7 +29,7 @@ def observations(parsed: DataFrame) -> DataFrame:
     ``rate_date`` and ``quoted_rate`` are null where ``date_text`` and ``entry_text`` cannot be
     read. The rate stays text, so that means can be taken in decimal arithmetic.
     """
-    date, entry = F.col("item.d"), F.try_element_at("item", "series_id")
+    date, entry = (json_member(F.col("item"), key) for key in (F.lit("d"), F.col("series_id")))
     rate = F.coalesce(
         F.nullif(F.regexp_extract(entry, _USUAL_ENTRY, 1), F.lit("")),
         json_numeral(F.try_variant_get(F.try_parse_json(entry), "$.v", "variant")),
