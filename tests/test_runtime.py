@@ -33,8 +33,8 @@ def test_a_cluster_uses_the_shared_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_what_only_one_machine_sees():
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
         runtime.shared_folder(cluster_session())
-    with pytest.raises(ValueError, match="JDBC URL"):
-        Database.in_process(cluster_session())
+    with pytest.raises(ValueError, match="JDBC URL"), Database.in_process(cluster_session()):
+        pass
 
 
 def test_materialized_rows_lie_in_the_shared_folder_and_outlive_their_source(spark, tmp_path):

@@ -69,8 +69,15 @@ def test_a_store_replaces_by_default_and_guards_the_other_modes(spark, tmp_path)
     assert_rows(store.read("numbers"), [(0,), (0,), (1,)])
 
 
-def test_database_write_modes_and_split_reads(spark):
-    database = Database.in_process(spark)
+@pytest.fixture
+def database(spark):
+    with Database.in_process(spark) as trial:
+        yield trial
+    with pytest.raises(Py4JJavaError, match="not found"):
+        trial.execute([])
+
+
+def test_database_write_modes_and_split_reads(spark, database):
     database.write("numbers", spark.range(5), "fail")
     database.write("numbers", frame(spark, [(number,) for number in range(40)], "id long"))
     database.write("numbers", frame(spark, [(None,)], "id long"), "append")
@@ -91,8 +98,7 @@ def star_with(spark, *facts):
     return {t.name: frame(spark, rows[t.name], t.schema.simpleString()) for t in STAR}
 
 
-def test_publishing_swaps_all_tables_or_none(spark):
-    database = Database.in_process(spark)
+def test_publishing_swaps_all_tables_or_none(spark, database):
     named_facts = 'SELECT "rent_id", "city_name" FROM "fact_rent" JOIN "dim_city" USING ("city_id")'
     database.publish(STAR, star_with(spark, (1, 1)))
     with pytest.raises(Py4JJavaError, match="oreign key"):
