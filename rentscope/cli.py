@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
 
 from rentscope.jobs import JOBS
 from rentscope.session import build_session
@@ -12,6 +13,11 @@ from rentscope.sources.csv_files import write_csv
 from rentscope.sources.store import TableStore
 
 
+def _statements_in(folder: str) -> dict[str, str]:
+    """The texts of the ``.sql`` files in a local folder, by the files' names."""
+    return {file.stem: file.read_text("utf-8") for file in sorted(Path(folder).glob("*.sql"))}
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Offer every optional parameter of the job as an option of the same name and type."""
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
@@ -19,6 +25,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
         if kind is bool:
             parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+        elif typing.get_origin(kind) is Mapping:
+            parser.add_argument(option, type=_statements_in, help="folder of .sql files")
         else:
             worth_showing = default is not None and "\n" not in str(default)
             shown = f"default: {default}" if worth_showing else None

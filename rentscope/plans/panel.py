@@ -1,6 +1,7 @@
 """The rent panel that all policy jobs start from."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from rentscope.functions.periods import before_year
 from rentscope.operators.did import post_flag
 from rentscope.operators.joins import lookup
 from rentscope.sources.tables import read_table
+from rentscope.warehouse.schema import DIM_CITY, DIM_PROPERTY_TYPE, MART
+from rentscope.warehouse.storage import Warehouse
 from rentscope.warehouse.yearly import annual_rates
 
 EFFECT_TERM = "treated_post"
@@ -43,12 +46,16 @@ class RentPanel:
         """The condition on the extract that keeps the years before the policy."""
         return before_year("reference_period", self.policy_year)
 
+    def extract(self) -> DataFrame:
+        """The distinct rents that were delivered, usable or not."""
+        return read_table(self.spark, self.data_dir, "annual_rents").distinct()
+
     def rows(self, *conditions: Column) -> DataFrame:
         """All dated rows of listed cities, or those meeting ``conditions`` on the extract."""
-        extract = self._read("annual_rents").where("reference_period IS NOT NULL")
+        extract = self.extract().where("reference_period IS NOT NULL")
         for condition in conditions:
             extract = extract.where(condition)
-        points = extract.distinct().select(
+        points = extract.select(
             "geo_id",
             "unit_id",
             "unit_type",
@@ -56,7 +63,7 @@ class RentPanel:
             F.year("reference_period").alias("year"),
             finite("avg_rent_cad").alias("rent"),
         )
-        cities = self._read("cities").select("geo_id", *study.CITY_KEY, "treatment_group")
+        cities = self._cities().select("geo_id", *study.CITY_KEY, "treatment_group")
         return with_design(lookup(points, cities, ["geo_id"]), self.policy_year)
 
     def observed(self, *conditions: Column) -> DataFrame:
@@ -69,13 +76,39 @@ class RentPanel:
 
     def with_rate(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add each year's mean policy rate as ``rate``."""
-        rates = annual_rates(self._read("daily_rates"), "policy_rate").toDF("year", "rate")
         # One row per year: bounded by the calendar.
-        return rows.join(F.broadcast(rates), "year", how)
+        return rows.join(F.broadcast(self._rates().toDF("year", "rate")), "year", how)
 
     def sample(self, *conditions: Column) -> DataFrame:
         """The observed rows of years with a rate. Models with and without it use the same rows."""
         return self.with_rate(self.observed(*conditions), "inner")
 
-    def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def _cities(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "cities")
+
+    def _rates(self) -> DataFrame:
+        return annual_rates(read_table(self.spark, self.data_dir, "daily_rates"), "policy_rate")
+
+
+class MartPanel(RentPanel):
+    """The same views of the mart in the warehouse folder ``data_dir``. Its keys serve as ids."""
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.data_dir)
+
+    def extract(self) -> DataFrame:
+        """The mart's rents. It has one per city, flat size and year."""
+        return self._warehouse.denormalized(MART, [DIM_PROPERTY_TYPE]).selectExpr(
+            "city_id AS geo_id",
+            "property_type_id AS unit_id",
+            "type_name AS unit_type",
+            "make_date(year, 1, 1) AS reference_period",
+            "avg_rent_cad",
+        )
+
+    def _cities(self) -> DataFrame:
+        return self._warehouse.read(DIM_CITY).withColumnRenamed("city_id", "geo_id")
+
+    def _rates(self) -> DataFrame:
+        return self._warehouse.read(MART).select("year", "avg_policy_rate").dropna().distinct()

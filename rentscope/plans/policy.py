@@ -81,29 +81,17 @@ def _goodness_of_fit(fits: DataFrame) -> DataFrame:
     )
 
 
-def policy_effect_study(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    policy_year: int = POLICY_YEAR,
-) -> DataFrame:
-    """Run the whole study and return the policy effect with and without the rate control.
-
-    Writes the tables ``panel``, ``cell_sizes``, ``city_changes``, ``naive_effect``,
-    ``group_trends``, ``coefficients`` and ``fit_statistics``. The panel is built once, and all the
-    others are computed from the stored copy. ``excluded`` counts the distinct rows of the extract
-    that the regressions could not use.
-    """
-    store, source = TableStore(spark, output_dir), RentPanel(spark, data_dir, policy_year)
+def run_study(source: RentPanel, store: TableStore) -> DataFrame:
+    """Write the tables of ``policy_effect_study`` for any panel, and return the two effects."""
     delivered, _ = run_together(
-        spark,
-        read_table(spark, data_dir, "annual_rents").distinct().count,
+        source.spark,
+        source.extract().count,
         lambda: store.write("panel", source.with_rate(source.rows())),
     )
     panel = store.read("panel")
     observed = panel.where("rent IS NOT NULL AND treated IN (0, 1)")
     focus = observed.where(F.col("unit_type") == FOCUS_UNIT)
-    changes = _city_changes(focus, policy_year)
+    changes = _city_changes(focus, source.policy_year)
     fits = materialize(fit_ols(observed, "rent", MODELS))
     store.replace_all(
         {
@@ -119,6 +107,22 @@ def policy_effect_study(
     return effects.select("model", "n", (delivered - F.col("n")).alias("excluded"), *EFFECT_COLUMNS)
 
 
+def policy_effect_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy_year: int = POLICY_YEAR,
+) -> DataFrame:
+    """Run the whole study and return the policy effect with and without the rate control.
+
+    Writes the tables ``panel``, ``cell_sizes``, ``city_changes``, ``naive_effect``,
+    ``group_trends``, ``coefficients`` and ``fit_statistics``. The panel is built once, and all the
+    others are computed from the stored copy. ``excluded`` counts the distinct rows of the extract
+    that the regressions could not use.
+    """
+    return run_study(RentPanel(spark, data_dir, policy_year), TableStore(spark, output_dir))
+
+
 def policy_panel(spark: SparkSession, data_dir: str, policy_year: int = POLICY_YEAR) -> DataFrame:
     """Build the panel of cities, flat sizes and years with its flags and the annual policy rate."""
     panel = RentPanel(spark, data_dir, policy_year)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rentscope import study
 from rentscope.functions.numeric import finite, is_finite, mean_half_up, to_decimal
 from rentscope.functions.periods import is_calendar_month, month_start
+from rentscope.functions.statements import run_select
 from rentscope.operators.joins import broadcast_if_short, lookup
 from rentscope.operators.ordering import number_rows
 from rentscope.operators.quantiles import QUARTILES, approximate_quantiles, box_statistics
@@ -195,10 +196,10 @@ def warehouse_sql_query(
 ) -> DataFrame:
     """Run one SELECT over the input tables by name; by default a yearly summary per province.
 
-    With ``warehouse_dir`` the tables of that loaded warehouse can be named as well.
+    With ``warehouse_dir`` the tables of that loaded warehouse can be named as well. A cast to
+    ``numeric`` without a precision is refused, because Spark would drop the cents.
     """
     register_tables(spark, data_dir)
     if warehouse_dir:
         Warehouse(spark, warehouse_dir).register_views()
-    # Only a query parses inside parentheses, so the text cannot drop or overwrite anything.
-    return spark.sql(f"(\n{statement.strip().removesuffix(';')}\n)")
+    return run_select(spark, statement)

@@ -4,21 +4,53 @@ Each reads the warehouse in ``warehouse_dir``. Without one, it first loads a war
 scratch folder, which makes it a check of the whole way from raw data to the answer.
 """
 
-from collections.abc import Callable
+import logging
+import re
+from collections.abc import Callable, Mapping
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import study
+from rentscope.functions.statements import LossyCastError, run_select
 from rentscope.operators.regression import coefficient_table, fit_ols
-from rentscope.plans.panel import EFFECT_TERM, MODELS, with_design
-from rentscope.plans.policy import EFFECT_COLUMNS
+from rentscope.plans.panel import EFFECT_TERM, MODELS, MartPanel, with_design
+from rentscope.plans.policy import EFFECT_COLUMNS, run_study
 from rentscope.plans.reports import city_means
+from rentscope.runtime import small_frame
+from rentscope.sources.store import TableStore
 from rentscope.warehouse.loading import load_feeds, load_monthly_reports
 from rentscope.warehouse.schema import DIM_CITY, DIM_PROPERTY_TYPE, DIM_TIME, FACT_RENT, MART
 from rentscope.warehouse.storage import Warehouse
 
-__all__ = ["warehouse_city_report", "warehouse_policy_effect"]
+__all__ = [
+    "warehouse_city_report",
+    "warehouse_report_batch",
+    "warehouse_policy_effect",
+    "warehouse_policy_study",
+]
+
+log = logging.getLogger(__name__)
+
+_PROVINCE_YEARS = """
+    SELECT province_code, year, count(*) AS facts,
+           CAST(round(try_divide(sum(avg_rent_cad), count(avg_rent_cad))::{}, 2) AS numeric(10, 2))
+               AS avg_rent
+    FROM fact_rent
+    JOIN dim_property_type USING (property_type_id)
+    JOIN dim_time USING (time_id)
+    JOIN dim_city USING (city_id)
+    WHERE type_name = '2-Bedroom'
+    GROUP BY province_code, year
+"""
+
+# One report twice: as Spark needs it, and as it would be written for PostgreSQL.
+EXAMPLE_STATEMENTS = {
+    "sized_cast": _PROVINCE_YEARS.format("numeric(30, 18)"),
+    "bare_cast": _PROVINCE_YEARS.format("numeric"),
+}
 
 
 def _open(
@@ -43,6 +75,48 @@ def warehouse_city_report(
     return city_means(facts.where((F.col("year") == year) & (F.col("type_name") == unit_type)))
 
 
+def warehouse_report_batch(
+    spark: SparkSession,
+    data_dir: str,
+    statements: Mapping[str, str] | None = None,
+    warehouse_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run named SELECT statements over the stored star schema, and save each result.
+
+    A result replaces the table ``reports/<name>``. A statement that casts to ``numeric`` without a
+    precision, or is no valid query, is not run: it goes to ``refusals`` with a message, and stops
+    no other. Returns all results stacked by column name, each row with its ``statement`` and the
+    ``status`` ``ok``, and one row with ``refused`` for each of the others.
+    """
+    statements = EXAMPLE_STATEMENTS if statements is None else statements
+    if unfit := [name for name in statements if not re.fullmatch(r"[^\W_][\w.-]*", name)]:
+        raise ValueError(f"these cannot be names of tables: {unfit}")
+    _open(spark, data_dir, warehouse_dir, load_monthly_reports).register_views()
+    accepted, refusals = {}, []
+    for name, statement in statements.items():
+        try:
+            accepted[name] = run_select(spark, statement)
+        except (LossyCastError, AnalysisException) as refusal:
+            log.warning("statement %s was refused: %s", name, refusal)
+            refusals.append((name, str(refusal)))
+
+    store = TableStore(spark, output_dir)
+    refused = small_frame(spark, refusals, "statement string, message string")
+    store.replace_all(
+        {"refusals": refused, **{f"reports/{n}": rows for n, rows in accepted.items()}}
+    )
+    results = (
+        store.read(f"reports/{name}").withColumns({"statement": F.lit(name), "status": F.lit("ok")})
+        for name in accepted
+    )
+    return reduce(
+        lambda stacked, rows: stacked.unionByName(rows, allowMissingColumns=True),
+        results,
+        refused.select("statement", F.lit("refused").alias("status")),
+    )
+
+
 def warehouse_policy_effect(
     spark: SparkSession,
     data_dir: str,
@@ -55,3 +129,19 @@ def warehouse_policy_effect(
     fits = fit_ols(panel.withColumnRenamed("avg_policy_rate", "rate"), "avg_rent_cad", MODELS)
     effects = coefficient_table(fits).where(F.col("term") == EFFECT_TERM)
     return effects.select("model", "n", *EFFECT_COLUMNS)
+
+
+def warehouse_policy_study(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    output_dir: str | None = None,
+    policy_year: int = study.POLICY_YEAR,
+) -> DataFrame:
+    """Run the whole policy study on the stored mart, and return the effect under both models.
+
+    Writes the same tables as ``policy_effect_study``: the panel, its cell sizes, each city's
+    change, the groups' trends, and the coefficients and fit statistics of both regressions.
+    """
+    location = _open(spark, data_dir, warehouse_dir, load_feeds).store.root
+    return run_study(MartPanel(spark, location, policy_year), TableStore(spark, output_dir))
