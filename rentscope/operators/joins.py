@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CODE_LIST = 10_000
+# A list is broadcast up to this length. A longer one is joined by a shuffle, with the same result.
+SHORT_LIST_ROWS = 10_000
 
 
 def _detached(name: str) -> Column:
@@ -43,24 +44,14 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
 
 
 def broadcast_if_short(codes: DataFrame) -> DataFrame:
-    """Mark a list for broadcast if it has at most ``MAX_CODE_LIST`` rows, as found by counting.
+    """Mark a list for broadcast if it has at most ``SHORT_LIST_ROWS`` rows, as found by counting.
 
     A shuffle on a handful of codes would leave all but a handful of tasks idle. A longer list is
     returned as it is, and joins like any other table.
     """
-    return F.broadcast(codes) if codes.offset(MAX_CODE_LIST).isEmpty() else codes
+    return F.broadcast(codes) if codes.offset(SHORT_LIST_ROWS).isEmpty() else codes
 
 
-def code_list(codes: DataFrame) -> DataFrame:
-    """A short list, such as the flat sizes, as the sorted array ``codes`` of a single row.
-
-    More than ``MAX_CODE_LIST`` entries are an error.
-    """
-    entries = f"""IF(count(*) <= {MAX_CODE_LIST}, sort_array(collect_list(struct(*))),
-                     raise_error('a code list may have at most {MAX_CODE_LIST} entries'))"""
-    return codes.limit(MAX_CODE_LIST + 1).selectExpr(f"{entries} AS codes")
-
-
-def for_each_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Repeat every row for each entry of a code list, without shuffling ``rows``."""
-    return rows.select("*", F.inline(code_list(codes).scalar()))
+def grid(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every row with every code: a cross join, for results that are that product by definition."""
+    return rows.crossJoin(broadcast_if_short(codes))

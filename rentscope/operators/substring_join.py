@@ -1,66 +1,85 @@
 """Finding many search terms in many texts, by equi-joins."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.operators.joins import for_each_code, lookup
+from rentscope.runtime import run_together, small_frame
 
-# A longer text is searched in overlapping pieces, so that no position carries all of it along.
-PIECE_LENGTH = 256
+# The sieve has this many bits per needle, but no more than 16 MB. A fuller sieve lets more
+# stretches through to the join, which gives the same result.
+SIEVE_BITS_PER_NEEDLE = 256
+MAX_SIEVE_BITS = 1 << 27
 
+# A needle's anchor is its opening bytes, as many as the largest power of two within its size.
+_ANCHOR_WIDTH = "least(shiftleft(1, length(bin(size)) - 1), size)"
+_SIZE_CLASSES = "array<struct<width: int, sizes: array<int>>>"
 
-def _stretches(texts: DataFrame, widths: DataFrame) -> DataFrame:
-    """Every stretch of each ``width`` as an ``anchor``, with its ``start`` in a ``piece`` of text.
 
-    A piece reaches far enough to hold any needle with that anchor.
-    """
-    last_start = "length(text) - width + 1"
-    pieces = (
-        for_each_code(texts, widths)
-        .where("width <= length(text)")
-        .withColumn("offset", F.expr(f"explode(sequence(1, {last_start}, {PIECE_LENGTH}))"))
-        .selectExpr(
-            "_digest",
-            "width",
-            f"substring(text, offset, {PIECE_LENGTH} + 2 * width) AS piece",
-            f"least({last_start} - offset + 1, {PIECE_LENGTH}) AS starts",
-        )
-    )
-    return pieces.withColumn("start", F.expr("explode(sequence(1, starts))")).selectExpr(
-        "_digest", "piece", "start", "substring(piece, start, width) AS anchor"
+def _sieve(needles: DataFrame, n_bits: int) -> Column:
+    """An array of words with one bit set for the hash of each needle and of each anchor."""
+    hashes = F.array(F.xxhash64("needle"), F.expr("xxhash64(substring(needle, 1, width))"))
+    words = (
+        needles.select(F.explode(hashes).alias("hash"))
+        .groupBy(F.expr(f"pmod(hash, {n_bits}) div 64"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))"))
+        .toArrow()
     )
+    sieve = np.zeros(n_bits // 64, np.int64)
+    sieve[words.column(0).to_numpy()] = words.column(1).to_numpy()
+    return small_frame(needles.sparkSession, [(sieve,)], "sieve array<bigint>").scalar()
 
 
-def _matches(texts: DataFrame, needles: DataFrame) -> DataFrame:
-    """The pairs of a text's ``_digest`` and a ``_needle`` that the text contains."""
-    filed = needles.withColumn("size", F.length("_needle")).withColumn(
-        "width", F.expr("least(shiftleft(1, length(bin(size)) - 1), size)")
-    )
-    anchors = filed.groupBy(F.expr("left(_needle, width) AS anchor")).agg(
-        F.collect_set("size").alias("sizes")
+def _likely_needles(texts: DataFrame, needles: DataFrame) -> DataFrame:
+    """``_text_hash, _needle_hash`` for every needle in a text, and for a few other stretches."""
+    # Needles of n different sizes take n * n / 2 bytes, so the sizes are few however many they are.
+    sizes_by_width, n_needles = run_together(
+        texts.sparkSession, needles.groupBy("width").agg(
+            F.collect_set("size")
+        ).collect, needles.count
     )
-    candidates = (
-        lookup(_stretches(texts, filed.select("width").distinct()), anchors, ["anchor"])
+    n_bits = min(SIEVE_BITS_PER_NEEDLE * (n_needles + 1), MAX_SIEVE_BITS)
+    sieve = _sieve(needles, n_bits)
+
+    def stretch_hash(size: str) -> Column:
+        return F.expr(f"xxhash64(substring(text, start, {size}))")
+
+    def passes(hashed: Column) -> Column:
+        word = F.get(sieve, F.shiftright(F.pmod(hashed, F.lit(n_bits)), 6).cast("int"))
+        return F.getbit(word, hashed.bitwiseAND(63).cast("int")) == 1
+
+    classes = (f"({width}, array({', '.join(map(str, sizes))}))" for width, sizes in sizes_by_width)
+    size_classes = F.expr(f"array({', '.join(classes)})").cast(_SIZE_CLASSES)
+    return (
+        texts.select("*", F.inline(size_classes))
+        .where("width <= length(text)")
+        .withColumn("start", F.expr("explode(sequence(1, length(text) - width + 1))"))
+        .where(passes(stretch_hash("width")))
         .withColumn("size", F.explode("sizes"))
-        .selectExpr("_digest", "substring(piece, start, size) AS _needle")
+        .select("_text_hash", stretch_hash("size").alias("_needle_hash"))
+        .where(passes(F.col("_needle_hash")))
+        .distinct()
     )
-    return lookup(candidates, needles, ["_needle"], "left_semi").distinct()
 
 
 def substring_join(rows: DataFrame, text: Column, terms: DataFrame, needle: Column) -> DataFrame:
     """Join ``rows`` to those ``terms`` whose ``needle`` occurs anywhere in the row's ``text``.
 
-    Neither side has to fit in memory, and no text is tried against every needle. A needle is
-    filed under an anchor: its opening characters, as many as the largest power of two within its
-    length. Every position of a distinct text is looked up among the anchors, which tells the
-    lengths of the needles that could start there; the stretches of those lengths are then looked
-    up among the needles themselves. Both lookups have one row per key, so needles that begin alike
-    do not multiply the work.
+    Neither side has to fit in memory, and no text is tried against every needle. Each task runs
+    over the positions of its distinct texts with a bit sieve of bounded size. Where an anchor may
+    start, it tries the sizes of the needles with anchors that wide. Only the stretches that pass
+    both tests are shuffled, each as two hashes, and a last comparison of the texts makes the
+    result exact.
     """
-    rows = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-    terms = terms.withColumn("_needle", needle)
-    matches = _matches(
-        rows.select("_digest", text.alias("text")).dropna().distinct(),
-        terms.select("_needle").dropna().distinct(),
+    rows = rows.withColumn("_text_hash", F.xxhash64(text))
+    terms = terms.withColumn("_needle_hash", F.xxhash64(needle))
+    texts = rows.select("_text_hash", text.cast("binary").alias("text")).dropna().distinct()
+    needles = (
+        terms.select(needle.cast("binary").alias("needle"))
+        .dropna()
+        .withColumn("size", F.length("needle"))
+        .withColumn("width", F.expr(_ANCHOR_WIDTH))
     )
-    return rows.join(matches.join(terms, "_needle"), "_digest").drop("_digest", "_needle")
+    likely = _likely_needles(texts, needles).join(terms, "_needle_hash")
+    pairs = rows.join(likely, "_text_hash").where(F.contains(text, needle))
+    return pairs.drop("_text_hash", "_needle_hash")

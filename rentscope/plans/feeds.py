@@ -1,12 +1,13 @@
 """Jobs over the landed JSON feeds: flatten them, audit them and plan the next requests."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope import study
-from rentscope.operators.joins import for_each_code
+from rentscope.operators.joins import grid
 from rentscope.operators.substring_join import substring_join
 from rentscope.operators.versions import top_per_key
 from rentscope.runtime import materialize, spread
@@ -14,7 +15,7 @@ from rentscope.sources import cube_feed, rate_feed, rent_feed
 from rentscope.sources.cube_feed import CUBE_FEED
 from rentscope.sources.rate_feed import RATE_FEED
 from rentscope.sources.rent_feed import RENT_FEED, SERIES_KEY
-from rentscope.sources.responses import distinct_responses, succeeded
+from rentscope.sources.responses import ENVELOPE_FAILURES, distinct_responses, succeeded
 from rentscope.sources.store import TableStore
 from rentscope.sources.tables import FETCH_ORDER, read_table
 
@@ -33,20 +34,27 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 
-def _log_failures(failures: DataFrame, what: str) -> None:
-    counts = dict(sorted(failures.groupBy("reasons").count().collect()))
+def _log_failures(by_reason: Mapping[str, int], what: str) -> None:
+    counts = {reason: count for reason, count in sorted(by_reason.items()) if count}
     log.info("skipped %d failed %s responses: %s", sum(counts.values()), what, counts)
 
 
-def rent_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_series_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Flatten every successful rent response into one row per data point.
 
-    This is the unfiltered history of the feed: all fetches and all points stay, and a field that
-    cannot be read is null. The number of skipped responses is logged.
+    This is the unfiltered history of the feed, stored as ``rent_points``: all fetches and all
+    points stay, and a field that cannot be read is null. The same pass counts the skipped responses
+    for the log.
     """
-    responses = read_table(spark, data_dir, "series_responses")
-    _log_failures(RENT_FEED.failures(spread(responses)), "rent")
-    return rent_feed.points(RENT_FEED.all_parsed(responses)).select(
+    responses, counts = read_table(spark, data_dir, "series_responses"), Observation()
+    parsed = RENT_FEED.parse(distinct_responses(responses))
+    failures = (
+        F.count_if(F.col("outcome") == reason).alias(reason) for reason in ENVELOPE_FAILURES
+    )
+    counted = parsed.observe(counts, *failures)
+    points = rent_feed.points(counted.where(succeeded())).select(
         "response_id",
         "point_position",
         *SERIES_KEY,
@@ -55,6 +63,10 @@ def rent_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_rent_cad",
         "symbol_code",
     )
+    store = TableStore(spark, output_dir)
+    store.write("rent_points", points)
+    _log_failures(counts.get, "rent")
+    return store.read("rent_points")
 
 
 def rent_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +103,7 @@ def series_request_plan(
         F.count_distinct("response_id").alias("attempts"),
         F.max(F.when(succeeded(), F.col("fetched_at"))).alias("last_success"),
     )
-    wanted = for_each_code(
+    wanted = grid(
         read_table(spark, data_dir, "cities").select("geo_id", "city_name"),
         read_table(spark, data_dir, "unit_types").select("unit_id", "type_name"),
     )
@@ -113,14 +125,16 @@ def rent_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is what the next warehouse refresh would change. A series fetched once has no revisions.
     """
-    successes = RENT_FEED.successes(
-        distinct_responses(read_table(spark, data_dir, "series_responses"))
-    )
-    newest_first = [F.desc(name) for name in FETCH_ORDER]
+    series = Window.partitionBy(*SERIES_KEY)
+    newest_first = series.orderBy(*map(F.desc, FETCH_ORDER))
+    # The limit on the rank also applies before the shuffle. Copies share a rank until after it.
     compared = (
-        top_per_key(successes, SERIES_KEY, newest_first, 2, "recency")
-        .withColumn("versions", F.count("*").over(Window.partitionBy(*SERIES_KEY)))
-        .where("versions = 2")
+        RENT_FEED.successes(spread(read_table(spark, data_dir, "series_responses")))
+        .withColumn("recency", F.dense_rank().over(newest_first))
+        .where("recency <= 2")
+        .withColumn("previous", F.lag("recency", default=0).over(newest_first))
+        .withColumn("versions", F.max("recency").over(series))
+        .where("recency > previous AND versions = 2")
     )
     both_sides = (
         rent_feed.points(RENT_FEED.parse(compared))
@@ -167,7 +181,7 @@ def cube_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     Each dataset is taken from its newest good description; the number of failed ones is logged.
     """
     newest, failures = CUBE_FEED.screen(spread(read_table(spark, data_dir, "cube_responses")))
-    _log_failures(failures, "cube")
+    _log_failures(dict(failures.groupBy("reasons").count().collect()), "cube")
     return cube_feed.dimensions(newest)
 
 

@@ -1,7 +1,8 @@
 """Jobs that load the warehouse.
 
 Every load sets unusable rows aside in ``quarantine/`` with their reasons, checks the schema's
-constraints before it replaces anything, and can simply be run again after a failure.
+constraints before it replaces anything, and can simply be run again after a failure. With
+``partition_by_period`` it stores the fact in a folder per month, and the mart in one per year.
 """
 
 import logging
@@ -40,6 +41,7 @@ def warehouse_refresh(
     structure_code: int = study.STRUCTURE_CODE,
     rate_series: str = study.POLICY_RATE_SERIES,
     periods: int = study.KEPT_PERIODS,
+    partition_by_period: bool = False,
 ) -> DataFrame:
     """Rebuild the star schema and the analysis mart from the landed rent and rate feeds.
 
@@ -47,7 +49,7 @@ def warehouse_refresh(
     one building form, and the mart adds the yearly mean of ``rate_series``. Returns the stored
     mart with its city and flat size spelled out.
     """
-    warehouse = Warehouse(spark, output_dir, database)
+    warehouse = Warehouse(spark, output_dir, database, partition_by_period)
     load_feeds(warehouse, data_dir, structure_code, rate_series, periods)
     return warehouse.denormalized(MART, [DIM_CITY, DIM_PROPERTY_TYPE]).select(
         "rent_id",
@@ -61,14 +63,19 @@ def warehouse_refresh(
 
 
 def monthly_warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    partition_by_period: bool = False,
 ) -> DataFrame:
     """Recreate the star schema and load the monthly rent and vacancy reports into it.
 
     Invalid reports are quarantined, and a correction replaces the report it corrects. Returns the
     stored facts with their dimensions spelled out.
     """
-    warehouse = load_monthly_reports(Warehouse(spark, output_dir, database), data_dir)
+    warehouse = Warehouse(spark, output_dir, database, partition_by_period)
+    load_monthly_reports(warehouse, data_dir)
     return warehouse.denormalized(FACT_RENT).select(
         "rent_id",
         "city_id",
@@ -86,14 +93,19 @@ def monthly_warehouse_load(
 
 
 def annual_warehouse_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    partition_by_period: bool = False,
 ) -> DataFrame:
     """Replace the warehouse by the flat yearly extract, with city attributes and annual rates.
 
     Returns control totals of the stored tables: their sizes, the sum of all rents, and the number
     of mart rows without a rate.
     """
-    warehouse = load_extract(Warehouse(spark, output_dir, database), data_dir)
+    warehouse = Warehouse(spark, output_dir, database, partition_by_period)
+    load_extract(warehouse, data_dir)
     rent_total = {FACT_RENT.name: "coalesce(sum(avg_rent_cad), 0)"}
     without_rate = {MART.name: "count_if(avg_policy_rate IS NULL)"}
     totals = (
@@ -145,11 +157,12 @@ def constraint_violation_report(
 def monthly_fact_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2023-01-01"
 ) -> DataFrame:
-    """Merge the reports issued from ``since`` on into a stored fact table, without reloading it.
+    """Merge new and corrected reports into a stored fact table, without reloading it.
 
-    If there is no table yet, the earlier reports are stored first. Returns the stored facts, each
-    marked ``kept``, ``inserted`` or ``updated`` by whether it has earlier reports, later ones or
-    both.
+    A report is merged if the table has not seen it, however long ago it was issued. If there is no
+    table yet, the reports issued before ``since`` are stored first. Returns the stored facts, each
+    marked ``kept``, ``inserted`` or ``updated`` by whether it has reports from before that day,
+    from later or both.
     """
     store = TableStore(spark, output_dir)
     facts = merged_facts(store)
@@ -159,9 +172,9 @@ def monthly_fact_upsert(
     cutoff = F.lit(since).cast("timestamp_ntz")
 
     def load() -> None:
-        if not facts.exists:
-            merge_reports(facts, usable.where(F.col("reported_at") < cutoff))
-        merge_reports(facts, usable.where(F.col("reported_at") >= cutoff))
+        early = F.col("reported_at") < cutoff
+        for reports in [usable] if facts.exists else [usable.where(early), usable.where(~early)]:
+            merge_reports(facts, reports)
 
     run_together(spark, load, lambda: store.quarantine(monthly_rents=unusable))
     action = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rentscope import study
 from rentscope.functions.numeric import is_finite
 from rentscope.functions.periods import MONTH_RANGE, within_years
-from rentscope.operators.joins import broadcast_if_short, flag_matches, for_each_code
+from rentscope.operators.joins import broadcast_if_short, flag_matches, grid
 from rentscope.operators.profiling import describe_columns, value_counts
 from rentscope.operators.screening import without_nan
 from rentscope.sources.tables import read_table
@@ -90,33 +90,30 @@ def series_completeness(
     last_year: int = study.EXTRACT_YEARS[1],
 ) -> DataFrame:
     """Check the yearly extract against all cities, flat sizes and planned years; name the gaps."""
-    if not 0 <= last_year - first_year < 64:
-        raise ValueError("the plan must span 1 to 64 years, one for each bit of a mask")
-    year_bit = F.expr(f"shiftleft(1L, year(reference_period) - {first_year})")
+    if last_year < first_year:
+        raise ValueError("the plan must span at least one year")
+    year = F.year("reference_period")
     delivered = (
         read_table(spark, data_dir, "annual_rents")
         .where(within_years("reference_period", first_year, last_year))
         .groupBy("geo_id", "unit_id")
         .agg(
-            F.bit_or(year_bit).alias("present"),
-            F.bit_or(F.when(is_finite("avg_rent_cad"), year_bit)).alias("with_rent"),
+            F.collect_set(year).alias("present"),
+            F.collect_set(F.when(is_finite("avg_rent_cad"), year)).alias("with_rent"),
         )
     )
-    planned = for_each_code(
+    planned = grid(
         read_table(spark, data_dir, "cities").select("geo_id"),
         read_table(spark, data_dir, "unit_types").select("unit_id"),
     )
-    gaps = f"filter(sequence({first_year}, {last_year}), (year, bit) -> getbit(present, bit) = 0)"
-    return (
-        planned.join(delivered, ["geo_id", "unit_id"], "left")
-        .fillna(0, ["present", "with_rent"])
-        .selectExpr(
-            "geo_id",
-            "unit_id",
-            "bit_count(present) AS years_present",
-            "bit_count(with_rent) AS years_with_rent",
-            f"array_join({gaps}, ',') AS missing_years",
-        )
+    present, with_rent = (F.coalesce(years, F.array()) for years in ("present", "with_rent"))
+    gaps = F.array_except(F.sequence(F.lit(first_year), F.lit(last_year)), present)
+    return planned.join(delivered, ["geo_id", "unit_id"], "left").select(
+        "geo_id",
+        "unit_id",
+        F.size(present).alias("years_present"),
+        F.size(with_rent).alias("years_with_rent"),
+        F.array_join(gaps.cast("array<string>"), ",").alias("missing_years"),
     )
 
 

@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rentscope.sources import files
@@ -43,18 +44,26 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = files.join(parent, f"rentscope-{uuid.uuid4().hex}")
+    filesystem, path = files.locate(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that has to outlive any executor.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a session on one machine may go without
-    the setting, and then gets a temporary folder.
+    the setting, and then gets a temporary folder that goes away with the Spark application.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rentscope-")
+        folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -62,11 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared one. It goes away when the Spark application ends."""
-    folder = files.join(shared_folder(spark), f"rentscope-{uuid.uuid4().hex}")
-    filesystem, path = files.locate(spark, folder)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return folder
+    return _new_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -75,16 +80,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of ``settings`` that the session has left unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
@@ -111,14 +106,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a result that is small by nature, and fail rather than truncate if it is not."""
-    collected = rows.take(limit + 1)
-    if len(collected) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return collected
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few computed figures, with NaN as null. It needs no Python worker."""
     struct = StructType.fromDDL(schema)

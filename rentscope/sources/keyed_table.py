@@ -1,136 +1,136 @@
-"""A partitioned Parquet table that takes in changed rows without being reloaded."""
+"""A Parquet table that takes in changed rows at the cost of writing those rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rentscope.operators.joins import lookup
 from rentscope.operators.versions import latest
-from rentscope.runtime import cached, shuffle_partitions, small_frame
+from rentscope.runtime import small_frame
 from rentscope.sources import files
 from rentscope.sources.manifest import Manifest
 
-# Buckets only let a merge skip data. A large one is still written and read by many tasks.
-MAX_BUCKETS = 512
+# Segments are left alone until there are this many.
+COMPACT_AT = 8
 
+# Makes one row of all rows of a key. Applying it in stages has to give the same as all at once.
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def highest_version(key: Sequence[str], version: Sequence[str]) -> Combine:
+    """Keep the row of the highest ``version``, whenever it arrived."""
+    return lambda rows: latest(rows, key, version)
+
+
+def aggregated(key: Sequence[str], *totals: Column) -> Combine:
+    """Aggregate the rows of a key into ``totals``."""
+    return lambda rows: rows.groupBy(*key).agg(*totals)
 
-class KeyedTable:
-    """One row per ``key``, in buckets, so that a merge rewrites only the buckets it touches.
 
-    Overwriting a partition in place would lose its rows if the job stopped between deleting the
-    old files and moving in the new ones. Each bucket therefore has two folders, its sides: a merge
-    writes to the spare one and then makes it current. There may be one writer at a time, and a
-    reader may lag by one merge.
+class _Segment(NamedTuple):
+    slot: int
+    size: int
 
-    ``bucket_by`` is an integer SQL expression of the key; rows that change together should share
-    its value. The number of buckets is that of the session's shuffle partitions at the first
-    write, up to ``MAX_BUCKETS``, and stays fixed.
+
+class KeyedTable:
+    """One row per key, stored as one segment per batch of changes and combined when read.
+
+    Now and then the newest segments are compacted, together with any older ones of like size, so a
+    row is rewritten only about as often as the table doubles. A segment is written to a slot that
+    no reader uses and then published. There may be one writer at a time, and a reader may lag by
+    one batch. If ``serial`` names an id column, the table keeps note of its highest value.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], bucket_by: str
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        combine: Combine,
+        serial: str | None = None,
     ) -> None:
-        self.key = list(key)
-        self.columns = StructType.fromDDL(schema).names
-        self._spark = spark
-        self._schema = schema
-        self._bucket_by = bucket_by
-        self._data = files.join(folder, "data")
+        self._spark, self._folder = spark, folder
+        self._schema = StructType.fromDDL(schema)
+        self._combine, self._serial = combine, serial
         self._manifest = Manifest(spark, folder)
-        self._initial_buckets = min(shuffle_partitions(spark), MAX_BUCKETS)
+        self.columns = self._schema.names
 
     @property
     def exists(self) -> bool:
-        """Whether any rows have been stored."""
-        return bool(self._sides())
-
-    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The stored rows, of all buckets or of some."""
-        sides = self._sides()
-        wanted = sides.keys() if buckets is None else sides.keys() & buckets
-        folders = [files.join(self._data, f"bucket={b}", f"side={sides[b]}") for b in wanted]
-        if not folders:
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        """Whether any batch has been stored."""
+        return bool(self._segments())
 
-    def upsert(self, changes: DataFrame, version: Sequence[str]) -> list[int]:
-        """Keep the row of the highest ``version`` per key, be it stored or among the changes.
-
-        The outcome does not depend on the order of upserts, and repeating one changes nothing.
-        """
-        return self.merge(changes, lambda stored, new: latest(stored.union(new), self.key, version))
-
-    def put(self, changes: DataFrame) -> list[int]:
-        """Store ``changes``, one row per key, in place of the stored rows of the same keys."""
-        return self.merge(
-            changes, lambda stored, new: stored.join(new, self.key, "left_anti").unionByName(new)
-        )
-
-    def add(self, changes: DataFrame, totals: Sequence[Column], batch: int) -> list[int]:
-        """Aggregate each key's stored row and its changes into ``totals``, once per ``batch``."""
-        return self.merge(
-            changes, lambda stored, new: stored.union(new).groupBy(self.key).agg(*totals), batch
-        )
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> list[int]:
-        """Replace the buckets that ``changes`` touches by ``combine(stored, changes)``.
-
-        ``combine`` must return a row for every key it is given. A merge that carries the same
-        ``batch`` number as the one before it is a repeat, and writes nothing. Returns the touched
-        buckets.
+    @property
+    def highest_serial(self) -> int:
+        """The highest stored value of the ``serial`` column, or 0."""
+        return self._manifest.content.get("highest_serial", 0)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those whose key columns match a row of ``among``."""
+        segments = self._segments()
+        rows = self._scan(segments)
+        if among is not None:
+            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
+        return (self._combine(rows) if len(segments) > 1 else rows).select(self.columns)
+
+    def merge(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
+        """Like ``append``, for changes that may have several rows per key."""
+        return self.append(self._combine(changes.select(self.columns)), batch)
+
+    def append(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
+        """Store changes that have one row per key, and return them as stored.
+
+        A batch with the same number as the one before it is a repeat, and writes nothing.
         """
         self._manifest.refresh()
-        changes = changes.select(self.columns)
-        if not self.exists:
-            return self._create(combine(self.read(), changes), batch)
-        with cached(changes):
-            touched = [row.bucket for row in changes.select(self._bucket()).distinct().collect()]
-            repeated = batch is not None and batch == self._manifest.content["batch"]
-            if touched and not repeated:
-                self._replace(touched, combine(self.read(touched), changes), batch)
-        return touched
-
-    def _create(self, rows: DataFrame, batch: int | None) -> list[int]:
-        """The first and usually largest write, which passes over its rows only once."""
-        self._write(rows, F.lit(0), "static")
-        names = files.list_names(self._spark, self._data)
-        written = [int(name.split("=")[1]) for name in names if name.startswith("bucket=")]
-        self._publish(dict.fromkeys(written, 0), batch)
-        return written
-
-    def _replace(self, buckets: Sequence[int], rows: DataFrame, batch: int | None) -> None:
-        current = self._sides()
-        spare = {bucket: 1 - current.get(bucket, 1) for bucket in buckets}
-        on_side_one = F.col("bucket").isin([bucket for bucket in buckets if spare[bucket]])
-        self._write(rows, on_side_one.cast("int"), "dynamic")
-        self._publish(current | spare, batch)
-
-    def _write(self, rows: DataFrame, side: Column, overwrite_mode: str) -> None:
-        (
-            rows.select(*self.columns, self._bucket())
-            .hint("rebalance", "bucket")
-            .withColumn("side", side)
-            .write.partitionBy("bucket", "side")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .parquet(self._data, mode="overwrite")
-        )
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.expr(self._bucket_by), self._bucket_count()).alias("bucket")
-
-    def _bucket_count(self) -> int:
-        return self._manifest.content.get("buckets", self._initial_buckets)
-
-    def _sides(self) -> dict[int, int]:
-        return dict(self._manifest.content.get("sides", []))
-
-    def _publish(self, sides: dict[int, int], batch: int | None) -> None:
-        self._manifest.publish(
-            {"buckets": self._bucket_count(), "sides": sorted(sides.items()), "batch": batch}
-        )
+        segments = self._segments()
+        if batch is not None and batch == self._manifest.content.get("batch"):
+            # A stream with state has to compute even a repeated batch, to bring that state along.
+            changes.write.save(format="noop", mode="append")
+        else:
+            used = {segment.slot for segment in segments}
+            free_slots = (slot for slot in count() if slot not in used)
+            if tail := self._worth_compacting(segments):
+                compacted = self._write(self._combine(self._scan(tail)), next(free_slots))
+                segments[-len(tail) :] = [compacted]
+            segments.append(self._write(changes, next(free_slots)))
+            highest = self._highest_serial_with(segments[-1])
+            self._manifest.publish(
+                {"segments": segments, "batch": batch, "highest_serial": highest}
+            )
+        return self._scan(segments[-1:])
+
+    @staticmethod
+    def _worth_compacting(segments: list[_Segment]) -> list[_Segment]:
+        """The last two segments, and each earlier one of at most twice the size of all later."""
+        if len(segments) < COMPACT_AT:
+            return []
+        first = len(segments) - 2
+        while first and segments[first - 1].size <= 2 * sum(s.size for s in segments[first:]):
+            first -= 1
+        return segments[first:]
+
+    def _highest_serial_with(self, segment: _Segment) -> int:
+        newest = self._serial and self._scan([segment]).agg(F.max(self._serial)).first()[0]
+        return max(self.highest_serial, newest or 0)
+
+    def _segments(self) -> list[_Segment]:
+        return [_Segment(*listed) for listed in self._manifest.content.get("segments", [])]
+
+    def _slot_folder(self, slot: int) -> str:
+        return files.join(self._folder, f"segment-{slot}")
+
+    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
+        if not segments:
+            return small_frame(self._spark, [], self._schema.simpleString())
+        folders = (self._slot_folder(segment.slot) for segment in segments)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, slot: int) -> _Segment:
+        folder = self._slot_folder(slot)
+        rows.select(self.columns).to(self._schema).write.parquet(folder, "overwrite")
+        return _Segment(slot, files.size(self._spark, folder))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.moments import pool, sample_variance, summarize
 from rentscope.plans.participants import EXPERIMENT_ARM, unusable_as_null, usable
+from rentscope.sources.keyed_table import aggregated
 from rentscope.sources.tables import PARTICIPANT_KEY, stream_table
 from rentscope.streaming.runner import StreamJob
 
@@ -51,8 +52,9 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep every arm's conversion rate and time on page current while outcomes stream in."""
     job = StreamJob(spark, output_dir, "experiment_monitor")
-    figures = job.table("arm_figures", _ARM_FIGURES, EXPERIMENT_ARM, "xxhash64(experiment_id)")
-    counts = ("users", "outcomes", "conversions")
+    counts, times = ("users", "outcomes", "conversions"), pool(F.collect_list("times"))
+    pooled = aggregated(EXPERIMENT_ARM, *_sums(*counts), times.alias("times"))
+    figures = job.table("arm_figures", _ARM_FIGURES, pooled)
 
     def take_in(newcomers: DataFrame, batch_id: int) -> None:
         added = newcomers.groupBy(*EXPERIMENT_ARM).agg(
@@ -61,8 +63,7 @@ def stream_experiment_monitor(
             F.expr("count_if(converted = 1) AS conversions"),
             summarize("time_on_page").alias("times"),
         )
-        times = pool(F.collect_list("times")).alias("times")
-        figures.add(added, [*_sums(*counts), times], batch_id)
+        figures.append(added, batch_id)
 
     arriving = stream_table(spark, data_dir, "experiment_users", files_per_batch)
     users = unusable_as_null(arriving.where(usable()["arm"])).select(*PARTICIPANT_KEY, *usable())
@@ -88,7 +89,8 @@ def stream_daily_conversions(
     """
     job = StreamJob(spark, output_dir, "daily_conversions")
     key = [*EXPERIMENT_ARM, "exposure_date"]
-    counts = job.table("daily_counts", _DAILY_COUNTS, key, "unix_date(exposure_date)")
+    summed = aggregated(key, *_sums("users", "conversions", "late_users"))
+    counts = job.table("daily_counts", _DAILY_COUNTS, summed)
 
     def take_in(newcomers: DataFrame, batch_id: int) -> None:
         added = newcomers.groupBy(key).agg(
@@ -96,7 +98,7 @@ def stream_daily_conversions(
             F.sum("converted").alias("conversions"),
             F.count_if("late").alias("late_users"),
         )
-        counts.add(added, _sums("users", "conversions", "late_users"), batch_id)
+        counts.append(added, batch_id)
 
     users = (
         stream_table(spark, data_dir, "experiment_users", files_per_batch)

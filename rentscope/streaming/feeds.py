@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentscope import study
 from rentscope.runtime import run_together, spread
 from rentscope.sources import rate_feed, rent_feed
+from rentscope.sources.keyed_table import highest_version
 from rentscope.sources.rate_feed import RATE_FEED
 from rentscope.sources.rent_feed import RENT_FEED
 from rentscope.sources.tables import FETCH_ORDER, stream_table
@@ -21,9 +22,9 @@ _RENTS = """
     geo_id bigint, unit_id bigint, reference_period date, response_id bigint, avg_rent_cad double,
     fetched_at timestamp_ntz, point_position int"""
 _DAILY_RATES = """
-    series_id string, rate_date date, quoted_rate string, fetched_at timestamp_ntz,
+    series_id string, year int, rate_date date, quoted_rate string, fetched_at timestamp_ntz,
     response_id bigint, item_position int"""
-_ANNUAL_RATES = "series_id string, year int, days bigint, avg_rate double"
+_ANNUAL_RATES = "series_id string, year int, days bigint, avg_rate double, batch_id bigint"
 
 
 def stream_rent_feed_upsert(
@@ -38,17 +39,17 @@ def stream_rent_feed_upsert(
     """
     job = StreamJob(spark, output_dir, "rent_feed")
     key = ["geo_id", "unit_id", "reference_period"]
-    rents = job.table("rents", _RENTS, key, "xxhash64(geo_id)")
+    rents = job.table("rents", _RENTS, highest_version(key, [*FETCH_ORDER, "point_position"]))
 
-    def store_points(responses: DataFrame) -> None:
+    def store_points(responses: DataFrame, batch_id: int) -> None:
         points = rent_feed.points(RENT_FEED.all_parsed(responses))
-        rents.upsert(points.where("reference_period IS NOT NULL"), [*FETCH_ORDER, "point_position"])
+        rents.merge(points.where("reference_period IS NOT NULL"), batch_id)
 
     def take_in(responses: DataFrame, batch_id: int) -> None:
         run_together(
             spark,
             lambda: job.quarantine(RENT_FEED.failures(spread(responses)), batch_id),
-            lambda: store_points(responses),
+            lambda: store_points(responses, batch_id),
         )
 
     landed = stream_table(spark, data_dir, "series_responses", files_per_batch)
@@ -64,23 +65,24 @@ def stream_annual_rates(
 ) -> DataFrame:
     """Keep yearly mean rates current while new responses revise the rates of earlier days.
 
-    The current rate of each day is stored, and means are taken afresh only in the buckets of
-    series that a batch has touched.
+    The current rate of each day is stored, and means are taken afresh only for the series and years
+    that a batch has touched.
     """
-    job, by_series = StreamJob(spark, output_dir, "rate_feed"), "xxhash64(series_id)"
-    days = job.table("daily_rates", _DAILY_RATES, ["series_id", "rate_date"], by_series)
-    years = job.table("annual_rates", _ANNUAL_RATES, ["series_id", "year"], by_series)
+    job, year_key = StreamJob(spark, output_dir, "rate_feed"), ["series_id", "year"]
+    newest_quote = highest_version([*year_key, "rate_date"], [*FETCH_ORDER, "item_position"])
+    days = job.table("daily_rates", _DAILY_RATES, newest_quote)
+    years = job.table("annual_rates", _ANNUAL_RATES, highest_version(year_key, ["batch_id"]))
 
-    def take_in(responses: DataFrame, _batch_id: int) -> None:
+    def take_in(responses: DataFrame, batch_id: int) -> None:
         parsed = RATE_FEED.all_parsed(responses)
         accepted, _ = rate_feed.screen_observations(parsed, study.RATE_YEARS)
-        touched = days.upsert(accepted, [*FETCH_ORDER, "item_position"])
+        touched = days.merge(accepted.withColumn("year", F.year("rate_date")), batch_id)
         means = (
-            days.read(touched)
-            .groupBy("series_id", F.year("rate_date").alias("year"))
+            days.read(among=touched.select(year_key))
+            .groupBy(year_key)
             .agg(F.count("*").alias("days"), rate_feed.mean_rate("quoted_rate").alias("avg_rate"))
         )
-        years.put(means)
+        years.append(means.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     job.catch_up(stream_table(spark, data_dir, "rate_responses", files_per_batch), take_in)
-    return years.read()
+    return years.read().drop("batch_id")

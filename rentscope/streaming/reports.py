@@ -8,6 +8,7 @@ from rentscope.functions.numeric import to_decimal
 from rentscope.operators.joins import lookup
 from rentscope.plans.reports import province_means
 from rentscope.runtime import run_together
+from rentscope.sources.keyed_table import highest_version
 from rentscope.sources.tables import REPORT_ORDER, read_table, stream_table
 from rentscope.streaming.runner import StreamJob
 from rentscope.study import CITY_KEY
@@ -22,7 +23,8 @@ _FACTS = """
 _CITY_RENTS = """
     city_name string, province_code string, obs_year int, obs_month int,
     avg_rent_cad decimal(10, 2), reported_at timestamp_ntz, obs_id bigint"""
-_PROVINCE_RENTS = "province_code string, year int, rents bigint, avg_rent decimal(10, 2)"
+_PROVINCE_RENTS = """
+    province_code string, year int, rents bigint, avg_rent decimal(10, 2), batch_id bigint"""
 
 
 def stream_monthly_ingest(
@@ -36,7 +38,7 @@ def stream_monthly_ingest(
     A report that arrives after its own correction does not overwrite it.
     """
     job = StreamJob(spark, output_dir, "monthly_ingest")
-    facts = job.table("facts", _FACTS, monthly.FACT_IDS, monthly.MONTH_NUMBER)
+    facts = job.table("facts", _FACTS, highest_version(monthly.FACT_IDS, REPORT_ORDER))
     cities, unit_types = (read_table(spark, data_dir, name) for name in ("cities", "unit_types"))
 
     def take_in(reports: DataFrame, batch_id: int) -> None:
@@ -46,7 +48,7 @@ def stream_monthly_ingest(
         run_together(
             spark,
             lambda: job.quarantine(rejected, batch_id),
-            lambda: facts.upsert(accepted.withColumns(monthly.rounded_measures()), REPORT_ORDER),
+            lambda: facts.merge(accepted.withColumns(monthly.rounded_measures()), batch_id),
         )
 
     job.catch_up(stream_table(spark, data_dir, "monthly_rents", files_per_batch), take_in)
@@ -62,19 +64,21 @@ def stream_province_rents(
     """Keep the mean two-bedroom rent of each province and year current as corrections come in.
 
     A running sum could not take a corrected rent out again. The current rent of each city and
-    month is therefore stored, and the years that a batch touches are averaged afresh.
+    month is therefore stored, and the provinces and years that a batch touches are averaged afresh.
     """
     job = StreamJob(spark, output_dir, "province_rents")
-    rents = job.table("city_rents", _CITY_RENTS, [*CITY_KEY, *monthly.MONTH_KEY], "obs_year")
-    report = job.table("report", _PROVINCE_RENTS, ["province_code", "year"], "year")
+    city_month, province_year = [*CITY_KEY, *monthly.MONTH_KEY], ["province_code", "year"]
+    rents = job.table("city_rents", _CITY_RENTS, highest_version(city_month, REPORT_ORDER))
+    report = job.table("report", _PROVINCE_RENTS, highest_version(province_year, ["batch_id"]))
     cities = read_table(spark, data_dir, "cities").select(*CITY_KEY)
 
-    def take_in(reports: DataFrame, _batch_id: int) -> None:
+    def take_in(reports: DataFrame, batch_id: int) -> None:
         listed = lookup(reports, cities, CITY_KEY, "left_semi")
         rounded = listed.withColumn("avg_rent_cad", to_decimal("avg_rent_cad", MONEY))
-        touched = rents.upsert(rounded, REPORT_ORDER)
-        report.put(province_means(rents.read(touched), "obs_year"))
+        touched = rents.merge(rounded, batch_id).select("province_code", "obs_year")
+        means = province_means(rents.read(among=touched), "obs_year")
+        report.append(means.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     arriving = monthly.dated(stream_table(spark, data_dir, "monthly_rents", files_per_batch))
     job.catch_up(arriving.where(F.col("property_type") == study.FOCUS_UNIT), take_in)
-    return report.read()
+    return report.read().drop("batch_id")

@@ -1,11 +1,11 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.runtime import default_settings
-from rentscope.sources.keyed_table import KeyedTable
+from rentscope.sources.keyed_table import Combine, KeyedTable
 from rentscope.sources.store import TableStore
 
 # State that is never evicted outgrows an executor's heap, which is where Spark would keep it.
@@ -28,9 +28,9 @@ class StreamJob:
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str) -> None:
         self._store = TableStore(spark, TableStore(spark, output_dir).path(name))
 
-    def table(self, name: str, schema: str, key: Sequence[str], bucket_by: str) -> KeyedTable:
+    def table(self, name: str, schema: str, combine: Combine) -> KeyedTable:
         """One of the job's tables."""
-        return KeyedTable(self._store.spark, self._store.path(name), schema, key, bucket_by)
+        return KeyedTable(self._store.spark, self._store.path(name), schema, combine)
 
     def quarantine(self, rejected: DataFrame, batch_id: int) -> None:
         """Set a batch's rejected rows aside in its own partition of ``quarantine``."""

@@ -8,7 +8,7 @@ from rentscope.operators.versions import latest
 from rentscope.sources.keyed_table import KeyedTable
 from rentscope.sources.store import TableStore
 from rentscope.sources.tables import REPORT_ORDER
-from rentscope.warehouse.monthly import FACT_IDS, MONTH_NUMBER
+from rentscope.warehouse.monthly import FACT_IDS
 
 _FACTS = """
     rent_id bigint, geo_id bigint, unit_id bigint, obs_year int, obs_month int, obs_id bigint,
@@ -16,31 +16,36 @@ _FACTS = """
     first_reported_at timestamp_ntz"""
 
 
+def _one_per_fact(versions: DataFrame) -> DataFrame:
+    return latest(
+        versions,
+        FACT_IDS,
+        REPORT_ORDER,
+        rent_id=F.max("rent_id"),
+        first_reported_at=F.min("first_reported_at"),
+    )
+
+
 def merged_facts(store: TableStore) -> KeyedTable:
     """The table ``monthly_facts`` of a store: each fact's latest report and when its first came."""
-    return KeyedTable(store.spark, store.path("monthly_facts"), _FACTS, FACT_IDS, MONTH_NUMBER)
+    return KeyedTable(store.spark, store.path("monthly_facts"), _FACTS, _one_per_fact, "rent_id")
+
+
+def _unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The facts that are new, or have a later or an earlier report than stored, with their ids."""
+    known = stored.select(*FACT_IDS, F.struct("*").alias("known"))
+    adds_something = """known IS NULL OR first_reported_at < known.first_reported_at
+        OR (reported_at, obs_id) > (known.reported_at, known.obs_id)"""
+    unseen = offered.join(known, list(FACT_IDS), "left").where(adds_something)
+    return unseen.withColumn("rent_id", F.col("known.rent_id")).drop("known")
 
 
 def merge_reports(facts: KeyedTable, keyed_reports: DataFrame) -> None:
-    """Merge reports into ``facts``. A fact keeps its ``rent_id`` through all corrections.
+    """Merge reports into ``facts``. Only the facts that they change are written.
 
-    New facts get ids above all stored ones. Each task numbers its own, so the ids have gaps.
+    A fact keeps its ``rent_id`` through all corrections. New facts get ids above all stored ones.
+    Each task numbers its own, so the ids have gaps.
     """
-    highest_id = facts.read().agg(F.max("rent_id")).first()[0] if facts.exists else 0
-    new_id = F.monotonically_increasing_id() + (highest_id + 1)
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        winners = latest(
-            stored.union(changes),
-            FACT_IDS,
-            REPORT_ORDER,
-            rent_id=F.max("rent_id"),
-            first_reported_at=F.min("first_reported_at"),
-        )
-        # The order makes a task that is run again hand out the same ids.
-        ordered = winners.sortWithinPartitions(*FACT_IDS)
-        return ordered.withColumn("rent_id", F.coalesce("rent_id", new_id))
-
     versions = keyed_reports.withColumns(
         {
             "rent_id": F.lit(None).cast("bigint"),
@@ -49,4 +54,10 @@ def merge_reports(facts: KeyedTable, keyed_reports: DataFrame) -> None:
             "first_reported_at": F.col("reported_at"),
         }
     )
-    facts.merge(versions, combine)
+    changes = _one_per_fact(versions.select(facts.columns))
+    if facts.exists:
+        changes = _unseen(changes, facts.read())
+    new_id = F.monotonically_increasing_id() + (facts.highest_serial + 1)
+    # The order makes a task that is run again hand out the same ids.
+    ordered = changes.sortWithinPartitions(*FACT_IDS)
+    facts.append(ordered.withColumn("rent_id", F.coalesce("rent_id", new_id)))

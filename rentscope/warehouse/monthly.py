@@ -21,9 +21,6 @@ FACT_KEY = (*CITY_KEY, *MONTH_KEY, "property_type")
 FACT_IDS = ("geo_id", "unit_id", *MONTH_KEY)
 CITY_DETAILS = ("province", "population", "latitude", "longitude")
 
-# Reports arrive for a few months at a time, so stored facts are bucketed by month.
-MONTH_NUMBER = "obs_year * 12L + obs_month"
-
 KEY_RULES = ("unique_city", "unique_fact")
 
 _TEXT_FIELDS = (*(DIM_CITY[name] for name in (*CITY_KEY, "province")), FACT_RENT["data_source"])
@@ -77,15 +74,17 @@ def rounded_measures() -> dict[str, Column]:
 def reported_rents(valid: DataFrame) -> DataFrame:
     """The latest of the valid reports on each fact, in the columns that ``write_star`` takes."""
     measures = rounded_measures()
-    versions = valid.select(*FACT_KEY, *measures, "data_source", *REPORT_ORDER)
+    versions = valid.select(*FACT_KEY, *measures, "data_source", *CITY_DETAILS, *REPORT_ORDER)
     names = {"obs_year": "year", "obs_month": "month", "property_type": "type_name"}
-    winners = latest(versions, FACT_KEY, REPORT_ORDER).drop(*REPORT_ORDER)
-    return winners.withColumns(measures).withColumnsRenamed(names)
+    return latest(versions, FACT_KEY, REPORT_ORDER).withColumns(measures).withColumnsRenamed(names)
+
 
+def reported_cities(rents: DataFrame) -> DataFrame:
+    """Each city as its latest valid report describes it. Reports carry no treatment flag.
 
-def reported_cities(valid: DataFrame) -> DataFrame:
-    """Each city as its latest valid report describes it. Reports carry no treatment flag."""
-    cities = latest(valid.select(*CITY_KEY, *CITY_DETAILS, *REPORT_ORDER), CITY_KEY, REPORT_ORDER)
+    That report is also the latest on its own fact, so it is among the ``reported_rents``.
+    """
+    cities = latest(rents.select(*CITY_KEY, *CITY_DETAILS, *REPORT_ORDER), CITY_KEY, REPORT_ORDER)
     return cities.drop(*REPORT_ORDER).withColumn("treatment_group", F.lit(None).cast("int"))
 
 

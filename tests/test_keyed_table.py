@@ -3,20 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.sources.keyed_table import KeyedTable
+from rentscope.sources.keyed_table import COMPACT_AT, KeyedTable, aggregated, highest_version
 from rentscope.sources.manifest import Manifest
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, stored_rows
 
 SCHEMA = "id long, version long, amount long"
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], "id")
+    newest = highest_version(["id"], ["version"])
+    return lambda combine=newest: KeyedTable(spark, str(tmp_path), SCHEMA, combine)
 
 
 def upsert(spark, table, *rows):
-    return table.upsert(frame(spark, rows, SCHEMA), ["version"])
+    return table.merge(frame(spark, rows, SCHEMA))
 
 
 def test_the_highest_version_wins_whenever_it_arrives(spark, open_table):
@@ -27,13 +28,21 @@ def test_the_highest_version_wins_whenever_it_arrives(spark, open_table):
     assert_rows(open_table().read(), [(1, 2, 20), (-2, 2, None), (3, 1, 30)])
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, open_table, tmp_path):
-    upsert(spark, open_table(), (1, 1, 10), (2, 1, 20), (10, 1, 100))
-    before = set(tmp_path.rglob("*.parquet"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert open_table().put(frame(spark, [(10, 0, 0)], SCHEMA)) == [2]
-    assert {file.parts[-3] for file in set(tmp_path.rglob("*.parquet")) ^ before} == {"bucket=2"}
-    assert_rows(open_table().read([2, 5]), [(2, 1, 20), (10, 0, 0)])
+def test_small_batches_are_compacted_without_the_large_one_or_a_lagging_reader(
+    spark, open_table, tmp_path
+):
+    open_table().merge(spark.range(100_000).selectExpr("id", "0L AS version", "id AS amount"))
+    large = stored_rows(tmp_path)
+    batches = range(1, 2 * COMPACT_AT + 2)
+    for version in batches:
+        lagging = open_table().read(among=spark.range(1))
+        upsert(spark, open_table(), (0, version, -version), (version, 1, None))
+        assert_rows(lagging, [(0, version - 1, 1 - version)])
+    assert large.items() < stored_rows(tmp_path).items()
+    assert sum(stored_rows(tmp_path).values()) < 100_100
+    assert len(list(tmp_path.glob("segment-*"))) <= COMPACT_AT + 2
+    changed = [(0, batches[-1], -batches[-1]), *((id, 1, None) for id in batches)]
+    assert_rows(open_table().read().where("version > 0"), changed)
 
 
 @pytest.mark.parametrize("stored", [[], [(1, 1, 10)]], ids=["first write", "later write"])
@@ -51,10 +60,10 @@ def test_a_merge_that_stops_midway_leaves_no_trace(spark, open_table, monkeypatc
 
 
 def test_a_batch_is_added_once(spark, open_table):
-    totals = [F.sum(name).alias(name) for name in ("version", "amount")]
+    summed = aggregated(["id"], *(F.sum(name).alias(name) for name in ("version", "amount")))
     for batch in (0, 0, 1, 1):
-        open_table().add(frame(spark, [(1, 1, 10)], SCHEMA), totals, batch)
-    assert_rows(open_table().read(), [(1, 2, 20)])
+        open_table(summed).merge(frame(spark, [(1, 1, 10)], SCHEMA), batch)
+    assert_rows(open_table(summed).read(), [(1, 2, 20)])
 
 
 def test_a_table_opened_earlier_merges_into_what_others_have_stored_since(spark, open_table):

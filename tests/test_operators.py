@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -11,11 +12,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rentscope.operators import joins, neighbours, ordering, profiling, quantiles
+from rentscope.operators import joins, neighbours, ordering, profiling, quantiles, substring_join
 from rentscope.operators.screening import screen
-from rentscope.operators.substring_join import PIECE_LENGTH, substring_join
 from rentscope.operators.versions import latest
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -66,11 +66,6 @@ def test_flagging_neither_multiplies_rows_nor_matches_null(spark):
     assert_rows(flagged, [("a", True), ("a", True), ("b", False), (None, False)])
 
 
-def test_an_overlong_code_list_is_refused_rather_than_cut(spark):
-    with pytest.raises(Exception, match="at most"):
-        joins.code_list(spark.range(joins.MAX_CODE_LIST + 1)).collect()
-
-
 def test_positions_and_running_values_cross_slices(spark):
     values = random.Random(2).sample(range(10_000), 500)
     rows = frame(spark, [(i, float(x)) for i, x in enumerate(values)], "i int, x double")
@@ -154,13 +149,14 @@ def test_value_counts_rank_within_each_column(spark):
 
 
 def assert_substring_join(spark, texts, needles):
-    found = substring_join(
+    found = substring_join.substring_join(
         frame(spark, [(text,) for text in [*texts, None]], "text string"),
         F.col("text"),
         frame(spark, [(needle,) for needle in [*needles, None]], "needle string"),
         F.col("needle"),
     )
     assert_rows(found, [(text, needle) for text in texts for needle in needles if needle in text])
+    return found
 
 
 @few_examples
@@ -173,12 +169,17 @@ def test_substring_join_equals_brute_force(spark, texts, needles):
     assert_substring_join(spark, texts, needles)
 
 
-def test_substring_join_finds_needles_across_the_pieces_of_a_long_text(spark):
-    text = "".join(random.Random(6).choices("abcdé", k=3 * PIECE_LENGTH + 7))
-    starts = [0, *range(PIECE_LENGTH - 2, PIECE_LENGTH + 2), len(text) - 15]
-    sizes = [15, 16, 31, 2 * PIECE_LENGTH - 1]
-    needles = [text[start : start + size] for start in starts for size in sizes]
-    assert_substring_join(spark, [text, text[:PIECE_LENGTH]], [*needles, text, text + "a"])
+@pytest.mark.parametrize("sieve_bits", [substring_join.MAX_SIEVE_BITS, 64])
+def test_substring_join_is_exact_in_a_long_text_however_full_the_sieve(
+    spark, monkeypatch, sieve_bits
+):
+    monkeypatch.setattr(substring_join, "MAX_SIEVE_BITS", sieve_bits)
+    text = "".join(random.Random(6).choices("abcdé", k=20_000))
+    starts = [0, *range(254, 258), len(text) - 15]
+    needles = [text[start : start + size] for start in starts for size in (15, 16, 31, 511)]
+    found = assert_substring_join(spark, [text, text[:256]], [*needles, text, text + "a"])
+    since_shuffle = plan_of(found).split("Generate explode(sizes")[0].split("Exchange")[-1]
+    assert re.search(r"HashAggregate\(keys=\[_text_hash#\d+L, _needle_hash#\d+L\]", since_shuffle)
 
 
 @pytest.mark.parametrize(
@@ -192,15 +193,17 @@ def test_nearest_neighbours_equal_brute_force(spark, monkeypatch, point_count, b
     points[::3] = 4
     points[1::500] *= 1e9
     queries = np.vstack([draw.integers(-20, 20, size=(60, 3)), [[4, 4, 4], [1e7, 0, -1e7]]])
+    queries[:9, 1] = math.nan
     expected = []
     for query, location in enumerate(queries):
-        distances = np.sqrt(((points - location) ** 2).sum(axis=1))
+        distances = np.sqrt(np.nansum((points - location) ** 2, axis=1))
         nearest = np.argsort(distances, kind="stable")[:4]
         expected += [(query, rank, i, distances[i]) for rank, i in enumerate(nearest, 1)]
 
     def located(name, locations):
         rows = [(i, *location) for i, location in enumerate(locations)]
-        return frame(spark, rows, f"{name} long, x double, y double, z double")
+        table = frame(spark, rows, f"{name} long, x double, y double, z double")
+        return table.replace(math.nan, None)
 
     search = neighbours.NeighbourSearch(located("point", points), "point", "xyz", 4)
     found = search.nearest(located("query", queries), "query")

@@ -8,7 +8,7 @@ from rentscope.sources.manifest import Manifest
 from rentscope.sources.store import TableStore
 from rentscope.streaming.runner import STATE_ON_DISK
 from tests.odd_tables import CITIES, UNIT_TYPES, report, series_body
-from tests.support import assert_matches_reference, assert_rows, at, land, settings
+from tests.support import assert_matches_reference, assert_rows, at, land, settings, stored_rows
 
 STREAMED_TABLES = {
     "stream_rent_feed_upsert": "series_responses",
@@ -63,6 +63,21 @@ def test_participants_are_remembered_on_disk_without_changing_the_session(spark,
     assert not STATE_ON_DISK.keys() & spark.conf.getAll.keys()
 
 
+def test_a_batch_writes_its_own_points_and_not_the_table(run, tmp_path):
+    def responses(fetched, cities, *points):
+        answer = at(f"{fetched}-01-01"), 200, series_body(*points)
+        return [(fetched * 1000 + city, city, 3, 3, *answer) for city in cities]
+
+    history = [(f"{year}-01-01", 1000) for year in range(2000, 2020)]
+    land(tmp_path, series_responses=responses(2020, range(200), *history))
+    run("stream_rent_feed_upsert")
+    before = stored_rows(tmp_path / "out")
+    land(tmp_path, series_responses=responses(2021, range(0, 200, 5), ("2019-01-01", 1100)))
+    rents = run("stream_rent_feed_upsert")
+    assert_rows(rents.groupBy("avg_rent_cad").count(), [(1000.0, 3960), (1100.0, 40)])
+    assert sum(n for file, n in stored_rows(tmp_path / "out").items() if file not in before) == 40
+
+
 def test_a_correction_takes_the_old_rent_out_of_the_report(run, tmp_path):
     land(tmp_path, monthly_rents=[report(2), report(3, obs_month=2, avg_rent_cad=2000.0)])
     assert_rows(run("stream_province_rents"), [("BC", 2024, 2, 1500)])

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators.constraints import ConstraintError, enforce
-from rentscope.plans import loads, reports, warehouse_reports
+from rentscope.operators.joins import SHORT_LIST_ROWS
+from rentscope.plans import feeds, loads, quality, reports, warehouse_reports
 from rentscope.sources.store import TableStore
-from rentscope.warehouse import star
 from rentscope.warehouse.loading import load_extract, load_feeds, load_monthly_reports
 from rentscope.warehouse.schema import DIM_CITY, DIM_TIME, FACT_RENT, MART, STAR, TABLES
 from rentscope.warehouse.storage import Draft, Warehouse
@@ -137,10 +137,9 @@ def test_each_load_replaces_all_of_the_one_before(spark, odd_dir, tmp_path):
     assert_matches_reference("warehouse_city_report", ranking, odd_dir)
 
 
-def test_a_large_warehouse_is_partitioned_and_queries_skip_periods(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(star, "PARTITIONED_FROM_ROWS", 100)
+def test_queries_on_a_partitioned_warehouse_skip_periods(spark, odd_dir):
     location = TableStore(spark).root
-    mart = loads.warehouse_refresh(spark, odd_dir, location, database="large")
+    mart = loads.warehouse_refresh(spark, odd_dir, location, "large", partition_by_period=True)
     assert_matches_reference("warehouse_refresh", mart, odd_dir)
 
     expected = mart.where("year = 2019").select("rent_id").collect()
@@ -271,3 +270,73 @@ def test_merged_facts_keep_their_ids(spark, odd_rows, tmp_path):
     rejected = TableStore(spark, tmp_path / "out").read("quarantine/monthly_rents").collect()
     named = {reason for row in rejected for reason in row.reasons.split(",")}
     assert named == {"unknown_city", "unknown_type", "missing_year", "bad_month"}
+
+
+def test_reports_that_land_late_are_merged_as_in_a_fresh_run(spark, tmp_path):
+    def merged(folder):
+        facts = loads.monthly_fact_upsert(spark, str(tmp_path), str(tmp_path / folder))
+        return {row.obs_month: row for row in facts.collect()}
+
+    def issued(obs_id, month, year):
+        return report(obs_id, obs_month=month, reported_at=at(f"{year}-06-01"))
+
+    land(tmp_path, cities=CITIES, unit_types=UNIT_TYPES)
+    land(tmp_path, monthly_rents=[issued(1, 1, 2021), issued(2, 2, 2024), issued(6, 4, 2024)])
+    first = merged("kept")
+    land(tmp_path, monthly_rents=[issued(3, 1, 2022), issued(4, 3, 2020), issued(5, 2, 2022)])
+    rerun, fresh = merged("kept"), merged("fresh")
+
+    expected = {1: (3, "kept"), 2: (2, "updated"), 3: (4, "kept"), 4: (6, "inserted")}
+    for facts in (rerun, fresh):
+        assert {month: (row.obs_id, row.action) for month, row in facts.items()} == expected
+    assert all(rerun[month].rent_id == row.rent_id for month, row in first.items())
+    assert rerun[3].rent_id > max(row.rent_id for row in first.values())
+
+
+def test_any_number_of_flat_sizes_and_planned_years_works(spark, tmp_path):
+    sizes = [(number, f"size {number}", None) for number in range(SHORT_LIST_ROWS + 1)]
+    data_dir = land(
+        tmp_path,
+        cities=CITIES[:2],
+        unit_types=sizes,
+        monthly_rents=[report(1, property_type=sizes[-1][1])],
+        annual_rents=[(1, None, None, None, 0, "size 0", day("2019-01-01"), 5.0, 0)],
+        series_responses=[],
+    )
+    catalog = spark.catalog.listDatabases()
+    assert_rows(loads.monthly_warehouse_load(spark, data_dir).select("type_name"), [sizes[-1][1:2]])
+    assert spark.catalog.listDatabases() == catalog
+    assert feeds.series_request_plan(spark, data_dir).count() == 2 * len(sizes)
+    complete = quality.series_completeness(spark, data_dir, 1951, 2020)
+    assert complete.count() == 2 * len(sizes)
+    gaps = ",".join(str(year) for year in range(1951, 2021) if year != 2019)
+    assert_rows(complete.where("years_present > 0"), [(1, 0, 1, 1, gaps)])
+
+
+def test_the_study_on_the_mart_recovers_an_effect_planted_in_the_feeds(spark, tmp_path):
+    years = range(2014, 2022)
+
+    def body(geo_id):
+        lift = {year: 75 * (geo_id < 3 and year >= 2018) for year in years}
+        return series_body(*((f"{y}-01-01", geo_id + 20 * (y - 1964) + lift[y]) for y in years))
+
+    rates = rate_body("POLICY", *((f"{year}-06-01", year % 3 + 0.5) for year in years[1:]))
+    data_dir = land(
+        tmp_path,
+        cities=CITIES,
+        unit_types=UNIT_TYPES,
+        series_responses=[(city, city, 3, 3, FETCHED, 200, body(city)) for city in (1, 2, 5, 8, 9)],
+        rate_responses=[(1, "POLICY", FETCHED, 200, rates)],
+    )
+    store = TableStore(spark, tmp_path / "study")
+    effects = warehouse_reports.warehouse_policy_study(spark, data_dir, output_dir=store.root)
+    expected = [("baseline", 35, 5, 75.0), ("controlled", 35, 5, 75.0)]
+    assert_rows(effects.select("model", "n", "excluded", "estimate"), expected)
+    assert_rows(store.read("cell_sizes"), [(0, 12, 12, 3, 21), (1, 8, 8, 2, 14)])
+    trends = [(2018, 0, 3, 3, 1080 + 22 / 3), (2018, 1, 2, 2, 1156.5)]
+    assert_rows(store.read("group_trends").where("year = 2018"), trends)
+    changes = store.read("city_changes").select("treatment_group", "change_abs")
+    assert_rows(changes, [(1, 115)] * 2 + [(0, 40)] * 3)
+    assert store.read("coefficients").count() == 4 + 5
+    fits = store.read("fit_statistics").select("model", "df_resid")
+    assert_rows(fits, [("baseline", 31), ("controlled", 30)])
