@@ -56,7 +56,9 @@ def labelled_nodes(pages: DataFrame) -> DataFrame:
             answers, keys = iter(batch["main_text"].to_pylist()), batch["key"].to_numpy()
             for forest in _forests(batch["html"]):
                 blocks = [set(next(answers).split(BLOCK_SEPARATOR)) - {""} for _ in forest.roots]
-                wanted = [node.text in blocks[page] for node, page in zip(forest.nodes, forest.page)]
+                wanted = [
+                    node.text in blocks[page] for node, page in zip(forest.nodes, forest.page)
+                ]
                 page_keys, keys = np.split(keys, [len(forest.roots)])
                 features = node_features(forest)
                 columns = {
@@ -67,7 +69,9 @@ def labelled_nodes(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch(columns).filter(features["chars"] > 0)
 
     texts = [text_of(name).alias(name) for name in ("html", "main_text")]
-    schema = ", ".join(["key bigint", "has_main_text boolean", *(f"{name} double" for name in names)])
+    schema = ", ".join(
+        ["key bigint", "has_main_text boolean", *(f"{name} double" for name in names)]
+    )
     return pages.select(*texts, F.xxhash64("html").alias("key")).mapInArrow(describe, schema)
 
 

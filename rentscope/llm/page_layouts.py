@@ -78,7 +78,9 @@ class _Page:
 
     def _link_list(self, most_words: int) -> str:
         if self._chance(0.3):
-            return self._some(lambda: self._link(most_words), 2, 8, self._random.choice([" ", " | "]))
+            return self._some(
+                lambda: self._link(most_words), 2, 8, self._random.choice([" ", " | "])
+            )
         return f"<ul>{self._some(lambda: f'<li>{self._link(most_words)}</li>', 2, 6)}</ul>"
 
     def _heading(self) -> str:
@@ -113,7 +115,9 @@ class _Page:
         return self._part("signup", self._maybe(lambda: self._blurb(25), 0.6) + fields)
 
     def _sidebar(self) -> str:
-        widgets = [self._links, self._advert, self._signup, lambda: self._heading() + self._blurb(70)]
+        widgets = [
+            self._links, self._advert, self._signup, lambda: self._heading() + self._blurb(70)
+        ]
         return self._part("sidebar", self._some(lambda: self._random.choice(widgets)(), 1, 3))
 
     def _comments(self) -> str:
@@ -148,15 +152,20 @@ class _Page:
     def _table_row(self) -> str:
         return f"<tr>{self._some(lambda: self._main_block('td', self._phrase(1, 3)), 2, 3)}</tr>"
 
+    def _list_item(self) -> str:
+        return self._main_block("li", self._prose(1, 20))
+
     def _passage(self) -> str:
         if self._chance(0.75):
             return self._paragraph()
         others = [
             lambda: self._main_block(self._random.choice(["h2", "h3"]), self._phrase(1, 8)),
-            lambda: self._main_block(self._random.choice(["blockquote", "pre"]), self._prose(3, 50)),
+            lambda: self._main_block(
+                self._random.choice(["blockquote", "pre"]), self._prose(3, 50)
+            ),
             lambda: f"<blockquote>{self._paragraph()}</blockquote>",
             lambda: f"<figure><img>{self._main_block('figcaption', self._prose(3, 15))}</figure>",
-            lambda: f"<ul>{self._some(lambda: self._main_block('li', self._prose(1, 20)), 2, 5)}</ul>",
+            lambda: f"<ul>{self._some(self._list_item, 2, 5)}</ul>",
             lambda: f"<table>{self._some(self._table_row, 1, 3)}</table>",
             self._advert,
             self._links,

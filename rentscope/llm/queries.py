@@ -37,6 +37,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = scan_licenses(read_corpus(spark, data_dir, "documents"))
     base = F.filter("license.detections", lambda found: found.rule < len(BASE_RULES))
     base_labels = distinct_labels(F.col("base"))
+    labels = F.array_sort(F.array_union(base_labels, "license.labels"))
     return scanned.withColumn("base", base).select(
         "doc_id",
         "license.n_words",
@@ -44,7 +45,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("base.first_word").alias("first_word"),
         F.array_max("base.first_word").alias("last_word"),
         F.array_join(base_labels, ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base_labels, "license.labels")), ",").alias("labels"),
+        F.array_join(labels, ",").alias("labels"),
         "license.score",
         F.array_join("license.labels", ",").alias("resolved_labels"),
     )
@@ -105,7 +106,9 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def hamming_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every twentieth id, the ``k`` of all embeddings whose signs differ from its own least."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
-    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    codes = embeddings.select(
+        F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code")
+    )
     return nearest_codes(codes, codes.where("id % 20 = 0"), k)
 
 

@@ -18,7 +18,8 @@ from rentscope.sources.manifest import Manifest
 
 GROUP = ("source", "lang", "tokenizer_version")
 
-_TOTALS = "source string, lang string, tokenizer_version string, n_documents bigint, n_tokens bigint"
+_TOTALS = """
+    source string, lang string, tokenizer_version string, n_documents bigint, n_tokens bigint"""
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer: TokenizerFile) -> Column:
@@ -89,7 +90,9 @@ class TokenTotals:
         if str(batch_id) in batches:
             return False
         totals = self._published()
-        changes = deltas.select(*(F.col(field.name).cast(field.dataType) for field in totals.schema))
+        changes = deltas.select(
+            *(F.col(field.name).cast(field.dataType) for field in totals.schema)
+        )
         sums = [F.sum(F.zeroifnull(name)).alias(name) for name in ("n_documents", "n_tokens")]
         updated = totals.union(changes).groupBy(*GROUP).agg(*sums)
         table = f"totals-{uuid.uuid4().hex}"

@@ -89,7 +89,9 @@ def _entropy(name: str) -> Column:
 def _with_features(parsed: DataFrame, suffix_counts: DataFrame, folds: Column) -> DataFrame:
     """Add ``FEATURES``. The suffix figures are averaged over the array ``folds`` of 0 and 1."""
     lexical = {name: F.expr(sql) for name, sql in _LEXICAL_FEATURES.items()}
-    rows = parsed.withColumns(lexical | {"entropy": _entropy("url"), "host_entropy": _entropy("host")})
+    rows = parsed.withColumns(
+        lexical | {"entropy": _entropy("url"), "host_entropy": _entropy("host")}
+    )
 
     def mean(counts: str) -> Column:
         in_folds = F.transform(folds, lambda fold: F.zeroifnull(F.get(counts, fold)))
@@ -134,8 +136,8 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = URL_BOOSTING) -> Url
     parsed = _parsed(labelled, "label").withColumn("fold", F.pmod(F.hash("url"), F.lit(2)))
     suffixes = parsed.unpivot(["label", "fold"], list(_SUFFIXES), "kind", "suffix")
     counts = suffixes.groupBy("kind", "suffix").agg(
-        F.expr("array(count_if(fold = 0), count_if(fold = 1))").alias("urls"),
-        F.expr("array(count_if(label AND fold = 0), count_if(label AND fold = 1))").alias("blocked"),
+        F.expr("array(count_if(fold = 0), count_if(fold = 1)) AS urls"),
+        F.expr("array(count_if(label AND fold = 0), count_if(label AND fold = 1)) AS blocked"),
     )
     counts = materialize(counts)
     examples = _with_features(parsed, counts, F.array(1 - F.col("fold")))

@@ -48,7 +48,8 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
         "WARC-Block-Digest": labelled_sha1(hashlib.sha1(block).digest()),
         "Content-Length": len(block),
     }
-    lines = [f"{name}: {value}" for name, value in {**fields, **checks}.items() if value is not None]
+    stated = {**fields, **checks}
+    lines = [f"{name}: {value}" for name, value in stated.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
@@ -85,10 +86,12 @@ def _read_record(data: bytes, offset: int) -> Finding:
         head, _, payload = block.partition(_BLANK_LINE)
         http_header = head.decode("latin-1")
     # These records state the digest of a payload that they do not hold, or hold in another form.
-    partial = fields["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*fields}
-    if not partial and "transfer-encoding" not in (http_header or "").lower():
+    partial = "warc-truncated" in fields or "warc-segment-number" in fields
+    encoded = "transfer-encoding" in (http_header or "").lower()
+    if fields["warc-type"] != "revisit" and not partial and not encoded:
         _check_digest(fields, "warc-payload-digest", payload)
-    return Finding(offset, end + len(_BLANK_LINE) - offset, None, None, fields, http_header, payload)
+    length = end + len(_BLANK_LINE) - offset
+    return Finding(offset, length, fields=fields, http_header=http_header, payload=payload)
 
 
 def _read_member(data: bytes, offset: int) -> tuple[list[Finding], int]:

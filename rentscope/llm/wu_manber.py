@@ -38,7 +38,8 @@ class PatternTable:
         self._patterns = runs[distinct]
         n_texts = len(source.bounds)
         owned = np.unique(pattern_of_run * n_texts + source.text_of(first))
-        self._owners, self._owner_bounds = owned % n_texts, offsets_of(np.bincount(owned // n_texts))
+        self._owners = owned % n_texts
+        self._owner_bounds = offsets_of(np.bincount(owned // n_texts))
 
         # A block that ends ``shift`` words before the end of a pattern allows no longer move.
         first, longest = first[distinct], min(length - self._block + 1, 255)

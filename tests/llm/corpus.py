@@ -42,7 +42,9 @@ class Writer(random.Random):
         return "".join(self.choices(_SYLLABLES, k=self.randint(1, 4)))
 
     def prose(self, n_words):
-        return " ".join(self.word() + self.choice(["", "", "", "", "", ",", "."]) for _ in range(n_words))
+        return " ".join(
+            self.word() + self.choice(["", "", "", "", "", ",", "."]) for _ in range(n_words)
+        )
 
     def edited(self, text, n_edits):
         words = text.split(" ")

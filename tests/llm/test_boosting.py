@@ -20,7 +20,9 @@ def as_table(spark, points, labels):
 
 
 def test_an_interaction_is_learned_and_scored_alike_in_numpy_and_spark(spark):
-    model = fit_boosted_trees(as_table(spark, *checkerboard(1)), FEATURES, "label", "key", Boosting())
+    model = fit_boosted_trees(
+        as_table(spark, *checkerboard(1)), FEATURES, "label", "key", Boosting()
+    )
     points, labels = checkerboard(2)
     assert ((model.log_odds(points) > 0) == labels).mean() > 0.96
     scored = as_table(spark, points, labels).select("key", model.log_odds_column())

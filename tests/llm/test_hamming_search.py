@@ -40,14 +40,18 @@ def test_a_spread_index_with_crowded_buckets_is_exact(spark):
     corpus = list(zip(draw.sample(range(-9, 10**12), len(codes)), map(signed, codes)))
     corpus += [*corpus[:30], (None, corpus[0][1]), (5, None), (corpus[1][0], corpus[2][1])]
     queries = [*corpus[::9], *corpus[-3:], (7, signed(near(centres[2], 3)))]
-    rows = frame(spark, corpus, CODES).withColumns(dict.fromkeys(["rank", "query"], F.lit("ignored")))
+    rows = frame(spark, corpus, CODES).withColumns(
+        dict.fromkeys(["rank", "query"], F.lit("ignored"))
+    )
     found = nearest_codes(rows, frame(spark, queries, CODES), k=6, block_rows=100)
     assert_rows(found, nearest_plainly(corpus, queries, 6))
 
 
 def test_every_twentieth_embedding_is_searched_among_all(spark, tmp_path):
     vectors = np.random.default_rng(1).normal(size=(400, 64))
-    codes = list(enumerate(np.packbits(vectors > 0, axis=1, bitorder="little").view("<i8")[:, 0].tolist()))
+    codes = list(
+        enumerate(np.packbits(vectors > 0, axis=1, bitorder="little").view("<i8")[:, 0].tolist())
+    )
     embeddings = [*enumerate(vectors.tolist()), (420, None), (440, [])]
     found = hamming_neighbours(spark, land_corpus(tmp_path, embeddings=embeddings))
     assert_rows(found, nearest_plainly(codes, codes[::20], 10))
@@ -67,4 +71,6 @@ def test_codes_of_odd_vectors(spark):
     folded = [1.0, -1.0, *[0.0] * 62, -2.0, 3.0]
     vectors = [[1.0, -1.0, None, math.nan, math.inf], folded, [1.0] * 64, [], None]
     rows = frame(spark, list(enumerate(vectors)), "id int, vector array<float>")
-    assert_rows(rows.select("id", sign_code(F.col("vector"))), enumerate([0b10001, 0b10, -1, None, None]))
+    assert_rows(
+        rows.select("id", sign_code(F.col("vector"))), enumerate([0b10001, 0b10, -1, None, None])
+    )

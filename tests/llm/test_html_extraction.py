@@ -29,16 +29,20 @@ PAGES = {
         <header><h1>The Daily</h1><nav><ul>{LINKS}</ul></nav></header>
         <main><article><header><h1>Rents &amp;\n rates</h1></header><p>{FIRST}
         <aside class="ad">Buy our fine product today, it is cheap.</aside>
-        <h2>What <em>came</em><br>next</h2><p>{SECOND}</p><!-- note --><p>{THIRD}<span hidden>x</span>
+        <h2>What <em>came</em><br>next</h2><p>{SECOND}</p><!-- note -->
+        <p>{THIRD}<span hidden>x</span>
         </article><section id="comments"><h2>2 comments</h2><article><p>{CHATTER}</article>
         <article><p>{CHATTER}</article><form><label>Your name</label><input></form></section></main>
         <aside><p>{CHATTER}</p></aside><footer>&copy; The Daily. All rights reserved.</footer>""",
-    "class names": f"""<body class="has-sidebar"><div id="cookieNotice">We use cookies, as all do.</div>
+    "class names": f"""<body class="has-sidebar">
+        <div id="cookieNotice">We use cookies, as all do.</div>
         <div class="menu"><ul>{LINKS}</ul></div><div class="post"><h1>Rents &#38; rates</h1>
         <div class="entry-content"><p>{FIRST}</p><h3>What came next</h3><p>{SECOND}</p>
-        <div class="sponsored"><p>A message from our sponsor, who pays.</p></div><p>{THIRD}</p></div>
+        <div class="sponsored"><p>A message from our sponsor, who pays.</p></div>
+        <p>{THIRD}</p></div>
         <div class="comments"><div class="comment"><p>{CHATTER}</p></div></div></div>
-        <div class="sidebar"><h3>About</h3><p>{CHATTER}</p></div><div class="footer">Imprint</div>""",
+        <div class="sidebar"><h3>About</h3><p>{CHATTER}</p></div>
+        <div class="footer">Imprint</div>""",
     "no hints": f"""<body><div><ul>{LINKS}</ul></div><table><tr><td><ul>{LINKS}</ul><td>
         <h1>Rents &amp; rates</h1><p>{FIRST}<h2>What came next</h2><p>{SECOND}<p>{THIRD}</table>
         <div>&copy; The Daily, <a href="/imprint">Imprint</a></div>""",
@@ -51,7 +55,9 @@ def model(spark):
 
 
 def extracted(spark, model, pages):
-    rows = extract_main_text(table(spark, "pages", [(n, None, p) for n, p in enumerate(pages)]), model)
+    rows = extract_main_text(
+        table(spark, "pages", [(n, None, p) for n, p in enumerate(pages)]), model
+    )
     return [row.main_text for row in rows.orderBy("page_id").collect()]
 
 
@@ -72,11 +78,15 @@ def test_held_out_layouts(spark, model):
     assert right / wanted > 0.96
 
 
-def test_the_sample_pages_give_the_text_of_their_article_element(spark, sample_dir, model, monkeypatch):
+def test_the_sample_pages_give_the_text_of_their_article_element(
+    spark, sample_dir, model, monkeypatch
+):
     expected = []
     for page_id, url, page in read_corpus(spark, sample_dir, "pages").collect():
         paragraphs = re.search("<article>(.*)</article>", page, re.DOTALL)[1].split("<p>")
-        blocks = (" ".join(html.unescape(re.sub("<.*?>", " ", each)).split()) for each in paragraphs)
+        blocks = (
+            " ".join(html.unescape(re.sub("<.*?>", " ", each)).split()) for each in paragraphs
+        )
         text = "\n\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
     monkeypatch.setattr(queries, "fit_extractor", lambda _pages: model)
@@ -101,7 +111,9 @@ PIECES = [*(form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{}
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*PIECES, *["x"] * 9, "<", "<![", "<!--", "&#x;", "\0"])).map("".join))
+@given(
+    st.lists(st.sampled_from([*PIECES, *["x"] * 9, "<", "<![", "<!--", "&#x;", "\0"])).map("".join)
+)
 def test_any_tag_soup_gives_a_proper_tree(soup):
     forest = Forest([soup, soup])
     assert len(forest.roots) == 2

@@ -50,14 +50,13 @@ def detect_plainly(text):
             first = line.count(" ", 0, match.start())
             found.append((first, first + match[0].count(" ") + 1, number, rule.priority))
 
-    def suppressed(first, end, number, priority):
-        return any(
-            p > priority or (p == priority and f <= first and end <= e and (f - e, n) < (first - end, number))
-            for f, e, n, p in found
-            if f < end and first < e
-        )
+    def beats(other, one):
+        overlaps = other[0] < one[1] and one[0] < other[1]
+        contains = other[0] <= one[0] and one[1] <= other[1]
+        wins_tie = contains and (other[:2] != one[:2] or other[2] < one[2])
+        return overlaps and (other[3] > one[3] or (other[3] == one[3] and wins_tie))
 
-    return sorted((*each[:3], suppressed(*each)) for each in found)
+    return sorted((*one[:3], any(beats(other, one) for other in found)) for one in found)
 
 
 def test_detections_equal_brute_force_and_notices_get_their_labels(spark, documents):
@@ -84,7 +83,9 @@ def test_plain_phrases_are_reported_even_where_suppressed(spark, documents, tmp_
             if words[first : first + phrase.count(" ") + 1] == phrase.split()
         }
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        expected.append(
+            (doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()})))
+        )
     report = license_scan(spark, land_corpus(tmp_path, documents=documents))
     assert_rows(report.select(report.columns[:6]), expected)
     lesser = report.where("doc_id = 6").select("base_labels", "labels", "resolved_labels")
@@ -95,7 +96,8 @@ def test_plain_phrases_are_reported_even_where_suppressed(spark, documents, tmp_
 def test_a_rule_runs_only_behind_its_keyword_and_the_earlier_one_wins_a_tie(spark):
     rules = [Rule(label, (keyword,), "x y", 1, 0.5) for label, keyword in ("az", "bx", "cy")]
     (row,) = scan_licenses(table(spark, "documents", [(1, "x y")]), rules).collect()
-    assert [(each.label, each.suppressed) for each in row.license.detections] == [("b", False), ("c", True)]
+    found = [(each.label, each.suppressed) for each in row.license.detections]
+    assert found == [("b", False), ("c", True)]
 
 
 def test_an_empty_table_stays_empty(spark):

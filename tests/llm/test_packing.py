@@ -67,9 +67,13 @@ def test_a_task_packs_the_same_in_whatever_order_its_rows_come(spark):
     assert first.where("start = 0").count() == len(rows)
 
 
-@pytest.mark.parametrize(("text", "expected"), [("a a a", [320] * 3 + [1]), ("a a", [320, 320, 1, *[7] * 5])])
+@pytest.mark.parametrize(
+    ("text", "expected"), [("a a a", [320] * 3 + [1]), ("a a", [320, 320, 1, *[7] * 5])]
+)
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, text, expected):
-    pieces = pack_documents(table(spark, "documents", [(5, text)]), TokenizerFile.load(), capacity=8)
+    pieces = pack_documents(
+        table(spark, "documents", [(5, text)]), TokenizerFile.load(), capacity=8
+    )
     (sequence,) = assemble_sequences(pieces, capacity=8, pad_id=7).collect()
     assert sequence.ids == as_bytes(expected)
     assert sequence.pieces == [(0, 5, 0, sequence.n_tokens)]

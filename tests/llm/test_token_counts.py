@@ -28,7 +28,9 @@ def test_inserts_deletes_and_revisions_add_up_to_a_recount(spark, tmp_path):
     writer, by_word = Writer(1), TokenizerFile.load()
     by_byte = TokenizerFile.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [*BLANK_TEXTS, writer.prose(30_000), *(writer.prose(50) for _ in range(60))]
-    staying = [(0, text, writer.choice(["en", None]), writer.choice(["a", "", None])) for text in texts]
+    staying = [
+        (0, text, writer.choice(["en", None]), writer.choice(["a", "", None])) for text in texts
+    ]
     staying += staying[4:9]
     leaving = [(1, "all of its group", "fr", "a"), staying[5]]
     before, after = [(2, "short", "en", "a")], [(2, "longer, and now German", "de", "a")]
@@ -57,7 +59,8 @@ def test_a_commit_that_is_cut_off_can_be_repeated(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped on purpose")
 
-    totals, deltas = TokenTotals(spark, str(tmp_path)), frame(spark, [("a", "en", None, 1, 7)], DELTAS)
+    totals = TokenTotals(spark, str(tmp_path))
+    deltas = frame(spark, [("a", "en", None, 1, 7)], DELTAS)
     totals.commit(deltas, "first")
     with monkeypatch.context() as patched, pytest.raises(OSError, match="on purpose"):
         patched.setattr(Manifest, "publish", stop)

@@ -11,9 +11,13 @@ from tokenizers import Tokenizer
 from rentscope.llm.tokenization import Encoder, TokenizerFile
 from tests.llm.corpus import Writer
 
-AWKWARD = [*"aAJzZ.,' \n\t\x1c\x85\xa0!9éÉΣİ\u030c\u0301𝄞\0", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD = [
+    *"aAJzZ.,' \n\t\x1c\x85\xa0!9éÉΣİ\u030c\u0301𝄞\0", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"
+]
 
-texts = st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), max_size=5)
+texts = st.lists(
+    st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), max_size=5
+)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -19,7 +19,8 @@ ODD_URLS = [
     *("HTTPS://WWW.EXAMPLE.ORG/es/1?a=b#c", "http://example.org/ES/", "http://É.example.org/en/17"),
     *("http://notexample.org/es/", "http://example.org?/es/", "http://example.org#/es/"),
     *("http://a.com/fr/x://b.org/", "http://a.com:80/de/", "http://telecom/de/", "http://a.com/de"),
-    *("http://a.com/de/\nb", "http://a.org\n/", "?u=http://a.com/de/", "http://a.net/" + "é9" * 50_000),
+    *("http://a.com/de/\nb", "http://a.org\n/", "?u=http://a.com/de/"),
+    "http://a.net/" + "é9" * 50_000,
 ]
 
 
@@ -38,7 +39,8 @@ def judge_plainly(url):
 def test_the_longest_rule_decides_and_the_trees_do_the_rest(spark, tmp_path):
     writer = Writer(1)
     fine = [f"https://{writer.word()}.example.net/en/{number}" for number in range(200)]
-    unwanted = [f"https://best-{word}.example.net/en/{n}" for word in ("casino", "pills") for n in range(20)]
+    hosts = ["best-casino", "best-pills"] * 20
+    unwanted = [f"https://{host}.example.net/en/{number}" for number, host in enumerate(hosts)]
     pages = [*enumerate(ODD_URLS + fine + unwanted), (7, ODD_URLS[7]), (None, ODD_URLS[7])]
     result = url_verdicts(spark, land_corpus(tmp_path, pages=pages))
     by_rule = F.when(F.isnotnull("rule"), F.col("verdict"))

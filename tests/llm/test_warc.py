@@ -63,7 +63,9 @@ def test_archives_are_bounded_gzip_files_that_give_every_page_back(spark, tmp_pa
     ]
     assert sorted(restored) == sorted((str(page_id), html or "") for page_id, _, html in PAGES)
     uris = {row.fields.get("page-id"): row.fields["warc-target-uri"] for row in records.values()}
-    assert (uris["4"], uris["5"]) == ("http://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9", "about:blank")
+    assert (uris["4"], uris["5"]) == (
+        "http://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9", "about:blank"
+    )
 
 
 def test_an_empty_table_gives_no_records(spark, tmp_path):
@@ -77,7 +79,9 @@ def test_gaps_are_logged_with_their_bytes_and_later_records_recovered(spark, tmp
     (tmp_path / "empty.warc").write_bytes(b"")
     findings = scan_archives(spark, str(tmp_path))
     assert_rows(records_of(findings).select("offset"), [(0,), (len(one + two) - 9,)])
-    gaps = gaps_of(findings).select(F.substring_index("archive", "/", -1), "offset", "length", "problem")
+    gaps = gaps_of(findings).select(
+        F.substring_index("archive", "/", -1), "offset", "length", "problem"
+    )
     torn = "torn.warc.gz", len(one), len(two) - 9, "bad gzip member"
     assert_rows(gaps, [torn, ("junk.warc", 0, 14, "no version line")])
 
