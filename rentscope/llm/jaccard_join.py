@@ -109,23 +109,18 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def cheapest_boundary(prefixes: DataFrame) -> int:
+def cheapest_boundary(prefixes: DataFrame, similarity: Similarity) -> int:
     """The size up to which listing subsets touches fewer rows than scanning lists.
 
-    A heavy set reads the list of each prefix shingle. A light set writes each pair of them and
-    meets the sets that share the pair. Equally frequent shingles are taken to stem from one
-    passage, so that their pair is as frequent as they are; other pairs are taken to be rare.
+    A heavy set reads the list of each prefix shingle. A light set pairs each prefix shingle with
+    every commoner one, and each pair is shared by at most the sets that have the rarer shingle.
     """
-    runs = prefixes.groupBy("id", "size", "frequency").agg(F.count("*").cast("double").alias("n"))
-    per_set = runs.groupBy("id", "size").agg(
-        F.expr("sum(n * frequency)").alias("heavy"),
-        F.expr("(sum(n) * (sum(n) - 1) + sum(n * (n - 1) * (frequency - 1))) / 2").alias("light"),
-    )
+    ratio = similarity.ratio
+    least_reach = f"greatest((size * {ratio.numerator} - 1) div {ratio.denominator} + 1, 2)"
+    light, heavy = F.expr(f"sum(double(frequency) * (reach - {least_reach}))"), F.sum("frequency")
     # Four classes per doubling of the size make 256 rows at the very most.
-    classes = per_set.groupBy(F.floor(4 * F.log2("size"))).agg(
-        F.max("size").alias("size"), F.sum(F.col("light") - F.col("heavy")).alias("extra")
-    )
-    rows = sorted((row.size, row.extra) for row in classes.collect() if row.size > 1)
+    classes = prefixes.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), light - heavy)
+    rows = sorted((size, extra) for _, size, extra in classes.collect() if size > 1)
     costs = accumulate((extra for _, extra in rows), initial=0.0)
     return min(zip(costs, [1, *(size for size, _ in rows)]))[1]
 
@@ -220,7 +215,7 @@ def _index(
     profiles = store(profiled.select("doc_id", "digest", "set.*"))
     sets = store(_whole_sets(texts, _suspects(profiles, similarity), similarity))
     prefixes = store(_prefixes(sets, similarity))
-    boundary = similarity.boundary or cheapest_boundary(prefixes)
+    boundary = similarity.boundary or cheapest_boundary(prefixes, similarity)
     return profiles, sets, _signatures(prefixes, boundary, similarity)
 
 
