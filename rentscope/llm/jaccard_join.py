@@ -213,7 +213,8 @@ def _index(
     one_in = min(int(Fraction(3, 4) / (1 - similarity.ratio or 1)), 8) or 1
     profiled = texts.withColumn("set", shingle_set(F.col("text"), similarity.width, one_in))
     profiles = store(profiled.select("doc_id", "digest", "set.*"))
-    sets = store(_whole_sets(texts, _suspects(profiles, similarity), similarity))
+    suspects = store(_suspects(profiles, similarity))
+    sets = store(_whole_sets(texts, suspects, similarity))
     prefixes = store(_prefixes(sets, similarity))
     boundary = similarity.boundary or cheapest_boundary(prefixes, similarity)
     return profiles, sets, _signatures(prefixes, boundary, similarity)
