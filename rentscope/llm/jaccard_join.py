@@ -23,8 +23,12 @@ from rentscope.llm.components import connected_components
 from rentscope.llm.shingles import shingle_set
 from rentscope.llm.tables import Store, workspace
 from rentscope.operators.joins import lookup
+from rentscope.operators.versions import top_per_key
 from rentscope.runtime import materialize
 
+# Each further pass over crowded lists tries this many times more leaders than the one before.
+_MORE_LEADERS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -154,42 +158,65 @@ def _may_link(similarity: Similarity) -> Column:
     return similarity.links(overlap, F.col("size"), F.col("other.size"))
 
 
-def _leader_candidates(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """One candidate per set: the most typical holder of most of its signatures."""
-    typical = F.struct((F.col("reach") / F.col("size")).alias("share"), "id", "size", "reach")
-    leaders = signatures.groupBy("signature").agg(F.max(typical).alias("other"))
+def _is_indexed(similarity: Similarity) -> Column:
+    """Whether a signature can serve the smaller set of a pair, which needs the larger overlap."""
+    return similarity.links(F.col("reach"), F.col("size"), F.col("size"))
+
+
+def _as_others(signatures: DataFrame) -> DataFrame:
+    return signatures.selectExpr(
+        "signature", "group AS other_group", "struct(size, id, reach) AS other"
+    )
+
+
+def _pairs(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of sets that have ``met`` on a subset or on two shingles, and may still link."""
     return (
-        lookup(signatures, leaders, ["signature"])
-        .where((F.col("id") != F.col("other.id")) & _may_link(similarity))
-        .groupBy("id")
-        .agg(F.mode("other.id", deterministic=True).alias("other_id"))
+        meetings.where(_may_link(similarity))
+        .groupBy("id", F.col("other.id").alias("other_id"), "group", "other_group")
+        .agg(F.sum("weight").alias("met"))
+        .where("met >= 2")
     )
 
 
-def _open_candidates(signatures: DataFrame, similarity: Similarity) -> DataFrame:
+def _open_candidates(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     """Every candidate pair whose sets differ in column ``group``, the larger set first.
 
     A probe looks up the other groups that hold its signature and only then their members, so the
     members of one group never meet each other, however many they are.
     """
-    size, reach = F.col("size"), F.col("reach")
-    # The smaller set of a pair needs at least the overlap that a set of its own size would ask.
-    index = signatures.where(similarity.links(reach, size, size)).select(
-        "signature",
-        F.col("group").alias("other_group"),
-        F.struct("size", "id", "reach").alias("other"),
-    )
-    holders = index.select("signature", "other_group").distinct()
-    return (
-        signatures.where("probe")
-        .join(holders, "signature")
+    index = _as_others(grouped.where(_is_indexed(similarity)))
+    meetings = (
+        grouped.where("probe")
+        .join(index.select("signature", "other_group").distinct(), "signature")
         .where("group <> other_group")
         .join(index, ["signature", "other_group"])
-        .where(F.expr("(other.size, other.id) < (size, id)") & _may_link(similarity))
-        .groupBy("id", F.col("other.id").alias("other_id"), "group", "other_group")
-        .agg(F.sum("weight").alias("met"))
-        .where("met >= 2")
+        .where("(other.size, other.id) < (size, id)")
     )
+    return _pairs(meetings, similarity)
+
+
+def _meetings_per_signature(grouped: DataFrame, similarity: Similarity) -> float:
+    """How many sets of other groups ``_open_candidates`` would have the average signature meet."""
+    by_group = grouped.groupBy("signature", "group").agg(
+        F.count("*").alias("held"),
+        F.count_if("probe").cast("double").alias("probes"),
+        F.count_if(_is_indexed(similarity)).alias("entries"),
+    )
+    by_signature = by_group.groupBy("signature").agg(
+        F.expr("sum(held) AS held"),
+        F.expr("sum(probes) * sum(entries) - sum(probes * entries) AS meetings"),
+    )
+    return by_signature.selectExpr("sum(meetings) / sum(held)").first()[0] or 0.0
+
+
+def _leader_candidates(grouped: DataFrame, similarity: Similarity, n_leaders: int) -> DataFrame:
+    """Up to ``n_leaders`` candidates per set, among the most typical holders of its signatures."""
+    most_typical = [F.desc(F.col("reach") / F.col("size")), "id"]
+    leaders = _as_others(top_per_key(grouped, ["signature"], most_typical, n_leaders, "rank"))
+    meetings = lookup(grouped, leaders, ["signature"]).where("group <> other_group")
+    most_met = [F.desc("met"), "other_id"]
+    return top_per_key(_pairs(meetings, similarity), ["id"], most_met, n_leaders, "rank")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,6 +253,29 @@ def _with_group(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rooted.withColumn("group", F.coalesce("group", "id"))
 
 
+def _connect(
+    sets: DataFrame, signatures: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """The connected components of the sets, without verifying the links within a known group.
+
+    While the lists are crowded, each set is only verified against a few leaders, which connects
+    near copies with about as many comparisons as there are copies. The last pass always takes all
+    candidates that are left between different groups, so no connection is missed.
+    """
+    grouped = signatures.withColumn("group", F.col("id"))
+    stars = grouped.select("id", "group").limit(0)
+
+    def merged(candidates: DataFrame) -> DataFrame:
+        bridges = _verified(candidates, sets, similarity).select("group", "other_group")
+        return connected_components(stars.union(bridges), store)
+
+    n_leaders = 1
+    while _meetings_per_signature(grouped, similarity) > max(n_leaders / _MORE_LEADERS, 1):
+        stars = merged(_leader_candidates(grouped, similarity, n_leaders))
+        grouped, n_leaders = store(_with_group(signatures, stars)), n_leaders * _MORE_LEADERS
+    return merged(_open_candidates(grouped, similarity))
+
+
 def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different texts: ``doc_id, other_doc_id, n_shared, n_union``.
 
@@ -249,9 +299,7 @@ def jaccard_groups(documents: DataFrame, similarity: Similarity = Similarity())
     """One row per row of ``documents``: ``doc_id, n_shingles, component_id, is_first, digest``.
 
     ``component_id`` is the smallest id that links lead to, the document's own included, and
-    ``is_first`` marks the document that has it. Each set is first verified against one likely
-    partner, which connects a group of near copies with as many comparisons as it has members.
-    Then all candidates between different groups are verified, so no connection is missed.
+    ``is_first`` marks the document that has it.
 
     A null or wordless text has no shingles and is a group of its own. Repeated rows, and rows
     that share an id, are each answered by their own text. A row without an id links like any
@@ -260,12 +308,7 @@ def jaccard_groups(documents: DataFrame, similarity: Similarity = Similarity())
     """
     with workspace(documents.sparkSession) as store:
         profiles, sets, signatures = _index(documents, similarity, store)
-        likely = _verified(_leader_candidates(signatures, similarity), sets, similarity)
-        stars = connected_components(likely.select("id", "other_id"), store)
-        candidates = _open_candidates(store(_with_group(signatures, stars)), similarity)
-        bridges = _verified(candidates, sets, similarity).select("group", "other_group")
-        stars = connected_components(stars.union(bridges), store)
-
+        stars = _connect(sets, signatures, similarity, store)
         members = _with_group(sets.select("id", "digest", "first"), stars)
         group_firsts = members.groupBy("group").agg(F.min("first").alias("first"))
         firsts = (
