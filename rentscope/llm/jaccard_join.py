@@ -11,6 +11,7 @@ Nothing is capped and nothing that grows is collected or broadcast. Exact copies
 the start. Shingles are compared by 64-bit hash.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -57,6 +58,11 @@ class Similarity:
         """Whether ``part`` is at least the threshold's share of ``whole``."""
         return part * self.ratio.denominator >= whole * self.ratio.numerator
 
+    def least_overlap(self, size: Column) -> Column:
+        """The least overlap of a link for a set of this size, and so its smallest partner."""
+        numerator, denominator = self.ratio.as_integer_ratio()
+        return F.call_function("div", size * numerator - 1, F.lit(denominator)) + 1
+
     def links(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets of these sizes link if they have ``overlap`` shingles in common."""
         return self.reached(overlap, size + other_size - overlap)
@@ -119,9 +125,8 @@ def cheapest_boundary(prefixes: DataFrame, similarity: Similarity) -> int:
     A heavy set reads the list of each prefix shingle. A light set pairs each prefix shingle with
     every commoner one, and each pair is shared by at most the sets that have the rarer shingle.
     """
-    ratio = similarity.ratio
-    least_reach = f"greatest((size * {ratio.numerator} - 1) div {ratio.denominator} + 1, 2)"
-    light, heavy = F.expr(f"sum(double(frequency) * (reach - {least_reach}))"), F.sum("frequency")
+    commoner = F.col("reach") - F.greatest(similarity.least_overlap(F.col("size")), F.lit(2))
+    light, heavy = F.sum(F.col("frequency").cast("double") * commoner), F.sum("frequency")
     # Four classes per doubling of the size make 256 rows at the very most.
     classes = prefixes.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), light - heavy)
     rows = sorted((size, extra) for _, size, extra in classes.collect() if size > 1)
@@ -134,6 +139,10 @@ def _signatures(prefixes: DataFrame, boundary: int, similarity: Similarity) -> D
 
     The lists also hold the light sets that are large enough to link with a heavy one, but only
     the heavy sets ``probe`` them. A set of one shingle pairs that shingle with itself.
+
+    Every list is split by size class, so that sets of very different sizes never meet. A set probes
+    the classes from its smallest possible partner's up to its own. It is ``indexed`` in its own,
+    where it reaches the larger overlap that the smaller set of a pair needs.
     """
     subsets = (
         prefixes.where(F.col("size") <= boundary)
@@ -149,7 +158,16 @@ def _signatures(prefixes: DataFrame, boundary: int, similarity: Similarity) -> D
         .select(F.col("shingle").alias("signature"), "id", "size", "reach")
         .withColumns({"weight": F.lit(1), "probe": F.col("size") > boundary})
     )
-    return subsets.unionByName(lists)
+    size = F.col("size")
+    lowest, own = (F.floor(2 * F.log2(n)) for n in (similarity.least_overlap(size), size))
+    indexed = (F.col("size_class") == own) & similarity.links(F.col("reach"), size, size)
+    return (
+        subsets.unionByName(lists)
+        .withColumn("size_class", F.explode(F.sequence(lowest, own)))
+        .withColumns({"signature": F.xxhash64("signature", "size_class"), "indexed": indexed})
+        .where("probe OR indexed")
+        .drop("size_class")
+    )
 
 
 def _may_link(similarity: Similarity) -> Column:
@@ -158,11 +176,6 @@ def _may_link(similarity: Similarity) -> Column:
     return similarity.links(overlap, F.col("size"), F.col("other.size"))
 
 
-def _is_indexed(similarity: Similarity) -> Column:
-    """Whether a signature can serve the smaller set of a pair, which needs the larger overlap."""
-    return similarity.links(F.col("reach"), F.col("size"), F.col("size"))
-
-
 def _as_others(signatures: DataFrame) -> DataFrame:
     return signatures.selectExpr(
         "signature", "group AS other_group", "struct(size, id, reach) AS other"
@@ -185,29 +198,32 @@ def _open_candidates(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     A probe looks up the other groups that hold its signature and only then their members, so the
     members of one group never meet each other, however many they are.
     """
-    index = _as_others(grouped.where(_is_indexed(similarity)))
+    index = _as_others(grouped.where("indexed"))
+    best_case = F.struct(F.min("other.size").alias("size"), F.max("other.reach").alias("reach"))
+    holders = index.groupBy("signature", "other_group").agg(best_case.alias("best"))
+    in_reach = similarity.links(F.least("reach", "best.reach"), F.col("size"), F.col("best.size"))
     meetings = (
         grouped.where("probe")
-        .join(index.select("signature", "other_group").distinct(), "signature")
-        .where("group <> other_group")
+        .join(holders, "signature")
+        .where(F.expr("group <> other_group AND best.size <= size") & in_reach)
         .join(index, ["signature", "other_group"])
         .where("(other.size, other.id) < (size, id)")
     )
     return _pairs(meetings, similarity)
 
 
-def _meetings_per_signature(grouped: DataFrame, similarity: Similarity) -> float:
-    """How many sets of other groups ``_open_candidates`` would have the average signature meet."""
+def _contested(grouped: DataFrame) -> DataFrame:
+    """The signatures on which different groups still meet, each with its share of ``meetings``."""
     by_group = grouped.groupBy("signature", "group").agg(
         F.count("*").alias("held"),
         F.count_if("probe").cast("double").alias("probes"),
-        F.count_if(_is_indexed(similarity)).alias("entries"),
+        F.count_if("indexed").alias("entries"),
     )
     by_signature = by_group.groupBy("signature").agg(
-        F.expr("sum(held) AS held"),
-        F.expr("sum(probes) * sum(entries) - sum(probes * entries) AS meetings"),
+        F.expr("(sum(probes) * sum(entries) - sum(probes * entries)) / sum(held) AS meetings"),
+        F.expr("count(*) > 1 AND sum(probes) > 0 AND sum(entries) > 0 AS contested"),
     )
-    return by_signature.selectExpr("sum(meetings) / sum(held)").first()[0] or 0.0
+    return lookup(grouped, by_signature.where("contested").drop("contested"), ["signature"])
 
 
 def _leader_candidates(grouped: DataFrame, similarity: Similarity, n_leaders: int) -> DataFrame:
@@ -258,22 +274,28 @@ def _connect(
 ) -> DataFrame:
     """The connected components of the sets, without verifying the links within a known group.
 
-    While the lists are crowded, each set is only verified against a few leaders, which connects
-    near copies with about as many comparisons as there are copies. The last pass always takes all
-    candidates that are left between different groups, so no connection is missed.
+    While the lists are crowded and it pays, each set is only verified against a few leaders, which
+    connects near copies with about as many comparisons as there are copies. The last pass always
+    takes all candidates that are left between different groups, so no connection is missed. Each
+    pass works only on the signatures and sets that the one before left contested.
     """
-    grouped = signatures.withColumn("group", F.col("id"))
-    stars = grouped.select("id", "group").limit(0)
-
-    def merged(candidates: DataFrame) -> DataFrame:
+    grouped, n_signatures = signatures.withColumn("group", F.col("id")), signatures.count()
+    stars, n_leaders, n_meetings = grouped.select("id", "group").limit(0), 1, math.inf
+    while True:
+        contested = store(_contested(grouped))
+        sets = store(sets.join(contested.select("id").distinct(), "id", "left_semi"))
+        earlier, n_meetings = n_meetings, contested.agg(F.sum("meetings")).first()[0] or 0
+        is_last = n_meetings <= n_leaders * n_signatures or n_meetings > earlier / 2
+        if is_last:
+            candidates = _open_candidates(contested, similarity)
+        else:
+            candidates = _leader_candidates(contested, similarity, n_leaders)
         bridges = _verified(candidates, sets, similarity).select("group", "other_group")
-        return connected_components(stars.union(bridges), store)
-
-    n_leaders = 1
-    while _meetings_per_signature(grouped, similarity) > max(n_leaders / _MORE_LEADERS, 1):
-        stars = merged(_leader_candidates(grouped, similarity, n_leaders))
-        grouped, n_leaders = store(_with_group(signatures, stars)), n_leaders * _MORE_LEADERS
-    return merged(_open_candidates(grouped, similarity))
+        stars = connected_components(stars.union(bridges), store)
+        if is_last:
+            return stars
+        grouped = _with_group(contested.select(signatures.columns), stars)
+        n_leaders *= _MORE_LEADERS
 
 
 def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
