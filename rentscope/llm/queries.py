@@ -116,9 +116,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive all pages, and describe each record as the salvage reader finds it."""
     folder = files.join(output_dir or scratch_folder(spark), "archives")
     write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    stated_bytes = "bigint(regexp_extract(http_header, 'Content-Length: ([0-9]+)'))"
     return records_of(scan_archives(spark, folder)).selectExpr(
         "bigint(fields['page-id']) AS page_id",
-        "bigint(regexp_extract(http_header, 'Content-Length: ([0-9]+)')) AS payload_bytes",
+        f"IF(fields['warc-type'] = 'revisit', {stated_bytes}, length(payload)) AS payload_bytes",
         "substring_index(fields['warc-payload-digest'], ':', -1) AS payload_digest",
         "fields['warc-type'] AS record_type",
         "bigint(fields['refers-to-page-id']) AS refers_to",

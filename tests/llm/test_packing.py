@@ -43,7 +43,10 @@ def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, tmp_pat
     pieces = result.collect()
     assert "Exchange" not in plan_of(result)
 
-    ids = {id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for id, text in DOCUMENTS}
+    ids = {
+        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for doc_id, text in DOCUMENTS
+    }
     covered, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         own = ids[piece.doc_id]

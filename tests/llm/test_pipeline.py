@@ -35,6 +35,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
         assert_rows(stored, [rows[id] for id in ids])
     packed = pieces.groupBy("doc_id", "doc_tokens").sum("length").collect()
     assert sorted(id for id, tokens, length in packed if tokens == length) == list(clean)
+    resumed = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
+    assert sorted(resumed.inputFiles()) == sorted(pieces.inputFiles())
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):

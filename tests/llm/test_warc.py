@@ -57,10 +57,10 @@ def test_archives_are_bounded_gzip_files_that_give_every_page_back(spark, tmp_pa
     findings = scan_archives(spark, str(tmp_path / "crawl"))
     assert gaps_of(findings).isEmpty()
     records = {row.fields["warc-record-id"]: row for row in records_of(findings).collect()}
-    restored = [
-        (str(row.fields.get("page-id")), records[row.fields.get("warc-refers-to", id)].payload.decode())
-        for id, row in records.items()
-    ]
+    restored = []
+    for record_id, row in records.items():
+        response = records[row.fields.get("warc-refers-to", record_id)]
+        restored.append((str(row.fields.get("page-id")), response.payload.decode()))
     assert sorted(restored) == sorted((str(page_id), html or "") for page_id, _, html in PAGES)
     uris = {row.fields.get("page-id"): row.fields["warc-target-uri"] for row in records.values()}
     assert (uris["4"], uris["5"]) == (
@@ -96,7 +96,7 @@ def test_gaps_are_logged_with_their_bytes_and_later_records_recovered(spark, tmp
         (b"Length: 7", b"Length: 70", "wrong content-length"),
         (b"Length: 7", b"Length: 7000", "cut off"),
         (b"content", b"contest", "wrong warc-block-digest"),
-        (b"WARC-Date:", b"WARC-Payload-Digest: sha256:00\r\nWARC-Date:", "wrong warc-payload-digest"),
+        (b"WARC-Date:", b"WARC-Payload-Digest: md5:00\r\nWARC-Date:", "wrong warc-payload-digest"),
     ],
 )
 @pytest.mark.parametrize("packed", [False, True], ids=["plain", "within one member"])
