@@ -2,8 +2,13 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet and read
 again, so a stage that loses executors never recomputes an earlier one.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. The first
+three pass all columns of a kept row through unchanged, whatever their names and nulls included.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.llm.decontamination import drop_contaminated
@@ -14,26 +19,39 @@ from rentscope.llm.queries import with_checksums
 from rentscope.llm.tables import read_corpus
 from rentscope.llm.tokenization import TokenizerFile
 from rentscope.runtime import scratch_folder
+from rentscope.session import build_session
 from rentscope.sources import files
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws as like the well-labelled ones."""
+    """Keep the documents that importance resampling draws as like the well-labelled ones.
+
+    Null and blank texts go. Repeated rows tie, and stay or go together.
+    """
     return resample_by_quality(docs, read_corpus(spark, sf_dir, "labels")).keep(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id comes last, and of repeated rows one stays. A null or blank text links with no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the benchmark."""
+    """Keep the documents that hold no passage of the benchmark.
+
+    Null and blank texts stay, and so does each of several repeated rows.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' token ids into sequences, and return one row per piece with its ids."""
+    """Lay the documents' token ids into sequences, and return one row per piece with its ids.
+
+    Every row is packed. A null or blank text is the end-of-document id alone.
+    """
     return with_checksums(pack_documents(docs, TokenizerFile.load()))
 
 
@@ -48,13 +66,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` in ``sf_dir``, and return the packed pieces.
 
-    Each stage leaves a table of its name in ``output_dir``, which must not hold one yet. Without
-    that folder, the tables go away with the Spark application.
+    Each stage leaves a table of its name in ``output_dir``. A stage whose table is complete there
+    is not run again, so new input needs a new folder. Nothing is overwritten: to resume a stopped
+    run, remove its unfinished table. Without a folder, the tables go away with the application.
     """
     folder = output_dir or scratch_folder(spark)
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result, table = stage(spark, docs, sf_dir), files.join(folder, name)
-        result.write.parquet(table)
-        docs = spark.read.schema(result.schema).parquet(table)
+        table = files.join(folder, name)
+        if not files.exists(spark, files.join(table, "_SUCCESS")):
+            stage(spark, docs, sf_dir).write.parquet(table)
+        docs = spark.read.parquet(table)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of the input tables")
+    parser.add_argument("output_dir", help="folder for the table of each stage")
+    folders = parser.parse_args()
+    run(build_session(), folders.data_dir, folders.output_dir)
