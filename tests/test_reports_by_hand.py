@@ -154,7 +154,8 @@ def test_overviews(spark, data_dir):
         profile = JOBS[job](spark, data_dir)
         return profile.where(profile.column_name.isin(*columns))
 
-    rents = "avg_rent_cad", "double", 5, 1, 4, 1, 200.0, 20_000**0.5, 100.0, 100.0, 150.0, 250.0, 400.0
+    quartiles = 100.0, 100.0, 150.0, 250.0, 400.0
+    rents = "avg_rent_cad", "double", 5, 1, 4, 1, 200.0, 20_000**0.5, *quartiles
     names = "city_name", "string", 5, 1, 4, 1, *[None] * 7
     assert_rows(overview("annual_data_overview", "avg_rent_cad", "city_name"), [rents, names])
     people = "population", "int", 7, 1, 1, 6, 7.0, None, *[7.0] * 5
