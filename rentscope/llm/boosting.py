@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.llm.sampling import bounded_sample
+
 _BINS = 32
 
 
@@ -110,18 +112,14 @@ def _grow(
 def fit_boosted_trees(
     examples: DataFrame, features: Sequence[str], label: str, key: str, settings: Boosting
 ) -> BoostedTrees:
-    """Fit boolean ``label`` under logistic loss, on the rows with the lowest hashes of ``key``.
+    """Fit boolean ``label`` under logistic loss, on distinct rows picked by the hash of ``key``.
 
     Rows without a label are left out, and features must not be null. Without any example the log
     odds are 0 everywhere.
     """
-    sample = (
-        examples.where(F.isnotnull(label))
-        .orderBy(F.xxhash64(key), label, *features)
-        .limit(settings.max_examples)
-        .select(*(F.col(name).cast("double") for name in (label, *features)))
-        .collect()
-    )
+    numbers = [F.col(name).cast("double") for name in (label, *features)]
+    labelled = examples.where(F.isnotnull(label)).select(key, *numbers)
+    sample = bounded_sample(labelled, key, settings.max_examples).drop(key).collect()
     if not sample:
         return BoostedTrees(tuple(features), 0.0, ())
     table = np.array([tuple(row) for row in sample])

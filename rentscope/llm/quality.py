@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.columns import text_of
+from rentscope.llm.sampling import bounded_sample
 from rentscope.llm.words import (
     LETTER_OR_DIGIT,
     NOT_SPACE,
@@ -95,8 +96,9 @@ def fit_log_ratios(
         seen = np.flatnonzero(other + target)
         yield pa.record_batch([seen, target[seen], other[seen]], ["bucket", "target", "other"])
 
+    flag = is_target.eqNullSafe(True).alias("is_target")
     totals = (
-        documents.select(text_of("text").alias("text"), is_target.eqNullSafe(True).alias("is_target"))
+        documents.select(text_of("text").alias("text"), flag)
         .mapInArrow(count_ngrams, "bucket bigint, target bigint, other bigint")
         .groupBy("bucket")
         .agg(F.sum("target"), F.sum(F.col("target") + F.col("other")))
@@ -224,13 +226,8 @@ def resample_by_quality(
     or value are ignored, and a document without an id is unlabelled. Other columns are ignored,
     and an empty table gives an empty sample.
     """
-    targets = (
-        labels.where((F.col("quality") == 1) & ~_is_held_out())
-        .select(F.col("doc_id").alias("target_id"))
-        .distinct()
-        .orderBy(F.xxhash64("target_id"), "target_id")
-        .limit(max_target_documents)
-    )
+    good = labels.where((F.col("quality") == 1) & ~_is_held_out()).selectExpr("doc_id AS target_id")
+    targets = bounded_sample(good, "target_id", max_target_documents)
     texts = documents.select("doc_id", "text")
     marked = texts.join(F.broadcast(targets), F.col("doc_id") == F.col("target_id"), "left")
     log_ratios = fit_log_ratios(marked, F.isnotnull("target_id"), settings)
