@@ -3,8 +3,9 @@
 A fitted model scores NumPy rows inside a task, or becomes a plain Spark expression.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,17 @@ _BINS = 32
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to fit. No more than ``max_examples`` rows, picked by hash, leave the executors."""
+    """How to fit. No more than ``max_examples`` rows, picked by hash, leave the executors.
+
+    Each tree may use a random ``feature_share`` of the features, so that the model leans on no
+    single one.
+    """
 
     trees: int = 40
     depth: int = 4
     learning_rate: float = 0.4
     ridge: float = 1.0
+    feature_share: float = 1.0
     max_examples: int = 50_000
 
 
@@ -128,8 +134,11 @@ def fit_boosted_trees(
     bins = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     log_odds, trees = np.full(len(labels), prior), []
+    draw, n_offered = np.random.default_rng(0), math.ceil(settings.feature_share * len(features))
     for _ in range(settings.trees):
+        offered = np.sort(draw.permutation(len(features))[:n_offered])
         chance = (1 + np.tanh(log_odds / 2)) / 2
-        trees.append(_grow(bins, edges, chance - labels, chance * (1 - chance), settings))
+        tree = _grow(bins[offered], edges[offered], chance - labels, chance - chance**2, settings)
+        trees.append(replace(tree, features=offered[tree.features]))
         log_odds += trees[-1].score(rows)
     return BoostedTrees(tuple(features), prior, tuple(trees))

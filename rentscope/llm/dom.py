@@ -48,6 +48,10 @@ CLUTTER_TOKENS = frozenset(
 HEADER_TOKENS = frozenset("head header top".split())
 
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
+# Class names such as "tag-advertising" tell what an element is about, not what it is.
+_TOPIC_OR_STATE = re.compile(r"(?:tag|category|topic)[-_].*|.*[-_](?:open|closed|enabled|free)")
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -96,7 +100,8 @@ class _TreeBuilder(HTMLParser):
             return
         given = {name: value or "" for name, value in attrs}
         names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        tokens = {token.lower() for token in _TOKEN.findall(names)}
+        telling = (name for name in names.split() if not _TOPIC_OR_STATE.fullmatch(name))
+        tokens = {token.lower() for name in telling for token in _TOKEN.findall(name)}
         hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if tag in _BLOCKS and not any(self._n_open[name] for name in ("noscript", "template")):
             self._end_implied(tag)

@@ -45,7 +45,10 @@ class _Facts:
         self.link_density = _share(forest.below(self.own_links), self.chars)
         self.headlines = forest.below(self.element("headline"))
         clutter_token = forest.column("clutter_token") > 0
-        self.is_clutter = self.element("furniture") | self.element("form") | clutter_token
+        marked = self.element("furniture") | self.element("form") | clutter_token
+        # A wrapper such as class="with-sidebar" holds the headline and most of the page.
+        is_wrapper = (self.headlines > 0) & (2 * self.chars > self.chars[self.root])
+        self.is_clutter = marked & ~is_wrapper
         semantic = self.element("article") | self.element("main")
         self.is_content = (semantic | (forest.column("content_token") > 0)) & ~self.is_clutter
 
@@ -77,19 +80,23 @@ def _densities(facts: _Facts) -> dict[str, np.ndarray]:
 
 def _markup(facts: _Facts) -> dict[str, np.ndarray]:
     forest = facts.forest
-    hinted = forest.nearest(facts.is_content | facts.is_clutter)
     is_header = facts.element("header") | (forest.column("header_token") > 0)
+    is_masthead = is_header & (forest.above(facts.is_content) == 0)
+    articles_above = forest.above(facts.element("article"))
+    hint = facts.is_content * (1 + (articles_above > 0)) - 2 * (facts.is_clutter | is_masthead)
+    hint = hint[forest.nearest(hint != 0)]
+    content_below = forest.below(facts.is_content)
+    beside_content = (hint == 0) & (content_below == 0) & (content_below[facts.root] > 0)
     return {
         **{f"is_{group}": tagged for group, tagged in facts.tagged.items()},
         "is_run": facts.is_run,
-        "nearest_hint": facts.is_content[hinted].astype(int) - facts.is_clutter[hinted],
+        "nearest_hint": hint - beside_content,
         "content_above": forest.above(facts.is_content),
-        "content_below": forest.below(facts.is_content),
-        "content_on_page": forest.below(facts.is_content)[facts.root],
-        "articles_above": forest.above(facts.element("article")),
+        "content_below": content_below,
+        "articles_above": articles_above,
         "headers_above": forest.above(is_header),
+        "mastheads_above": forest.above(is_masthead),
         "clutter_above": forest.above(facts.is_clutter),
-        # A wrapper such as class="with-sidebar" holds the headline too, and real clutter does not.
         "bare_clutter_above": forest.above(facts.is_clutter & (facts.headlines == 0)),
     }
 

@@ -16,9 +16,10 @@ from rentscope.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from rentscope.llm.columns import text_of
 from rentscope.llm.dom import Forest
 from rentscope.llm.dom_features import node_features
+from rentscope.llm.tables import workspace
 from rentscope.llm.words import text_blocks
 
-NODE_BOOSTING = Boosting(trees=50, depth=5, max_examples=40_000)
+NODE_BOOSTING = Boosting(trees=90, depth=5, feature_share=0.3, max_examples=40_000)
 BLOCK_SEPARATOR = "\n\n"
 
 
@@ -81,8 +82,9 @@ def fit_extractor(pages: DataFrame, boosting: Boosting = NODE_BOOSTING) -> Boost
     Use ``page_layouts.layout_pages``, pages labelled by hand, or the union of both. The fit sees
     at most ``boosting.max_examples`` of their nodes.
     """
-    nodes = labelled_nodes(pages)
-    return fit_boosted_trees(nodes, nodes.columns[2:], "has_main_text", "key", boosting)
+    with workspace(pages.sparkSession) as store:
+        nodes = store(labelled_nodes(pages))
+        return fit_boosted_trees(nodes, nodes.columns[2:], "has_main_text", "key", boosting)
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:

@@ -6,6 +6,7 @@ do without the hints.
 """
 
 import random
+import re
 import string
 
 import pyarrow as pa
@@ -39,9 +40,10 @@ class _Page:
     def __init__(self, seed: int) -> None:
         self.blocks: list[str] = []
         self._random = rng = random.Random(seed)
-        self._styles = rng.choice(["t", "t", "n", "n", "o", "o", "tn", "tno", "no"])
+        self._styles = rng.choice(["t", "t", "n", "n", "o", "o", "tn", "to", "tno", "no"])
         self._stops = rng.choice([0.0, 0.08, 0.15, 0.15, 0.25])
         self._paragraph_words = rng.choice([6, 20, 40, 40, 80, 150])
+        self._nesting = rng.choices([0, 1, 3], [8, 1, 1])[0]
         self._paragraph_tag = "p" if self._chance(0.9) else "div"
 
     def _chance(self, probability: float) -> bool:
@@ -72,10 +74,16 @@ class _Page:
         if style == "o":
             return f'<div class="c{self._random.randrange(99)}">{inner}</div>'
         if style == "n":
-            return f'<div class="{name}">{inner}</div>'
+            is_one_line = not re.search("<(?!/?a)", inner) and self._chance(0.4)
+            tag = "p" if is_one_line else self._random.choice(["div", "div", "section"])
+            return f'<{tag} class="{name}">{inner}</{tag}>'
         needs_name = tag in ("div", "section") or self._chance(0.3)
         return f'<{tag} class="{name * needs_name}">{inner}</{tag}>'
 
+    def _boxed(self, inner: str) -> str:
+        depth = self._random.randint(0, self._nesting)
+        return "<div>" * depth + inner + "</div>" * depth
+
     def _link_list(self, most_words: int) -> str:
         if self._chance(0.3):
             return self._some(
@@ -95,7 +103,7 @@ class _Page:
         return self._part("menu", self._link_list(2))
 
     def _masthead(self) -> str:
-        tag = self._random.choice(["h1", "div", "div", "p", "span"])
+        tag = self._random.choice(["h1", "h1", "div", "p", "span"])
         name = self._link() if self._chance(0.6) else self._phrase(1, 3)
         rest = self._maybe(lambda: self._blurb(12), 0.4) + self._maybe(self._menu, 0.5)
         return self._part("masthead", f"<{tag}>{name}</{tag}>{rest}")
@@ -105,7 +113,9 @@ class _Page:
 
     def _advert(self) -> str:
         unmarked = "o" in self._styles
-        return self._part("advert", self._link(12) if unmarked else self._blurb(30))
+        if not unmarked and self._chance(0.1):
+            return f'<div><span class="sponsored">{self._prose(3, 30)}</span></div>'
+        return self._part("advert", self._link(12) if unmarked else self._blurb(60))
 
     def _links(self) -> str:
         return self._part("links", self._maybe(self._heading, 0.6) + self._link_list(9))
@@ -114,20 +124,23 @@ class _Page:
         fields = f"<label>{self._phrase(1, 4)}</label><input><button>Send</button>"
         return self._part("signup", self._maybe(lambda: self._blurb(25), 0.6) + fields)
 
+    def _about(self) -> str:
+        return self._heading() + self._some(lambda: f"<p>{self._prose(5, 150)}</p>", 1, 3)
+
     def _sidebar(self) -> str:
-        widgets = [
-            self._links, self._advert, self._signup, lambda: self._heading() + self._blurb(70)
-        ]
+        widgets = [self._links, self._advert, self._signup, self._about, self._about]
         return self._part("sidebar", self._some(lambda: self._random.choice(widgets)(), 1, 3))
 
     def _comments(self) -> str:
-        author = self._random.choice(["<b>{}</b>", "<div>{}</div>", '<a href="/u">{}</a>', ""])
+        author = self._random.choice(["<b>{}</b>", "<div>{}</div>", '<a href="/u">{}</a>'])
         reply = '<a href="#reply">Reply</a>' * self._chance(0.5)
-        most_words = self._random.choice([20, 60, 150])
+        most_words = self._random.choice([20, 60, 200])
+        boxed = "o" in self._styles or self._chance(0.7)
 
         def comment() -> str:
             said = self._some(lambda: f"<p>{self._prose(3, most_words)}</p>", 1, 2)
-            return self._part("comment", author.format(self._phrase(1, 4)) + said + reply)
+            signed = author.format(self._phrase(1, 4)) + said + reply
+            return self._part("comment", signed) if boxed else said
 
         thread = self._some(comment, 1, 5) + self._maybe(self._signup, 0.3)
         return self._part("comments", self._maybe(self._heading, 0.7) + thread)
@@ -149,6 +162,9 @@ class _Page:
         most_words = 4 if self._chance(0.1) else 2 * self._paragraph_words
         return self._main_block(self._paragraph_tag, self._prose(1, most_words))
 
+    def _subheading(self) -> str:
+        return self._main_block(self._random.choice(["h2", "h3"]), self._phrase(1, 8))
+
     def _table_row(self) -> str:
         return f"<tr>{self._some(lambda: self._main_block('td', self._phrase(1, 3)), 2, 3)}</tr>"
 
@@ -157,9 +173,9 @@ class _Page:
 
     def _passage(self) -> str:
         if self._chance(0.75):
-            return self._paragraph()
+            return self._boxed(self._paragraph())
         others = [
-            lambda: self._main_block(self._random.choice(["h2", "h3"]), self._phrase(1, 8)),
+            self._subheading,
             lambda: self._main_block(
                 self._random.choice(["blockquote", "pre"]), self._prose(3, 50)
             ),
@@ -176,26 +192,48 @@ class _Page:
     def _article(self) -> str:
         tag = self._random.choices(["h1", "h2", ""], [8, 1, 1])[0]
         title = tag and self._main_block(tag, self._prose(1, 12))
-        if title and self._chance(0.25):
-            title = self._part("title", title)
+        if self._chance(0.15):
+            title = re.sub(r"^(<h.>)(.*)(</h.>)$", r'\1<a href="/self">\2</a>\3', title)
         most = self._random.choice([0, 3, 6, 14])
 
         def passages() -> str:
-            return self._paragraph() + self._some(self._passage, 0, most)
-
-        sections = self._random.choices([0, 1, 3], [5, 3, 2])[0]
-        body = self._some(lambda: self._part("body", passages()), min(sections, 1), sections)
-        body = body or passages()
-        ending = self._maybe(self._links, 0.2) + self._maybe(self._comments, 0.15)
+            subheading = self._maybe(self._subheading, 0.15)
+            return subheading + self._paragraph() + self._some(self._passage, 0, most)
+
+        def section() -> str:
+            inner = passages()
+            return self._part("body", inner) if self._chance(0.6) else f"<section>{inner}</section>"
+
+        sections = self._random.choices([0, 1, 3], [5, 2, 3])[0]
+        body = self._some(section, min(sections, 1), sections)
+        if not body and self._chance(0.15):
+            self.blocks.append(body := self._prose(1, 4 * self._paragraph_words))
+        body = self._boxed(body or passages())
+        ending = self._maybe(self._links, 0.2)
+        # A site that marks its article also marks the comments or the footer within it.
+        if self._styles == "o" or "o" not in self._styles:
+            ending += self._maybe(self._comments, 0.2)
+        if "o" not in self._styles:
+            ending += self._maybe(self._footer, 0.15)
+        if self._chance(0.1):
+            return title + body + ending
         if self._chance(0.08):
             return title + self._part("article", body + ending)
+        title = self._part("title", title) if title and self._chance(0.3) else self._boxed(title)
         return self._part("article", title + body + ending)
 
     def html(self) -> str:
         """Assemble the page."""
         rng, maybe = self._random, self._maybe
+        if self._chance(0.03):
+            self.blocks.append(self._prose(1, 2 * self._paragraph_words))
+            return rng.choice(["{}", "<body>{}</body>"]).format(*self.blocks)
+        if self._chance(0.07):
+            paragraphs = self._some(self._paragraph, 1, rng.choice([1, 5, 25]))
+            return rng.choice(["{}", "<body>{}</body>"]).format(paragraphs)
         busy = rng.choice([0.0, 0.5, 1.0, 1.0, 1.0])
-        column = maybe(self._advert, 0.3 * busy) + self._article()
+        n_articles = 1 if "o" in self._styles else rng.choices([0, 1, 2], [1, 20, 1])[0]
+        column = maybe(self._advert, 0.3 * busy) + self._some(self._article, n_articles, n_articles)
         column += maybe(self._links, 0.3 * busy) + maybe(self._comments, 0.5 * busy)
         columns = [self._part("main", column) if self._chance(0.5) else column]
         columns.insert(rng.randint(0, 1), maybe(self._sidebar, 0.6 * busy))
