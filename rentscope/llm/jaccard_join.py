@@ -11,7 +11,6 @@ Nothing is capped and nothing that grows is collected or broadcast. Exact copies
 the start. Shingles are compared by 64-bit hash.
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -252,8 +251,8 @@ def _index(
     """A profile per document, the sets of the texts that may link, and their signatures."""
     texts = documents.select("doc_id", text_of("text").alias("text"))
     texts = texts.withColumn("digest", digest_of(F.col("text")))
-    # The listed part has to be well above the part that a linked set may keep to itself.
-    one_in = min(int(Fraction(3, 4) / (1 - similarity.ratio or 1)), 8) or 1
+    # The listed part is a third larger than the part that a linked set may have to itself.
+    one_in = int(Fraction(3, 4) / max(1 - similarity.ratio, Fraction(1, 10)))
     profiled = texts.withColumn("set", shingle_set(F.col("text"), similarity.width, one_in))
     profiles = store(profiled.select("doc_id", "digest", "set.*"))
     suspects = store(_suspects(profiles, similarity))
@@ -274,18 +273,18 @@ def _connect(
 ) -> DataFrame:
     """The connected components of the sets, without verifying the links within a known group.
 
-    While the lists are crowded and it pays, each set is only verified against a few leaders, which
+    While scanning all lists would cost more, each set is only verified against a few leaders, which
     connects near copies with about as many comparisons as there are copies. The last pass always
     takes all candidates that are left between different groups, so no connection is missed. Each
     pass works only on the signatures and sets that the one before left contested.
     """
     grouped, n_signatures = signatures.withColumn("group", F.col("id")), signatures.count()
-    stars, n_leaders, n_meetings = grouped.select("id", "group").limit(0), 1, math.inf
+    stars, n_leaders = grouped.select("id", "group").limit(0), 1
     while True:
         contested = store(_contested(grouped))
         sets = store(sets.join(contested.select("id").distinct(), "id", "left_semi"))
-        earlier, n_meetings = n_meetings, contested.agg(F.sum("meetings")).first()[0] or 0
-        is_last = n_meetings <= n_leaders * n_signatures or n_meetings > earlier / 2
+        n_meetings = contested.agg(F.sum("meetings")).first()[0] or 0
+        is_last = n_meetings <= n_leaders * n_signatures
         if is_last:
             candidates = _open_candidates(contested, similarity)
         else:

@@ -73,11 +73,11 @@ def _resolved(found: Column) -> Column:
     longest = F.array_max(F.transform(found, lambda one: one.end_word - one.first_word))
     reach = F.least(longest * F.size(F.array_distinct(found.rule)), F.size(found)).cast("int")
 
-    def judge(one: Column, index: Column, reach: Column) -> Column:
+    def mark(one: Column, index: Column, reach: Column) -> Column:
         near = F.slice(found, F.greatest(index + 1 - reach, F.lit(1)), 2 * reach + 1)
         return one.withField("suppressed", F.exists(near, lambda other: _suppresses(other, one)))
 
-    return let(reach, lambda reach: F.transform(found, lambda one, at: judge(one, at, reach)))
+    return let(reach, lambda reach: F.transform(found, lambda one, at: mark(one, at, reach)))
 
 
 def _detections(words: Column, rules: Sequence[Rule]) -> Column:

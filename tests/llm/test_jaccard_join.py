@@ -1,6 +1,7 @@
 """The Jaccard join and its connected components, against comparing all pairs."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from itertools import combinations
 
 import pytest
@@ -66,8 +67,15 @@ def expected_groups(rows):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_components_equal_brute_force(spark, documents, tmp_path):
-    result = jaccard_components(spark, land_corpus(tmp_path, documents=documents))
+def test_components_equal_brute_force_even_if_shuffle_output_is_lost(spark, documents, tmp_path):
+    environment = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jaccard_components, spark, land_corpus(tmp_path, documents=documents))
+        # Spark gives up on a stage at its fourth failure.
+        for _ in range(3):
+            wait([running], timeout=2)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    result = running.result()
     assert result.columns == ["doc_id", "n_shingles", "component_id"]
     assert_rows(result, expected_groups(documents))
 

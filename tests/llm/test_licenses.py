@@ -13,6 +13,7 @@ from rentscope.llm.queries import license_scan
 from tests.llm.corpus import BLANK_TEXTS, Writer, land_corpus, letter_words, table
 from tests.support import assert_rows, plan_of
 
+# Notices and look-alikes, made up for the test, with the labels they should get.
 NOTICES = {
     "Released under the MIT License.": ["mit"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
