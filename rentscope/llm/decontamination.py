@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.columns import digest_of, text_of
 from rentscope.llm.words import LETTER_OR_DIGIT, Words, byte_classes, list_array, text_blocks
-from rentscope.llm.workers import once_per_worker
+from rentscope.llm.workers import once_per_worker, use_small_batches
 from rentscope.llm.wu_manber import window_tables
 from rentscope.operators.joins import lookup
 from rentscope.runtime import materialize
@@ -139,6 +139,7 @@ def find_contamination(
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be at least 1")
+    use_small_batches(documents.sparkSession)
     first, *further = _shards(benchmark, shard_bytes)
     searched = documents.select(F.struct("*").alias("row"), _search(first, window).alias("found"))
     if further:

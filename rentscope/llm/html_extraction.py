@@ -18,6 +18,7 @@ from rentscope.llm.dom import Forest
 from rentscope.llm.dom_features import node_features
 from rentscope.llm.tables import workspace
 from rentscope.llm.words import text_blocks
+from rentscope.llm.workers import use_small_batches
 
 NODE_BOOSTING = Boosting(trees=90, depth=5, feature_share=0.3, max_examples=40_000)
 BLOCK_SEPARATOR = "\n\n"
@@ -112,4 +113,5 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
                 texts.append(BLOCK_SEPARATOR.join(filter(None, runs[first:end])))
         return pa.array(texts, pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("main_text", main_text(text_of("html")))

@@ -22,6 +22,7 @@ from rentscope.llm.columns import digest_of, text_of
 from rentscope.llm.components import connected_components
 from rentscope.llm.shingles import shingle_set
 from rentscope.llm.tables import Store, workspace
+from rentscope.llm.workers import use_small_batches
 from rentscope.operators.joins import lookup
 from rentscope.operators.versions import top_per_key
 from rentscope.runtime import materialize
@@ -249,6 +250,7 @@ def _index(
     documents: DataFrame, similarity: Similarity, store: Store
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A profile per document, the sets of the texts that may link, and their signatures."""
+    use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", text_of("text").alias("text"))
     texts = texts.withColumn("digest", digest_of(F.col("text")))
     # The listed part is a third larger than the part that a linked set may have to itself.

@@ -25,6 +25,7 @@ from rentscope.llm.words import (
     chain_hashes,
     text_blocks,
 )
+from rentscope.llm.workers import use_small_batches
 from rentscope.operators.joins import lookup
 from rentscope.runtime import materialize
 
@@ -226,6 +227,7 @@ def resample_by_quality(
     or value are ignored, and a document without an id is unlabelled. Other columns are ignored,
     and an empty table gives an empty sample.
     """
+    use_small_batches(documents.sparkSession)
     good = labels.where((F.col("quality") == 1) & ~_is_held_out()).selectExpr("doc_id AS target_id")
     targets = bounded_sample(good, "target_id", max_target_documents)
     texts = documents.select("doc_id", "text")

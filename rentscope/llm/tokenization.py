@@ -13,14 +13,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rentscope.llm.words import NOT_SPACE, Words, byte_classes, offsets_of, text_blocks
-from rentscope.llm.workers import once_per_worker
+from rentscope.llm.workers import once_per_worker, use_small_batches
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # A worker remembers the ids of the words it has seen, up to this many bytes of words and ids.
 CACHE_BYTES = 32 << 20
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _CALL_BYTES = 128 << 10
 _WORD_BYTES = byte_classes(NOT_SPACE)
 _SPACES = bytes(value for value in range(256) if not _WORD_BYTES[value])
@@ -49,6 +49,7 @@ class TokenizerFile:
 
     def on_workers(self, spark: SparkSession) -> Callable[[], "Encoder"]:
         """A function that gives a task its worker's encoder."""
+        use_small_batches(spark)
         return once_per_worker(spark, Encoder, self.definition)
 
 
@@ -102,6 +103,7 @@ class Encoder:
         """
         for block in text_blocks(texts, _BLOCK_BYTES):
             yield self._by_word(*block) if self.by_word else self._whole(*block)
+            pa.default_memory_pool().release_unused()
 
     def _ask(self, texts: pa.Array) -> pa.Array:
         answers = []
@@ -118,12 +120,16 @@ class Encoder:
 
     def _by_word(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         words, bounds = _cache_keys(data, offsets)
-        # Numbering in order of appearance leaves the known words their numbers.
-        n_known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ask(self._words[n_known:])])
-        ids = self._ids.take(numbered.indices[n_known:])
+        numbered = pc.dictionary_encode(words)
+        # The hash table is built on the block's words, which are far fewer than the cached ones.
+        in_block = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(numbered.dictionary), -1, np.int32)
+        entries[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
+        unseen = numbered.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(unseen))
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._ids = pa.concat_arrays([self._ids, self._ask(unseen)])
+        ids = self._ids.take(entries[numbered.indices.to_numpy()])
         # The words seen first are the frequent ones, so it is the later half that goes.
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._cache_bytes:
             half = len(self._words) // 2

@@ -1,13 +1,23 @@
-"""State that a Python worker keeps from one task to the next."""
+"""What a Python worker holds: its batches, and state kept from one task to the next."""
 
 from collections.abc import Callable
 from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
+from rentscope.runtime import apply_defaults
+
 Built = TypeVar("Built")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    Spark's 64 MB would be held several times over, outside the executor's heap.
+    """
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def once_per_worker(
     spark: SparkSession, build: Callable[..., Built], *arguments: Any
 ) -> Callable[[], Built]:
