@@ -80,6 +80,8 @@ def substring_join(rows: DataFrame, text: Column, terms: DataFrame, needle: Colu
         .withColumn("size", F.length("needle"))
         .withColumn("width", F.expr(_ANCHOR_WIDTH))
     )
-    likely = _likely_needles(texts, needles).join(terms, "_needle_hash")
-    pairs = rows.join(likely, "_text_hash").where(F.contains(text, needle))
+    # Spark's size estimates overlook the rows that an explode adds, so it would broadcast sides
+    # that grow with the input. A merge join can spill, and its hot keys can be split.
+    likely = _likely_needles(texts, needles).join(terms.hint("merge"), "_needle_hash")
+    pairs = rows.join(likely.hint("merge"), "_text_hash").where(F.contains(text, needle))
     return pairs.drop("_text_hash", "_needle_hash")
