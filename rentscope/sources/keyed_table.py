stream_annual_rates: shuffle a series once, before parsing

Symptom: The stream wrote and read 126 MB of shuffle for 5 MB of rate responses.
Evidence: Dropping copies by response id scattered the fetches of each series, so choosing the newest quote of a day shuffled 1,812,600 parsed rows, 92 MB of the 126.
Fix: Partition the responses by series, then drop copies, parse and choose quotes in that task. Series larger than a tenth of a partition are set apart and stay spread over all tasks, which takes two more scans of the batch; only their names are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 597 -> 620 s, shuffle 1.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 436 -> 118 MB; at 6 GB of input CPU 2107 -> 1611 s, shuffle 9.10 -> 1.37 GB, spill 5.77 -> 0.00 GB, read 1.07 -> 1.15 GB, longest task 67 -> 30 s, peak JVM execution memory of a task 1377 -> 570 MB; with hot keys, at 1 GB of input CPU 551 -> 586 s, shuffle 1.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -1,6 +1,7 @@
 """A Parquet table that takes in changed rows at the cost of writing those rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -77,9 +78,15 @@ class KeyedTable:
             rows = lookup(rows, among.distinct(), among.columns, "left_semi")
         return (self._combine(rows) if len(segments) > 1 else rows).select(self.columns)
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
-        """Like ``append``, for changes that may have several rows per key."""
-        return self.append(self._combine(changes.select(self.columns)), batch)
+    def merge(self, changes: DataFrame | list[DataFrame], batch: int | None = None) -> DataFrame:
+        """Like ``append``, for changes that may have several rows per key.
+
+        They may come as a list of parts with no key in common. Each part is combined by itself, so
+        one that is partitioned by key already is not shuffled again.
+        """
+        parts = changes if isinstance(changes, list) else [changes]
+        combined = (self._combine(part.select(self.columns)) for part in parts)
+        return self.append(reduce(DataFrame.unionByName, combined), batch)
 
     def append(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
         """Store changes that have one row per key, and return them as stored.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import study
+from rentscope.operators.skew import split_by_key_size
 from rentscope.runtime import run_together, spread
 from rentscope.sources import rate_feed, rent_feed
 from rentscope.sources.keyed_table import highest_version
@@ -73,10 +74,15 @@ def stream_annual_rates(
     days = job.table("daily_rates", _DAILY_RATES, newest_quote)
     years = job.table("annual_rates", _ANNUAL_RATES, highest_version(year_key, ["batch_id"]))
 
-    def take_in(responses: DataFrame, batch_id: int) -> None:
+    def quotes(responses: DataFrame) -> DataFrame:
         parsed = RATE_FEED.all_parsed(responses)
         accepted, _ = rate_feed.screen_observations(parsed, study.RATE_YEARS)
-        touched = days.merge(accepted.withColumn("year", F.year("rate_date")), batch_id)
+        return accepted.withColumn("year", F.year("rate_date"))
+
+    def take_in(responses: DataFrame, batch_id: int) -> None:
+        # A body is far smaller than its quotes as rows, so a series is brought together unparsed.
+        parts = split_by_key_size(responses, RATE_FEED.request_key, F.sum(F.octet_length("body")))
+        touched = days.merge([quotes(part) for part in parts], batch_id)
         means = (
             days.read(among=touched.select(year_key))
             .groupBy(year_key)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import joins, neighbours, ordering, profiling, quantiles, substring_join
 from rentscope.operators.screening import screen
+from rentscope.operators.skew import split_by_key_size
 from rentscope.operators.versions import latest
 from tests.support import assert_rows, frame, plan_of
 
@@ -66,6 +67,16 @@ def test_flagging_neither_multiplies_rows_nor_matches_null(spark):
     assert_rows(flagged, [("a", True), ("a", True), ("b", False), (None, False)])
 
 
+@pytest.mark.parametrize("dominant", ["7", None])
+def test_only_small_keys_are_gathered_in_one_task(spark, dominant):
+    small_keys = [(key,) for key in [None, *map(str, range(200))] if key != dominant] * 2
+    rows = frame(spark, small_keys + [(dominant,)] * 100, "key string")
+    small, large = split_by_key_size(rows, ["key"], F.count("*"))
+    assert_rows(small, small_keys)
+    assert_rows(large, [(dominant,)] * 100)
+    assert small.select("key", F.spark_partition_id()).distinct().count() == 200
+
+
 def test_positions_and_running_values_cross_slices(spark):
     values = random.Random(2).sample(range(10_000), 500)
     rows = frame(spark, [(i, float(x)) for i, x in enumerate(values)], "i int, x double")

@@ -1,14 +1,25 @@
 """Streams give the result of one pass over all rows, however these arrive."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rentscope.jobs import JOBS
+from rentscope.sources.keyed_table import KeyedTable
 from rentscope.sources.manifest import Manifest
 from rentscope.sources.store import TableStore
 from rentscope.streaming.runner import STATE_ON_DISK
-from tests.odd_tables import CITIES, UNIT_TYPES, report, series_body
-from tests.support import assert_matches_reference, assert_rows, at, land, settings, stored_rows
+from tests.odd_tables import CITIES, UNIT_TYPES, rate_body, report, series_body
+from tests.support import (
+    assert_matches_reference,
+    assert_rows,
+    at,
+    land,
+    plan_of,
+    settings,
+    stored_rows,
+)
 
 STREAMED_TABLES = {
     "stream_rent_feed_upsert": "series_responses",
@@ -28,6 +39,28 @@ def run(spark, tmp_path):
         yield lambda job: JOBS[job](spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the changes that streams store, in order."""
+    plans, append = [], KeyedTable.append
+
+    def recording(table, changes, batch=None):
+        plans.append(plan_of(changes))
+        return append(table, changes, batch)
+
+    monkeypatch.setattr(KeyedTable, "append", recording)
+    return plans
+
+
+def shuffle_keys(plan):
+    """The first key of each shuffle in a plan, from the last shuffle to the first."""
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+
+
+def rate_response(response_id, series_id, fetched, *observations):
+    return response_id, series_id, at(fetched), 200, rate_body(series_id, *observations)
+
+
 def stopping(published):
     """A ``Manifest.publish`` after which, or just before which, the stream dies."""
     publish = Manifest.publish
@@ -78,6 +111,38 @@ def test_a_batch_writes_its_own_points_and_not_the_table(run, tmp_path):
     assert sum(n for file, n in stored_rows(tmp_path / "out").items() if file not in before) == 40
 
 
+def test_short_series_are_shuffled_once_and_a_dominant_one_is_spread(run, tmp_path, stored_plans):
+    quote = "2020-01-02", "1.00"
+    names = [f"S{n}" for n in range(50)] * 2 + ["POLICY"] * 25
+    responses = [rate_response(n, name, "2025-01-01", quote) for n, name in enumerate(names)]
+    land(tmp_path, rate_responses=responses)
+    assert_rows(run("stream_annual_rates"), [(name, 2020, 1, 1.0) for name in set(names)])
+    short, dominant = stored_plans[0].split("\n   +- ")
+    assert shuffle_keys(short) == ["series_id"]
+    assert "Generate" not in short.split("Exchange hashpartitioning")[1]
+    assert shuffle_keys(dominant)[-1] == "response_id"
+
+
+def test_short_and_dominant_series_take_revisions_copies_and_odd_responses_alike(run, tmp_path):
+    names = [f"S{n}" for n in range(60)] + ["POLICY"] * 40
+    history = ("2020-01-02", "1.00"), ("2020-01-03", "2.00"), ("2021-01-04", "5.00")
+    revision = ("2020-01-03", "9.00"), ("2020-01-03", "3.00"), ("2020-01-02", "closed")
+    older = [rate_response(100 + n, name, "2025-01-01", *history) for n, name in enumerate(names)]
+    newer = [rate_response(n, name, "2025-02-01", *revision) for n, name in enumerate(names)]
+    # The missing and cut-off bodies are made up for the test.
+    bodiless = [(200, "S1", at("2025-03-01"), 200, None), (201, "X", at("2025-03-01"), None, None)]
+    cut_off = 202, "S2", at("2025-03-01"), 200, rate_body("S2", ("2020-01-02", "7.00"))[:-1]
+    nameless = rate_response(203, None, "2025-03-01", *history)
+
+    land(tmp_path, rate_responses=bodiless)
+    assert_rows(run("stream_annual_rates"), [])
+    land(tmp_path, rate_responses=older[::2] + newer[1::2] * 2 + newer[::4] + [cut_off, nameless])
+    land(tmp_path, rate_responses=older[1::2] + newer[::2])
+    years = (2020, 2, 2.0), (2021, 1, 5.0)
+    expected = [(name, *year) for name in set(names) for year in years]
+    assert_rows(run("stream_annual_rates"), expected)
+
+
 def test_a_correction_takes_the_old_rent_out_of_the_report(run, tmp_path):
     land(tmp_path, monthly_rents=[report(2), report(3, obs_month=2, avg_rent_cad=2000.0)])
     assert_rows(run("stream_province_rents"), [("BC", 2024, 2, 1500)])
