stream_annual_rates: don't join the first batch with itself

Symptom: A first load shuffled every day it had just stored, only to learn which years it had touched.
Evidence: The semi join of stored days with touched years moved 859,710 rows, 9 of the remaining 32 MB, and can remove none while the table holds that batch alone.
Fix: Read the stored days without the join when no earlier batch exists. Later and repeated batches filter as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 597 -> 620 s, shuffle 1.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 436 -> 118 MB; at 6 GB of input CPU 2107 -> 1611 s, shuffle 9.10 -> 1.37 GB, spill 5.77 -> 0.00 GB, read 1.07 -> 1.15 GB, longest task 67 -> 30 s, peak JVM execution memory of a task 1377 -> 570 MB; with hot keys, at 1 GB of input CPU 551 -> 586 s, shuffle 1.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -67,7 +67,7 @@ def stream_annual_rates(
     """Keep yearly mean rates current while new responses revise the rates of earlier days.
 
     The current rate of each day is stored, and means are taken afresh only for the series and years
-    that a batch has touched.
+    that a batch has touched. The first batch has touched all there are, so it need not search.
     """
     job, year_key = StreamJob(spark, output_dir, "rate_feed"), ["series_id", "year"]
     newest_quote = highest_version([*year_key, "rate_date"], [*FETCH_ORDER, "item_position"])
@@ -82,9 +82,10 @@ def stream_annual_rates(
     def take_in(responses: DataFrame, batch_id: int) -> None:
         # A body is far smaller than its quotes as rows, so a series is brought together unparsed.
         parts = split_by_key_size(responses, RATE_FEED.request_key, F.sum(F.octet_length("body")))
+        has_earlier_days = days.exists
         touched = days.merge([quotes(part) for part in parts], batch_id)
         means = (
-            days.read(among=touched.select(year_key))
+            days.read(among=touched.select(year_key) if has_earlier_days else None)
             .groupBy(year_key)
             .agg(F.count("*").alias("days"), rate_feed.mean_rate("quoted_rate").alias("avg_rate"))
         )

@@ -123,6 +123,16 @@ def test_short_series_are_shuffled_once_and_a_dominant_one_is_spread(run, tmp_pa
     assert shuffle_keys(dominant)[-1] == "response_id"
 
 
+def test_only_later_batches_search_the_stored_days(run, tmp_path, stored_plans):
+    history = ("2020-01-02", "1.00"), ("2020-01-03", "2.00"), ("2021-01-04", "5.00")
+    land(tmp_path, rate_responses=[rate_response(1, "POLICY", "2025-01-01", *history)] * 2)
+    assert_rows(run("stream_annual_rates"), [("POLICY", 2020, 2, 1.5), ("POLICY", 2021, 1, 5.0)])
+    assert "Join" not in stored_plans[-1]
+    land(tmp_path, rate_responses=[rate_response(2, "POLICY", "2025-02-01", ("2020-01-03", "4"))])
+    assert_rows(run("stream_annual_rates"), [("POLICY", 2020, 2, 2.5), ("POLICY", 2021, 1, 5.0)])
+    assert "LeftSemi" in stored_plans[-1]
+
+
 def test_short_and_dominant_series_take_revisions_copies_and_odd_responses_alike(run, tmp_path):
     names = [f"S{n}" for n in range(60)] + ["POLICY"] * 40
     history = ("2020-01-02", "1.00"), ("2020-01-03", "2.00"), ("2021-01-04", "5.00")
