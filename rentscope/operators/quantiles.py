@@ -8,11 +8,13 @@ any size. All of them expect finite values.
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.operators.joins import lookup
 from rentscope.operators.ordering import into_slices, with_running_total
+from rentscope.operators.skew import split_by_key_size
+from rentscope.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -28,6 +30,37 @@ def _sorted_frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> Dat
     return into_slices(counted, [*keys, "value"])
 
 
+def _ranked_across_slices(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    weighted = F.col("frequency") * F.col("value")
+    return with_running_total(frequencies, keys, "frequency", value_sum=weighted)
+
+
+def _ranked_in_place(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The same ranked frequencies, from one local sort of rows that are partitioned by key.
+
+    Equal values are counted as runs in that order, where grouping would hold them all in memory.
+    """
+    order = Window.partitionBy(*keys).orderBy("value")
+    whole_key = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(order).cast("bigint")
+    # Adding zero turns -0.0 into 0.0, as grouping by the value does.
+    values = rows.select(*keys, (F.col(value) + 0).alias("value"))
+    runs = values.withColumns(
+        {
+            "running_total": position,
+            "frequency": position - F.rank().over(order) + 1,
+            "next_value": F.lead("value").over(order),
+        }
+    )
+    ends_of_runs = runs.where("value IS DISTINCT FROM next_value").drop("next_value")
+    return ends_of_runs.withColumns(
+        {
+            "total": F.sum("frequency").over(whole_key),
+            "value_sum": F.sum(F.col("frequency") * F.col("value")).over(whole_key),
+        }
+    )
+
+
 def _interpolated(level: float) -> Column:
     """Aggregate over ranked frequencies: the value at zero-based position ``level * (n - 1)``."""
     position = f"{level}D * (total - 1)"
@@ -36,9 +69,7 @@ def _interpolated(level: float) -> Column:
     return F.expr(f"{below} + max({position} - floor({position})) * ({above} - {below})")
 
 
-def _described(frequencies: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    weighted = F.col("frequency") * F.col("value")
-    ranked = with_running_total(frequencies, keys, "frequency", value_sum=weighted)
+def _described(ranked: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     constant = "min(value) = max(value)"
     squares = f"IF({constant}, 0D, sum(frequency * pow(value - value_sum / total, 2)))"
     return ranked.groupBy(*keys).agg(
@@ -53,18 +84,33 @@ def _described(frequencies: DataFrame, keys: Sequence[str], *more: Column) -> Da
 
 
 def describe(
-    rows: DataFrame, keys: Sequence[str], value: str, **other_means: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *,
+    many_keys: bool = False,
+    **other_means: Callable[[Column], Column],
 ) -> DataFrame:
     """Per key: ``n``, ``mean``, sample ``std``, the extremes and linearly interpolated quartiles.
 
     Each of ``other_means`` adds the mean of that function of the value.
+
+    With ``many_keys``, the rows are stored and counted first, and only the large keys are ranked
+    across the cluster. The rows of the others are then shuffled once instead of three times.
     """
     frequency = F.col("frequency")
     means = (
         (F.sum(frequency * function(F.col("value"))) / F.sum(frequency)).alias(name)
         for name, function in other_means.items()
     )
-    return _described(_sorted_frequencies(rows, keys, value), keys, *means)
+    if many_keys:
+        small, large = split_by_key_size(materialize(rows.select(*keys, value)), keys, F.count("*"))
+        in_place = _ranked_in_place(small, keys, value)
+        sliced = _ranked_across_slices(_sorted_frequencies(large, keys, value), keys)
+        ranked = in_place.union(sliced.select(in_place.columns))
+    else:
+        ranked = _ranked_across_slices(_sorted_frequencies(rows, keys, value), keys)
+    return _described(ranked, keys, *means)
 
 
 def approximate_quantiles(
@@ -88,7 +134,7 @@ def approximate_quantiles(
 def box_statistics(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key: ``n``, the quartiles, the furthest values within the fences, and ``outliers``."""
     frequencies = _sorted_frequencies(rows, keys, value)
-    quartiles = _described(frequencies, keys).select(*keys, *QUARTILES)
+    quartiles = _described(_ranked_across_slices(frequencies, keys), keys).select(*keys, *QUARTILES)
     reach = f"{FENCE_WIDTH}D * (q3 - q1)"
     inside = f"value BETWEEN q1 - {reach} AND q3 + {reach}"
     return (

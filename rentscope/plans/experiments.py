@@ -229,7 +229,9 @@ def experiment_false_discovery(
 def time_on_page_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each arm's time on page, with a mean that clamps implausible visits beside it."""
     users = participants(spark, data_dir, TIME)
-    times = describe(users, EXPERIMENT_ARM, TIME, clamped_mean=lambda t: clamp(t, *VISIT_SECONDS))
+    times = describe(
+        users, EXPERIMENT_ARM, TIME, many_keys=True, clamped_mean=lambda t: clamp(t, *VISIT_SECONDS)
+    )
     return times.selectExpr(*EXPERIMENT_ARM, "n AS users", "mean", "std", "median", "clamped_mean")
 
 

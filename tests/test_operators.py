@@ -110,6 +110,17 @@ def test_describe_matches_numpy(spark, groups):
     assert_rows(result, expected, relative=1e-12)
 
 
+def test_describing_many_keys_gives_the_same_figures(spark, groups):
+    small = {None: [2.5, 1.0, 2.5, 9.0, 1.0, 2.5], "zero": [-0.0], "zeros": [0.0, -0.0, 1.0]}
+    for given_groups in ({**groups, **small}, {None: groups["large"], "one": [1.0]}, {}):
+        rows = grouped(spark, given_groups)
+        sliced = quantiles.describe(rows, ["key"], "x", magnitude=F.abs)
+        split = quantiles.describe(rows, ["key"], "x", many_keys=True, magnitude=F.abs)
+        assert split.schema == sliced.schema
+        assert_rows(split, sliced.collect(), relative=1e-12)
+        assert "=-0.0," not in repr(split.collect())
+
+
 def test_box_statistics(spark):
     rows = grouped(spark, {"a": [1, 2, 3, 4, 100], "on the fence": [-1, 2, 3, 4, 7], "one": [5]})
     expected = [
