@@ -38,6 +38,12 @@ def _is_one_slice(sliced: DataFrame) -> bool:
     return sliced.rdd.getNumPartitions() == 1
 
 
+def _one_task_each(sliced: DataFrame) -> DataFrame:
+    """Partition by slice number, where hashing it would give some tasks several slices."""
+    slices = sliced.rdd.getNumPartitions()
+    return sliced.repartitionById(slices, F.col(SLICE)) if slices > 1 else sliced
+
+
 def _summaries(sliced: DataFrame, *aggregates: Column) -> list[Row]:
     """One row per slice, in order: no more than there are partitions. A lone slice needs none."""
     return [] if _is_one_slice(sliced) else sorted(sliced.groupBy(SLICE).agg(*aggregates).collect())
@@ -95,7 +101,7 @@ def with_running_total(
     totals = {"total": weight, **other_totals}
     part = Window.partitionBy(SLICE, *keys).orderBy(PLACE)
     whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within_slices = sliced.withColumns(
+    within_slices = _one_task_each(sliced).withColumns(
         {
             "running_total": F.sum(weight).over(part.rowsBetween(Window.unboundedPreceding, 0)),
             **{name: F.sum(value).over(whole_part) for name, value in totals.items()},

@@ -88,6 +88,15 @@ def test_positions_and_running_values_cross_slices(spark):
     assert sorted(result.select("i", "position", "previous_x", "least").collect()) == list(expected)
 
 
+@pytest.mark.parametrize(("size", "slices"), [(0, 0), (1, 1), (500, 8)])
+def test_running_totals_give_each_slice_its_own_task(spark, size, slices):
+    rows = spark.range(size).selectExpr("id", "string(NULL) AS key")
+    ranked = ordering.with_running_total(ordering.into_slices(rows, ["key", "id"]), ["key"], "id")
+    found = sorted(ranked.withColumn("task", F.spark_partition_id()).collect())
+    assert [row.running_total for row in found] == list(accumulate(range(size)))
+    assert len({row.task for row in found}) == len({row[ordering.SLICE] for row in found}) == slices
+
+
 @pytest.mark.parametrize("size", [0, 3, 200])
 def test_unordered_numbering_has_no_gaps_despite_empty_partitions(spark, size):
     numbered = ordering.number_rows(spark.range(size).repartition(16, "id"), "n")
