stream_annual_rates: size the partitions of short series by the batch

Symptom: A small batch in a session with many shuffle partitions still shuffled its quotes as rows: 20 MB at sf0.1 with 211 partitions.
Evidence: A tenth of such a partition is less than an average response, so even short series counted as large and 293,281 rows were shuffled.
Fix: split_by_key_size takes its partition count from the measured size of the input, up to the session's, and Spark no longer merges those partitions. A series of up to one full response, 256 KB, always counts as short.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 597 -> 620 s, shuffle 1.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 436 -> 118 MB; at 6 GB of input CPU 2107 -> 1611 s, shuffle 9.10 -> 1.37 GB, spill 5.77 -> 0.00 GB, read 1.07 -> 1.15 GB, longest task 67 -> 30 s, peak JVM execution memory of a task 1377 -> 570 MB; with hot keys, at 1 GB of input CPU 551 -> 586 s, shuffle 1.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -12,30 +12,31 @@ from rentscope.runtime import shuffle_partitions, small_frame
 KEYS_PER_PARTITION = 10
 
 
-def _large_keys(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(size.alias("_size")).persist()
-    try:
-        total = sizes.agg(F.sum("_size")).first()[0] or 0
-        limit = total / (KEYS_PER_PARTITION * shuffle_partitions(spark))
-        large = sizes.where(F.col("_size") > limit).select(*keys)
-        return small_frame(spark, large.collect(), large.schema.simpleString())
-    finally:
-        sizes.unpersist()
-
-
 def split_by_key_size(
-    rows: DataFrame, keys: Sequence[str], size: Column
+    rows: DataFrame, keys: Sequence[str], size: Column, always_small: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of small keys, partitioned by key, and those of large keys as they lie.
 
-    Aggregates and windows within a small key then need no further shuffle. ``size`` is the
-    aggregate that measures a key. Only the list of large keys is collected and broadcast, and there
-    cannot be more than ``KEYS_PER_PARTITION`` of them for each shuffle partition.
+    Aggregates and windows within a small key then need no further shuffle. ``size`` is the integer
+    aggregate that measures a key. Up to ``always_small`` a key is small whatever its share, and
+    input too short to fill the session's partitions with such keys takes fewer of them.
 
-    ``rows`` is read once for the sizes and again for each part, so it should be a scan.
+    Only the list of large keys is collected and broadcast, and there cannot be more than
+    ``KEYS_PER_PARTITION`` of them for each shuffle partition. ``rows`` is read once for the sizes
+    and again for each part, so it should be a scan.
     """
-    large_keys = F.broadcast(_large_keys(rows, keys, size))
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*keys).agg(size.alias("_size")).persist()
+    try:
+        total = sizes.agg(F.sum("_size")).first()[0] or 0
+        filled = total // (KEYS_PER_PARTITION * always_small) + 1
+        partitions = min(filled, shuffle_partitions(spark))
+        limit = max(always_small, total // (KEYS_PER_PARTITION * partitions))
+        listed = sizes.where(F.col("_size") > limit).select(*keys)
+        large_keys = F.broadcast(small_frame(spark, listed.collect(), listed.schema.simpleString()))
+    finally:
+        sizes.unpersist()
     small = lookup(rows, large_keys, keys, "left_anti", match_nulls=True)
     large = lookup(rows, large_keys, keys, "left_semi", match_nulls=True)
-    return small.repartition(*keys), large
+    # Without a number, Spark would merge partitions by shuffled bytes, which understate their work.
+    return small.repartition(partitions, *keys), large

@@ -19,6 +19,9 @@ from rentscope.streaming.runner import StreamJob
 
 __all__ = ["stream_rent_feed_upsert", "stream_annual_rates"]
 
+# About one response with twenty years of daily quotes, which a single task has to parse anyway.
+SHORT_SERIES_BYTES = 256 * 1024
+
 _RENTS = """
     geo_id bigint, unit_id bigint, reference_period date, response_id bigint, avg_rent_cad double,
     fetched_at timestamp_ntz, point_position int"""
@@ -81,7 +84,8 @@ def stream_annual_rates(
 
     def take_in(responses: DataFrame, batch_id: int) -> None:
         # A body is far smaller than its quotes as rows, so a series is brought together unparsed.
-        parts = split_by_key_size(responses, RATE_FEED.request_key, F.sum(F.octet_length("body")))
+        json_bytes = F.sum(F.octet_length("body"))
+        parts = split_by_key_size(responses, RATE_FEED.request_key, json_bytes, SHORT_SERIES_BYTES)
         has_earlier_days = days.exists
         touched = days.merge([quotes(part) for part in parts], batch_id)
         means = (

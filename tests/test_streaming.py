@@ -58,7 +58,9 @@ def shuffle_keys(plan):
 
 
 def rate_response(response_id, series_id, fetched, *observations):
-    return response_id, series_id, at(fetched), 200, rate_body(series_id, *observations)
+    """Bodies of the series POLICY are padded with blanks to the size of a long history."""
+    body = rate_body(series_id, *observations).ljust(100_000 if series_id == "POLICY" else 0)
+    return response_id, series_id, at(fetched), 200, body
 
 
 def stopping(published):
@@ -113,7 +115,7 @@ def test_a_batch_writes_its_own_points_and_not_the_table(run, tmp_path):
 
 def test_short_series_are_shuffled_once_and_a_dominant_one_is_spread(run, tmp_path, stored_plans):
     quote = "2020-01-02", "1.00"
-    names = [f"S{n}" for n in range(50)] * 2 + ["POLICY"] * 25
+    names = [f"S{n}" for n in range(50)] * 2 + ["POLICY"] * 40
     responses = [rate_response(n, name, "2025-01-01", quote) for n, name in enumerate(names)]
     land(tmp_path, rate_responses=responses)
     assert_rows(run("stream_annual_rates"), [(name, 2020, 1, 1.0) for name in set(names)])
@@ -123,6 +125,12 @@ def test_short_series_are_shuffled_once_and_a_dominant_one_is_spread(run, tmp_pa
     assert shuffle_keys(dominant)[-1] == "response_id"
 
 
+def test_a_short_series_is_not_spread_even_if_it_is_the_whole_batch(run, tmp_path, stored_plans):
+    land(tmp_path, rate_responses=[rate_response(1, "S1", "2025-01-01", ("2020-01-02", "1.00"))])
+    assert_rows(run("stream_annual_rates"), [("S1", 2020, 1, 1.0)])
+    assert "response_id" not in shuffle_keys(stored_plans[0])
+
+
 def test_only_later_batches_search_the_stored_days(run, tmp_path, stored_plans):
     history = ("2020-01-02", "1.00"), ("2020-01-03", "2.00"), ("2021-01-04", "5.00")
     land(tmp_path, rate_responses=[rate_response(1, "POLICY", "2025-01-01", *history)] * 2)
